@@ -1,0 +1,76 @@
+"""One-pass summaries of a table: missing values and pairwise correlations."""
+
+from __future__ import annotations
+
+import logging
+import math
+from collections.abc import Mapping
+from itertools import combinations_with_replacement
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
+
+from countylens.frames import small_frame
+from countylens.operators.relational import project_numeric
+from countylens.sqltext import identifier
+
+log = logging.getLogger(__name__)
+
+
+class IncompleteRowsError(ValueError):
+    """Rows have missing values where none are allowed."""
+
+
+def check_complete(rows: DataFrame, derived: Mapping[str, str] | None = None, strict: bool = False) -> DataFrame:
+    """Count the null or NaN values of each column and ``derived`` SQL expression, and the rows with ``any``.
+
+    Incomplete rows are logged, or raise ``IncompleteRowsError`` if ``strict``.
+    """
+    rows = rows.selectExpr("*", *(f"{sql} AS {identifier(name)}" for name, sql in (derived or {}).items()))
+    is_missing = {}
+    for field in rows.schema:
+        name = identifier(field.name)
+        is_float = isinstance(field.dataType, (DoubleType, FloatType))
+        is_missing[field.name] = f"{name} IS NULL OR isnan({name})" if is_float else f"{name} IS NULL"
+    is_missing["any"] = " OR ".join(is_missing.values())
+
+    total, *counts = rows.selectExpr("count(*)", *(f"count_if({test})" for test in is_missing.values())).first()
+    missing = dict(zip(is_missing, counts))
+    if missing["any"]:
+        gaps = ", ".join(f"{name}: {count}" for name, count in missing.items() if count and name != "any")
+        message = f"{missing['any']} of {total} rows have missing values ({gaps})"
+        if strict:
+            raise IncompleteRowsError(message)
+        log.warning(message)
+    return small_frame(
+        rows.sparkSession,
+        [(name, total, count, count == 0) for name, count in missing.items()],
+        "column_name STRING, row_count BIGINT, missing BIGINT, passed BOOLEAN",
+    )
+
+
+def correlation_matrix(rows: DataFrame) -> DataFrame:
+    """Pearson's ``r`` for every ordered pair of numeric columns, over the ``n`` rows where both are finite.
+
+    The pairs of a row are spread inside the scan and summed there, so one small aggregate serves them
+    all. ``r`` is null where either column is constant.
+    """
+    names = project_numeric(rows).columns
+    pairs = list(combinations_with_replacement(names, 2))
+    values = ", ".join(f"struct(double({identifier(a)}) AS x, double({identifier(b)}) AS y)" for a, b in pairs)
+    moments = (
+        rows.selectExpr(f"posexplode(array({values})) AS (pair, value)")
+        .selectExpr("pair", "value.*")
+        .where("abs(x) < double('inf') AND abs(y) < double('inf')")
+        .groupBy("pair")
+        .agg(F.expr("count(*)"), F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"))
+    )
+    cells = {(a, b): (0, None) for a in names for b in names}
+    for pair, count, r in moments.collect():
+        a, b = pairs[pair]
+        if r is not None and (a == b or abs(r) > 1):
+            r = math.copysign(1.0, r)
+        cells[a, b] = cells[b, a] = (count, r)
+    matrix = [(*pair, *cell) for pair, cell in cells.items()]
+    return small_frame(rows.sparkSession, matrix, "a STRING, b STRING, n BIGINT, r DOUBLE")
