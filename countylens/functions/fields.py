@@ -18,6 +18,7 @@ INFERRED_TYPES = ("empty", "bigint", "double", "string")
 
 _INTEGER = "[+-]?[0-9]+"
 _DECIMAL = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)"
+_SCIENTIFIC = _DECIMAL + "([eE][+-]?[0-9]+)?"
 _DATE = "[0-9]{2}/[0-9]{2}/[0-9]{4}"
 _WORD_START = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])")
 
@@ -49,20 +50,21 @@ def _matches(field: str, pattern: str) -> str:
 
 
 def _is_filled(field: str) -> str:
-    return f"{field} NOT IN ({', '.join(map(sqltext.string, NULL_TOKENS))})"
+    return f"NOT array_contains(array({', '.join(map(sqltext.string, NULL_TOKENS))}), {field})"
 
 
-def parse_field(name: str, data_type: str) -> Column:
+def parse_field(name: str, data_type: str, exponents: bool = False) -> Column:
     """The text column ``name`` as a string, bigint, double or date (MM/DD/YYYY) column of the same name.
 
-    Null tokens and values that are not plainly of the type become null. Nothing is trimmed.
+    Null tokens and values that are not plainly of the type become null. Nothing is trimmed, and a
+    double such as 1e3 is taken only with ``exponents``.
     """
     field = sqltext.identifier(name)
     iso_date = f"concat_ws('-', substr({field}, 7), substr({field}, 1, 2), substr({field}, 4, 2))"
     accepted, value = {
         "string": (_is_filled(field), field),
         "bigint": (_matches(field, _INTEGER), field),
-        "double": (_matches(field, _DECIMAL), field),
+        "double": (_matches(field, _SCIENTIFIC if exponents else _DECIMAL), field),
         "date": (_matches(field, _DATE), iso_date),
     }[data_type]
     return F.expr(f"IF({accepted}, try_cast({value} AS {data_type}), NULL) AS {field}")
@@ -74,6 +76,6 @@ def narrowest_type(name: str) -> Column:
     return F.expr(
         f"""CASE WHEN {field} IS NULL OR NOT ({_is_filled(field)}) THEN 0
                  WHEN {_matches(field, _INTEGER)} AND try_cast({field} AS BIGINT) IS NOT NULL THEN 1
-                 WHEN {_matches(field, _DECIMAL + "([eE][+-]?[0-9]+)?")} THEN 2
+                 WHEN {_matches(field, _SCIENTIFIC)} THEN 2
                  ELSE 3 END"""
     )

@@ -63,4 +63,5 @@ def path_basename(path: Column | str, pattern: str | None = None) -> Column:
 
 def percent_decode(text: Column | str) -> Column:
     """Undo the percent-encoding of a path, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    text = column(text)
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)

@@ -54,13 +54,17 @@ def scan_wages(spark: SparkSession, landing: Landing) -> DataFrame:
     return archives.archive_records(unpack_wages(spark, landing), WAGE_COLUMNS)
 
 
+def _set_aside(warehouse: Warehouse, name: str, rows: DataFrame, what: str) -> int:
+    table = warehouse.table(BRONZE, name)
+    table.replace(rows)
+    if count := table.count():
+        log.warning("%d %s were skipped; see %s", count, what, table.name)
+    return count
+
+
 def store_rejects(warehouse: Warehouse, unpacked: DataFrame) -> int:
     """Replace the table of broken archives and members, and return their number."""
-    table = warehouse.table(BRONZE, REJECTED_MEMBERS)
-    rejected = table.replace(archives.archive_rejects(unpacked))
-    if rejected:
-        log.warning("%d broken archives or members were skipped; see %s", rejected, table.name)
-    return rejected
+    return _set_aside(warehouse, REJECTED_MEMBERS, archives.archive_rejects(unpacked), "broken archives or members")
 
 
 def load_wages(warehouse: Warehouse, landing: Landing, years: Collection[int] | None = None) -> WageLoad:
@@ -77,13 +81,10 @@ def load_wages(warehouse: Warehouse, landing: Landing, years: Collection[int] |
     if years is not None:
         keyed = keyed.where(keyed["year"].isin(list(years)))
 
-    quarantine = warehouse.table(BRONZE, KEYLESS_WAGES)
     writes = (
         lambda: store_rejects(warehouse, unpacked),
-        lambda: quarantine.replace(records.where(f"NOT ({has_key})")),
+        lambda: _set_aside(warehouse, KEYLESS_WAGES, records.where(f"NOT ({has_key})"), "keyless wage records"),
         lambda: warehouse.table(BRONZE, WAGES).merge(keyed, WAGE_KEY, _PRECEDENCE, partition_by="year"),
     )
     rejected, quarantined, _ = run_together(spark, lambda write: write(), writes)
-    if quarantined:
-        log.warning("%d wage records without a complete key were put in %s", quarantined, quarantine.name)
     return WageLoad(rejected, quarantined)

@@ -76,7 +76,8 @@ def salted_join(
     A sample finds the hot keys. It only decides how the work is spread; every row is joined either way.
     """
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
-    key_hash = F.xxhash64(*keys)
+    key_types = dict(facts.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(key_types[key]) for key in keys))
     hot_keys = checkpoint(
         facts.sample(fraction, seed=0)
         .groupBy(key_hash.alias("_key"))
@@ -93,4 +94,4 @@ def salted_join(
     # The input partition is the salt: it parts even identical rows, and a retried task repeats it.
     left = salted(facts, "pmod(spark_partition_id(), coalesce(_parts, 1))")
     right = salted(lookup, "explode(sequence(0, coalesce(_parts, 1) - 1))")
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")

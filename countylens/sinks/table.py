@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countylens import files, sqltext
@@ -50,12 +50,12 @@ class StoredTable:
             raise ValueError(f"{self.name} is partitioned by several columns")
         return described[-1]
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None) -> int:
-        """Make ``rows`` the whole content of the table, and return their number."""
-        folder, count = self._write(rows, partition_by)
+    def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Make ``rows`` the whole content of the table."""
+        folder = self._write(rows, partition_by)
         exists = self.exists()
         if exists and partition_by is None and self.read().dtypes == rows.dtypes and self.partition_column() is None:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sqltext.string(folder)}")
+            self._point("SET", folder)
         else:
             if exists:
                 self.spark.sql(f"DROP TABLE {self.name}")
@@ -64,7 +64,6 @@ class StoredTable:
             self._now_using({None: folder})
         else:
             self.spark.catalog.recoverPartitions(self.name)
-        return count
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` by column name, without looking for duplicates. New columns widen the table."""
@@ -77,9 +76,10 @@ class StoredTable:
         """Add all of ``rows`` or none, as the new partition ``column = value``, and return their number."""
         if not self.exists():
             self._create({**dict(rows.dtypes), column: "bigint"}, column, self._new_folder())
-        folder, count = self._write(self._conform(rows).drop(column))
-        if count:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION ({column} = {value}) LOCATION {sqltext.string(folder)}")
+        rows = self._conform(rows).drop(column)
+        folder = self._write(rows)
+        if count := self.spark.read.schema(rows.schema).parquet(folder).count():
+            self._point(f"ADD PARTITION ({column} = {value})", folder)
         return count
 
     def merge(
@@ -124,10 +124,10 @@ class StoredTable:
         if keep_greatest or set_once:
             matched = stored.join(arriving, same_key, "left_semi")
             incoming = _reconcile(matched, incoming, keys, order_by if keep_greatest else (), set_once)
-        folder, _ = self._write(stored.join(arriving, same_key, "left_anti").union(incoming), column)
+        folder = self._write(stored.join(arriving, same_key, "left_anti").union(incoming), column)
 
         if column is None:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sqltext.string(folder)}")
+            self._point("SET", folder)
             self._now_using({None: folder})
         else:
             self._repoint_partitions(column, measured["touched"], folder)
@@ -137,10 +137,10 @@ class StoredTable:
         self._parent = self._parent or unquote(self.spark.catalog.getDatabase(database).locationUri)
         return fresh_folder(self.spark, table, self._parent)
 
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> tuple[str, int]:
-        folder, written = self._new_folder(), Observation()
-        rows.observe(written, F.expr("count(*) AS rows")).write.parquet(folder, partitionBy=partition_by)
-        return folder, written.get["rows"]
+    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
+        folder = self._new_folder()
+        rows.write.parquet(folder, partitionBy=partition_by)
+        return folder
 
     def _create(self, columns: dict[str, str], partition_by: str | None, folder: str) -> None:
         partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
@@ -159,12 +159,14 @@ class StoredTable:
             *(f"CAST({quoted[name] if name in offered else 'NULL'} AS {stored[name]}) AS {quoted[name]}" for name in stored)
         )
 
+    def _point(self, change: str, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {change} LOCATION {sqltext.string(folder)}")
+
     def _repoint_partitions(self, column: str, values: Sequence[int], folder: str) -> None:
         known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
         for partition in (f"{column}={value}" for value in sorted(values)):
-            location = f"LOCATION {sqltext.string(f'{folder}/{partition}')}"
             change = f"PARTITION ({partition}) SET" if partition in known else f"ADD PARTITION ({partition})"
-            self.spark.sql(f"ALTER TABLE {self.name} {change} {location}")
+            self._point(change, f"{folder}/{partition}")
         self._now_using(dict.fromkeys(values, folder))
 
     def _now_using(self, folders: dict[int | None, str]) -> None:

@@ -11,6 +11,7 @@ import io
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,14 @@ from countylens.frames import small_frame
 from countylens.functions.fields import INFERRED_TYPES, column_names, narrowest_type, parse_field, snake_case
 from countylens.functions.links import percent_decode
 from countylens.operators.relational import union_batches
+from countylens.sources.large_files import split_records
 
 # Files are read in groups of at most this many, which bounds the header table that is broadcast.
 FILES_PER_SCAN = 20_000
 
+# A file of more bytes than this is shared among tasks.
+LARGE_FILE_BYTES = 512 << 20
+
 # Up to this many headers are read directly; more are worth a Spark job.
 _DIRECT_HEADER_READS = 256
 
@@ -37,58 +42,63 @@ class TextFormat:
     encoding: str = "UTF-8"
 
 
+class _File(NamedTuple):
+    """A file that has a header; the header is ``late`` if blank lines precede it."""
+
+    name: str
+    size: int
+    header: tuple[str, ...]
+    late: bool
+
+
 def is_blank(record: Sequence[str]) -> bool:
     """Whether a parsed line holds nothing but white space."""
     return len(record) <= 1 and not "".join(record).strip(" \t\r")
 
 
-def _read_headers(folder: str, names: Iterable[str], text_format: TextFormat) -> Iterator[dict]:
-    """The first record of each file that has one, and whether blank lines precede it. The rest is not read."""
+def _read_headers(folder: str, names: Iterable[str], text_format: TextFormat) -> Iterator[_File]:
+    """Read each file only as far as its first record."""
     system, path = files.resolve(folder)
     for name in names:
-        with system.open_input_stream(f"{path}/{name}") as stream:
-            text = io.TextIOWrapper(stream, text_format.encoding, errors="replace", newline="")
+        with system.open_input_file(f"{path}/{name}") as stored:
+            text = io.TextIOWrapper(stored, text_format.encoding, errors="replace", newline="")
             lines = (line.removeprefix("\N{BYTE ORDER MARK}") for line in text)
             for number, record in enumerate(csv.reader(lines, delimiter=text_format.delimiter)):
                 if not is_blank(record):
-                    yield {"filename": name, "header": record, "late": number > 0}
+                    yield _File(name, stored.size(), tuple(record), late=number > 0)
                     break
 
 
 class _Scan:
-    """A bounded group of files from one folder, with their headers."""
+    """A bounded group of files from one folder. ``layouts`` maps each distinct header to one of its files."""
 
     def __init__(self, spark: SparkSession, folder: str, names: Sequence[str], text_format: TextFormat):
         self.spark, self.folder, self.text_format = spark, folder.rstrip("/"), text_format
         self.files = self._headers(names)
-        self.layouts: dict[tuple[str, ...], str] = {}
-        for file in self.files:
-            self.layouts.setdefault(tuple(file["header"]), file["filename"])
+        self.layouts = {file.header: file.name for file in self.files}
 
-    def _headers(self, names: Sequence[str]) -> list[dict]:
+    def _headers(self, names: Sequence[str]) -> list[_File]:
         folder, text_format = self.folder, self.text_format
         if len(names) <= _DIRECT_HEADER_READS:
             return list(_read_headers(folder, names, text_format))
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                if found := list(_read_headers(folder, batch["name"].to_pylist(), text_format)):
+                if found := [file._asdict() for file in _read_headers(folder, batch["name"].to_pylist(), text_format)]:
                     yield pa.RecordBatch.from_pylist(found)
 
         listed = small_frame(self.spark, [(name,) for name in names], "name STRING")
-        return listed.mapInArrow(read, "filename STRING, header ARRAY<STRING>, late BOOLEAN").toArrow().to_pylist()
+        headers = listed.mapInArrow(read, "name STRING, size BIGINT, header ARRAY<STRING>, late BOOLEAN")
+        return [_File(name, size, tuple(header), late) for name, size, header, late in headers.collect()]
 
     def records(self, detail_type: str, details: Mapping[tuple[str, ...], object]) -> DataFrame:
         """One row per record: ``filename``, its ``fields`` by position, and the ``detail`` of its file's layout."""
         described = small_frame(
             self.spark,
-            [
-                (file["filename"], "".join(file["header"]) if file["late"] else None, details[tuple(file["header"])])
-                for file in self.files
-            ],
+            [(file.name, "".join(file.header) if file.late else None, details[file.header]) for file in self.files],
             f"filename STRING, late_header STRING, detail {detail_type}",
         )
-        # Spark takes a leading blank line for the header, which leaves the true header among the records.
+        # Spark may take a leading blank line for the header, which leaves the true header among the records.
         return (
             self._fields()
             .join(F.broadcast(described), "filename")
@@ -100,23 +110,26 @@ class _Scan:
         if not self.files:
             return small_frame(self.spark, [], "filename STRING, fields ARRAY<STRING>")
         width = max(map(len, self.layouts))
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.folder}/{file['filename']}") for file in self.files]
-        parsed = self.spark.read.csv(
-            paths,
-            schema=", ".join(f"c{position} STRING" for position in range(width + 1)),
-            sep=self.text_format.delimiter,
-            encoding=self.text_format.encoding,
-            header=True,
-            escape='"',
-            multiLine=True,
-            lineSep="\n",
-        )
+        # With one column to spare every short record is malformed, so that Spark also gives its raw text.
+        parsed = self._parse(", ".join([*(f"c{at} STRING" for at in range(width + 1)), "raw STRING"]))
         # Splitting at LF alone copes with mixed line ends, but leaves a CR on the last field of a record.
         fields = [rf"IF(c{at + 1} IS NULL, trim(TRAILING '\r' FROM c{at}), c{at})" for at in range(width)]
-        later = ", ".join(f"c{at + 1}" for at in range(width))
-        return parsed.where(rf"coalesce({later}) IS NOT NULL OR c0 IS NULL OR trim(BOTH ' \t\r' FROM c0) != ''").select(
-            percent_decode("_metadata.file_name").alias("filename"), F.expr(f"array({', '.join(fields)}) AS fields")
-        )
+        filled = parsed.where(r"c1 IS NOT NULL OR NOT trim(BOTH ' \t\r\n' FROM raw) <=> ''")
+        return filled.selectExpr("filename", f"array({', '.join(fields)}) AS fields")
+
+    def _parse(self, schema: str) -> DataFrame:
+        delimiter, encoding = self.text_format.delimiter, self.text_format.encoding
+        options = {"sep": delimiter, "escape": '"', "columnNameOfCorruptRecord": "raw"}
+        paths = {file.name: re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.folder}/{file.name}") for file in self.files}
+        parts = []
+        if large := {file.name for file in self.files if file.size > LARGE_FILE_BYTES}:
+            records, irregular = split_records(self.spark, [paths[name] for name in large], delimiter, encoding)
+            parts.append(records.select("filename", F.inline(F.array(F.from_csv("text", schema, options)))))
+            large -= irregular
+        if whole := [path for name, path in paths.items() if name not in large]:
+            reader = self.spark.read.options(**options, encoding=encoding, header=True, multiLine=True, lineSep="\n")
+            parts.append(reader.csv(whole, schema).withColumn("filename", percent_decode("_metadata.file_name")))
+        return union_batches(parts)
 
 
 def _scans(spark: SparkSession, folder: str, names: Sequence[str] | None, text_format: TextFormat) -> Iterator[_Scan]:
@@ -138,23 +151,26 @@ def scan_delimited(
     Columns are matched by snake_case header. Those in ``types`` get that type and are null where a file
     lacks them; any others are kept as text. Without ``types``, all are inferred from all values.
     """
-    if types is None:
+    inferred = types is None
+    if inferred:
         types = infer_column_types(infer_file_schemas(spark, folder, text_format, names))
-    return union_batches(_typed_rows(scan, types) for scan in _scans(spark, folder, names, text_format))
+    return union_batches(_typed_rows(scan, types, inferred) for scan in _scans(spark, folder, names, text_format))
 
 
-def _typed_rows(scan: _Scan, types: Mapping[str, str]) -> DataFrame:
+def _typed_rows(scan: _Scan, types: Mapping[str, str], exponents: bool) -> DataFrame:
     layouts = {header: column_names(header, origin, types) for header, origin in scan.layouts.items()}
     extra = sorted({name for names in layouts.values() for name in names} - {*types, "filename"})
     columns = {**types, **dict.fromkeys(extra, "string")}
     positions = {
-        header: [names.index(name) if name in names else None for name in columns] for header, names in layouts.items()
+        header: [names.index(name) + 1 if name in names else None for name in columns]
+        for header, names in layouts.items()
     }
-    placed = [f"fields[detail[{at}]] AS {sqltext.identifier(name)}" for at, name in enumerate(columns)]
+    placed = [f"try_element_at(fields, get(detail, {at}))" for at in range(len(columns))]
     return (
         scan.records("ARRAY<INT>", positions)
         .selectExpr("filename", *placed)
-        .select("filename", *(parse_field(name, data_type) for name, data_type in columns.items()))
+        .toDF("filename", *columns)
+        .select("filename", *(parse_field(name, data_type, exponents) for name, data_type in columns.items()))
     )
 
 
@@ -171,15 +187,12 @@ def _profile(scan: _Scan) -> DataFrame:
         .selectExpr("filename", "posexplode(slice(fields, 1, detail)) AS (place, value)")
         .select("filename", F.expr("place + 1 AS position"), narrowest_type("value").alias("kind"))
         .groupBy("filename", "position")
-        .agg(F.expr("max(kind) AS kind"), F.expr("count_if(kind > 0) AS filled"), F.expr("count_if(kind = 0) AS missing"))
+        .agg(F.expr("max(kind) AS kind"), F.expr("count_if(kind > 0) AS filled"), F.expr("count(*) AS records"))
     )
     named = {header: [snake_case(field) for field in header] for header in scan.layouts}
+    listed = [(file.name, file.header, named[file.header]) for file in scan.files]
     headers = (
-        small_frame(
-            scan.spark,
-            [(file["filename"], file["header"], named[tuple(file["header"])]) for file in scan.files],
-            "filename STRING, headers ARRAY<STRING>, names ARRAY<STRING>",
-        )
+        small_frame(scan.spark, listed, "filename STRING, headers ARRAY<STRING>, names ARRAY<STRING>")
         .selectExpr("filename", "names", "posexplode(headers) AS (place, header)")
         .selectExpr("filename", "place + 1 AS position", "header", "names[place] AS column_name")
     )
@@ -187,12 +200,17 @@ def _profile(scan: _Scan) -> DataFrame:
         *headers.columns,
         f"array({', '.join(map(sqltext.string, INFERRED_TYPES))})[coalesce(kind, 0)] AS inferred_type",
         "coalesce(filled, 0) AS filled",
-        "coalesce(missing, 0) AS missing",
+        "coalesce(records - filled, 0) AS missing",
     )
 
 
 def infer_column_types(file_schemas: DataFrame) -> dict[str, str]:
     """The type that holds each column's values across all files. A column without values is text."""
-    found = file_schemas.groupBy("column_name").agg(F.min("position"), F.collect_set("inferred_type")).collect()
-    widest = {name: max(kinds, key=INFERRED_TYPES.index) for name, _, kinds in sorted(found, key=lambda row: row[1::-1])}
-    return {name: "string" if kind == "empty" else kind for name, kind in widest.items() if name not in ("", "filename")}
+    columns = (
+        file_schemas.where("column_name NOT IN ('', 'filename')")
+        .groupBy("column_name")
+        .agg(F.expr("min(position) AS position"), F.expr("collect_set(inferred_type) AS kinds"))
+        .orderBy("position", "column_name")
+    )
+    widest = {column.column_name: max(column.kinds, key=INFERRED_TYPES.index) for column in columns.collect()}
+    return {name: "string" if kind == "empty" else kind for name, kind in widest.items()}

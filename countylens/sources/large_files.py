@@ -1,0 +1,75 @@
+"""Records of delimited files that are too large for one task.
+
+A quoted field may hold line breaks, so Spark's CSV reader gives each file to a single task. Here files
+are read as plain lines, which Spark does split. A line starts inside a field exactly if an odd number of
+quotes precede it, and that running count tells which lines belong together.
+"""
+
+from __future__ import annotations
+
+import codecs
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from countylens import sqltext
+from countylens.functions.links import percent_decode
+from countylens.operators.joins import join_lookup
+from countylens.workspace import checkpoint_measured
+
+_SPLIT = ("filename", "split")
+
+
+def _lines(spark: SparkSession, paths: Sequence[str], encoding: str) -> DataFrame:
+    """Each line with its place, whether it ``turns`` from inside to outside a field or back, and the turns ``before``."""
+    is_utf8 = codecs.lookup(encoding).name == "utf-8"
+    text = "make_valid_utf8(value)" if is_utf8 else f"decode(binary(value), {sqltext.string(encoding)})"
+    lines = spark.read.text(list(paths), lineSep="\n").select(
+        percent_decode("_metadata.file_name").alias("filename"),
+        F.expr("_metadata.file_block_start AS split"),
+        F.expr("monotonically_increasing_id() AS line"),
+        F.expr(f"{text} AS text"),
+        F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS turns"""),
+    )
+    splits = (
+        lines.groupBy(*_SPLIT)
+        .agg(F.expr("sum(turns) AS turns"))
+        .selectExpr(*_SPLIT, "sum(turns) OVER (PARTITION BY filename ORDER BY split) - turns AS earlier")
+    )
+    in_split = "OVER (PARTITION BY filename, split ORDER BY line ROWS UNBOUNDED PRECEDING)"
+    return join_lookup(lines, splits, _SPLIT).selectExpr(
+        "* EXCEPT (earlier)",
+        f"earlier + sum(turns) {in_split} - turns AS before",
+        f"split = 0 AND count(*) {in_split} = 1 AS is_first",
+    )
+
+
+def split_records(spark: SparkSession, paths: Sequence[str], delimiter: str, encoding: str) -> tuple[DataFrame, set]:
+    """The ``filename`` and ``text`` of all records but each file's first, and the files that cannot be read so.
+
+    Counting quotes is right only if none stands inside an unquoted field. That is verified for every line;
+    a file that fails gives no records here and must be read from start to end.
+    """
+    separator = re.escape(delimiter)
+    field = rf'(?:"(?:[^"]++|"")*+"|[^"{separator}]*+)'
+    grammar = sqltext.string(rf"\A{field}(?:{separator}{field})*+\r?\z")
+    closed = """concat(repeat('"', int(before % 2)), text, repeat('"', int((before + turns) % 2)))"""
+    lines, measured = checkpoint_measured(
+        _lines(spark, paths, encoding),
+        irregular=f"""collect_set(IF(contains(text, '"') AND {closed} NOT RLIKE {grammar}, filename, NULL))""",
+    )
+    lines = lines.where(~lines["filename"].isin(measured["irregular"]))
+
+    is_whole = "before % 2 = 0 AND turns = 0"
+    joined = (
+        lines.where(f"NOT ({is_whole})")
+        .groupBy("filename", F.expr("before DIV 2"))
+        .agg(
+            F.expr(r"array_join(sort_array(collect_list(struct(split, line, text))).text, '\n') AS text"),
+            F.expr("max(is_first) AS is_first"),
+        )
+    )
+    records = lines.where(is_whole).unionByName(joined, allowMissingColumns=True)
+    return records.where("NOT is_first AND text != ''").select("filename", "text"), set(measured["irregular"])

@@ -1,0 +1,2 @@
+SELECT county, state, urbanicity, loan_amount, total_annual_wages, wage_adjusted_loan_amount, republican_share
+FROM ${county_features}

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import tempfile
 import time
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -47,10 +48,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``rows`` and evaluate SQL aggregates over them in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in metrics.items()))
-    return checkpoint(observed), observation.get
+    """Checkpoint ``rows`` and evaluate SQL aggregates over them in the same pass.
+
+    The metrics are taken from the finished query. An ``Observation`` would do the same, but in Spark 4.1
+    it leaves the session unserialisable, after which fitted MLlib models fail to transform.
+    """
+    observed = rows.observe("measured", *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items()))
+    stored = checkpoint(observed)
+    return stored, json.loads(observed._jdf.queryExecution().observedMetrics().apply("measured").json())
 
 
 class Outputs:
