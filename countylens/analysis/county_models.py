@@ -103,8 +103,8 @@ class CountyStudy:
         """Quartiles and whiskers of the residuals, and the outlying counties."""
         return box_plot(self.residuals(), "residual", self.fit.n if self.is_fitted else 0)
 
-    def write_diagnostics(self, outputs: Outputs) -> None:
-        """Deliver the tables by which the model is judged, each under the name of its method."""
+    def write_tables(self, outputs: Outputs, diagnose: bool = True) -> None:
+        """Deliver the coefficients and the tables by which the model is judged, each under the name of its method."""
 
         def write(method: Callable[[], DataFrame | BoxPlot]) -> None:
             table = method()
@@ -114,7 +114,8 @@ class CountyStudy:
             outputs.write(method.__name__, table)
 
         plots = (self.residual_qq, self.residual_box, self.residual_histogram, self.residuals)
-        run_together(self.spark, write, (self.summary, self.variance_inflation, self.assumptions, *plots))
+        checks = (self.summary, self.variance_inflation, self.assumptions, *plots) if diagnose else ()
+        run_together(self.spark, write, (self.coefficients, *checks))
 
 
 def analyze(
@@ -128,9 +129,7 @@ def analyze(
     outputs = Outputs(warehouse.spark, f"{name}_model", output)
     outputs.write("completeness", completeness(features, strict))
     study = CountyStudy(features, name)
-    outputs.write("coefficients", study.coefficients())
-    if diagnose:
-        study.write_diagnostics(outputs)
+    study.write_tables(outputs, diagnose)
     return study
 
 

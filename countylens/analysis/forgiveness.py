@@ -7,43 +7,42 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countylens.analysis.programme import AT_THE_CAP
 from countylens.frames import small_frame
-from countylens.operators.joins import join_lookup
+from countylens.operators.joins import Lookup, join_lookup
 from countylens.sources.tables import Tables
 from countylens.workspace import Outputs, checkpoint, checkpoint_measured
 
 log = logging.getLogger(__name__)
 
-# A lender's own record counts as much as the overall rate once it has this many loans.
+# A group's own record counts as much as the overall rate once it has this many loans.
 _PRIOR_LOANS = 30
 
+# Loans are described by the record of their lender, their industry and their kind of borrower.
+_GROUPS = {
+    "lender": "xxhash64(originating_lender_id)",
+    "industry": "xxhash64(left(naics_code, 2))",
+    "kind": "xxhash64(business_type, processing_method, rural_urban_indicator, year(date_approved))",
+}
 _KNOWN_AT_APPROVAL = (
     "IF(abs(initial_approval_amount) < double('inf'), initial_approval_amount, NULL) AS amount",
     "jobs_reported",
     "term_months",
-    "business_type",
-    "processing_method",
-    "rural_urban_indicator",
-    "left(naics_code, 2) AS industry",
-    "string(trunc(date_approved, 'quarter')) AS quarter",
-    "coalesce(string(originating_lender_id), 'unknown') AS lender",
+    *(f"{sql} AS {group}" for group, sql in _GROUPS.items()),
+)
+_PREDICTORS = (
+    "ln(amount) - 10",
+    "ln(jobs_reported)",
+    "ln(term_months / 36)",
+    "jobs_reported = 1",
+    AT_THE_CAP,
+    f"jobs_reported = 1 AND {AT_THE_CAP}",
+    *(f"ln({group}_rate / (1 - {group}_rate))" for group in _GROUPS),
 )
-_NUMBERS = {
-    "log_amount": "ln(amount) - 10",
-    "log_jobs": "ln(jobs_reported)",
-    "one_job": "jobs_reported = 1",
-    "at_the_cap": AT_THE_CAP,
-    "one_job_at_the_cap": f"jobs_reported = 1 AND {AT_THE_CAP}",
-    "log_term": "ln(term_months / 36)",
-    "lender_log_odds": "ln(lender_rate / (1 - lender_rate))",
-}
-_CATEGORIES = ("business_type", "processing_method", "rural_urban_indicator", "industry", "quarter")
 
 
 class Scores(NamedTuple):
@@ -66,18 +65,17 @@ def _one_row_per_loan(loans: DataFrame) -> DataFrame:
 
 
 def _with_features(loans: DataFrame, overall_rate: float) -> DataFrame:
-    """A lender is described by the forgiven share of its other training loans, shrunk to the overall rate."""
-    training = loans.where("NOT held_out")
-    lenders = training.groupBy("lender").agg(F.expr("count(*) AS trained"), F.expr("sum(label) AS positive"))
+    """A group's rate is the forgiven share of its *other* training loans, shrunk towards the overall rate."""
+    counts = F.expr("count(*) AS trained"), F.expr("sum(label) AS positive")
+    records = Lookup.of(loans.where("NOT held_out").groupingSets([[name] for name in _GROUPS], *_GROUPS).agg(*counts))
     forgiven = f"coalesce(positive, 0) - IF(held_out, 0, label) + {_PRIOR_LOANS * overall_rate}D"
     others = f"coalesce(trained, 0) - IF(held_out, 0, 1) + {_PRIOR_LOANS}"
-    described = (
-        join_lookup(loans, lenders, ["lender"], "left")
-        .selectExpr("*", f"({forgiven}) / ({others}) AS lender_rate")
-        .selectExpr("*", *(f"coalesce(double({sql}), 0D) AS {name}" for name, sql in _NUMBERS.items()))
-    )
-    hasher = FeatureHasher(inputCols=[*_NUMBERS, *_CATEGORIES], outputCol="features", numFeatures=4096)
-    return hasher.transform(described)
+    for group in _GROUPS:
+        record = Lookup(records.rows.select(group, "trained", "positive"), records.size)
+        loans = join_lookup(loans, record, [group], "left")
+        loans = loans.selectExpr("* EXCEPT (trained, positive)", f"({forgiven}) / ({others}) AS {group}_rate")
+    predictors = ", ".join(f"coalesce(double({sql}), 0D)" for sql in _PREDICTORS)
+    return loans.withColumn("features", array_to_vector(F.expr(f"array({predictors})")))
 
 
 def score_forgiveness(loans: DataFrame) -> Scores:

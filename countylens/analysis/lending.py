@@ -58,10 +58,10 @@ def approx_county_borrowers(spark: SparkSession, source: str) -> DataFrame:
     The loans are reduced to one HyperLogLog sketch per place, and the sketches are merged upwards.
     """
     tables = Tables(spark, source)
-    borrower = F.concat(identity_key("borrower_name"), F.lit(" "), identity_key("borrower_address"))
     by_place = (
         tables["loans"]
-        .select(*PLACE, borrower.alias("borrower"))
+        .select(*PLACE, identity_key("borrower_name").alias("name"), identity_key("borrower_address").alias("address"))
+        .selectExpr(*PLACE, "IF(name = '' OR address = '', NULL, xxhash64(name, address)) AS borrower")
         .groupBy(*PLACE)
         .agg(F.expr("count(borrower) AS row_count"), F.expr(f"hll_sketch_agg(borrower, {_SKETCH_BITS}) AS sketch"))
         .where("row_count > 0")

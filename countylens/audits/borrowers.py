@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from countylens.functions.names import identity_key
 from countylens.operators.components import connected_components
-from countylens.operators.joins import join_lookup
+from countylens.operators.joins import join_lookup, keep_frequent_keys
 from countylens.sources.tables import Tables
 from countylens.workspace import checkpoint
 
@@ -25,32 +25,28 @@ def with_identity(loans: DataFrame) -> DataFrame:
     )
 
 
-def crowded_addresses(identified: DataFrame, least_borrowers: int = 3) -> DataFrame:
-    """The addresses of at least so many differently named ``borrowers``."""
+def crowded_addresses(identified: DataFrame, *details: str, least_borrowers: int = 3) -> DataFrame:
+    """The addresses of at least so many differently named ``borrowers``, with further SQL aggregates.
+
+    Most addresses have too few rows to qualify, and are dropped before any distinct values are counted.
+    """
+    borrowers = "count(DISTINCT IF(name_key != '' AND address_key != '', name_key, NULL)) AS borrowers"
     return (
-        identified.select(*ADDRESS, "name_key")
-        .distinct()
+        keep_frequent_keys(identified.where("zip5 IS NOT NULL"), ADDRESS, least_borrowers)
         .groupBy(*ADDRESS)
-        .agg(F.expr("count(zip5, address_key, name_key) AS borrowers"))
+        .agg(*map(F.expr, (borrowers, *details)))
         .where(f"borrowers >= {least_borrowers}")
     )
 
 
 def shared_addresses(spark: SparkSession, source: str) -> DataFrame:
-    """Addresses at which three or more differently named borrowers took loans, with their loans and lenders.
-
-    Such addresses are rare, so they are found first and only their rows are counted in detail.
-    """
-    loans = with_identity(Tables(spark, source)["loans"])
-    return (
-        join_lookup(loans, crowded_addresses(loans), ADDRESS)
-        .groupBy(*ADDRESS, "borrowers")
-        .agg(
-            F.expr("count(DISTINCT loan_number) AS loan_count"),
-            F.expr("count(DISTINCT originating_lender_id) AS lenders"),
-            F.expr("min(date_approved) AS first_approved"),
-            F.expr("max(date_approved) AS last_approved"),
-        )
+    """Addresses at which three or more differently named borrowers took loans, with their loans and lenders."""
+    return crowded_addresses(
+        with_identity(Tables(spark, source)["loans"]),
+        "count(DISTINCT loan_number) AS loan_count",
+        "count(DISTINCT originating_lender_id) AS lenders",
+        "min(date_approved) AS first_approved",
+        "max(date_approved) AS last_approved",
     )
 
 
@@ -60,7 +56,7 @@ def loan_links(loans: DataFrame) -> DataFrame:
     Each loan is linked only to the smallest loan that shares the trait: n - 1 edges instead of all pairs.
     """
     trait = "explode(array(concat(address_key, '@', zip5), concat(name_key, '#', project_state))) AS trait"
-    traits = with_identity(loans).selectExpr("loan_number", trait).where("trait IS NOT NULL")
+    traits = with_identity(loans).selectExpr("loan_number", trait).where("trait NOT LIKE '@%' AND trait NOT LIKE '#%'")
     shared = (
         traits.groupBy("trait")
         .agg(F.expr("min(loan_number) AS smallest"), F.expr("max(loan_number) AS largest"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -59,7 +60,7 @@ def regex_replace_first(text: Column | str, pattern: str, replacement: str) -> C
 
 def squash_name(name: Column | str) -> Column:
     """A name in lower case, without spaces, hyphens and apostrophes. Periods and accents stay."""
-    return F.lower(F.translate(name, IGNORED_IN_NAMES, ""))
+    return F.lower(reduce(F.replace, map(F.lit, IGNORED_IN_NAMES), name))
 
 
 def reported_county_key(
@@ -76,6 +77,6 @@ def official_county_key(name: Column | str) -> Column:
 
 
 def identity_key(text: Column | str) -> Column:
-    """A borrower's name or address as upper-case ASCII letters and digits; null if it has none."""
-    reduced = F.upper(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
-    return F.when(F.rlike(text, F.lit("[A-Za-z0-9]")), reduced)
+    """A borrower's name or address as upper-case ASCII letters and digits; empty, never null, if it has none."""
+    # Java's named class covers ASCII only, and is several times faster than the same class written as ranges.
+    return F.coalesce(F.upper(F.regexp_replace(text, r"\P{Alnum}+", "")), F.lit(""))

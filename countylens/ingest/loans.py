@@ -16,7 +16,8 @@ from countylens.operators.relational import greatest_per_key
 from countylens.sinks.table import StoredTable
 from countylens.sinks.warehouse import BRONZE, Warehouse
 from countylens.sources.delimited import FILES_PER_SCAN, scan_delimited
-from countylens.sources.schemas import LOAN_FIELDS
+from countylens.sources.schemas import LOAN_FIELDS, TABLE_COLUMNS
+from countylens.workspace import checkpoint_measured
 
 log = logging.getLogger(__name__)
 
@@ -39,12 +40,12 @@ _PRECEDENCE = (
 
 
 class LoanLoad(NamedTuple):
-    """What one committed load read, stored and set aside."""
+    """One committed load: its files, and their records with and without a loan number."""
 
     load_id: int
     files: int
-    rows: int
-    quarantined: int
+    keyed: int
+    keyless: int
 
 
 def scan_loans(spark: SparkSession, landing: Landing, names: Sequence[str] | None = None) -> DataFrame:
@@ -52,10 +53,15 @@ def scan_loans(spark: SparkSession, landing: Landing, names: Sequence[str] | Non
     return scan_delimited(spark, landing.folder(LOANS), LOAN_FIELDS, landing.text_format(LOANS), names)
 
 
+def loans_table(warehouse: Warehouse) -> StoredTable:
+    """The bronze loans table, created empty if it does not exist."""
+    table = warehouse.table(BRONZE, LOANS)
+    table.create_partitioned(TABLE_COLUMNS[LOANS], LOAD_ID)
+    return table
+
+
 def _not_named_in(table: StoredTable, names: Sequence[str]) -> list[str]:
     """Those of ``names`` that no row of the table came from. The result is never longer than ``names``."""
-    if not names or not table.exists():
-        return list(names)
     offered = small_frame(table.spark, [(name,) for name in names], "filename STRING")
     unseen = offered.join(table.read().select("filename").distinct(), "filename", "left_anti")
     return sorted(unseen.toArrow()["filename"].to_pylist())
@@ -71,30 +77,31 @@ def load_new_loans(warehouse: Warehouse, landing: Landing, names: Sequence[str]
     """
     if names is None:
         names = [entry.name for entry in files.list_files(landing.folder(LOANS))]
-    loans = warehouse.table(BRONZE, LOANS)
+    loans, quarantine = loans_table(warehouse), warehouse.table(BRONZE, KEYLESS_LOANS)
     pending = _not_named_in(loans, names)
-    groups = [pending[start : start + FILES_PER_SCAN] for start in range(0, len(pending), FILES_PER_SCAN)]
-    if not groups and not loans.exists():
-        groups = [[]]
-    return [_load(loans, warehouse.table(BRONZE, KEYLESS_LOANS), landing, group) for group in groups]
+    starts = range(0, len(pending), FILES_PER_SCAN)
+    return [_load(loans, quarantine, landing, pending[start : start + FILES_PER_SCAN]) for start in starts]
 
 
 def _load(loans: StoredTable, quarantine: StoredTable, landing: Landing, names: Sequence[str]) -> LoanLoad:
     load_id = time.time_ns() // 1000
-    records = scan_loans(loans.spark, landing, names).selectExpr("*", f"timestamp_micros({load_id}) AS loaded_at")
-
+    records, counts = checkpoint_measured(
+        scan_loans(loans.spark, landing, names).selectExpr("*", f"timestamp_micros({load_id}) AS loaded_at"),
+        keyed="count(loan_number)",
+        keyless="count_if(loan_number IS NULL)",
+    )
     # The quarantine is committed first and skips files that it names, so a stop between the two does no harm.
-    keyless = records.where("loan_number IS NULL")
-    if quarantine.exists():
-        keyless = keyless.join(quarantine.read().select("filename").distinct(), "filename", "left_anti")
-    quarantined = quarantine.add_partition(keyless, LOAD_ID, load_id)
-
-    keyed = greatest_per_key(records.where("loan_number IS NOT NULL"), LOAN_KEY, _PRECEDENCE)
-    load = LoanLoad(load_id, len(names), loans.add_partition(keyed, LOAD_ID, load_id), quarantined)
-    log.info("Loaded %d rows from %d loan files", load.rows, load.files)
-    if quarantined:
-        log.warning("%d records without a loan number were put in %s", quarantined, quarantine.name)
-    return load
+    if counts["keyless"]:
+        keyless = records.where("loan_number IS NULL").hint("rebalance")
+        if quarantine.exists():
+            keyless = keyless.join(quarantine.read().select("filename").distinct(), "filename", "left_anti")
+        quarantine.add_partition(keyless, LOAD_ID, load_id)
+        log.warning("%d records without a loan number were skipped; see %s", counts["keyless"], quarantine.name)
+    if counts["keyed"]:
+        keyed = records.where("loan_number IS NOT NULL")
+        loans.add_partition(greatest_per_key(keyed, LOAN_KEY, _PRECEDENCE), LOAD_ID, load_id)
+    log.info("Merged %d records from %d loan files", counts["keyed"], len(names))
+    return LoanLoad(load_id, len(names), **counts)
 
 
 def loaded_rows(warehouse: Warehouse, loads: Sequence[LoanLoad]) -> DataFrame:

@@ -68,6 +68,16 @@ def join_lookup(facts: DataFrame, lookup: DataFrame | Lookup, keys: Sequence[str
     return salted_join(facts, lookup.rows, keys, how)
 
 
+def keep_frequent_keys(rows: DataFrame, keys: Sequence[str], at_least: int) -> DataFrame:
+    """Thin out a table before a costly aggregate: all rows whose key occurs ``at_least`` times, and hardly any others.
+
+    Only 8-byte hashes of the keys are shuffled. A collision lets a few more rows through, never fewer.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    frequent = hashed.groupBy("_hash").count().where(f"count >= {at_least}").select("_hash")
+    return join_lookup(hashed, frequent, ["_hash"], "left_semi").drop("_hash")
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:

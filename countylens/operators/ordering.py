@@ -45,9 +45,11 @@ def sum_squared_steps(rows: DataFrame, value: str, order_by: Sequence[Column | s
 
     Each run is summed where it lies; the steps between runs come from one collected row per run.
     """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = (
         _sorted_runs(rows, [*order_by, value])
         .select("_run", "_row", F.col(value).alias("value"))
+        .repartitionById(tasks, "_run")
         .selectExpr("*", "value - lag(value) OVER (PARTITION BY _run ORDER BY _row) AS step")
         .groupBy("_run")
         .agg(

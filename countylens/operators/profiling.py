@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from countylens.frames import small_frame
+from countylens.frames import collect_bounded, small_frame
 from countylens.operators.relational import project_numeric
 from countylens.sqltext import identifier
 
 log = logging.getLogger(__name__)
 
+_MAX_PATTERNS = 100_000
+
 
 class IncompleteRowsError(ValueError):
     """Rows have missing values where none are allowed."""
@@ -53,24 +55,46 @@ def check_complete(rows: DataFrame, derived: Mapping[str, str] | None = None, st
 def correlation_matrix(rows: DataFrame) -> DataFrame:
     """Pearson's ``r`` for every ordered pair of numeric columns, over the ``n`` rows where both are finite.
 
-    The pairs of a row are spread inside the scan and summed there, so one small aggregate serves them
-    all. ``r`` is null where either column is constant.
+    Rows are grouped by which of their values are present, so one set of moments per pattern serves all
+    pairs. ``r`` is null where either column is constant.
     """
     names = project_numeric(rows).columns
-    pairs = list(combinations_with_replacement(names, 2))
-    values = ", ".join(f"struct(double({identifier(a)}) AS x, double({identifier(b)}) AS y)" for a, b in pairs)
+    places = range(len(names))
+    pairs = list(combinations_with_replacement(places, 2))
+    is_finite = [f"abs(double({identifier(name)})) < double('inf')" for name in names]
     moments = (
-        rows.selectExpr(f"posexplode(array({values})) AS (pair, value)")
-        .selectExpr("pair", "value.*")
-        .where("abs(x) < double('inf') AND abs(y) < double('inf')")
-        .groupBy("pair")
-        .agg(F.expr("count(*)"), F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"))
+        rows.selectExpr(
+            f"{' + '.join(f'IF({is_finite[at]}, {1 << at}L, 0L)' for at in places)} AS present",
+            *(f"IF({is_finite[at]}, double({identifier(names[at])}), 0D) AS v{at}" for at in places),
+        )
+        .groupBy("present")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr(f"array({', '.join(f'sum(v{at}) / count(*)' for at in places)}) AS means"),
+            F.expr(f"array({', '.join(f'max(v{at})' for at in places)}) AS highest"),
+            *(F.expr(f"{f'var_pop(v{a})' if a == b else f'covar_pop(v{a}, v{b})'} AS c{a}_{b}") for a, b in pairs),
+        )
     )
-    cells = {(a, b): (0, None) for a in names for b in names}
-    for pair, count, r in moments.collect():
-        a, b = pairs[pair]
-        if r is not None and (a == b or abs(r) > 1):
-            r = math.copysign(1.0, r)
-        cells[a, b] = cells[b, a] = (count, r)
-    matrix = [(*pair, *cell) for pair, cell in cells.items()]
+    patterns = collect_bounded(moments, _MAX_PATTERNS, "patterns of missing values")
+    cells = {}
+    for a, b in pairs:
+        shared = [pattern for pattern in patterns if pattern.present >> a & pattern.present >> b & 1]
+        cells[a, b] = cells[b, a] = sum(pattern.n for pattern in shared), _pooled_correlation(shared, a, b)
+    matrix = [(names[a], names[b], *cell) for (a, b), cell in sorted(cells.items())]
     return small_frame(rows.sparkSession, matrix, "a STRING, b STRING, n BIGINT, r DOUBLE")
+
+
+def _pooled_correlation(patterns: Sequence[Row], a: int, b: int) -> float | None:
+    sizes = [pattern.n for pattern in patterns]
+
+    def varies(at: int) -> bool:
+        return any(pattern[f"c{at}_{at}"] or pattern.highest[at] != patterns[0].highest[at] for pattern in patterns)
+
+    def covariance(left: int, right: int) -> float:
+        means = np.array([(pattern.means[left], pattern.means[right]) for pattern in patterns])
+        between = np.prod(means - np.average(means, axis=0, weights=sizes), axis=1)
+        return np.average(between + [pattern[f"c{left}_{right}"] for pattern in patterns], weights=sizes)
+
+    if not (varies(a) and varies(b)):
+        return None
+    return 1.0 if a == b else np.clip(covariance(a, b) / np.sqrt(covariance(a, a) * covariance(b, b)), -1.0, 1.0)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countylens.functions.codes import compose_fips
@@ -29,16 +29,21 @@ def state_names(states: DataFrame) -> DataFrame:
     return states.selectExpr("stusab AS project_state", "state_name")
 
 
+def _never_null(key: Column) -> Column:
+    """Spark tests a nullable join key for null below any aggregate, which would compute it for every input row."""
+    return F.coalesce(key, F.lit("NO NAME"))
+
+
 def census_names(census: DataFrame) -> DataFrame:
     """Each named census county once, with its code and match key."""
     counties = census.where("ctyname IS NOT NULL").select("stname", "ctyname", compose_fips("state", "county"))
     named = counties.toDF("state_name", "census_county_name", "area_fips").distinct()
-    return named.withColumn("match_key", official_county_key("census_county_name"))
+    return named.withColumn("match_key", _never_null(official_county_key("census_county_name")))
 
 
 def with_match_key(places: DataFrame) -> DataFrame:
-    """Add the ``match_key`` of each row's place."""
-    return places.withColumn("match_key", reported_county_key("project_county_name", "project_state"))
+    """Add the ``match_key`` of each row's place. A missing name gets a key that no county has."""
+    return places.withColumn("match_key", _never_null(reported_county_key("project_county_name", "project_state")))
 
 
 def spelling_totals(

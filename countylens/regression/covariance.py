@@ -46,21 +46,21 @@ def hc3(fit: Fit) -> Covariance:
     return Covariance(_sandwich(fit, meat), "HC3")
 
 
-def clustered(fit: Fit, cluster: str) -> tuple[Covariance, int]:
+def clustered(fit: Fit, cluster: str, size: str = "1D") -> tuple[Covariance, int]:
     """The covariance under errors that are correlated within clusters (Liang and Zeger 1986), and their number.
 
     It takes one more scan. Each cluster's score is a sum, so a large cluster costs no more than a small one.
+    For a fit to group means, ``size`` names the column with the size of each group.
     """
-    terms = fit.design.term_sql()
-    terms[1 : 1 + len(fit.model.numeric)] = fit.centred_sql()[:-1]
-    size = len(terms)
+    terms = fit.centred_term_sql()
     scores = (
-        fit.rows.selectExpr("*", f"{fit.residual_sql()} AS _residual")
+        fit.rows.selectExpr("*", f"{size} * {fit.residual_sql()} AS _residual")
         .groupBy(cluster)
         .agg(*(F.expr(f"sum(_residual * {term}) AS s{at}") for at, term in enumerate(terms)))
     )
-    pairs = [f"sum(s{min(a, b)} * s{max(a, b)})" for a in range(size) for b in range(size)]
+    pairs = [f"sum(s{min(a, b)} * s{max(a, b)})" for a, b in np.ndindex(fit.centred_gram.shape)]
     clusters, *meat = scores.selectExpr("count(*)", *pairs).first()
     defined = clusters > 1 and fit.df_resid > 0
     correction = clusters / (clusters - 1) * (fit.n - 1) / fit.df_resid if defined else np.nan
-    return Covariance(correction * _sandwich(fit, np.array(meat, dtype=float).reshape(size, size)), "clustered"), clusters
+    matrix = _sandwich(fit, np.array(meat, dtype=float).reshape(fit.centred_gram.shape))
+    return Covariance(correction * matrix, "clustered"), clusters

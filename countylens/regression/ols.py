@@ -94,6 +94,10 @@ class Fit:
         """SQL for the centred numeric terms and, last, the centred label."""
         return [f"({name} - {double(mean)})" for name, mean in zip([*self.model.numeric_columns, LABEL], self.means)]
 
+    def centred_term_sql(self) -> list[str]:
+        """SQL for the value of each centred term."""
+        return ["1D", *self.centred_sql()[:-1], *self.design.term_sql()[self._numeric.stop :]]
+
     def _combination(self, weights: np.ndarray, numeric: Sequence[str], start: int = 0) -> str:
         """SQL for a weighted sum of the terms, leaving out the intercept and numeric terms before ``start``."""
         parts = [f"{double(weight)} * {sql}" for weight, sql in zip(weights, ["1D", *numeric])][start:]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +15,11 @@ from countylens.regression.design import LABEL, Model
 from countylens.regression.moments import centred_moments, collect_cells
 from countylens.regression.ols import Fit, generalized_inverse
 
+_FEW_COPIES = 32
+
+# The draws of this many rows fit in a processor's cache.
+_BLOCK_ROWS = 512
+
 
 def cross_validate(table: DataFrame, model: Model, fold: str) -> DataFrame:
     """Fit without each fold and score it. ``fold`` is SQL for a row's fold, a small integer.
@@ -46,21 +50,23 @@ def cross_validate(table: DataFrame, model: Model, fold: str) -> DataFrame:
     return small_frame(table.sparkSession, scores, schema)
 
 
-def _draws(seeds: np.ndarray, copies: np.ndarray, resamples: int) -> np.ndarray:
+def _poisson_table() -> np.ndarray:
+    """The Poisson(1) count for each value of a uniform 16-bit number."""
+    cumulative = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
+    return np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+
+
+def _draws(seeds: np.ndarray, copies: np.ndarray, resamples: int, poisson: np.ndarray) -> np.ndarray:
     """How often each row is drawn in each resample: Poisson with its number of copies as the mean.
 
     The draws depend on the row's seed alone. Single rows, the usual case, take their uniform numbers
     from a SplitMix64 sequence (Steele, Lea and Flood 2014) that is computed for all rows at once.
     """
-    mixed = seeds[:, None] + np.arange(1, (resamples + 1) // 2 + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = seeds[:, None] + np.arange(1, resamples // 4 + 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
         mixed ^= mixed >> np.uint64(shift)
         mixed *= np.uint64(multiplier)
-    uniform = mixed.view(np.uint32)[:, :resamples]
-    counts = np.zeros(uniform.shape, dtype=np.uint8)
-    for cumulative in accumulate(math.exp(-1) / math.factorial(count) for count in range(11)):
-        counts += uniform > np.uint32(cumulative * 2**32)
-    draws = counts.astype(float)
+    draws = poisson.take(mixed.view(np.uint16)[:, :resamples]).astype(float)
     for row in np.flatnonzero(copies > 1):
         draws[row] = np.random.default_rng(seeds[row]).poisson(copies[row], resamples)
     return draws
@@ -71,29 +77,28 @@ def bootstrap_coefficients(fit: Fit, resamples: int = 200, seed: int = 0) -> np.
 
     This is the Poisson bootstrap (Chamandy et al. 2012): a row's weight in a resample needs no knowledge
     of other rows, so one scan serves all resamples. Weights follow from a hash of the row, so reruns,
-    retried tasks and other partitionings all draw the same. Equal rows are counted first and drawn as
-    one Poisson sum, which keeps them independent.
+    retried tasks and other partitionings all draw the same. To keep equal rows independent they are
+    counted first: a few copies are numbered, and many are drawn as one Poisson sum.
     """
-    *numeric, label = fit.centred_sql()
-    columns = [*fit.design.term_sql(), label]
-    columns[1 : 1 + len(numeric)] = numeric
+    columns = [*fit.centred_term_sql(), fit.centred_sql()[-1]]
     left, right = np.triu_indices(len(columns))
     identity = [LABEL, *fit.model.numeric_columns, *fit.model.factor_columns]
 
     def summed_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((resamples, len(left)))
-        for batch in batches:
-            seeds, copies, *values = (column.to_numpy() for column in batch.columns)
-            design = np.column_stack(values)
-            sums += _draws(seeds.view(np.uint64), copies, resamples).T @ (design[:, left] * design[:, right])
-        yield pa.record_batch({"entry": np.arange(sums.size), "value": sums.ravel()})
+        sums, poisson = np.zeros((len(left), resamples)), _poisson_table()
+        for block in (batch.slice(at, _BLOCK_ROWS) for batch in batches for at in range(0, len(batch), _BLOCK_ROWS)):
+            seeds, copies, *values = (column.to_numpy() for column in block.columns)
+            design = np.array(values)
+            sums += (design[left] * design[right]) @ _draws(seeds.view(np.uint64), copies, resamples, poisson)
+        yield pa.record_batch({"entry": np.arange(sums.size), "value": sums.T.ravel()})
 
     totals = (
         fit.rows.groupBy(*identity)
         .count()
+        .selectExpr("*", f"explode(sequence(1L, IF(count > {_FEW_COPIES}, 1L, count))) AS copy")
         .selectExpr(
-            f"xxhash64({seed}L, {', '.join(identity)}) AS seed",
-            "count",
+            f"xxhash64({seed}L, copy, {', '.join(identity)}) AS seed",
+            f"IF(count > {_FEW_COPIES}, count, 1L) AS copies",
             *(f"{sql} AS c{at}" for at, sql in enumerate(columns)),
         )
         .mapInArrow(summed_products, "entry BIGINT, value DOUBLE")

@@ -7,7 +7,7 @@ partitions, is therefore always either as it was or as it should become. One wri
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,16 +53,20 @@ class StoredTable:
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
         folder = self._write(rows, partition_by)
-        exists = self.exists()
-        if exists and partition_by is None and self.read().dtypes == rows.dtypes and self.partition_column() is None:
-            self._point("SET", folder)
-        else:
-            if exists:
-                self.spark.sql(f"DROP TABLE {self.name}")
-            self._create(dict(rows.dtypes), partition_by, folder)
+        self.adopt(folder, dict(rows.dtypes), partition_by)
         if partition_by is None:
             self._now_using({None: folder})
-        else:
+
+    def adopt(self, folder: str, columns: Mapping[str, str], partition_by: str | None = None) -> None:
+        """Make the Parquet files of a folder, which have these columns and types, the whole content of the table."""
+        if self.exists():
+            same_columns = self.read().dtypes == list(columns.items())
+            if same_columns and partition_by is None and self.partition_column() is None:
+                self._point("SET", folder)
+                return
+            self.spark.sql(f"DROP TABLE {self.name}")
+        self._create(columns, partition_by, folder)
+        if partition_by is not None:
             self.spark.catalog.recoverPartitions(self.name)
 
     def append(self, rows: DataFrame) -> None:
@@ -72,15 +76,15 @@ class StoredTable:
         else:
             self.replace(rows)
 
-    def add_partition(self, rows: DataFrame, column: str, value: int) -> int:
-        """Add all of ``rows`` or none, as the new partition ``column = value``, and return their number."""
+    def add_partition(self, rows: DataFrame, column: str, value: int) -> None:
+        """Add all of ``rows`` or, if the job fails, none of them, as the new partition ``column = value``."""
+        self.create_partitioned(dict(rows.dtypes), column)
+        self._point(f"ADD PARTITION ({column} = {value})", self._write(self._conform(rows).drop(column)))
+
+    def create_partitioned(self, columns: Mapping[str, str], column: str) -> None:
+        """Create the table without rows, partitioned by a further ``column``, unless it exists."""
         if not self.exists():
-            self._create({**dict(rows.dtypes), column: "bigint"}, column, self._new_folder())
-        rows = self._conform(rows).drop(column)
-        folder = self._write(rows)
-        if count := self.spark.read.schema(rows.schema).parquet(folder).count():
-            self._point(f"ADD PARTITION ({column} = {value})", folder)
-        return count
+            self._create({**columns, column: "bigint"}, column, self._new_folder())
 
     def merge(
         self,
@@ -142,7 +146,7 @@ class StoredTable:
         rows.write.parquet(folder, partitionBy=partition_by)
         return folder
 
-    def _create(self, columns: dict[str, str], partition_by: str | None, folder: str) -> None:
+    def _create(self, columns: Mapping[str, str], partition_by: str | None, folder: str) -> None:
         partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {self.name} ({ddl(columns)}) USING parquet {partitioning} LOCATION {sqltext.string(folder)}"

@@ -1,4 +1,8 @@
-"""Streaming jobs at the grain of counties. Their state is one running total per place."""
+"""Streaming jobs at the grain of counties.
+
+Their state is one running total per place. That is small beside the loans, so it is published whole
+after each batch, and readers see each batch entirely or not at all.
+"""
 
 from __future__ import annotations
 
@@ -27,26 +31,26 @@ def _running_totals(loans: DataFrame, keys: Sequence[str], amounts: Sequence[str
 
 
 def track_county_totals(loans: DataFrame, states: DataFrame, table: StoredTable, schedule: Schedule) -> StreamingQuery:
-    """Keep the loan rows and dollars per state and county spelling. Each batch upserts the totals that it changed."""
+    """Keep the loan rows and dollars per state and county spelling."""
     keys = ["state_name", "project_county_name"]
     totals = _running_totals(loans.join(state_names(states), "project_state"), keys, LOAN_AMOUNTS)
-    return schedule.start(totals, lambda changed, _: table.merge(changed, keys), "update")
+    return schedule.start(totals, lambda places, _: table.replace(places), "complete")
 
 
 def track_county_features(loans: DataFrame, tables: Tables, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
     """Keep the gold view ``live_county_features`` current, from its first batch on.
 
     What does not depend on loans is joined once per start, from ``tables``, and stored by match key.
-    Each batch upserts the totals of its places with their keys, so a new spelling matches like any other.
+    The totals of the places are stored with their keys, so a new spelling matches like any other.
     """
     profiles = warehouse.table(SILVER, "live_county_profiles")
     profiles.replace(join_conformed([gazetteer(tables), *county_profiles(tables)]))
     lending = warehouse.table(SILVER, "live_place_totals")
     joined = f"{lending.name} JOIN {profiles.name} USING ({', '.join(MATCH_KEY)})"
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        lending.merge(with_match_key(changed), PLACE)
+    def store(places: DataFrame, batch_id: int) -> None:
+        lending.replace(with_match_key(places))
         if batch_id == 0:
             warehouse.define_view(GOLD, LIVE_FEATURES, f"SELECT {', '.join(FEATURE_COLUMNS)} FROM {joined}")
 
-    return schedule.start(_running_totals(loans, PLACE, ["current_approval_amount"]), store, "update")
+    return schedule.start(_running_totals(loans, PLACE, ["current_approval_amount"]), store, "complete")

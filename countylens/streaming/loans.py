@@ -12,7 +12,7 @@ from countylens.functions.links import path_basename
 from countylens.functions.numbers import finite_sum
 from countylens.ingest.current import CurrentLoans
 from countylens.ingest.landing import Landing
-from countylens.ingest.loans import LOANS, load_new_loans
+from countylens.ingest.loans import LOANS, load_new_loans, loans_table
 from countylens.regression.covariance import classical
 from countylens.regression.design import Model
 from countylens.regression.moments import centred_moments, collect_cells
@@ -31,7 +31,7 @@ def watch_loan_files(
     The stream carries file names only, at most ``files_per_batch`` at a time; the load reads the files.
     A batch that is replayed after a stop finds its files in the table and adds nothing.
     """
-    load_new_loans(warehouse, landing, names=[])
+    loans_table(warehouse)
     names = (
         file_stream(warehouse.spark, files_per_batch)
         .format("binaryFile")
@@ -69,9 +69,7 @@ def track_weekly_approvals(loans: DataFrame, table: StoredTable, schedule: Sched
         .groupBy(F.expr("date_sub(date_approved, weekday(date_approved)) AS week_start"), "project_state")
         .agg(F.expr("count(*) AS approvals"), finite_sum("amount").alias("amount"))
     )
-    return schedule.start(
-        weekly, lambda changed, _: table.merge(changed, ["week_start", "project_state"]), "update", large_state=True
-    )
+    return schedule.start(weekly, lambda weeks, _: table.replace(weeks), "complete", large_state=True)
 
 
 def track_regression(

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from countylens.session import overridden
 from countylens.sources.schemas import TABLE_COLUMNS, ddl
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -53,12 +55,5 @@ class Schedule:
 
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.progress).foreachBatch(handle)
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-
-        # A query copies the session's settings when it starts, so they can be put back at once.
-        settings = stream.sparkSession.conf
-        usual_store = settings.get(_STATE_STORE)
-        settings.set(_STATE_STORE, _STATE_ON_DISK if large_state else usual_store)
-        try:
+        with overridden(stream.sparkSession, _STATE_STORE, _STATE_ON_DISK) if large_state else nullcontext():
             return writer.start()
-        finally:
-            settings.set(_STATE_STORE, usual_store)

@@ -24,6 +24,10 @@ def test_report_equals_its_statement(spark, awkward, name):
     assert_same_rows(result, expected, absolute=1e-6 if name == "loan_ols_by_lender" else 1e-10)
 
 
+def test_published_layers_hold_the_stated_rows(spark, sample):
+    assert_same_rows(available_reports()["build_layers"](spark, sample), stated(sample, "published_models"))
+
+
 def test_an_unknown_statement_is_named():
     with pytest.raises(KeyError, match="no_such_job"):
         crosscheck_sql("no_such_job")

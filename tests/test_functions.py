@@ -82,7 +82,7 @@ def test_reported_county_key(check):
 
 
 def test_identity_key(check):
-    check(names.identity_key("a"), "a STRING", {"12 Elm-st.": "12ELMST", "Café ß": "CAF", " - ": None, None: None})
+    check(names.identity_key("a"), "a STRING", {"12 Elm-st.": "12ELMST", "Café ß": "CAF", " - ": "", None: ""})
 
 
 def test_paths(check):

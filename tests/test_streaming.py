@@ -48,7 +48,9 @@ def test_county_totals(spark, awkward, warehouse, replay):
 
 def test_county_features(spark, awkward, warehouse, replay):
     replay(lambda stream, schedule: counties.track_county_features(stream, Tables(spark, awkward), warehouse, schedule))
-    assert_same_rows(warehouse.read(GOLD, counties.LIVE_FEATURES), stated(awkward, "county_features"))
+    live, headline = warehouse.read(GOLD, counties.LIVE_FEATURES).toArrow(), stated(awkward, "live_county_features")
+    assert_same_rows(live, stated(awkward, "county_features"))
+    assert_same_rows(live.select(headline.column_names), headline)
 
 
 def test_latest_loans(awkward, warehouse, replay):
