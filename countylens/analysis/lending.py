@@ -11,6 +11,11 @@ from countylens.plans.counties import demographics, payroll
 from countylens.plans.matching import PLACE, county_codes, locate_loans, locate_totals, place_totals, state_names
 from countylens.sources.tables import Tables
 
+# Bands of counties by the percentage of people who are not white, each with the percentage that ends it.
+MAKEUP_BANDS = {"00-09%": 10, "10-24%": 25, "25-49%": 50, "50-100%": 101}
+
+APPROVAL_WEEK = "date_sub(date_approved, weekday(date_approved)) AS week_start"
+
 # 2^13 registers give a distinct count a standard error of about 1.1%.
 _SKETCH_BITS = 13
 
@@ -52,6 +57,32 @@ def county_lending_rates(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def lending_pace_by_makeup(spark: SparkSession, source: str) -> DataFrame:
+    """How soon counties got their loans, by the share of their people who are not white.
+
+    For each band of that share and each week: the loan rows and dollars approved, and the share of the
+    band's loan rows that had been approved by the end of the week.
+    """
+    tables = Tables(spark, source)
+    bands = " ".join(f"WHEN minority < {end} * total_population THEN '{band}'" for band, end in MAKEUP_BANDS.items())
+    counties = (
+        demographics(tables["census_estimates"])
+        .where("total_population > 0 AND white_population >= 0")
+        .selectExpr("*", "100 * (total_population - white_population) AS minority")
+        .selectExpr("area_fips", f"CASE {bands} END AS minority_band")
+    )
+    weekly = place_totals(tables["loans"].where("date_approved IS NOT NULL"), by=[APPROVAL_WEEK])
+    band = "PARTITION BY minority_band"
+    so_far = f"sum(row_count) OVER ({band} ORDER BY week_start) / sum(row_count) OVER ({band})"
+    return (
+        locate_totals(weekly, tables)
+        .join(counties, "area_fips")
+        .groupBy("minority_band", "week_start")
+        .agg(F.expr("sum(row_count) AS row_count"), F.expr("sum(amount) AS amount"))
+        .selectExpr("*", f"{so_far} AS share_approved")
+    )
+
+
 def approx_county_borrowers(spark: SparkSession, source: str) -> DataFrame:
     """Estimated distinct borrowers (name and address) per county, per state and overall.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from countylens.frames import records_frame, small_frame
-from countylens.operators.distribution import approximate_qq, box_plot, histogram, normal_qq
+from countylens.operators.distribution import approximate_qq, binned_scatter, box_plot, histogram, normal_qq
 from countylens.regression import diagnostics, inference
 from countylens.regression.covariance import classical, hc3
 from countylens.regression.design import Factor, Model, design_matrix
@@ -99,6 +99,11 @@ def loan_residual_histogram(spark: SparkSession, source: str) -> DataFrame:
     return histogram(fit_loan_size(spark, source).residuals(), "residual")
 
 
+def loan_residuals_by_fitted(spark: SparkSession, source: str) -> DataFrame:
+    """The mean and spread of the residuals in 50 bins of fitted size, which shows curvature and unequal variance."""
+    return binned_scatter(fit_loan_size(spark, source).residuals(), "fitted", "residual")
+
+
 def loan_residual_qq(spark: SparkSession, source: str) -> DataFrame:
     """Every sorted residual against its normal quantile."""
     return normal_qq(fit_loan_size(spark, source).residuals(), "residual")

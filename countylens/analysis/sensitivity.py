@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,11 @@ from countylens.analysis.county_models import ROBUST
 from countylens.analysis.industry import sector_shares, sectors_present
 from countylens.frames import run_together, small_frame
 from countylens.functions.numbers import finite, finite_sum
-from countylens.plans.features import feature_table
-from countylens.plans.matching import PLACE, match_counties, spelling_totals
+from countylens.ingest.current import RECENCY
+from countylens.operators.relational import greatest_per_key
+from countylens.plans.counties import county_profiles
+from countylens.plans.features import county_lending, feature_table, join_features
+from countylens.plans.matching import PLACE
 from countylens.regression.covariance import hc3
 from countylens.regression.inference import coefficient_table, fit_statistics
 from countylens.regression.moments import centred_moments, collect_cells
@@ -50,29 +54,49 @@ def _features_without(tables: Tables, lenders: list[int]) -> DataFrame:
         .selectExpr("*", f"explode(sequence(0, {len(lenders)})) AS scenario")
         .where("scenario = 0 OR scenario != lender")
     )
-    totals = spelling_totals(parts, tables["state_crosswalk"], [amount], by=["scenario"])
-    return feature_table(tables, match_counties(totals, tables["census_estimates"]), keep=["scenario"])
+    return join_features(county_lending(tables, parts, by=["scenario"]), county_profiles(tables), keep=["scenario"])
+
+
+def _shifts(full: Fit, refits: Mapping[object, Fit], label: str) -> DataFrame:
+    """Each refit's coefficients, HC3 errors and distance from the ``full`` fit, under the column ``label``."""
+    full_coef = dict(zip(full.terms, full.coef)) if full.df_resid > 0 else {}
+    refits = {name: fit for name, fit in refits.items() if fit.df_resid > 0}
+    table = [
+        (name, term, fit.n, coef, std_err, coef - full_coef.get(term, math.nan))
+        for (name, fit), covariance in zip(refits.items(), run_together(full.spark, hc3, refits.values()))
+        for term, coef, std_err in zip(fit.terms, fit.coef, covariance.std_err)
+    ]
+    return small_frame(full.spark, table, f"{label}, term STRING, n BIGINT, coef DOUBLE, std_err DOUBLE, shift DOUBLE")
 
 
 def lender_sensitivity(spark: SparkSession, source: str, lenders: int = 5) -> DataFrame:
     """The robust model refitted without each of the largest lenders, and how far each coefficient shifts."""
-    schema = "excluded_lender_id BIGINT, term STRING, n BIGINT, coef DOUBLE, std_err DOUBLE, shift DOUBLE"
     tables = Tables(spark, source)
     largest = _largest_lenders(tables["loans"], lenders)
-    if not largest:
-        return small_frame(spark, [], schema)
-
     rows = checkpoint(ROBUST.rows(_features_without(tables, largest)))
     cells = collect_cells(centred_moments(rows, ROBUST, ["scenario"]), ROBUST, ["scenario"])
     full, *refits = (
         Fit(rows.where(f"scenario = {scenario}"), ROBUST, [cell for cell in cells if cell.group == (scenario,)])
         for scenario in range(len(largest) + 1)
     )
-    full_coef = dict(zip(full.terms, full.coef)) if full.df_resid > 0 else {}
-    table = [
-        (lender, term, fit.n, coef, std_err, coef - full_coef.get(term, math.nan))
-        for lender, fit, covariance in zip(largest, refits, run_together(spark, hc3, refits))
-        if fit.df_resid > 0
-        for term, coef, std_err in zip(fit.terms, fit.coef, covariance.std_err)
-    ]
-    return small_frame(spark, table, schema)
+    return _shifts(full, dict(zip(largest, refits)), "excluded_lender_id BIGINT")
+
+
+def data_handling_sensitivity(spark: SparkSession, source: str) -> DataFrame:
+    """The robust model refitted with each of three choices about the data made the other way.
+
+    ``each_loan_once`` counts only a loan's latest row, ``pooled_spellings`` adds up the spellings of a
+    county, and ``spliced_election_codes`` forms election codes by splicing instead of padding.
+    """
+    tables = Tables(spark, source)
+    amount, county = "current_approval_amount", ["area_fips", "census_county_name", "state_name"]
+    lending, profiles = checkpoint(county_lending(tables)), county_profiles(tables)
+    latest = greatest_per_key(tables["loans"].select("loan_number", *RECENCY, *PLACE), ["loan_number"], RECENCY)
+    scenarios = {
+        "each_loan_once": join_features(county_lending(tables, latest), profiles),
+        "pooled_spellings": join_features(lending.groupBy(*county).agg(F.sum(amount).alias(amount)), profiles),
+        "spliced_election_codes": join_features(lending, county_profiles(tables, splice_codes=True)),
+    }
+    versions = [join_features(lending, profiles), *scenarios.values()]
+    full, *refits = run_together(spark, lambda features: fit_ols(checkpoint(features), ROBUST), versions)
+    return _shifts(full, dict(zip(scenarios, refits)), "scenario STRING")

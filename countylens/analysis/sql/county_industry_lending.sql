@@ -1,5 +1,6 @@
 WITH lending AS (
-    SELECT area_fips, naics_code, count(*) AS row_count, sum(amount) AS amount, sum(jobs_reported)::BIGINT AS jobs_claimed
+    SELECT area_fips, naics_code, count(*) AS row_count, sum(amount) AS amount,
+           sum(jobs_reported)::BIGINT AS jobs_claimed
     FROM ${located_loans}
     WHERE area_fips IS NOT NULL AND naics_code SIMILAR TO '[0-9]{6}'
     GROUP BY 1, 2

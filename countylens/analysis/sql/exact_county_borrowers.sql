@@ -6,7 +6,8 @@ WITH named AS (
     FROM ${located_loans}
 )
 SELECT ['county', 'state', NULL, 'all'][1 + grouping(state_code, area_fips)] AS level,
-       coalesce(area_fips, state_code, 'ALL') AS area, count(*) AS row_count, count(DISTINCT (name, address)) AS borrowers
+       coalesce(area_fips, state_code, 'ALL') AS area,
+       count(*) AS row_count, count(DISTINCT (name, address)) AS borrowers
 FROM named
 WHERE area_fips IS NOT NULL AND name != '' AND address != ''
 GROUP BY ROLLUP (state_code, area_fips)

@@ -4,7 +4,9 @@ WITH usable AS (
       AND term_months IS NOT NULL AND business_type IS NOT NULL
 ),
 coded AS (
-    SELECT *, (SELECT coalesce(list_sort(list(DISTINCT business_type)), []) FROM usable WHERE business_type != 'Corporation') AS levels
+    SELECT *, (
+        SELECT coalesce(list_sort(list(DISTINCT business_type)), []) FROM usable WHERE business_type != 'Corporation'
+    ) AS levels
     FROM usable
 )
 SELECT loan_number, filename, ln(current_approval_amount) AS label,

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT year, county_fips, unnest((SELECT list(DISTINCT party) FILTER (party IS NOT NULL) FROM election_results)) AS party,
+    SELECT year, county_fips,
+           unnest((SELECT list(DISTINCT party) FILTER (party IS NOT NULL) FROM election_results)) AS party,
            NULL AS candidatevotes
     FROM (SELECT DISTINCT year, county_fips FROM election_results)
     UNION ALL

@@ -5,7 +5,8 @@ WITH cells AS (
         ON lent.area_fips = mix.area_fips AND naics_code[:2] BETWEEN sector[:2] AND sector[-2:]
     GROUP BY 1, 2, 3
 )
-SELECT coalesce(state_code, 'ALL') AS state_code, coalesce(sector, 'ALL') AS sector, sum(row_count)::BIGINT AS row_count,
+SELECT coalesce(state_code, 'ALL') AS state_code, coalesce(sector, 'ALL') AS sector,
+       sum(row_count)::BIGINT AS row_count,
        sum(amount) AS amount, sum(wages)::BIGINT AS wages, sum(amount) / sum(wages) AS wage_adjusted_amount
 FROM (SELECT area_fips[:2] AS state_code, * FROM cells) AS coded
 GROUP BY CUBE (coded.state_code, coded.sector)

@@ -45,7 +45,7 @@ def unmatched_county_names(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("project_state")
         .agg(F.expr(f"collect_set({county}) AS known"))
     )
-    distances = "transform(known, county -> struct(levenshtein(match_key, county.key) AS distance, county.name AS name))"
+    distances = "transform(known, county -> struct(levenshtein(match_key, county.key) AS distance, county.name))"
     return (
         matching.with_match_key(matching.place_totals(tables["loans"].where("project_county_name IS NOT NULL")))
         .join(candidates, "project_state")

@@ -6,7 +6,10 @@ WITH counts AS (
     UNION ALL BY NAME SELECT area_fips, count(*) AS urbanicity_rows FROM ${county_urbanicity} GROUP BY 1
 ),
 codes AS (
-    SELECT area_fips, coalesce(max(COLUMNS('.*_rows')), 0) AS '\0' FROM counts WHERE area_fips IS NOT NULL GROUP BY area_fips
+    SELECT area_fips, coalesce(max(COLUMNS('.*_rows')), 0) AS '\0'
+    FROM counts
+    WHERE area_fips IS NOT NULL
+    GROUP BY area_fips
 )
 SELECT area_fips, area_title, codes.* EXCLUDE (area_fips),
        bridge_rows * census_rows * wage_rows * vote_rows * urbanicity_rows AS feature_rows

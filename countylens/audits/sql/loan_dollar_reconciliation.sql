@@ -16,6 +16,7 @@ judged AS (
 )
 SELECT outcome, count(loan_number) AS row_count, coalesce(sum(amount), 0) AS amount,
        coalesce(sum(amount), 0) / nullif(sum(sum(amount)) OVER (), 0) AS amount_share
-FROM unnest(['unknown_state', 'no_county', 'territory', 'unmatched_name', 'missing_source', 'in_features']) AS outcomes (outcome)
+FROM unnest(['unknown_state', 'no_county', 'territory', 'unmatched_name', 'missing_source', 'in_features'])
+    AS outcomes (outcome)
 LEFT JOIN judged USING (outcome)
 GROUP BY outcome

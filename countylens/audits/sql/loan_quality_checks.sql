@@ -14,6 +14,7 @@ WITH checked AS (
 failures AS (SELECT * FROM checked UNPIVOT (broken FOR rule IN (COLUMNS(* EXCLUDE (dollars)))) WHERE broken)
 SELECT rule, count(broken) AS failed, failed / (SELECT nullif(count(*), 0) FROM loans) AS failed_share,
        coalesce(sum(dollars), 0) AS amount
-FROM unnest(['bad_amount', 'unknown_state', 'no_county', 'bad_jobs', 'bad_industry', 'bad_dates', 'repeated_key', 'any']) AS rules (rule)
+FROM unnest(['bad_amount', 'unknown_state', 'no_county', 'bad_jobs', 'bad_industry', 'bad_dates', 'repeated_key', 'any'])
+    AS rules (rule)
 LEFT JOIN failures USING (rule)
 GROUP BY rule

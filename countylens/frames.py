@@ -28,7 +28,9 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def records_frame(spark: SparkSession, kind: type[tuple], records: Iterable[tuple], labels: Sequence[str] = ()) -> DataFrame:
+def records_frame(
+    spark: SparkSession, kind: type[tuple], records: Iterable[tuple], labels: Sequence[str] = ()
+) -> DataFrame:
     """Named tuples of one ``kind`` as a DataFrame. Each record is preceded by its text ``labels``, if any."""
     fields = {**dict.fromkeys(labels, str), **get_type_hints(kind)}
     return small_frame(spark, records, ", ".join(f"{name} {_SQL_TYPES[hint]}" for name, hint in fields.items()))

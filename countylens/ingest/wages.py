@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +38,8 @@ class WageLoad(NamedTuple):
     quarantined: int
 
 
-def unpack_wages(spark: SparkSession, landing: Landing) -> DataFrame:
-    """The records and faults of all landed wage archives (see ``unpack_archives``)."""
+def unpack_wages(spark: SparkSession, landing: Landing, landed_since: datetime | None = None) -> DataFrame:
+    """The records and faults of the landed wage archives (see ``unpack_archives``)."""
     folder = landing.folder(WAGES)
     listed = archives.list_archives(spark, folder)
     if landing.arrivals is not None:
@@ -46,6 +47,8 @@ def unpack_wages(spark: SparkSession, landing: Landing) -> DataFrame:
         listed = listed.join(logged, "archive_name", "left").selectExpr(
             "archive_name", "size", "coalesce(logged_at, landed_at) AS landed_at"
         )
+    if landed_since is not None:
+        listed = listed.where(listed["landed_at"] >= landed_since)
     return archives.unpack_archives(listed, folder, AREA_MEMBER, list(WAGE_COLUMNS))
 
 
@@ -56,7 +59,7 @@ def scan_wages(spark: SparkSession, landing: Landing) -> DataFrame:
 
 def _set_aside(warehouse: Warehouse, name: str, rows: DataFrame, what: str) -> int:
     table = warehouse.table(BRONZE, name)
-    table.replace(rows)
+    table.replace(rows.hint("rebalance"))
     if count := table.count():
         log.warning("%d %s were skipped; see %s", count, what, table.name)
     return count
@@ -67,14 +70,16 @@ def store_rejects(warehouse: Warehouse, unpacked: DataFrame) -> int:
     return _set_aside(warehouse, REJECTED_MEMBERS, archives.archive_rejects(unpacked), "broken archives or members")
 
 
-def load_wages(warehouse: Warehouse, landing: Landing, years: Collection[int] | None = None) -> WageLoad:
-    """Upsert the landed archives, or only their records of some ``years``, into the wage table.
+def load_wages(
+    warehouse: Warehouse, landing: Landing, years: Collection[int] | None = None, landed_since: datetime | None = None
+) -> WageLoad:
+    """Upsert the landed archives into the wage table, optionally only some ``years`` or those ``landed_since``.
 
     The latest delivery of a key wins, and only the partitions of delivered years are rewritten. Broken
     members and records with an incomplete key are kept in two side tables, which describe the last load.
     """
     spark = warehouse.spark
-    unpacked = checkpoint(unpack_wages(spark, landing))
+    unpacked = checkpoint(unpack_wages(spark, landing, landed_since))
     records = archives.archive_records(unpacked, WAGE_COLUMNS, archives.extra_columns(unpacked))
     has_key = " AND ".join(f"{name} IS NOT NULL" for name in WAGE_KEY)
     keyed = records.where(has_key)

@@ -1,10 +1,11 @@
-"""The tables behind a histogram, a Q-Q plot and a box plot of one column. Only finite values count."""
+"""The tables behind histograms and scatter, Q-Q and box plots. Only finite values count."""
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countylens import sqltext
@@ -16,6 +17,7 @@ from countylens.operators.quantiles import exact_quantiles
 # Tukey's fences lie this many interquartile ranges beyond the box.
 FENCE_RANGES = 1.5
 
+_BIN_SCHEMA = "bin INT, low DOUBLE, high DOUBLE, row_count BIGINT"
 _BOX_SCHEMA = """n BIGINT, q1 DOUBLE, median DOUBLE, q3 DOUBLE, whisker_low DOUBLE, whisker_high DOUBLE,
                  outliers_low BIGINT, outliers_high BIGINT"""
 
@@ -31,25 +33,36 @@ def _finite_rows(rows: DataFrame, value: str) -> DataFrame:
     return rows.where(f"abs({sqltext.identifier(value)}) < double('inf')")
 
 
-def histogram(rows: DataFrame, value: str, bins: int = 50) -> DataFrame:
-    """Counts and densities in equal bins from the least to the greatest value, empty bins included.
+def _bins(rows: DataFrame, value: str, bins: int, *aggregates: Column) -> list[tuple]:
+    """The number, edges, row count and ``aggregates`` of equal bins from the least to the greatest value.
 
     The last bin holds its upper edge. A constant column is binned over its value plus and minus a half.
     """
-    rows = _finite_rows(rows, value)
-    low, high, count = rows.agg(F.min(value), F.max(value), F.count(value)).first()
-    table = []
-    if count:
-        if low == high:
-            low, high = low - 0.5, high + 0.5
-        bucket = f"width_bucket({sqltext.identifier(value)}, {sqltext.double(low)}, {sqltext.double(high)}, {bins})"
-        sizes = dict(rows.groupBy(F.expr(f"least({bucket}, {bins})")).count().collect())
-        width = (high - low) / bins
-        edges = [low + number * width for number in range(bins)] + [float(high)]
-        for number in range(1, bins + 1):
-            size = sizes.get(number, 0)
-            table.append((number, edges[number - 1], edges[number], size, size / (count * width)))
-    return small_frame(rows.sparkSession, table, "bin INT, low DOUBLE, high DOUBLE, row_count BIGINT, density DOUBLE")
+    low, high = rows.agg(F.min(value), F.max(value)).first()
+    if low is None:
+        return []
+    if low == high:
+        low, high = low - 0.5, high + 0.5
+    bucket = f"width_bucket({sqltext.identifier(value)}, {sqltext.double(low)}, {sqltext.double(high)}, {bins})"
+    binned = rows.groupBy(F.expr(f"least({bucket}, {bins})")).agg(F.count("*"), *aggregates)
+    found, empty = {number: measures for number, *measures in binned.collect()}, [0] + [None] * len(aggregates)
+    edges = np.linspace(low, high, bins + 1)
+    return [(number, edges[number - 1], edges[number], *found.get(number, empty)) for number in range(1, bins + 1)]
+
+
+def histogram(rows: DataFrame, value: str, bins: int = 50) -> DataFrame:
+    """Counts and densities in equal bins, empty ones included."""
+    found = _bins(_finite_rows(rows, value), value, bins)
+    count = sum(size for *_, size in found)
+    table = [(number, low, high, size, size / (count * (high - low))) for number, low, high, size in found]
+    return small_frame(rows.sparkSession, table, f"{_BIN_SCHEMA}, density DOUBLE")
+
+
+def binned_scatter(rows: DataFrame, x: str, y: str, bins: int = 50) -> DataFrame:
+    """A scatter plot of any size in a few rows: the mean, spread and range of ``y`` in equal bins of ``x``."""
+    table = _bins(_finite_rows(_finite_rows(rows, x), y), x, bins, F.avg(y), F.stddev_pop(y), F.min(y), F.max(y))
+    schema = f"{_BIN_SCHEMA}, mean DOUBLE, std_dev DOUBLE, lowest DOUBLE, highest DOUBLE"
+    return small_frame(rows.sparkSession, table, schema)
 
 
 def normal_qq(rows: DataFrame, value: str) -> DataFrame:

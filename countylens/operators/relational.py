@@ -33,7 +33,8 @@ def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
 
 def project_numeric(rows: DataFrame) -> DataFrame:
     """Keep the numeric columns."""
-    return rows.selectExpr(*(identifier(field.name) for field in rows.schema if isinstance(field.dataType, NumericType)))
+    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    return rows.selectExpr(*map(identifier, numeric))
 
 
 def preview_rows(rows: DataFrame, order_by: Sequence[str], count: int = 5) -> DataFrame:

@@ -76,11 +76,11 @@ def urbanicity(codes: DataFrame) -> DataFrame:
     )
 
 
-def county_profiles(tables: Tables) -> list[DataFrame]:
+def county_profiles(tables: Tables, splice_codes: bool = False) -> list[DataFrame]:
     """Demographics, payroll, votes and urbanicity, in that order."""
     return [
         demographics(tables["census_estimates"]),
         payroll(tables["annual_wages"]),
-        votes(tables["election_results"]),
+        votes(tables["election_results"], splice_codes=splice_codes),
         urbanicity(tables["rural_urban_codes"]),
     ]

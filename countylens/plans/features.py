@@ -35,19 +35,24 @@ def join_conformed(models: Iterable[DataFrame], key: str = "area_fips") -> DataF
     return reduce(lambda joined, model: joined.join(model, key), models)
 
 
-def county_lending(tables: Tables) -> DataFrame:
-    """Approved dollars per state and county spelling, with each census county that the spelling matches."""
-    totals = spelling_totals(tables["loans"], tables["state_crosswalk"], ["current_approval_amount"])
+def county_lending(tables: Tables, loans: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Approved dollars per state and county spelling, with each census county that the spelling matches.
+
+    ``loans`` stands in for the source's own, and ``by`` names further columns to group them by.
+    """
+    loans = tables["loans"] if loans is None else loans
+    totals = spelling_totals(loans, tables["state_crosswalk"], ["current_approval_amount"], by)
     return match_counties(totals, tables["census_estimates"])
 
 
-def feature_table(tables: Tables, lending: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """The features, from one scan of the loans. Two spellings of a county give two rows.
+def join_features(lending: DataFrame, profiles: Iterable[DataFrame], keep: Sequence[str] = ()) -> DataFrame:
+    """The features of ``county_lending`` and ``county_profiles``. ``keep`` names more columns, such as the code."""
+    return join_conformed([lending, *profiles]).selectExpr(*keep, *FEATURE_COLUMNS)
 
-    ``lending`` stands in for ``county_lending``; ``keep`` names further columns, such as ``area_fips``.
-    """
-    lending = county_lending(tables) if lending is None else lending
-    return join_conformed([lending, *county_profiles(tables)]).selectExpr(*keep, *FEATURE_COLUMNS)
+
+def feature_table(tables: Tables, keep: Sequence[str] = ()) -> DataFrame:
+    """The features, from one scan of the loans. Two spellings of a county give two rows."""
+    return join_features(county_lending(tables), county_profiles(tables), keep)
 
 
 def feature_view_sql(lending: str, profiles: Iterable[str]) -> str:

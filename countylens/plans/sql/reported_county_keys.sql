@@ -10,6 +10,7 @@ spellings AS (
     WHERE project_county_name IS NOT NULL AND stusab NOT IN ('PR', 'MP', 'AE', 'VI', 'AS', 'GU')
 )
 SELECT spellings.*,
-       translate(regexp_replace(lower(coalesce(meant, project_county_name)), '^st |^sainte', 'saint'), ' -''', '') AS match_key
+       translate(regexp_replace(lower(coalesce(meant, project_county_name)), '^st |^sainte', 'saint'), ' -''', '')
+           AS match_key
 FROM spellings
 LEFT JOIN overrides ON reported = project_county_name AND coalesce(only_in, project_state) = project_state

@@ -54,7 +54,8 @@ class Model:
     def evaluate(self, table: DataFrame) -> DataFrame:
         """Add the label, terms and categories, and ``_usable``: whether the row passes ``where`` and has them all."""
         numbers = dict(zip([LABEL, *self.numeric_columns], [self.label, *self.numeric.values()]))
-        present = [f"abs({name}) < double('inf')" for name in numbers] + [f"{name} IS NOT NULL" for name in self.factor_columns]
+        present = [f"abs({name}) < double('inf')" for name in numbers]
+        present += [f"{name} IS NOT NULL" for name in self.factor_columns]
         return table.selectExpr(
             "*",
             *(f"double({sql}) AS {name}" for name, sql in numbers.items()),
@@ -86,8 +87,10 @@ class Design:
     @cached_property
     def terms(self) -> list[str]:
         """The names of the terms."""
-        indicators = [factor.prefix + level for factor, levels in zip(self.model.factors, self.levels) for level in levels]
-        return [INTERCEPT, *self.model.numeric, *indicators]
+        terms = [INTERCEPT, *self.model.numeric]
+        for factor, levels in zip(self.model.factors, self.levels):
+            terms += [factor.prefix + level for level in levels]
+        return terms
 
     @cached_property
     def positions(self) -> list[dict[str, int]]:
@@ -105,8 +108,10 @@ class Design:
 
     def term_sql(self) -> list[str]:
         """SQL for the value of each term."""
-        indicators = [self.by_level(factor, {level: "1D"}) for factor, levels in enumerate(self.levels) for level in levels]
-        return ["1D", *self.model.numeric_columns, *indicators]
+        values = ["1D", *self.model.numeric_columns]
+        for factor, levels in enumerate(self.levels):
+            values += [self.by_level(factor, {level: "1D"}) for level in levels]
+        return values
 
 
 class DesignMatrix(NamedTuple):

@@ -7,7 +7,7 @@ multiplied, so the cost per row does not depend on the number of levels, and the
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 import numpy as np
@@ -41,7 +41,7 @@ class Cell:
     def about(self, origin: np.ndarray) -> Cell:
         """A centred cell as sums of values measured from ``origin``."""
         shift = self.first - origin
-        return Cell(self.group, self.levels, self.total, self.total * shift, self.total * (self.second + np.outer(shift, shift)))
+        return replace(self, first=self.total * shift, second=self.total * (self.second + np.outer(shift, shift)))
 
     def products(self) -> np.ndarray:
         """The summed products of a one followed by the columns."""

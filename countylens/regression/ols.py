@@ -9,7 +9,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from countylens.regression.design import LABEL, Model
-from countylens.regression.moments import Cell, centred_moments, collect_cells, cross_products, overall_mean, weighted_sums
+from countylens.regression.moments import (
+    Cell,
+    centred_moments,
+    collect_cells,
+    cross_products,
+    overall_mean,
+    weighted_sums,
+)
 from countylens.sqltext import double
 
 # A column is constant if its spread is below this share of its mean, which is what summing may lose.
@@ -136,7 +143,9 @@ class Fit:
         residual = self.residual_sql()
         return self.rows.selectExpr(*keep, f"{LABEL} - {residual} AS fitted", f"{residual} AS residual", *extra)
 
-    def weighted_products(self, rows: DataFrame, weight: str, label: str, by: Sequence[str] = ()) -> dict[tuple, np.ndarray]:
+    def weighted_products(
+        self, rows: DataFrame, weight: str, label: str, by: Sequence[str] = ()
+    ) -> dict[tuple, np.ndarray]:
         """One more scan: per group, the weighted products of the centred terms and a new ``label``."""
         model = self.model
         weighted = rows.selectExpr(

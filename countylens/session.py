@@ -36,12 +36,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def overridden(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
-    """Change a setting for the length of one call that reads it, such as opening files or starting a stream."""
+def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings for the length of one call that reads them, such as opening files or starting a stream."""
     with _overriding:
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, value)
+        usual = {name: spark.conf.get(name) for name in settings}
         try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            spark.conf.set(setting, usual)
+            for name, value in usual.items():
+                spark.conf.set(name, value)

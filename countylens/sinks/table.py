@@ -58,12 +58,19 @@ class StoredTable:
             self._now_using({None: folder})
 
     def adopt(self, folder: str, columns: Mapping[str, str], partition_by: str | None = None) -> None:
-        """Make the Parquet files of a folder, which have these columns and types, the whole content of the table."""
+        """Make the Parquet files of a folder, which have these columns and types, the whole content of the table.
+
+        A table that is partitioned, or that loses or changes a column, is defined anew and so is missing
+        for a moment. Its earlier files stay where they are.
+        """
         if self.exists():
-            same_columns = self.read().dtypes == list(columns.items())
-            if same_columns and partition_by is None and self.partition_column() is None:
+            stored = self.read().dtypes
+            if list(columns.items())[: len(stored)] == stored and not (partition_by or self.partition_column()):
+                self._widen(columns)
                 self._point("SET", folder)
                 return
+            if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+                raise ValueError(f"{self.name} is not an external table, so defining it anew would delete its data")
             self.spark.sql(f"DROP TABLE {self.name}")
         self._create(columns, partition_by, folder)
         if partition_by is not None:
@@ -152,15 +159,22 @@ class StoredTable:
             f"CREATE TABLE {self.name} ({ddl(columns)}) USING parquet {partitioning} LOCATION {sqltext.string(folder)}"
         )
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """Give ``rows`` the table's columns, in its order and types, after adding theirs to the table."""
-        offered, stored = dict(rows.dtypes), dict(self.read().dtypes)
-        if new := {name: data_type for name, data_type in offered.items() if name not in stored}:
+    def _widen(self, columns: Mapping[str, str]) -> dict[str, str]:
+        """Add those of ``columns`` that the table lacks, and return all that it then has."""
+        stored = dict(self.read().dtypes)
+        if new := {name: data_type for name, data_type in columns.items() if name not in stored}:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(new)})")
             stored = dict(self.read().dtypes)
-        quoted = {name: sqltext.identifier(name) for name in stored}
+        return stored
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """Give ``rows`` the table's columns, in its order and types, after adding theirs to the table."""
+        offered = {name: sqltext.identifier(name) for name in rows.columns}
         return rows.selectExpr(
-            *(f"CAST({quoted[name] if name in offered else 'NULL'} AS {stored[name]}) AS {quoted[name]}" for name in stored)
+            *(
+                f"CAST({offered.get(name, 'NULL')} AS {data_type}) AS {sqltext.identifier(name)}"
+                for name, data_type in self._widen(dict(rows.dtypes)).items()
+            )
         )
 
     def _point(self, change: str, folder: str) -> None:

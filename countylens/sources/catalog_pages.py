@@ -13,7 +13,7 @@ def listed_files(pages: DataFrame, attribute: str = "title", pattern: str = r"\.
     """One row per anchor that has an ``href`` and whose ``attribute``, a file name, matches ``pattern``."""
     return (
         pages.select("page_id", "url", F.explode(anchor_tags("html")).alias("tag"))
-        .select("page_id", "url", anchor_attribute("tag", attribute).alias("name"), anchor_attribute("tag", "href").alias("href"))
+        .withColumns({"name": anchor_attribute("tag", attribute), "href": anchor_attribute("tag", "href")})
         .select("page_id", "url", decode_entities("name").alias("filename"), decode_entities("href").alias("href"))
         .where(F.isnotnull("href") & F.rlike("filename", F.lit(pattern)))
         .select("page_id", "filename", download_url("url", "href", "filename").alias("url"))

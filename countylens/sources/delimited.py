@@ -132,7 +132,7 @@ class _Scan:
         if whole := [path for name, path in paths.items() if name not in large]:
             reader = self.spark.read.options(**options, encoding=encoding, header=True, multiLine=True, lineSep="\n")
             # By default Spark would look up each named file in a task of its own.
-            with overridden(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            with overridden(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
                 parsed = reader.csv(whole, schema)
             parts.append(parsed.withColumn("filename", percent_decode("_metadata.file_name")))
         return union_batches(parts)

@@ -23,7 +23,7 @@ _SPLIT = ("filename", "split")
 
 
 def _lines(spark: SparkSession, paths: Sequence[str], encoding: str) -> DataFrame:
-    """Each line with its place, whether it ``turns`` from inside to outside a field or back, and the turns ``before``."""
+    """Each line with its place, whether it ``turns`` into or out of a quoted field, and the turns ``before`` it."""
     is_utf8 = codecs.lookup(encoding).name == "utf-8"
     text = "make_valid_utf8(value)" if is_utf8 else f"decode(binary(value), {sqltext.string(encoding)})"
     lines = spark.read.text(list(paths), lineSep="\n").select(

@@ -25,16 +25,15 @@ class Tables:
         """The tables of a catalog database."""
         return cls(spark, DATABASE_PREFIX + database)
 
-    def path(self, name: str) -> str:
-        """Where a table lies in a folder source."""
-        return f"{self.source.rstrip('/')}/{name}.parquet"
-
     def __getitem__(self, name: str) -> DataFrame:
+        """A table with at least its known columns. Stating them spares Spark a look at the files."""
         if name not in self._opened:
-            self._opened[name] = self._open(name)
+            self._opened[name] = self.read(name, ddl(TABLE_COLUMNS[name]))
         return self._opened[name]
 
-    def _open(self, name: str) -> DataFrame:
+    def read(self, name: str, file_schema: str | None = None) -> DataFrame:
+        """A table with all its columns, or a folder's table with those of ``file_schema``."""
         if self.source.startswith(DATABASE_PREFIX):
             return self.spark.table(f"{self.source.removeprefix(DATABASE_PREFIX)}.{name}")
-        return self.spark.read.schema(ddl(TABLE_COLUMNS[name])).parquet(self.path(name))
+        reader = self.spark.read if file_schema is None else self.spark.read.schema(file_schema)
+        return reader.parquet(f"{self.source.rstrip('/')}/{name}.parquet")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from countylens.analysis.lending import APPROVAL_WEEK
 from countylens.analysis.loan_size import LOAN_SIZE
 from countylens.frames import small_frame
 from countylens.functions.links import path_basename
@@ -66,7 +67,7 @@ def track_weekly_approvals(loans: DataFrame, table: StoredTable, schedule: Sched
     )
     weekly = (
         approvals.dropDuplicates()
-        .groupBy(F.expr("date_sub(date_approved, weekday(date_approved)) AS week_start"), "project_state")
+        .groupBy(F.expr(APPROVAL_WEEK), "project_state")
         .agg(F.expr("count(*) AS approvals"), finite_sum("amount").alias("amount"))
     )
     return schedule.start(weekly, lambda weeks, _: table.replace(weeks), "complete", large_state=True)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +32,13 @@ class Schedule:
 
     Without ``every`` (such as ``"5 minutes"``) the job catches up with what has arrived and then ends.
     ``after_batch`` is called with each batch's number once its results are stored, before its progress is.
+    ``state_partitions``, by default the session's shuffle partitions, is fixed when a job first starts.
     """
 
     progress: str
     every: str | None = None
     after_batch: Callable[[int], None] | None = None
+    state_partitions: int | None = None
 
     def start(
         self,
@@ -55,5 +56,8 @@ class Schedule:
 
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.progress).foreachBatch(handle)
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        with overridden(stream.sparkSession, _STATE_STORE, _STATE_ON_DISK) if large_state else nullcontext():
+        settings = {_STATE_STORE: _STATE_ON_DISK} if large_state else {}
+        if self.state_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = self.state_partitions
+        with overridden(stream.sparkSession, settings):
             return writer.start()

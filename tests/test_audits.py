@@ -21,15 +21,17 @@ def test_networks_equal_a_flood_through_shared_traits(spark, awkward):
         number, zip_code = row["loan_number"], row["borrower_zip"]
         address = ("address", cleaned(row["borrower_address"]), zip_code and zip_code[:5])
         name = ("name", cleaned(row["borrower_name"]), row["project_state"])
-        edges += [(number, first_with.setdefault(trait, number)) for trait in (address, name, (number,)) if None not in trait]
+        traits = [trait for trait in (address, name, (number,)) if None not in trait]
+        edges += [(number, first_with.setdefault(trait, number)) for trait in traits]
     expected = [(number, network[0], len(network)) for network in brute_force.components(edges) for number in network]
     assert_same_rows(borrower_networks(spark, awkward), expected)
 
 
 def test_quarantined_and_passed_rows_add_up_to_the_input(spark, sample, tmp_path):
     failed = {rule: count for rule, count, *_ in rows_of(loan_quality_checks(spark, sample, str(tmp_path)))}
-    passed, quarantined = (pd.read_parquet(next(tmp_path.glob(f"*/loans/verdict={name}"))) for name in ("passed", "quarantined"))
-    assert sorted([*passed.loan_number, *quarantined.loan_number]) == sorted(pd.read_parquet(f"{sample}/loans.parquet").loan_number)
+    written, given = next(tmp_path.glob("*/loans")), pd.read_parquet(f"{sample}/loans.parquet")
+    passed, quarantined = (pd.read_parquet(written / f"verdict={name}") for name in ("passed", "quarantined"))
+    assert sorted([*passed.loan_number, *quarantined.loan_number]) == sorted(given.loan_number)
     assert failed == {**quarantined.broken_rules.explode().value_counts(), "any": len(quarantined)}
 
 
@@ -38,9 +40,11 @@ def test_a_planted_ring_heads_the_review_queue(spark, tmp_path):
 
     def borrower(number, address, lender, industry, jobs, amount):
         values = {"originating_lender_id": lender, "naics_code": industry, "jobs_reported": jobs, **place}
-        return loan(number, borrower_name=f"Firm {number}", borrower_address=address, current_approval_amount=amount, **values)
+        values |= {"borrower_name": f"Firm {number}", "borrower_address": address}
+        return loan(number, current_approval_amount=amount, **values)
 
-    honest = [borrower(at, f"{at} Main St", at % 5, "111000" if at % 21 == 0 else "722000", 4, 9000.0 + at) for at in range(300)]
+    industries = ["722000" if at % 21 else "111000" for at in range(300)]
+    honest = [borrower(at, f"{at} Main St", at % 5, code, 4, 9000.0 + at) for at, code in enumerate(industries)]
     ring = [borrower(1000 + at, "1 Field Rd" + "." * at, 99, "111000", 1, 20833.0) for at in range(8)]
     queue = suspect_loan_ranking(spark, write_source(tmp_path, loans=[*honest, *ring, *ring, loan(5000)])).toPandas()
     queue = queue.sort_values("review_rank")

@@ -51,17 +51,18 @@ def test_spellings_match_their_counties(spark, tmp_path):
 def test_votes(spark):
     returns = [("1001", "REPUBLICAN", 40), ("1001", "REPUBLICAN", 20), ("1001", "DEMOCRAT", 30), ("1001", "OTHER", 10)]
     returns += [("1001", "GREEN", 5), ("1001.0", "DEMOCRAT", 1), (None, "GREEN", 2)]
-    rows = [{"year": 2016, "county_fips": code, "party": party, "candidatevotes": votes} for code, party, votes in returns]
+    rows = [dict(zip(("county_fips", "party", "candidatevotes"), values), year=2016) for values in returns]
     elections = spark.createDataFrame(arrow_table("election_results", [*rows, {**rows[0], "year": 2020}]))
     expected = [("01001", 2016, 60, 30, 10, 100), ("01001", 2016, None, 1, None, None), (None, 2016, *[None] * 4)]
     assert_same_rows(counties.votes(elections), expected)
-    assert_same_rows(counties.votes(elections, splice_codes=True).select("area_fips"), [("10001",), ("101.0",), (None,)])
+    spliced = counties.votes(elections, splice_codes=True)
+    assert_same_rows(spliced.select("area_fips"), [("10001",), ("101.0",), (None,)])
 
 
 @pytest.fixture
 def one_county(tmp_path):
     """DeKalb is known to every source, under two spellings; Lone has no wages."""
-    places = [("AL", "DEKALB"), ("AL", "DE KALB"), ("AL", "LONE"), ("AL", ""), ("AL", None), ("al", "DEKALB"), ("PR", "X")]
+    places = [("AL", name) for name in ("DEKALB", "DE KALB", "LONE", "", None)] + [("al", "DEKALB"), ("PR", "X")]
     people = {"year": 12, "agegrp": 0, "state": 1, "stname": "Alabama", "tot_pop": 10, "wa_male": 2, "wa_female": 3}
     totals = {"own_code": 5, "industry_code": "10", "year": 2019, "annual_avg_emplvl": 0}
     return write_source(
@@ -71,7 +72,10 @@ def one_county(tmp_path):
             for at, (state, name) in enumerate(places)
         ],
         state_crosswalk=[{"stusab": "AL", "state_name": "Alabama"}, {"stusab": "PR", "state_name": "Puerto Rico"}],
-        census_estimates=[{**people, "county": 49, "ctyname": "DeKalb County"}, {**people, "county": 1, "ctyname": "Lone"}],
+        census_estimates=[
+            {**people, "county": 49, "ctyname": "DeKalb County"},
+            {**people, "county": 1, "ctyname": "Lone"},
+        ],
         annual_wages=[
             {**totals, "area_fips": "1049", "total_annual_wages": 100, "oty_annual_avg_emplvl_chg": 1},
             {**totals, "area_fips": "01001", "total_annual_wages": 0},
@@ -83,14 +87,15 @@ def one_county(tmp_path):
 
 def test_each_spelling_is_set_against_the_full_wages(spark, one_county):
     expected = [
-        ("DeKalb County", "Alabama", "suburban", amount, 100, None, amount / 100, 0.5, *[None] * 5) for amount in (1.0, 2.0)
+        ("DeKalb County", "Alabama", "suburban", amount, 100, None, amount / 100, 0.5, *[None] * 5)
+        for amount in (1.0, 2.0)
     ]
     assert_same_rows(models.county_features(spark, one_county), expected)
 
 
 def test_every_dollar_is_accounted_for(spark, one_county):
-    found = {outcome: (rows, amount) for outcome, rows, amount, _ in rows_of(loan_dollar_reconciliation(spark, one_county))}
-    assert found == {
+    found = rows_of(loan_dollar_reconciliation(spark, one_county))
+    assert {outcome: (rows, amount) for outcome, rows, amount, _ in found} == {
         "in_features": (2, 3.0),
         "missing_source": (1, 4.0),
         "unmatched_name": (1, 8.0),

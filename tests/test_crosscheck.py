@@ -12,7 +12,7 @@ STATED_REPORTS = """
     pivot_party_votes loans_with_county county_lending_rates county_industry_mix sector_lending
     county_industry_lending loan_ols_by_lender loan_design_matrix unmatched_county_names loan_dollar_reconciliation
     county_source_coverage election_code_audit loan_quality_checks loan_double_counting loan_revisions
-    lender_profile phantom_farm_lenders shared_addresses
+    lender_profile phantom_farm_lenders shared_addresses lending_pace_by_makeup
 """.split()
 
 

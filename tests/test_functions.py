@@ -31,7 +31,8 @@ def test_codes_are_padded_or_cut(check):
 
 def test_restoring_is_right_where_splicing_is_not(check):
     restored = {"01001": "01001", "1001": "01001", "1001.0": "01001"}
-    check(codes.restore_code("a"), "a STRING", restored | dict.fromkeys([" 1001", "1001\n", "123456", "1.00", "", None]))
+    refused = dict.fromkeys([" 1001", "1001\n", "123456", "1.00", "", None])
+    check(codes.restore_code("a"), "a STRING", restored | refused)
     check(codes.splice_code("a"), "a STRING", {"01001": "01001", "1001": "10001", "1001.0": "101.0", "7": "00077"})
 
 
@@ -108,7 +109,8 @@ def test_headers_become_snake_case(spark):
     ],
 )
 def test_fields_are_parsed_strictly(check, data_type, accepted, refused):
-    check(fields.parse_field("a", data_type), "a STRING", accepted | dict.fromkeys([*refused, *fields.NULL_TOKENS, None]))
+    nulls = dict.fromkeys([*refused, *fields.NULL_TOKENS, None])
+    check(fields.parse_field("a", data_type), "a STRING", accepted | nulls)
 
 
 def test_normal_quantile(spark):

@@ -10,13 +10,16 @@ from countylens.ingest.current import CurrentLoans
 from countylens.ingest.editions import load_edition
 from countylens.ingest.landing import Landing
 from countylens.ingest.loans import KEYLESS_LOANS, LOANS, load_new_loans, loaded_rows
-from countylens.ingest.wages import KEYLESS_WAGES, REJECTED_MEMBERS, WAGES, load_wages
+from countylens.ingest.wages import KEYLESS_WAGES, REJECTED_MEMBERS, WAGES, load_wages, unpack_wages
 from countylens.sinks.table import StoredTable
 from countylens.sinks.warehouse import BRONZE, SILVER
 from countylens.sources.tables import Tables
 from tests.support import arrow_table, assert_same_rows, loan, rows_of, write_files, write_source, zipped
 
-WAGE_HEADER = "area_fips,own_code,industry_code,year,qtr,total_annual_wages"
+
+def wage_archive(*records):
+    header = "area_fips,own_code,industry_code,year,qtr,total_annual_wages,size_code"
+    return zipped({"01001.csv": "\n".join([header, *records])})
 
 
 @pytest.fixture
@@ -66,43 +69,47 @@ def test_the_latest_delivery_of_a_wage_row_wins(spark, warehouse, landing, tmp_p
     before = [{**key, "year": year, "total_annual_wages": 1, "annual_avg_emplvl": 1} for year in (2019, 2020)]
     import_tables(warehouse, Tables(spark, write_source(tmp_path, annual_wages=before)), [WAGES])
     contents = {
-        "later.zip": zipped({"01001.csv": f"{WAGE_HEADER},size_code\n01001,5,10,2019,A,20,0\n01001,5,10,2019,A,30,0\n"}),
-        "older.zip": zipped({"01001.csv": f"{WAGE_HEADER}\n01001,5,10,2019,A,99\n1001,5,10,2019,A,7\n1001,,10,2019,A,8\n"}),
+        "later.zip": wage_archive("01001,5,10,2019,A,20,0", "01001,5,10,2019,A,30,0"),
+        "older.zip": wage_archive("01001,5,10,2019,A,99", "1001,5,10,2019,A,7", "1001,,10,2019,A,8"),
         "page.zip": "<html>",
     }
     folder = write_files(landing.folder(WAGES), contents)
     os.utime(f"{folder}/older.zip", (0, 0))
 
-    def wages():
-        return warehouse.read(BRONZE, WAGES).select("area_fips", "year", "total_annual_wages", "annual_avg_emplvl", "size_code")
-
+    columns = ["area_fips", "year", "total_annual_wages", "annual_avg_emplvl", "size_code"]
     others = [("01001", 2020, 1, 1, None), ("1001", 2019, 7, None, None)]
     for _ in range(2):
         assert load_wages(warehouse, landing) == (1, 1)
-        assert_same_rows(wages(), [("01001", 2019, 30, None, "0"), *others])
+        assert_same_rows(warehouse.read(BRONZE, WAGES).select(columns), [("01001", 2019, 30, None, "0"), *others])
     assert rows_of(warehouse.read(BRONZE, REJECTED_MEMBERS).drop("error")) == [("page.zip", "")]
-    assert rows_of(warehouse.read(BRONZE, KEYLESS_WAGES).select("archive_name", "total_annual_wages")) == [("older.zip", 8)]
+    keyless = warehouse.read(BRONZE, KEYLESS_WAGES)
+    assert rows_of(keyless.select("archive_name", "total_annual_wages")) == [("older.zip", 8)]
 
 
 def test_a_delivery_log_overrides_file_times(spark, warehouse, landing):
-    members = {"a.zip": "01001,5,10,2019,A,1\n01001,5,10,2020,A,1", "b.zip": "01001,5,10,2019,A,2"}
-    write_files(landing.folder(WAGES), {name: zipped({"01001.csv": f"{WAGE_HEADER}\n{text}"}) for name, text in members.items()})
+    both_years = wage_archive("01001,5,10,2019,A,1", "01001,5,10,2020,A,1")
+    write_files(landing.folder(WAGES), {"a.zip": both_years, "b.zip": wage_archive("01001,5,10,2019,A,2")})
     arrivals = spark.sql("SELECT 'b.zip' AS archive_name, TIMESTAMP '2001-01-01' AS landed_at")
     load_wages(warehouse, Landing(landing.root, arrivals=arrivals), years=[2019])
     assert rows_of(warehouse.read(BRONZE, WAGES).select("year", "total_annual_wages")) == [(2019, 1)]
+    recent = unpack_wages(spark, Landing(landing.root, arrivals=arrivals), datetime(2002, 1, 1, tzinfo=UTC))
+    assert set(rows_of(recent.select("archive_name"))) == {("a.zip",)}
 
 
 def test_the_newest_edition_replaces_the_table_unless_it_is_appended(warehouse, landing):
     name = "rural_urban_codes"
-    folder = write_files(landing.folder(name), {"old.csv": "FIPS\n1\n", "new.csv": "FIPS,RUCC_2013,Note\n01001,NA,007\n"})
+    contents = {"old.csv": "FIPS\n1\n", "new.csv": "FIPS,RUCC_2013,Note\n01001,NA,007\n"}
+    folder = write_files(landing.folder(name), contents)
     os.utime(f"{folder}/old.csv", (0, 0))
     for append, copies in ((False, 1), (False, 1), (True, 2)):
         load_edition(warehouse, landing, name, append)
-        assert rows_of(warehouse.read(BRONZE, name).select("fips", "rucc_2013", "note")) == [(1001, None, "007")] * copies
+        stored = warehouse.read(BRONZE, name).select("fips", "rucc_2013", "note")
+        assert rows_of(stored) == [(1001, None, "007")] * copies
 
 
 def test_all_loads_together(spark, warehouse, landing, tmp_path):
-    import_tables(warehouse, Tables(spark, write_source(tmp_path, loans=[loan(1)], area_titles=[{"area_fips": "US000"}])))
+    source = write_source(tmp_path, loans=[loan(1)], area_titles=[{"area_fips": "US000"}])
+    import_tables(warehouse, Tables(spark, source))
     write_files(landing.folder(LOANS), {"a.csv": "LoanNumber\n1\n2\n2\n"})
     write_files(landing.folder("state_crosswalk"), {"state.txt": "STATE|STUSAB\n35|NM\n35|NM\n"})
     write_files(landing.folder("census_estimates"), {"all.csv": "CTYNAME\nDoña Ana County\n".encode("latin-1")})

@@ -5,11 +5,13 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from countylens.regression import diagnostics, inference, tails
 from countylens.regression.covariance import classical, hc3
 from countylens.regression.design import Factor, Model, design_matrix
 from countylens.regression.fixed_effects import fit_fixed_effects
+from countylens.regression.grouped import fit_group_means
 from countylens.regression.huber import fit_huber
 from countylens.regression.ols import fit_ols
 from countylens.regression.resampling import bootstrap_coefficients, cross_validate
@@ -115,7 +117,15 @@ def test_many_numeric_terms_and_three_categories(table):
     coded = {term: column for name, levels in categories.items() for term, column in indicators(levels, name).items()}
     expected = Ols(label, numeric | coded)
     assert_same_rows(inference.coefficient_table(fit, hc3(fit)), expected.coefficient_rows(robust=True))
-    assert_same_rows(fit.residuals("at", leverage=True), zip(range(200), expected.fitted, expected.residual, expected.leverage))
+    per_row = zip(range(200), expected.fitted, expected.residual, expected.leverage)
+    assert_same_rows(fit.residuals("at", leverage=True), per_row)
+
+
+def test_a_fit_to_group_means_equals_the_fit_to_their_rows(table, data):
+    data |= {"x": data["x"].astype(int), "z": data["z"].astype(int)}
+    moments = F.count("*").alias("size"), F.avg("y").alias("y"), F.var_pop("y").alias("variance")
+    fit = fit_group_means(table(**data).groupBy("x", "z", "kind").agg(*moments), GROUPED, "size", "variance")
+    assert_same_rows(inference.coefficient_table(fit, classical(fit)), in_memory(data).coefficient_rows(robust=False))
 
 
 def test_a_category_with_too_many_levels_is_refused(spark):
@@ -159,11 +169,15 @@ def test_a_level_unseen_in_training_has_no_effect(table):
     assert_same_rows(scores, [(0, 2, 2, 0.0, 0.0, None), (1, 2, 2, 32**0.5, 4.0, -1.0)])
 
 
+def effects(first, second):
+    return indicators(first.astype(str), "f") | indicators(second.astype(str), "g")
+
+
 def test_fixed_effects_on_a_long_chain_of_levels(table):
     random, at = np.random.default_rng(6), np.arange(120)
     first, second = at // 6, (at + 3) // 6
     x, z, y = random.normal(0, 1, (3, 120)) + np.outer([1, -1, 2], first - 0.8 * second + np.sin(second))
-    expected = Ols(y, {"x": x, "z": z, **indicators(first.astype(str), "f"), **indicators(second.astype(str), "g")})
+    expected = Ols(y, {"x": x, "z": z, **effects(first, second)})
     slopes = fit_fixed_effects(table(y=y, x=x, z=z, f=first, g=second), Model("y", GROUPED.numeric), ["f"], ["g"])
     assert slopes.coef == pytest.approx(expected.coef[1:3], rel=1e-4)
 
@@ -171,6 +185,6 @@ def test_fixed_effects_on_a_long_chain_of_levels(table):
 @pytest.mark.parametrize("absorbed", ["ln(3)", "sqrt(f) + 2 * g"])
 def test_a_term_that_the_effects_absorb_has_no_slope(table, data, absorbed):
     first, second = np.random.default_rng(7).integers(0, 6, (2, 60))
-    expected = Ols(data["y"], {"x": data["x"], **indicators(first.astype(str), "f"), **indicators(second.astype(str), "g")})
+    expected = Ols(data["y"], {"x": data["x"], **effects(first, second)})
     slopes = fit_fixed_effects(table(**data, f=first, g=second), Model("y", {"x": "x", "z": absorbed}), ["f"], ["g"])
     assert slopes.coef == pytest.approx([expected.coef[1], math.nan], nan_ok=True)

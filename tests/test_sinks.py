@@ -41,6 +41,13 @@ def test_replace_leaves_no_earlier_row_and_may_change_the_columns(table, rows):
     assert rows_of(table.read()) == [("x",)]
 
 
+def test_a_managed_table_is_never_dropped(table, rows):
+    rows((1, 1, 1, "a")).write.saveAsTable(table.name)
+    with pytest.raises(ValueError, match="would delete its data"):
+        table.replace(rows(("x",), schema="other STRING"))
+    assert rows_of(table.read()) == [(1, 1, 1, "a")]
+
+
 def test_a_failed_replace_keeps_the_table(table, rows):
     table.replace(rows((1, 1, 1, "a")))
     with pytest.raises(Exception, match="made to fail"):
@@ -59,8 +66,9 @@ def test_append_goes_by_name_and_keeps_repeats(table, rows):
 def test_merge_replaces_whole_rows_and_can_be_repeated(table, rows, partition_by):
     table.merge(rows((1, 1, 9, "a"), (2, 2, 1, "b"), (None, 1, 1, "c")), ["key", "part"], ["version"], partition_by)
     untouched = [name for name in table.read().inputFiles() if "part=2" in name]
+    batch = rows((1, 1, 2, None), (1, 1, 1, "z"), (None, 1, 2, "d"), (3, -3, 1, "e"))
     for _ in range(2):
-        table.merge(rows((1, 1, 2, None), (1, 1, 1, "z"), (None, 1, 2, "d"), (3, -3, 1, "e")), ["key", "part"], ["version"])
+        table.merge(batch, ["key", "part"], ["version"])
         assert_same_rows(stored(table), [(1, 1, 2, None), (2, 2, 1, "b"), (None, 1, 2, "d"), (3, -3, 1, "e")])
     assert set(untouched) <= set(table.read().inputFiles())
 

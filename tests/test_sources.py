@@ -28,7 +28,8 @@ def either_way(request, spark, monkeypatch):
 
 def test_columns_match_by_name_whatever_the_dirt(spark, tmp_path, either_way):
     contents = {
-        "a b+c%20.csv": b'\xef\xbb\xbf"ItemID",Note\r\n1,"x\r\ny"\r\n\r\n2,"a""b"\n3\r\n  \r\n,\r\n4,caf\xe9,surplus,more\r\n',
+        "a b+c%20.csv": b'\xef\xbb\xbf"ItemID",Note\r\n1,"x\r\ny"\r\n\r\n2,"a""b"\n3\r\n  \r\n,\r\n'
+        b"4,caf\xe9,surplus,more\r\n",
         "[b]{1}*.csv": b"\r\n\nNote,Extra Field,ITEM_ID\n# not a comment,007,5\n N/A,N/A,six",
         "empty.csv": b"",
         "header.csv": b"ItemID,Note",
@@ -47,8 +48,8 @@ def random_files(count, records):
     pieces = ["x", "yz", ",", '"', '""', "\n", "\r\n", "\n\n", " ", "é", "\\", "\t"]
     for number in range(count):
         text = io.StringIO()
-        style = {"lineterminator": chance.choice(["\n", "\r\n"]), "quoting": chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])}
-        writer = csv.DictWriter(text, chance.sample(["a", "b", "c", "d"], 3), **style)
+        ending, quoting = chance.choice(["\n", "\r\n"]), chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        writer = csv.DictWriter(text, chance.sample(["a", "b", "c", "d"], 3), lineterminator=ending, quoting=quoting)
         writer.writeheader()
         for _ in range(records):
             record = {name: "".join(chance.choices(pieces, k=chance.randrange(5))) for name in writer.fieldnames}
@@ -75,7 +76,8 @@ def test_long_fields_and_stray_quotes(spark, tmp_path, either_way):
 
 def test_other_charsets_and_delimiters(spark, tmp_path, either_way):
     folder = write_files(tmp_path, {"a.txt": "NOTE|ITEM_ID\nDoña Ana, NM|01\n".encode("latin-1")})
-    assert rows_of(scan_delimited(spark, folder, TYPES, TextFormat("|", "ISO-8859-1"))) == [("a.txt", 1, "Doña Ana, NM")]
+    table = scan_delimited(spark, folder, TYPES, TextFormat("|", "ISO-8859-1"))
+    assert rows_of(table) == [("a.txt", 1, "Doña Ana, NM")]
 
 
 def test_colliding_headers_name_their_file(spark, tmp_path):
@@ -134,13 +136,15 @@ def test_broken_members_are_reported_and_skipped_whole(spark, tmp_path):
     assert_same_rows(records, [(*origin, 1, "a\nb", "07"), (*origin, None, "short", None)])
     rejects = rows_of(archives.archive_rejects(unpacked))
     expected = [("a+ b.zip", f"0100{number}.csv") for number in (3, 5, 7, 9)]
-    assert_same_rows([row[:2] for row in rejects], [*expected, ("damaged.zip", "02001.csv"), ("page.zip", ""), ("void.zip", "")])
+    expected += [("damaged.zip", "02001.csv"), ("page.zip", ""), ("void.zip", "")]
+    assert_same_rows([row[:2] for row in rejects], expected)
     assert all(error for *_, error in rejects)
 
 
 def test_a_large_archive_is_shared_among_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archives, "_MEMBER_BYTES_IN_MEMORY", 10)
-    folder = write_files(tmp_path, {"large.zip": zipped({f"{code:05}.csv": f"item_id\n{code}\n" for code in range(200)})})
+    members = {f"{code:05}.csv": f"item_id\n{code}\n" for code in range(200)}
+    folder = write_files(tmp_path, {"large.zip": zipped(members)})
     unpacked = unpack(spark, folder, split_bytes=500).selectExpr("int(item_id)", "spark_partition_id()")
     items, tasks = zip(*rows_of(unpacked))
     assert sorted(items) == list(range(200))

@@ -73,13 +73,12 @@ def test_regression(spark, awkward, warehouse, replay):
 
 def test_a_business_type_first_seen_later_gets_its_term(spark, warehouse, tmp_path):
     table, feed = warehouse.table(GOLD, "coefficients"), Path(write_files(tmp_path / "feed", {}))
-    published = []
-    for kind in ("Corporation", "Cooperative"):
-        sizes = [{"current_approval_amount": 5.0 + at, "jobs_reported": at, "term_months": at % 3} for at in range(1, 9)]
+    sizes = [{"current_approval_amount": 5.0 + at, "jobs_reported": at, "term_months": at % 3} for at in range(1, 9)]
+    schedule = Schedule(str(tmp_path / "progress"))
+    for kind, indicators in (("Corporation", []), ("Cooperative", ["type=Cooperative"])):
         pq.write_table(arrow_table("loans", [loan(1, business_type=kind, **size) for size in sizes]), feed / kind)
-        loans.track_regression(loan_stream(spark, str(feed)), table, Schedule(str(tmp_path / "progress"))).awaitTermination()
-        published.append(sorted(row.term for row in table.read().collect()))
-    assert published == [["intercept", "ln_jobs", "term_months"], ["intercept", "ln_jobs", "term_months", "type=Cooperative"]]
+        loans.track_regression(loan_stream(spark, str(feed)), table, schedule).awaitTermination()
+        assert {row.term for row in table.read().collect()} == {"intercept", "ln_jobs", "term_months", *indicators}
 
 
 def test_watched_files_are_stored_exactly_once(warehouse, tmp_path):
