@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from countylens.operators.completeness import check_complete
 from countylens.operators.pivot import pivot_sum, unpivot_cells
-from countylens.operators.profiling import check_complete, correlation_matrix
 from countylens.operators.relational import preview_rows
 from countylens.plans.models import LOAN_AMOUNTS, county_features
+from countylens.regression.correlation import correlation_matrix
 from countylens.sources.tables import Tables
 from countylens.workspace import Outputs
 

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
 
 from countylens.sinks.table import StoredTable
+from countylens.sinks.warehouse import SILVER, Warehouse
+from countylens.sources.tables import Tables
 
 # Of two rows of a loan, the greater by these columns is the more recent.
 RECENCY = ("loaded_at", "filename", "current_approval_amount", "forgiveness_amount", "loan_status")
 
+LOAN_STATE = ("loan_number", "filename", "loan_status", "current_approval_amount", "forgiveness_amount")
+
 
 class CurrentLoans:
     """The latest known state of each loan, in ``buckets`` partitions by a hash of the loan number.
@@ -42,3 +48,18 @@ class CurrentLoans:
         """Every loan with the ``action`` of the latest batch on it: ``inserted``, ``updated`` or ``kept``."""
         action = f"CASE {batch_id} WHEN first_batch THEN 'inserted' WHEN last_batch THEN 'updated' ELSE 'kept' END"
         return self.read().selectExpr("*", f"{action} AS action")
+
+
+def merge_loan_batches(
+    spark: SparkSession, source: str, cutoff: datetime = datetime(2023, 3, 1, tzinfo=UTC), buckets: int = 8
+) -> DataFrame:
+    """Each loan's current row, and whether the rows loaded since ``cutoff`` inserted, updated or kept it.
+
+    The earlier rows are stored as a table in a new database, and the later ones are merged into it.
+    """
+    loans = Tables(spark, source)["loans"]
+    is_later = loans["loaded_at"] >= cutoff
+    current = CurrentLoans(Warehouse.scratch(spark).table(SILVER, "current_loans"), buckets)
+    current.merge(loans.where(~is_later), batch_id=1, in_order=True)
+    current.merge(loans.where(is_later), batch_id=2, in_order=True)
+    return current.changes(batch_id=2).select(*LOAN_STATE, "action")

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from countylens import files
 from countylens.frames import small_frame
@@ -63,7 +64,9 @@ def loans_table(warehouse: Warehouse) -> StoredTable:
 def _not_named_in(table: StoredTable, names: Sequence[str]) -> list[str]:
     """Those of ``names`` that no row of the table came from. The result is never longer than ``names``."""
     offered = small_frame(table.spark, [(name,) for name in names], "filename STRING")
-    unseen = offered.join(table.read().select("filename").distinct(), "filename", "left_anti")
+    # The range lets Parquet skip the row groups of files with other names.
+    stored = table.read().where(F.col("filename").between(min(names, default=""), max(names, default="")))
+    unseen = offered.join(stored.select("filename").distinct(), "filename", "left_anti")
     return sorted(unseen.toArrow()["filename"].to_pylist())
 
 
@@ -108,3 +111,9 @@ def loaded_rows(warehouse: Warehouse, loads: Sequence[LoanLoad]) -> DataFrame:
     """The rows that some loads added, read from their partitions of the stored table."""
     ids = ", ".join(["NULL", *(str(load.load_id) for load in loads)])
     return warehouse.read(BRONZE, LOANS).where(f"{LOAD_ID} IN ({ids})")
+
+
+def loaded_files(warehouse: Warehouse) -> DataFrame:
+    """The stored rows and dollars of each file, to reconcile with the publisher's own totals."""
+    totals = F.expr("count(*) AS loan_count"), F.expr("sum(current_approval_amount) AS current_approval_amount")
+    return warehouse.read(BRONZE, LOANS).groupBy("filename").agg(*totals)

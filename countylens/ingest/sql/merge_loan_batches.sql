@@ -1,6 +1,3 @@
-"""DuckDB SQL for the staged queries whose result SQL can state."""
-
-MERGED_LOAN_BATCHES = """
 WITH batched AS (SELECT *, loaded_at >= TIMESTAMPTZ '2023-03-01 00:00:00+00' AS is_late FROM loans)
 SELECT loan_number, filename, loan_status, current_approval_amount, forgiveness_amount,
        CASE WHEN NOT is_late THEN 'kept'
@@ -12,4 +9,3 @@ QUALIFY 1 = row_number() OVER (
     ORDER BY loaded_at DESC, filename DESC, current_approval_amount DESC NULLS LAST,
              forgiveness_amount DESC NULLS LAST, loan_status DESC NULLS LAST
 )
-"""

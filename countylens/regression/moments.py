@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from countylens.frames import collect_bounded
 from countylens.regression.design import LABEL, MAX_TERMS, Design, Model
 
+# A column is constant if its spread is below this share of its mean, which is what summing may lose.
+CONSTANT_SPREAD = 1e-9
+
 # Beyond this many numeric columns, one aggregate per pair would outgrow Spark's generated code.
 _MAX_PAIRED_COLUMNS = 4
 

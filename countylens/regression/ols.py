@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from countylens.regression.design import LABEL, Model
 from countylens.regression.moments import (
+    CONSTANT_SPREAD,
     Cell,
     centred_moments,
     collect_cells,
@@ -19,9 +20,6 @@ from countylens.regression.moments import (
 )
 from countylens.sqltext import double
 
-# A column is constant if its spread is below this share of its mean, which is what summing may lose.
-_CONSTANT_SPREAD = 1e-9
-
 # A sum of squares is taken for zero below this share of the sum that it was reduced from.
 NEGLIGIBLE = 1e-12
 
@@ -58,7 +56,7 @@ class Fit:
         products = cross_products(self.design, [cell.about(self.means) for cell in cells])
         self.n = int(products[0, 0])
         for position, mean in zip([*range(1, self._numeric.stop), -1], self.means):
-            if products[position, position] <= self.n * (_CONSTANT_SPREAD * mean) ** 2:
+            if products[position, position] <= self.n * (CONSTANT_SPREAD * mean) ** 2:
                 products[position, :] = products[:, position] = 0.0
 
         self.centred_gram = products[:-1, :-1]

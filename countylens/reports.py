@@ -9,13 +9,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countylens import analysis, audits, plans, sources
+from countylens import analysis, audits, ingest, plans, sources
 
 
 def available_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function that takes ``(spark, source)`` and returns a DataFrame."""
     reports = {}
-    for package in (sources, plans, analysis, audits):
+    for package in (sources, ingest, plans, analysis, audits):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
                 signature = inspect.signature(function)

@@ -11,6 +11,7 @@ import io
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from statistics import median
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,8 +29,9 @@ from countylens.sources.large_files import split_records
 # Files are read in groups of at most this many, which bounds the header table that is broadcast.
 FILES_PER_SCAN = 20_000
 
-# A file of more bytes than this is shared among tasks.
-LARGE_FILE_BYTES = 512 << 20
+# Sharing a file among tasks costs a shuffle. It is done for a file that would keep one core busy several
+# times as long as the others, but never below the first and always above the second of these sizes.
+LARGE_FILE_BYTES = (32 << 20, 1 << 30)
 
 # Up to this many headers are read directly; more are worth a Spark job.
 _DIRECT_HEADER_READS = 256
@@ -124,15 +126,16 @@ class _Scan:
         delimiter, encoding = self.text_format.delimiter, self.text_format.encoding
         options = {"sep": delimiter, "escape": '"', "columnNameOfCorruptRecord": "raw"}
         paths = {file.name: re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.folder}/{file.name}") for file in self.files}
-        parts = []
-        if large := {file.name for file in self.files if file.size > LARGE_FILE_BYTES}:
+        cores, parts = self.spark.sparkContext.defaultParallelism, []
+        largest_whole = median([*LARGE_FILE_BYTES, 2.5 * sum(file.size for file in self.files) / cores])
+        if large := {file.name for file in self.files if file.size > largest_whole}:
             records, irregular = split_records(self.spark, [paths[name] for name in large], delimiter, encoding)
             parts.append(records.select("filename", F.inline(F.array(F.from_csv("text", schema, options)))))
             large -= irregular
         if whole := [path for name, path in paths.items() if name not in large]:
             reader = self.spark.read.options(**options, encoding=encoding, header=True, multiLine=True, lineSep="\n")
             # By default Spark would look up each named file in a task of its own.
-            with overridden(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
+            with overridden(self.spark, {_LISTING_TASKS: cores}):
                 parsed = reader.csv(whole, schema)
             parts.append(parsed.withColumn("filename", percent_decode("_metadata.file_name")))
         return union_batches(parts)

@@ -48,9 +48,9 @@ def track_county_features(loans: DataFrame, tables: Tables, warehouse: Warehouse
     lending = warehouse.table(SILVER, "live_place_totals")
     joined = f"{lending.name} JOIN {profiles.name} USING ({', '.join(MATCH_KEY)})"
 
-    def store(places: DataFrame, batch_id: int) -> None:
+    def store(places: DataFrame, _: int) -> None:
         lending.replace(with_match_key(places))
-        if batch_id == 0:
+        if not warehouse.spark.catalog.tableExists(warehouse.name(GOLD, LIVE_FEATURES)):
             warehouse.define_view(GOLD, LIVE_FEATURES, f"SELECT {', '.join(FEATURE_COLUMNS)} FROM {joined}")
 
     return schedule.start(_running_totals(loans, PLACE, ["current_approval_amount"]), store, "complete")

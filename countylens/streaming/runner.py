@@ -11,8 +11,12 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from countylens.session import overridden
 from countylens.sources.schemas import TABLE_COLUMNS, ddl
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State in RocksDB, of which each batch uploads only its changes and which is not counted on every write.
+_STATE_ON_DISK = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -56,7 +60,9 @@ class Schedule:
 
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.progress).foreachBatch(handle)
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        settings = {_STATE_STORE: _STATE_ON_DISK} if large_state else {}
+        settings = {}
+        if large_state:
+            settings |= {f"spark.sql.streaming.stateStore.{name}": value for name, value in _STATE_ON_DISK.items()}
         if self.state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = self.state_partitions
         with overridden(stream.sparkSession, settings):

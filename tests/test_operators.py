@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from countylens.frames import collect_bounded
 from countylens.operators import distribution, joins
+from countylens.operators.completeness import check_complete
 from countylens.operators.components import connected_components
 from countylens.operators.ordering import sum_squared_steps, with_position
 from countylens.operators.pivot import pivot_sum, unpivot_cells
-from countylens.operators.profiling import check_complete, correlation_matrix
 from countylens.operators.quantiles import median_per_key, order_statistics
 from countylens.operators.relational import greatest_per_key, preview_rows
+from countylens.regression.correlation import correlation_matrix
 from countylens.workspace import Outputs, checkpoint_measured
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of

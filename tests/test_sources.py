@@ -20,7 +20,7 @@ TYPES = {"item_id": "bigint", "note": "string"}
 def either_way(request, spark, monkeypatch):
     """Runs a test twice: with one task per file, and with every file counted as large and cut into pieces."""
     if request.param == "split":
-        monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", 0)
+        monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", (0, 0))
         spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
     yield
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
