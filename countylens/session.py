@@ -39,11 +39,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change settings for the length of one call that reads them, such as opening files or starting a stream."""
     with _overriding:
-        usual = {name: spark.conf.get(name) for name in settings}
+        usual = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():
                 spark.conf.set(name, value)
             yield
         finally:
             for name, value in usual.items():
-                spark.conf.set(name, value)
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
+def batched_listing(spark: SparkSession) -> dict[str, int]:
+    """The setting under which Spark looks up named files in one task per core, instead of one task per file."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}

@@ -23,7 +23,7 @@ from countylens.frames import small_frame
 from countylens.functions.fields import INFERRED_TYPES, column_names, narrowest_type, parse_field, snake_case
 from countylens.functions.links import percent_decode
 from countylens.operators.relational import union_batches
-from countylens.session import overridden
+from countylens.session import batched_listing, overridden
 from countylens.sources.large_files import split_records
 
 # Files are read in groups of at most this many, which bounds the header table that is broadcast.
@@ -36,8 +36,6 @@ LARGE_FILE_BYTES = (32 << 20, 1 << 30)
 # Up to this many headers are read directly; more are worth a Spark job.
 _DIRECT_HEADER_READS = 256
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 @dataclass(frozen=True)
 class TextFormat:
@@ -134,8 +132,7 @@ class _Scan:
             large -= irregular
         if whole := [path for name, path in paths.items() if name not in large]:
             reader = self.spark.read.options(**options, encoding=encoding, header=True, multiLine=True, lineSep="\n")
-            # By default Spark would look up each named file in a task of its own.
-            with overridden(self.spark, {_LISTING_TASKS: cores}):
+            with overridden(self.spark, batched_listing(self.spark)):
                 parsed = reader.csv(whole, schema)
             parts.append(parsed.withColumn("filename", percent_decode("_metadata.file_name")))
         return union_batches(parts)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from countylens.session import overridden
+from countylens.session import batched_listing, overridden
 from countylens.sources.schemas import TABLE_COLUMNS, ddl
 
 # State in RocksDB, of which each batch uploads only its changes and which is not counted on every write.
@@ -60,7 +60,7 @@ class Schedule:
 
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.progress).foreachBatch(handle)
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        settings = {}
+        settings = batched_listing(stream.sparkSession)
         if large_state:
             settings |= {f"spark.sql.streaming.stateStore.{name}": value for name, value in _STATE_ON_DISK.items()}
         if self.state_partitions is not None:

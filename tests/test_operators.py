@@ -17,6 +17,7 @@ from countylens.operators.pivot import pivot_sum, unpivot_cells
 from countylens.operators.quantiles import median_per_key, order_statistics
 from countylens.operators.relational import greatest_per_key, preview_rows
 from countylens.regression.correlation import correlation_matrix
+from countylens.session import overridden
 from countylens.workspace import Outputs, checkpoint_measured
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of
@@ -42,6 +43,13 @@ def test_metrics_are_counted_once(table, values):
     assert checkpoint_measured(table.where("false"), count="count(*)")[1] == {"count": 0}
 
 
+def test_overridden_settings_are_put_back(spark):
+    with overridden(spark, {"spark.sql.shuffle.partitions": 3, "spark.countylens.unset": "x"}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert spark.conf.get("spark.countylens.unset", None) is None
+
+
 def test_an_oversized_result_is_refused_rather_than_cut(table):
     with pytest.raises(ValueError, match="more than 10 things"):
         collect_bounded(table, 10, "things")
