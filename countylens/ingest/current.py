@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from countylens.operators.joins import Lookup
 from countylens.sinks.table import StoredTable
 from countylens.sinks.warehouse import SILVER, Warehouse
 from countylens.sources.tables import Tables
@@ -15,34 +17,46 @@ RECENCY = ("loaded_at", "filename", "current_approval_amount", "forgiveness_amou
 
 LOAN_STATE = ("loan_number", "filename", "loan_status", "current_approval_amount", "forgiveness_amount")
 
+DEFAULT_CUTOFF = datetime(2023, 3, 1, tzinfo=UTC)
+
 
 class CurrentLoans:
-    """The latest known state of each loan, in ``buckets`` partitions by a hash of the loan number.
+    """The latest known state of each loan, with the ``first_batch`` that held it and the ``last_batch`` that set it.
 
-    A merge rewrites only the buckets that its loans fall into. The number of buckets is part of the
-    partition column's name, so opening a table with another number fails instead of duplicating loans.
+    A loan stays in the partition of its first batch. So new loans only add a partition, redelivered rows
+    write nothing, and an earlier partition is rewritten only if one of its loans really changes.
     """
 
-    def __init__(self, table: StoredTable, buckets: int = 8):
+    def __init__(self, table: StoredTable):
         self.table = table
-        self._bucket = f"bucket_of_{buckets}"
-        self._bucket_sql = f"pmod(hash(loan_number), {buckets}) AS {self._bucket}"
 
     def merge(self, loans: DataFrame, batch_id: int, in_order: bool = False) -> None:
-        """Upsert a batch. A loan remembers the ``first_batch`` that held it and the ``last_batch`` that set it.
-
-        Batches that come ``in_order`` always replace stored rows; otherwise the more recent row wins.
-        """
-        rows = loans.selectExpr(
-            "loan_number", *RECENCY, f"{batch_id}L AS first_batch", f"{batch_id}L AS last_batch", self._bucket_sql
-        )
-        self.table.merge(
-            rows, ["loan_number"], RECENCY, self._bucket, keep_greatest=not in_order, set_once=["first_batch"]
+        """Upsert a batch. One that comes ``in_order`` always replaces stored rows; otherwise the more recent wins."""
+        rows = loans.selectExpr("loan_number", *RECENCY, f"{batch_id}L AS last_batch", f"{batch_id}L AS first_batch")
+        if self.table.exists():
+            rows = self._news(rows, in_order)
+        self.table.merge(rows, ["loan_number"], RECENCY, partition_by="first_batch")
+
+    def _news(self, rows: DataFrame, in_order: bool) -> DataFrame:
+        """The rows that add a loan or beat its stored row, each assigned to its loan's partition."""
+        numbers = Lookup.of(rows.select("loan_number").distinct())
+        held = self.read().join(numbers.hinted(), "loan_number", "left_semi")
+        rivals = held.selectExpr("*", "true AS is_stored").unionByName(rows.selectExpr("*", "false AS is_stored"))
+        precedence = ", ".join(["NOT is_stored", *RECENCY] if in_order else RECENCY)
+        return (
+            rivals.groupBy("loan_number")
+            .agg(
+                F.expr(f"max(struct({precedence}, is_stored, last_batch)) AS winner"),
+                F.expr("max_by(first_batch, is_stored) AS first_batch"),
+            )
+            .select("loan_number", "first_batch", "winner.*")
+            .where("NOT is_stored")
+            .select(*rows.columns)
         )
 
     def read(self) -> DataFrame:
         """One row per loan."""
-        return self.table.read().drop(self._bucket)
+        return self.table.read()
 
     def changes(self, batch_id: int) -> DataFrame:
         """Every loan with the ``action`` of the latest batch on it: ``inserted``, ``updated`` or ``kept``."""
@@ -50,16 +64,14 @@ class CurrentLoans:
         return self.read().selectExpr("*", f"{action} AS action")
 
 
-def merge_loan_batches(
-    spark: SparkSession, source: str, cutoff: datetime = datetime(2023, 3, 1, tzinfo=UTC), buckets: int = 8
-) -> DataFrame:
+def merge_loan_batches(spark: SparkSession, source: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Each loan's current row, and whether the rows loaded since ``cutoff`` inserted, updated or kept it.
 
     The earlier rows are stored as a table in a new database, and the later ones are merged into it.
     """
     loans = Tables(spark, source)["loans"]
     is_later = loans["loaded_at"] >= cutoff
-    current = CurrentLoans(Warehouse.scratch(spark).table(SILVER, "current_loans"), buckets)
+    current = CurrentLoans(Warehouse.scratch(spark).table(SILVER, "current_loans"))
     current.merge(loans.where(~is_later), batch_id=1, in_order=True)
     current.merge(loans.where(is_later), batch_id=2, in_order=True)
     return current.changes(batch_id=2).select(*LOAN_STATE, "action")

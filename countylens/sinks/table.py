@@ -94,20 +94,12 @@ class StoredTable:
             self._create({**columns, column: "bigint"}, column, self._new_folder())
 
     def merge(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order_by: Sequence[str] = (),
-        partition_by: str | None = None,
-        keep_greatest: bool = False,
-        set_once: Sequence[str] = (),
+        self, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (), partition_by: str | None = None
     ) -> None:
         """Upsert: for each key, the greatest of ``rows`` by ``order_by`` replaces the stored row or is added.
 
-        With ``keep_greatest`` the stored row competes too, so batches may come in any order. Columns in
-        ``set_once`` keep their stored value. Nulls in keys are equal. ``partition_by`` lays out a new table.
-        A row's partition must follow from its key, and only the partitions that ``rows`` fall into are
-        rewritten. Merging the same rows again changes nothing.
+        Nulls in keys are equal. ``partition_by`` lays out a new table. A key must stay in its partition, and
+        only the partitions that ``rows`` fall into are rewritten. Merging the same rows again changes nothing.
         """
         incoming = greatest_per_key(rows, keys, order_by)
         if not self.exists():
@@ -132,9 +124,6 @@ class StoredTable:
         aliases = {sqltext.identifier(key): f"_key{number}" for number, key in enumerate(keys)}
         arriving = Lookup(incoming.select(*keys).toDF(*aliases.values()), measured["key_bytes"]).hinted()
         same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
-        if keep_greatest or set_once:
-            matched = stored.join(arriving, same_key, "left_semi")
-            incoming = _reconcile(matched, incoming, keys, order_by if keep_greatest else (), set_once)
         folder = self._write(stored.join(arriving, same_key, "left_anti").union(incoming), column)
 
         if column is None:
@@ -199,18 +188,3 @@ class StoredTable:
         before = set(self._in_use.values())
         self._in_use.update(folders)
         self._superseded = before - set(self._in_use.values())
-
-
-def _reconcile(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], order_by: Sequence[str], set_once: Sequence[str]
-) -> DataFrame:
-    """Of a key's stored and incoming row, the greater by ``order_by``, or else the incoming one."""
-    quoted = {name: sqltext.identifier(name) for name in stored.columns if name not in keys}
-    ranked = [*map(quoted.get, order_by), "_incoming", *(sql for name, sql in quoted.items() if name not in order_by)]
-    winner = f"max(struct({', '.join(ranked)}))"
-    values = [
-        F.expr(f"min_by({sql}, _incoming) AS {sql}" if name in set_once else f"{winner}.{sql} AS {sql}")
-        for name, sql in quoted.items()
-    ]
-    both = stored.selectExpr("*", "false AS _incoming").union(incoming.selectExpr("*", "true AS _incoming"))
-    return both.groupBy(*keys).agg(*values).select(*stored.columns)

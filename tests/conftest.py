@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from countylens.reports import available_reports
 from countylens.session import build_session
 from countylens.sinks.warehouse import Warehouse
 from countylens.sources.schemas import TABLE_COLUMNS
@@ -18,8 +20,6 @@ from countylens.sources.schemas import TABLE_COLUMNS
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # Hundreds of tiny jobs never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -44,6 +44,19 @@ def warehouse(spark):
     return Warehouse.scratch(spark, "test")
 
 
+@pytest.fixture(scope="module")
+def start_reports(spark):
+    """Starts reports a few at a time, which saves minutes, and gives a function that waits for one's result."""
+    reports = available_reports()
+    with ThreadPoolExecutor(4) as pool:
+
+        def start(source, names):
+            running = {name: pool.submit(lambda job: job(spark, source).toArrow(), reports[name]) for name in names}
+            return lambda name: running[name].result()
+
+        yield start
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

@@ -1,7 +1,5 @@
 """Jobs whose result can be stated in SQL return what DuckDB computes from that statement."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from countylens.crosscheck import crosscheck_sql
@@ -19,16 +17,13 @@ STATED_REPORTS = """
 
 
 @pytest.fixture(scope="module")
-def results(spark, awkward):
-    """The reports, running a few at a time."""
-    reports = available_reports()
-    with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(lambda job: job(spark, awkward).toArrow(), reports[name]) for name in STATED_REPORTS}
+def report(start_reports, awkward):
+    return start_reports(awkward, STATED_REPORTS)
 
 
 @pytest.mark.parametrize("name", STATED_REPORTS)
-def test_report_equals_its_statement(results, awkward, name):
-    result, expected = results[name].result(), stated(awkward, name)
+def test_report_equals_its_statement(report, awkward, name):
+    result, expected = report(name), stated(awkward, name)
     assert result.column_names == expected.column_names
     # The standard error of a perfect line is the root of floating-point noise.
     assert_same_rows(result, expected, absolute=1e-6 if name == "loan_ols_by_lender" else 1e-10)

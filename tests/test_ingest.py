@@ -125,7 +125,7 @@ def test_all_loads_together(spark, warehouse, landing, tmp_path):
 
 
 def test_current_loans_tell_what_a_batch_did(spark, warehouse):
-    current = CurrentLoans(warehouse.table(SILVER, "current_loans"), buckets=2)
+    current = CurrentLoans(warehouse.table(SILVER, "current_loans"))
     earlier = datetime(2020, 1, 1, tzinfo=UTC)
     first = [loan(1, loan_status="Active"), loan(2, loan_status="Active"), loan(2)]
     second = [loan(1, loaded_at=earlier), loan(3)]
@@ -133,5 +133,16 @@ def test_current_loans_tell_what_a_batch_did(spark, warehouse):
         current.merge(spark.createDataFrame(arrow_table(LOANS, batch)), number, in_order=True)
     changes = current.changes(2).select("loan_number", "loan_status", "action")
     assert_same_rows(changes, [(1, None, "updated"), (2, "Active", "kept"), (3, None, "inserted")])
-    with pytest.raises(ValueError, match="bucket_of_2"):
-        CurrentLoans(current.table, buckets=3).merge(spark.createDataFrame(arrow_table(LOANS, second)), 3)
+
+
+def test_only_partitions_with_a_changed_loan_are_rewritten(spark, warehouse):
+    current = CurrentLoans(warehouse.table(SILVER, "current_loans"))
+    stale, restated = loan(1, loaded_at=datetime(2020, 1, 1, tzinfo=UTC)), loan(3, filename="second.csv")
+    batches, stored_files = ([loan(1), loan(2)], [loan(3)], [stale, loan(2)], [restated, loan(4)]), []
+    for number, batch in enumerate(batches):
+        current.merge(spark.createDataFrame(arrow_table(LOANS, batch)), number)
+        stored_files.append(set(current.read().inputFiles()))
+    assert stored_files[0] < stored_files[1] == stored_files[2]
+    assert stored_files[3] & stored_files[2] == stored_files[0]
+    history = current.read().select("loan_number", "first_batch", "last_batch")
+    assert_same_rows(history, [(1, 0, 0), (2, 0, 0), (3, 1, 3), (4, 3, 3)])

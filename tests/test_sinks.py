@@ -73,10 +73,10 @@ def test_merge_replaces_whole_rows_and_can_be_repeated(table, rows, partition_by
     assert set(untouched) <= set(table.read().inputFiles())
 
 
-def test_merge_can_keep_the_greater_row_and_first_values(table, rows):
-    for batch in ([(1, 1, 5, "first"), (2, 1, 5, "first")], [(1, 2, 4, "second"), (2, 2, 6, "second")], []):
-        table.merge(rows(*batch), ["key"], ["version"], keep_greatest=True, set_once=["note"])
-    assert_same_rows(stored(table), [(1, 1, 5, "first"), (2, 2, 6, "first")])
+def test_merge_needs_the_partition_of_each_row(table, rows):
+    table.merge(rows((1, 1, 1, "a")), ["key"], partition_by="part")
+    with pytest.raises(ValueError, match="partitioned by 'part'"):
+        table.merge(rows((1, 1, 2, "b")).drop("part"), ["key"])
 
 
 def test_a_merge_stopped_between_partitions_loses_nothing(table, rows, monkeypatch):
