@@ -58,6 +58,8 @@ def loans_table(warehouse: Warehouse) -> StoredTable:
     """The bronze loans table, created empty if it does not exist."""
     table = warehouse.table(BRONZE, LOANS)
     table.create_partitioned(TABLE_COLUMNS[LOANS], LOAD_ID)
+    if table.partition_column() != LOAD_ID:
+        raise ValueError(f"{table.name} must be partitioned by {LOAD_ID}; import it into a new bronze layer first")
     return table
 
 
@@ -89,7 +91,7 @@ def load_new_loans(warehouse: Warehouse, landing: Landing, names: Sequence[str]
 def _load(loans: StoredTable, quarantine: StoredTable, landing: Landing, names: Sequence[str]) -> LoanLoad:
     load_id = time.time_ns() // 1000
     records, counts = checkpoint_measured(
-        scan_loans(loans.spark, landing, names).selectExpr("*", f"timestamp_micros({load_id}) AS loaded_at"),
+        scan_loans(loans.spark, landing, names).withColumn("loaded_at", F.timestamp_micros(F.lit(load_id))),
         keyed="count(loan_number)",
         keyless="count_if(loan_number IS NULL)",
     )

@@ -38,10 +38,7 @@ def demographics(census: DataFrame, year_code: int = ESTIMATE_2019, age_group: i
     return census.where(f"year = {year_code} AND agegrp = {age_group}").select(
         compose_fips("state", "county").alias("area_fips"),
         F.expr("tot_pop AS total_population"),
-        *(
-            sum_columns(f"{prefix}_male", f"{prefix}_female").alias(f"{group}_population")
-            for prefix, group in CENSUS_GROUPS.items()
-        ),
+        *(F.expr(f"{prefix}_male + {prefix}_female AS {group}_population") for prefix, group in CENSUS_GROUPS.items()),
     )
 
 

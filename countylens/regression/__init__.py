@@ -1,5 +1,5 @@
 """Linear models whose every pass over the rows is a Spark aggregate.
 
-Only sums of the size of the model (terms by terms) leave the cluster. Fitted values, residuals and
+Only sums of the size of the model (terms by terms) are collected. Fitted values, residuals and
 leverages are column expressions, so they are computed inside the scan of whichever job needs them.
 """

@@ -39,9 +39,14 @@ def generalized_inverse(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Fit:
     """A least squares fit of ``model`` to ``rows``, solved from their centred cells.
 
-    The algebra is done on *centred* terms, the numeric ones and the label less their means, which keeps
-    it accurate; ``to_terms`` maps the results to the terms as stated. If terms are linearly dependent,
-    ``coef`` is the solution of least norm and ``inverse`` the pseudo-inverse.
+    The algebra is done on *centred* terms, the numeric ones and the label less their ``means``, which
+    keeps it accurate. The matrix ``to_terms`` maps its results to the terms as stated.
+
+    Attributes:
+        terms, coef: The terms and their coefficients, which are those of least norm if terms are dependent.
+        n, rank, df_resid: The number of rows, the rank of the design, and their difference.
+        sst, ssr: The label's sum of squares about its mean, and the sum of squared residuals.
+        null_space: An orthonormal basis of the dependencies among the terms.
     """
 
     def __init__(self, rows: DataFrame, model: Model, cells: Sequence[Cell]):
@@ -53,28 +58,34 @@ class Fit:
         self._numeric = slice(1, 1 + len(model.numeric))
         self.means = overall_mean(cells) if cells else np.zeros(len(model.numeric) + 1)
 
-        products = cross_products(self.design, [cell.about(self.means) for cell in cells])
-        self.n = int(products[0, 0])
-        for position, mean in zip([*range(1, self._numeric.stop), -1], self.means):
-            if products[position, position] <= self.n * (CONSTANT_SPREAD * mean) ** 2:
-                products[position, :] = products[:, position] = 0.0
+        products = self._centred_products(cells)
+        self.centred_gram, with_label = products[:-1, :-1], products[:-1, -1]
+        self.centred_inverse, centred_null_space = generalized_inverse(self.centred_gram)
+        self.centred_coef = self.centred_inverse @ with_label
 
-        self.centred_gram = products[:-1, :-1]
-        self.centred_inverse, null_space = generalized_inverse(self.centred_gram)
-        self.centred_coef = self.centred_inverse @ products[:-1, -1]
-        self.rank = len(self.terms) - null_space.shape[1]
+        self.n = int(products[0, 0])
+        self.rank = len(self.terms) - centred_null_space.shape[1]
         self.df_resid = self.n - self.rank
         self.sst = float(products[-1, -1])
-        unexplained = self.sst - float(products[:-1, -1] @ self.centred_coef)
+        unexplained = self.sst - float(with_label @ self.centred_coef)
         self.ssr = unexplained if self.df_resid > 0 and unexplained > NEGLIGIBLE * self.sst else 0.0
 
+        # Undoing the centring moves only the intercept; removing the null space then gives the least norm.
         self._uncentre = np.eye(len(self.terms))
         self._uncentre[0, self._numeric] = -self.means[:-1]
-        self.null_space = np.linalg.qr(self._uncentre @ null_space)[0]
+        self.null_space = np.linalg.qr(self._uncentre @ centred_null_space)[0]
         self._least_norm = np.eye(len(self.terms)) - self.null_space @ self.null_space.T
         self.to_terms = self._least_norm @ self._uncentre
         self.coef = self.stated_coef(self.centred_coef)
 
+    def _centred_products(self, cells: Sequence[Cell]) -> np.ndarray:
+        """The summed products of the centred terms and label, with those of a constant column exactly zero."""
+        products = cross_products(self.design, [cell.about(self.means) for cell in cells])
+        for position, mean in zip([*range(1, self._numeric.stop), -1], self.means):
+            if products[position, position] <= products[0, 0] * (CONSTANT_SPREAD * mean) ** 2:
+                products[position, :] = products[:, position] = 0.0
+        return products
+
     @property
     def full_rank(self) -> bool:
         """Whether the terms are linearly independent."""
@@ -83,7 +94,7 @@ class Fit:
     @cached_property
     def gram(self) -> np.ndarray:
         """X'X of the terms as stated."""
-        centre = 2 * np.eye(len(self.terms)) - self._uncentre
+        centre = np.linalg.inv(self._uncentre)
         return centre.T @ self.centred_gram @ centre
 
     @cached_property

@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM does not compile longer methods, such as the one that would parse all columns of a wide file.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Allows files in charsets such as windows-1252.
+    "spark.sql.legacy.javaCharsets": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column costs milliseconds per expression.

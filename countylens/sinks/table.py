@@ -77,7 +77,10 @@ class StoredTable:
             self.spark.catalog.recoverPartitions(self.name)
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` by column name, without looking for duplicates. New columns widen the table."""
+        """Add ``rows`` by column name, without looking for duplicates. New columns widen the table.
+
+        This alone writes into the table's own folder, so a stop while Spark commits may leave part of the rows.
+        """
         if self.exists():
             self._conform(rows).write.insertInto(self.name)
         else:

@@ -6,6 +6,7 @@ table of every file's header then says which position holds which column.
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import re
@@ -44,6 +45,12 @@ class TextFormat:
     delimiter: str = ","
     encoding: str = "UTF-8"
 
+    @property
+    def charset(self) -> str:
+        """The encoding under the one name that Spark accepts for it."""
+        spark_names = {"utf-8": "UTF-8", "utf-8-sig": "UTF-8", "iso8859-1": "ISO-8859-1", "ascii": "US-ASCII"}
+        return spark_names.get(codecs.lookup(self.encoding).name, self.encoding)
+
 
 class _File(NamedTuple):
     """A file that has a header; the header is ``late`` if blank lines precede it."""
@@ -121,7 +128,7 @@ class _Scan:
         return filled.selectExpr("filename", f"array({', '.join(fields)}) AS fields")
 
     def _parse(self, schema: str) -> DataFrame:
-        delimiter, encoding = self.text_format.delimiter, self.text_format.encoding
+        delimiter, encoding = self.text_format.delimiter, self.text_format.charset
         options = {"sep": delimiter, "escape": '"', "columnNameOfCorruptRecord": "raw"}
         paths = {file.name: re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.folder}/{file.name}") for file in self.files}
         cores, parts = self.spark.sparkContext.defaultParallelism, []

@@ -7,7 +7,6 @@ quotes precede it, and that running count tells which lines belong together.
 
 from __future__ import annotations
 
-import codecs
 import re
 from collections.abc import Sequence
 
@@ -24,8 +23,7 @@ _SPLIT = ("filename", "split")
 
 def _lines(spark: SparkSession, paths: Sequence[str], encoding: str) -> DataFrame:
     """Each line with its place, whether it ``turns`` into or out of a quoted field, and the turns ``before`` it."""
-    is_utf8 = codecs.lookup(encoding).name == "utf-8"
-    text = "make_valid_utf8(value)" if is_utf8 else f"decode(binary(value), {sqltext.string(encoding)})"
+    text = "make_valid_utf8(value)" if encoding == "UTF-8" else f"decode(binary(value), {sqltext.string(encoding)})"
     lines = spark.read.text(list(paths), lineSep="\n").select(
         percent_decode("_metadata.file_name").alias("filename"),
         F.expr("_metadata.file_block_start AS split"),

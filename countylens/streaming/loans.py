@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,6 +55,13 @@ def track_latest_loans(loans: DataFrame, current: CurrentLoans, schedule: Schedu
     return schedule.start(loans, current.merge)
 
 
+def _thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop copies before the shuffle. Streaming deduplication does not, and would send them all to one task."""
+    for batch in batches:
+        distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+        yield from distinct.to_batches()
+
+
 def track_weekly_approvals(loans: DataFrame, table: StoredTable, schedule: Schedule) -> StreamingQuery:
     """Keep approvals and their dollars per week and state, counting a redelivered approval once.
 
@@ -66,7 +76,8 @@ def track_weekly_approvals(loans: DataFrame, table: StoredTable, schedule: Sched
         "nanvl(initial_approval_amount + 0D, double('NaN')) AS amount",
     )
     weekly = (
-        approvals.dropDuplicates()
+        approvals.mapInArrow(_thin_copies, approvals.schema)
+        .dropDuplicates()
         .groupBy(F.expr(APPROVAL_WEEK), "project_state")
         .agg(F.expr("count(*) AS approvals"), finite_sum("amount").alias("amount"))
     )

@@ -47,6 +47,12 @@ def test_each_loan_file_is_loaded_once(spark, warehouse, landing, tmp_path):
     assert_same_rows(keyless, [(None, "b+ c.csv", 3.0), (None, "keyless.csv", 4.0)])
 
 
+def test_a_loans_table_of_another_layout_is_refused(spark, warehouse, landing):
+    warehouse.table(BRONZE, LOANS).replace(spark.createDataFrame(arrow_table(LOANS, [loan(1)])))
+    with pytest.raises(ValueError, match="must be partitioned by load_id"):
+        load_new_loans(warehouse, landing)
+
+
 def test_a_loan_load_stopped_before_its_commit_is_completed(warehouse, landing, monkeypatch):
     write_files(landing.folder(LOANS), {"a.csv": "LoanNumber\n1\nPENDING\n"})
     point = StoredTable._point

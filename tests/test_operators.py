@@ -1,11 +1,13 @@
 """The general operators against brute force, with hot keys and across task boundaries."""
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from countylens.frames import collect_bounded
@@ -18,7 +20,7 @@ from countylens.operators.quantiles import median_per_key, order_statistics
 from countylens.operators.relational import greatest_per_key, preview_rows
 from countylens.regression.correlation import correlation_matrix
 from countylens.session import overridden
-from countylens.workspace import Outputs, checkpoint_measured
+from countylens.workspace import Outputs, checkpoint_measured, shared_folder
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of
 
@@ -43,6 +45,23 @@ def test_metrics_are_counted_once(table, values):
     assert checkpoint_measured(table.where("false"), count="count(*)")[1] == {"count": 0}
 
 
+def test_tasks_that_fail_half_way_change_neither_metrics_nor_positions(table, values, many_tasks):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 0:
+            raise OSError("made to fail")
+
+    flaky = table.select("value").mapInArrow(fail_once, "value DOUBLE")
+    assert checkpoint_measured(flaky, count="count(*)")[1] == {"count": len(values)}
+    assert_same_rows(with_position(flaky, ["value"])[0], zip(np.sort(values), range(1, len(values) + 1)))
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_overridden_settings_are_put_back(spark):
     with overridden(spark, {"spark.sql.shuffle.partitions": 3, "spark.countylens.unset": "x"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"

@@ -74,9 +74,10 @@ def test_long_fields_and_stray_quotes(spark, tmp_path, either_way):
     assert split_records(spark, [str(tmp_path)], ",", "UTF-8")[1] == {"stray.csv"}
 
 
-def test_other_charsets_and_delimiters(spark, tmp_path, either_way):
+@pytest.mark.parametrize("encoding", ["latin-1", "windows-1252"])
+def test_other_charsets_and_delimiters(spark, tmp_path, either_way, encoding):
     folder = write_files(tmp_path, {"a.txt": "NOTE|ITEM_ID\nDoña Ana, NM|01\n".encode("latin-1")})
-    table = scan_delimited(spark, folder, TYPES, TextFormat("|", "ISO-8859-1"))
+    table = scan_delimited(spark, folder, TYPES, TextFormat("|", encoding))
     assert rows_of(table) == [("a.txt", 1, "Doña Ana, NM")]
 
 
