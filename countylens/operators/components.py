@@ -2,41 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countylens.operators.joins import Lookup, join_lookup
 from countylens.workspace import checkpoint_measured
 
-# What is left of a graph is finished in one step once it has no more edges than this (16 MB).
-FINAL_EDGES = 1_000_000
-
 
-def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for every ``node`` that the edges ``(a, b)`` link to another. Nodes are integers.
 
-    In each pass every node merges into the neighbour with the least hash. That shrinks the graph by a
-    constant share whatever its shape, so long chains take logarithmically many passes, and finished
-    components drop out. Choosing is an aggregate and renaming a skew-safe join, so hubs do no harm.
-    The label is one of the component's nodes.
+    This is union-find in parallel. In each pass every node is united with its least neighbour and the edges
+    are renamed, until none is left; the passes are then composed backwards to find each node's root.
+    Choosing is an aggregate and renaming a skew-safe join, so hubs do no harm. The label is one of the
+    component's nodes.
     """
     edges, measured = checkpoint_measured(_simplified(edges), count="count(*)")
     merges: list[Lookup] = []
-    while measured["count"] > final_edges:
-        merged = Lookup.of(_least_neighbours(edges, seed=len(merges)))
+    while measured["count"]:
+        merged = Lookup.of(_least_neighbours(edges, len(merges)))
         merges.append(merged)
         for _ in ("a", "b"):
             edges = join_lookup(edges.toDF("node", "b"), merged, ["node"]).selectExpr("b AS a", "target AS b")
         edges, measured = checkpoint_measured(_simplified(edges), count="count(*)")
 
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, "node BIGINT, component BIGINT")
+    labels = (merges.pop().rows if merges else edges).toDF("node", "component")
     for merged in reversed(merges):
-        later = labels.selectExpr("node AS target", "component")
-        labels = join_lookup(merged.rows, later, ["target"], "left")
+        labels = join_lookup(merged.rows, labels.toDF("target", "component"), ["target"], "left")
         labels = labels.selectExpr("node", "coalesce(component, target) AS component")
     return labels
 
@@ -45,27 +37,17 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("bigint(least(a, b)) AS a", "bigint(greatest(a, b)) AS b").distinct()
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, the ``target`` with the least hash among itself and its neighbours."""
-    lesser_end = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
+def _least_neighbours(edges: DataFrame, passes_done: int) -> DataFrame:
+    """For each ``node``, the least ``target`` among itself and its neighbours.
+
+    The first three passes order nodes by their number, which ends stars and cliques at once. Every later
+    three take a new random order. That shrinks any graph by a constant share, so even a long chain takes
+    logarithmically many passes.
+    """
+    seed = passes_done // 3
+    rank = f"xxhash64({seed}, {{}})".format if seed else str
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"{lesser_end} AS target")
+        edges.selectExpr("explode(array(a, b)) AS node", f"IF({rank('a')} < {rank('b')}, a, b) AS target")
         .groupBy("node")
-        .agg(F.expr(f"min_by(target, xxhash64({seed}, target)) AS target"))
+        .agg(F.expr(f"min_by(target, {rank('target')}) AS target"))
     )
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a graph of bounded size by hooking roots to smaller roots and shortening the paths."""
-    pairs = [np.column_stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-    ends, parent = ends.reshape(-1, 2), np.arange(len(nodes))
-    while len(ends):
-        np.minimum.at(parent, ends.max(axis=1), ends.min(axis=1))
-        while not np.array_equal(parent, shortened := parent[parent]):
-            parent = shortened
-        ends = parent[ends]
-        ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pa.record_batch({"node": nodes, "component": nodes[parent]})

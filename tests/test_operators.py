@@ -159,12 +159,11 @@ def test_correlations_are_pairwise_and_ignore_a_large_offset(spark):
     assert (found["a", "a"], found["a", "c"], found["c", "c"]) == ((4, 1.0), (4, None), (5, None))
 
 
-@pytest.mark.parametrize("final_edges", [40, 10**6])
-def test_components_of_a_chain_a_hub_and_scattered_pairs(spark, final_edges):
+def test_components_of_a_chain_a_hub_and_scattered_pairs(spark):
     random = np.random.default_rng(2)
     chain = random.permutation(300).tolist()
     edges = [*zip(chain, chain[1:]), *((-1, spoke) for spoke in range(1000, 1300))]
     edges += [(a, b) for a, b in random.integers(2000, 2600, (250, 2)).tolist() if a != b]
-    labels = connected_components(spark.createDataFrame([*edges, *edges, (7, 7)], "a BIGINT, b BIGINT"), final_edges)
+    labels = connected_components(spark.createDataFrame([*edges, *edges, (7, 7)], "a BIGINT, b BIGINT"))
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")))
     assert sorted(nodes for _, nodes in rows_of(found)) == brute_force.components(edges)
