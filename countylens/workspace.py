@@ -42,9 +42,16 @@ def fresh_folder(spark: SparkSession, purpose: str, parent: str | None = None) -
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into shared storage and cut their lineage.
+
+    Spark would also pass on its estimate of their size, which every join multiplies. In a loop that number soon
+    has millions of digits and planning stalls, so the stored rows are given a plan without one.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()._jdf
+    unestimated = spark._jsparkSession.internalCreateDataFrame(stored.logicalPlan().rdd(), stored.schema(), False)
+    return DataFrame(unestimated, spark)
 
 
 def checkpoint_measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:

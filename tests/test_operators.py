@@ -21,6 +21,7 @@ from countylens.operators.relational import greatest_per_key, preview_rows
 from countylens.regression.correlation import correlation_matrix
 from countylens.session import overridden
 from countylens.workspace import Outputs, checkpoint_measured, shared_folder
+from countylens.workspace import checkpoint
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of
 
@@ -167,3 +168,10 @@ def test_components_of_a_chain_a_hub_and_scattered_pairs(spark):
     labels = connected_components(spark.createDataFrame([*edges, *edges, (7, 7)], "a BIGINT, b BIGINT"))
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")))
     assert sorted(nodes for _, nodes in rows_of(found)) == brute_force.components(edges)
+
+
+def test_size_estimates_do_not_compound_across_checkpoints(spark):
+    rows = spark.range(3)
+    for _ in range(4):
+        rows = checkpoint(rows.join(rows, "id").join(rows, "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
