@@ -13,31 +13,35 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from countylens.llm.batches import byte_view, packed, text_runs, unpacked
+from countylens.llm.batches import byte_view, packed, runs_within, text_runs, unpacked
 from countylens.llm.documents import readable
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_BYTES = 4
 _CACHED_WORDS = 400_000
+_LONGEST_CACHED = 32
+_BYTES_PER_CALL = 4096
+_BLANKS, _STOPS = " \n", ".,"
 
 
 class Encoder:
     """Gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``, followed by ``end_id``.
 
-    No token of a byte-level vocabulary runs from a word into the space after it. So texts are cut there, and
-    the library encodes each distinct word once. Vocabularies of other kinds get whole texts.
+    No token of a byte-level vocabulary runs from a word into the blank or stop after it. So texts are cut there,
+    and the library encodes each distinct word once. Vocabularies of other kinds get whole texts.
     """
 
     def __init__(self, end_id: int, vocabulary: str | None = None):
         path = Path(vocabulary) if vocabulary else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         self.end_id = end_id
         self._definition = path.read_text(encoding="utf-8")
-        self._by_word = _splits_at_spaces(json.loads(self._definition))
+        self._by_word = _splits_after_words(json.loads(self._definition))
         self._tokenizer: Tokenizer | None = None
         self._cache: dict[bytes, bytes] = {}
 
@@ -68,37 +72,46 @@ class Encoder:
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        if len(self._cache) > _CACHED_WORDS:
-            self._cache.clear()
         words = distinct_words.to_numpy(zero_copy_only=False)
-        found = list(map(self._cache.get, words))
-        for number in [number for number, ids in enumerate(found) if ids is None]:
-            word = words[number]
-            ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            found[number] = np.array(ids, "<u4").tobytes()
-            if len(word) <= 32:
-                self._cache[word] = found[number]
-        return pa.array(found, pa.binary())
-
-
-def _splits_at_spaces(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+        found = pa.array(list(map(self._cache.get, words)), pa.binary())
+        is_new = found.is_null()
+        new_words = distinct_words.filter(is_new)
+        runs = runs_within(pc.binary_length(new_words).to_numpy(), _BYTES_PER_CALL)
+        new_ids = pa.chunked_array([self._encode_each(new_words[run]) for run in runs], pa.binary()).combine_chunks()
+        # Frequent words turn up early, so a full cache is simply left as it is.
+        if len(self._cache) < _CACHED_WORDS:
+            is_short = pc.less_equal(pc.binary_length(new_words), _LONGEST_CACHED)
+            self._cache.update(zip(*(side.filter(is_short).to_numpy(False) for side in (new_words, new_ids))))
+        return pc.replace_with_mask(found, is_new, new_ids)
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        return packed(np.array(encoded.ids, "<u4"), np.searchsorted(encoded.word_ids, np.arange(len(texts) + 1)))
+
+
+def _splits_after_words(definition: dict) -> bool:
+    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not any(token["rstrip"] or " " in token["content"] for token in definition.get("added_tokens", []))
+        and not any(token["rstrip"] or set(_BLANKS + _STOPS) & set(token["content"]) for token in added)
     )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Marks the spaces in UTF-8 bytes that certainly do not follow white space.
+    """Marks, in UTF-8 bytes, the blanks that certainly follow no white space, and stops that follow a to z.
 
     White space beyond ASCII has two bytes and starts with C2, or three and starts with E1 to E3.
     """
+    here, before = data[3:], data[2:-1]
+    after_word = (before > 0x20) & (data[1:-2] != 0xC2) & (data[:-3] - np.uint8(0xE1) > 2)
+    after_letter = before - np.uint8(ord("a")) < 26
+    blank, stop = ((here == ord(one)) | (here == ord(other)) for one, other in (_BLANKS, _STOPS))
     is_end = np.zeros(len(data) + 1, bool)
-    is_end[3:-1] = (data[3:] == 0x20) & (data[2:-1] > 0x20) & (data[1:-2] != 0xC2) & (data[:-3] - np.uint8(0xE1) > 2)
+    is_end[3:-1] = blank & after_word | stop & after_letter
     return is_end
 
 
