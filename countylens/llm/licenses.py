@@ -68,8 +68,9 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
 
     Words are runs of ASCII letters, digits and any characters beyond ASCII; the case of A to Z is ignored. A
     ``notice`` is found wherever the words of a phrase follow each other, overlaps included. After a ``tag``
-    (``SPDX-License-Identifier:``) the rest of the line is evaluated as an expression. Each finding has the number
-    of its first ``word``. ``restriction`` is that of the strictest finding, from 0 (none found) to 1.
+    (``SPDX-License-Identifier:``) the rest of the line is evaluated as an expression, and notices within it take
+    its restriction. Each finding has the number of its first ``word``. The row's ``restriction``
+    is that of the strictest finding, from 0 (none found) to 1.
 
     A null text is empty. Each row gives one row, also with a null or repeated id; other columns are ignored.
     Nothing is shuffled.
@@ -117,6 +118,7 @@ def _scan_text(automaton: ahocorasick.Automaton, text: bytes) -> tuple[int, list
     counted_to, words_passed = 0, 0
     # Places in the original text are only looked up for tags, and only as far as the last one.
     places, words_placed = _WORD.finditer(folded), 0
+    terms, tagged_until = None, 0
     for end, (phrase, length, family) in automaton.iter(spaced):
         words_passed += spaced.count(" ", counted_to, end)
         counted_to = end
@@ -124,9 +126,10 @@ def _scan_text(automaton: ahocorasick.Automaton, text: bytes) -> tuple[int, list
             last_word = next(islice(places, words_passed - words_placed - 1, None))
             words_placed = words_passed
             expression = _EXPRESSION.match(text, last_word.end())[1].decode().strip(" \t.-")
-            terms = evaluate(expression)
+            terms, tagged_until = evaluate(expression), words_passed + len(expression.encode().translate(_FOLD).split())
             findings.append(("tag", expression, words_passed - length, sorted(terms.families), terms.restriction))
         else:
-            restriction = RESTRICTION.get(family, RESTRICTION["unknown"])
+            own = RESTRICTION.get(family, RESTRICTION["unknown"])
+            restriction = terms.restriction if words_passed <= tagged_until else own
             findings.append(("notice", phrase, words_passed - length, [family], restriction))
     return len(words), findings
