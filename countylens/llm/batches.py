@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Texts are worked on in slices of this size, since the arrays derived from them are some forty times larger.
 SLICE_BYTES = 1 << 20
@@ -74,3 +76,14 @@ def mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def packed_per_text(derive: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], text: Column) -> Column:
+    """The numbers that ``derive`` finds for each non-null text, packed. Results leave the task slice by slice."""
+
+    @F.arrow_udf("binary")
+    def numbers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (packed(*derive(texts[run])) for run in text_runs(texts))
+
+    return numbers(text)

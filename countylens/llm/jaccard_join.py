@@ -16,8 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countylens.llm.batches import owners_of, packed, text_runs, text_slices, unpacked
-from countylens.llm.chosen_path import ChosenPath, least_connected
+from countylens.llm.batches import owners_of, packed, packed_per_text, text_slices, unpacked
+from countylens.llm.chosen_path import ChosenPath, candidate_edges, least_connected
 from countylens.llm.documents import KEY, doc_id, key_columns, readable, whole_row
 from countylens.llm.words import shingle_sets
 from countylens.operators.components import connected_components
@@ -72,7 +72,7 @@ def jaccard_join(
     rows = rows.withColumns({"node": F.coalesce("node", "row_id"), "copies": F.coalesce("copies", F.lit(1))})
     sets = rows.where("node = row_id")
 
-    clusters = connected_components(search.candidate_edges(sets)).toDF("node", "cluster")
+    clusters = connected_components(candidate_edges(sets, search)).toDF("node", "cluster")
     candidates = checkpoint(join_lookup(sets.select("node", *KEY, "size", "copies"), clusters, ["node"]))
     compared = checkpoint(_compared(docs, candidates, width, search.threshold, block_shingles))
 
@@ -118,20 +118,17 @@ def _sampled(docs: DataFrame, width: int, search: ChosenPath) -> DataFrame:
 def _compared(docs: DataFrame, candidates: DataFrame, width: int, threshold: float, block_shingles: int) -> DataFrame:
     """For each tile and linked ``node``: how many rows it ``links`` to there, and a ``root`` that it connects to."""
 
-    @F.arrow_udf("binary")
-    def shingles(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([packed(*shingle_sets(texts[run], width)) for run in text_runs(texts)])
-
     def compare(tile: tuple, sets: pa.Table) -> pa.Table:
         _, low, high = (part.as_py() for part in tile)
         return _compare_tile(sets.sort_by("node"), low, high, threshold)
 
+    shingles = packed_per_text(lambda texts: shingle_sets(texts, width), readable())
     weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
     blocks = candidates.groupBy("cluster").agg(F.ceil(weight / block_shingles).alias("blocks"))
     texts = join_lookup(docs.select(*key_columns(), "text"), join_lookup(candidates, blocks, ["cluster"]), KEY)
     return (
         texts.dropDuplicates(["node"])
-        .select("cluster", "node", "copies", "blocks", shingles(readable()).alias("shingles"))
+        .select("cluster", "node", "copies", "blocks", shingles.alias("shingles"))
         .selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("blocks", "other")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from countylens.llm.batches import byte_view, packed, runs_within, text_runs, unpacked
+from countylens.llm.batches import byte_view, packed, packed_per_text, runs_within, unpacked
 from countylens.llm.documents import readable
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -117,13 +117,7 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
 
 def packed_ids(spark: SparkSession, encoder: Encoder, text: Column | str = "text") -> Column:
     """The packed ids of a text. A null text is empty, and so has the end id alone."""
-    shared = encoder.shared(spark)
-
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([packed(*shared(texts[run])) for run in text_runs(texts)])
-
-    return encode(readable(text))
+    return packed_per_text(encoder.shared(spark), readable(text))
 
 
 def id_array(ids: Column | str) -> Column:

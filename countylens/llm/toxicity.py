@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countylens.llm.batches import mixed, owners_of, packed, text_runs, unpacked
+from countylens.llm.batches import mixed, owners_of, packed_per_text, text_runs, unpacked
 from countylens.llm.documents import doc_id, readable
 from countylens.llm.words import ALPHANUMERIC, ODD_MULTIPLIER, distinct, word_hashes
 from countylens.workspace import checkpoint
@@ -91,10 +91,6 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     importance = [share / min(stands_for) for share in stands_for]
     chosen = [labelled.where(f"toxic = {label}").orderBy("draw").limit(training.max_per_label) for label in (0, 1)]
 
-    @F.arrow_udf("binary")
-    def features(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([packed(*hashed_features(texts[run])) for run in text_runs(texts)])
-
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner = FtrlProximal(_INTERCEPT + 1, training)
         for batch in batches:
@@ -111,7 +107,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
         sample.groupBy("draw", "toxic")
         .agg(F.max("text").alias("text"))
         .orderBy("draw")
-        .select("toxic", features(readable()).alias("features"))
+        .select("toxic", packed_per_text(hashed_features, readable()).alias("features"))
     )
     stream = reduce(DataFrame.union, [examples] * training.epochs).coalesce(1)
     learned = stream.mapInArrow(learn, "coordinate INT, weight FLOAT").toArrow()
