@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,19 +47,18 @@ def sum_squared_steps(rows: DataFrame, value: str, order_by: Sequence[Column | s
 
     Each run is summed where it lies; the steps between runs come from one collected row per run.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = (
-        _sorted_runs(rows, [*order_by, value])
-        .select("_run", "_row", F.col(value).alias("value"))
-        .repartitionById(tasks, "_run")
-        .selectExpr("*", "value - lag(value) OVER (PARTITION BY _run ORDER BY _row) AS step")
-        .groupBy("_run")
-        .agg(
-            F.expr("coalesce(sum(step * step), 0) AS inside"),
-            F.expr("min_by(value, _row) AS head"),
-            F.expr("max_by(value, _row) AS tail"),
-        )
-    )
-    ends = sorted(runs.collect())
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run = None
+        for batch in batches:
+            values = batch["value"].to_numpy()
+            run = run or {"run": batch["_run"][0].as_py(), "inside": 0.0, "head": values[0], "tail": values[0]}
+            run["inside"] += np.square(np.diff(values, prepend=run["tail"])).sum()
+            run["tail"] = values[-1]
+        if run:
+            yield pa.RecordBatch.from_pylist([run])
+
+    runs = _sorted_runs(rows, [*order_by, value]).select("_run", F.col(value).cast("double").alias("value"))
+    ends = sorted(runs.mapInArrow(summarise, "run BIGINT, inside DOUBLE, head DOUBLE, tail DOUBLE").collect())
     between = sum((after.head - before.tail) ** 2 for before, after in zip(ends, ends[1:]))
     return float(sum(run.inside for run in ends) + between)

@@ -33,7 +33,8 @@ def classical(fit: Fit) -> Covariance:
 
 
 def _sandwich(fit: Fit, centred_meat: np.ndarray) -> np.ndarray:
-    bread = fit.to_terms @ fit.centred_inverse
+    """The covariance from summed products of scores. Those of a perfect fit are rounding errors, and count as zero."""
+    bread = fit.to_terms @ fit.centred_inverse * (fit.ssr > 0)
     return bread @ centred_meat @ bread.T
 
 
@@ -52,11 +53,11 @@ def clustered(fit: Fit, cluster: str, size: str = "1D") -> tuple[Covariance, int
     It takes one more scan. Each cluster's score is a sum, so a large cluster costs no more than a small one.
     For a fit to group means, ``size`` names the column with the size of each group.
     """
-    terms = fit.centred_term_sql()
+    terms = fit.design.vector_sql(fit.centred_sql()[:-1])
     scores = (
-        fit.rows.selectExpr("*", f"{size} * {fit.residual_sql()} AS _residual")
+        fit.rows.selectExpr(cluster, f"{size} * {fit.residual_sql()} AS _residual", f"{terms} AS _terms")
         .groupBy(cluster)
-        .agg(*(F.expr(f"sum(_residual * {term}) AS s{at}") for at, term in enumerate(terms)))
+        .agg(*(F.expr(f"sum(_residual * _terms[{at}]) AS s{at}") for at in range(len(fit.terms))))
     )
     pairs = [f"sum(s{min(a, b)} * s{max(a, b)})" for a, b in np.ndindex(fit.centred_gram.shape)]
     clusters, *meat = scores.selectExpr("count(*)", *pairs).first()

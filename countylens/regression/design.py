@@ -12,16 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countylens import sqltext
-from countylens.frames import collect_bounded
 
 log = logging.getLogger(__name__)
 
 INTERCEPT = "intercept"
 LABEL = "_y"
 
-# Categories with more levels than this belong in ``fixed_effects``, which forms no matrix of them.
-MAX_TERMS = 1_000
-
 
 @dataclass(frozen=True)
 class Factor:
@@ -72,8 +68,6 @@ class Model:
         for factor, found in zip(self.factors, levels, strict=True):
             found = sorted(set(found))
             coded.append(found[1:] if factor.base is None else [level for level in found if level != factor.base])
-        if sum(map(len, coded)) > MAX_TERMS:
-            raise ValueError(f"The categories have more than {MAX_TERMS:,} levels; absorb them as fixed effects")
         return Design(self, coded)
 
 
@@ -101,17 +95,29 @@ class Design:
             start += len(levels)
         return positions
 
-    def by_level(self, factor: int, values: Mapping[str, str]) -> str:
-        """SQL that picks the value of a row's level in one category, and 0 for any other level."""
-        cases = " ".join(f"WHEN {sqltext.string(level)} THEN {value}" for level, value in values.items())
-        return f"CASE {self.model.factor_columns[factor]} {cases} ELSE 0D END" if values else "0D"
-
-    def term_sql(self) -> list[str]:
-        """SQL for the value of each term."""
-        values = ["1D", *self.model.numeric_columns]
+    @cached_property
+    def diagonal(self) -> list[int]:
+        """The terms of the category with the most levels. No row has two of them, so their products are diagonal."""
+        return list(max(self.positions, key=len, default={}).values())
+
+    def code_sql(self, factor: int) -> str:
+        """SQL for the number of a row's level among the coded levels of one category, from 1; else 0."""
+        levels = ", ".join(map(sqltext.string, self.levels[factor]))
+        return f"int(array_position(array({levels}), {self.model.factor_columns[factor]}))" if levels else "0"
+
+    def effect_sql(self, factor: int, weights: Sequence[float]) -> str:
+        """SQL that looks up, among ``weights`` for all terms, that of a row's level in one category; else 0."""
+        effects = [0.0, *(weights[at] for at in self.positions[factor].values())]
+        return f"{sqltext.double_array(effects)}[{self.code_sql(factor)}]"
+
+    def vector_sql(self, numeric: Sequence[str]) -> str:
+        """SQL for an array of the values of all terms, given SQL for the numeric ones."""
+        parts = [f"array({', '.join(['1D', *numeric])})"]
         for factor, levels in enumerate(self.levels):
-            values += [self.by_level(factor, {level: "1D"}) for level in levels]
-        return values
+            zeros = f"array_repeat(0D, {len(levels)})"
+            start = f"{len(levels) + 2} - {self.code_sql(factor)}"
+            parts.append(f"slice(concat({zeros}, array(1D), {zeros}), {start}, {len(levels)})")
+        return f"concat({', '.join(parts)})"
 
 
 class DesignMatrix(NamedTuple):
@@ -132,11 +138,11 @@ def design_matrix(table: DataFrame, model: Model, keep: Sequence[str] = ()) -> D
         .groupBy("factor", "level")
         .count()
     )
-    found = collect_bounded(tally, MAX_TERMS, "category levels")
+    found = tally.collect()
     design = model.design([row.level for row in found if row.factor == n + 1] for n in range(len(model.factors)))
     dropped = sum(row["count"] for row in found if row.factor == 0)
     log.info("The design has the terms %s; %d unusable rows were dropped", design.terms, dropped)
-    features = F.expr(f"array({', '.join(design.term_sql())})")
+    features = F.expr(design.vector_sql(model.numeric_columns))
     rows = model.rows(table).select(
         *keep,
         F.col(LABEL).alias("label"),

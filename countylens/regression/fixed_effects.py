@@ -3,7 +3,7 @@
 By the Frisch-Waugh-Lovell theorem the slopes are those of the columns after both sets of effects were
 removed from them. The rows are scanned once, into one cell per pair of levels. Effects are then removed
 from the cell means by block conjugate gradients (O'Leary 1980), in which a step takes two grouped
-means. A group holds at most one cell per level of the other category, however many rows lie behind it.
+means. These are aggregated and joined back, so the cells of a large group never meet in one task.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countylens.operators.joins import join_lookup
 from countylens.regression.design import LABEL, Model
 from countylens.regression.ols import generalized_inverse
 from countylens.sqltext import double
@@ -53,11 +54,10 @@ def fit_fixed_effects(
     total = np.diag(within) + measured["between"]
     scale = np.sqrt(np.where(total > 0, total, 1.0))
 
-    cells = cells.selectExpr(*keys, *_less_means(left, second), *(f"0D AS {name}" for name in previous))
+    cells = _less_means(cells.selectExpr(*keys, *left, *(f"0D AS {name}" for name in previous)), left, second)
     sums = [f"sum(n * {min(a, b)} * {max(a, b)})" for a in left + directions for b in left + directions]
     for _ in range(max_steps):
-        cells = cells.selectExpr("*", *(f"{_mean(source, first)} AS {name}" for source, name in zip(left, proposed)))
-        cells = cells.selectExpr(*keys, *left, *previous, *_less_means(proposed, second))
+        cells = _less_means(_with_means(cells, left, proposed, first), proposed, second)
         cells, step = checkpoint_measured(cells, products=f"array({', '.join(sums)})")
         products = np.reshape(step["products"], (3 * size, 3 * size))
         among, towards = products[size:, size:], products[size:, :size]
@@ -98,13 +98,15 @@ def _cell_means(
     return checkpoint_measured(cells, n="coalesce(sum(n), 0)", within=f"array({within})", between=f"array({between})")
 
 
-def _mean(column: str, group: Sequence[str]) -> str:
-    window = f"OVER (PARTITION BY {', '.join(group)})"
-    return f"sum(n * {column}) {window} / sum(n) {window}"
+def _with_means(cells: DataFrame, columns: Sequence[str], names: Sequence[str], group: Sequence[str]) -> DataFrame:
+    means = [F.expr(f"sum(n * {column}) / sum(n) AS {name}") for column, name in zip(columns, names)]
+    return join_lookup(cells, cells.groupBy(*group).agg(*means), group)
 
 
-def _less_means(columns: Sequence[str], group: Sequence[str]) -> list[str]:
-    return [f"{column} - {_mean(column, group)} AS {column}" for column in columns]
+def _less_means(cells: DataFrame, columns: Sequence[str], group: Sequence[str]) -> DataFrame:
+    means = [f"mean_{column}" for column in columns]
+    centred = {column: F.col(column) - F.col(mean) for column, mean in zip(columns, means)}
+    return _with_means(cells, columns, means, group).withColumns(centred).drop(*means)
 
 
 def _mix(weights: np.ndarray, columns: Sequence[str]) -> str:

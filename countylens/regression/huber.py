@@ -58,7 +58,8 @@ def fit_huber(start: Fit, tolerance: float = 1e-6, max_scans: int = 200) -> Hube
 
     point, damping = _evaluate(start, start.centred_coef, threshold), 1e-4
     for _ in range(max_scans):
-        step = generalized_inverse(point.inner_gram + damping * point.outer_gram)[0] @ point.downhill
+        curvature = point.inner_gram + damping * point.outer_gram
+        step = generalized_inverse(curvature, start.design.diagonal)[0] @ point.downhill
         coef = start.stated_coef(point.coef + step)
         if np.all(np.abs(start.to_terms @ step) <= tolerance * np.maximum(np.abs(coef), 0.1 * threshold)):
             return HuberFit(coef, threshold)

@@ -14,8 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countylens.frames import collect_bounded
-from countylens.regression.design import LABEL, MAX_TERMS, Design, Model
+from countylens.regression.design import LABEL, Design, Model
 
 # A column is constant if its spread is below this share of its mean, which is what summing may lose.
 CONSTANT_SPREAD = 1e-9
@@ -84,9 +83,12 @@ def weighted_sums(rows: DataFrame, model: Model, by: Sequence[str] = ()) -> Data
 
 
 def collect_cells(aggregated: DataFrame, model: Model, by: Sequence[str] = ()) -> list[Cell]:
-    """Fetch the result of either aggregate, in an order that does not depend on partitioning."""
+    """Fetch the result of either aggregate, in an order that does not depend on partitioning.
+
+    A group has no more cells than the model has pairs of terms, however many rows there are.
+    """
     totals, lines = {}, {}
-    for row in collect_bounded(aggregated, MAX_TERMS**2 // 2, "combinations of category levels"):
+    for row in aggregated.collect():
         if row["_total"]:
             key = tuple(row[name] for name in by), tuple(row[name] for name in model.factor_columns)
             totals[key] = row["_total"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,22 +19,39 @@ from countylens.regression.moments import (
     overall_mean,
     weighted_sums,
 )
-from countylens.sqltext import double
+from countylens.sqltext import double, double_array
 
 # A sum of squares is taken for zero below this share of the sum that it was reduced from.
 NEGLIGIBLE = 1e-12
 
+# Below this share of the total, the unexplained sum of squares has lost too many digits to be taken as a difference.
+_CANCELLED = 1e-6
 
-def generalized_inverse(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+# Residuals below this share of the numbers that they were computed from are rounding errors.
+_ROUNDING = 8 * np.finfo(float).eps
+
+
+def generalized_inverse(gram: np.ndarray, diagonal: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
     """A generalized inverse of a matrix of summed products, and a basis of its null space.
 
-    Columns are scaled to unit length first, so their units have no say in the rank.
+    The ``diagonal`` terms, whose products with each other are zero, are eliminated first, so that only the small
+    Schur complement is decomposed. Columns are scaled to unit length, so their units have no say in the rank.
     """
-    scale = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1.0))
-    values, vectors = np.linalg.eigh(gram / np.outer(scale, scale))
+    eliminated = np.array([at for at in diagonal if gram[at, at] > 0], dtype=int)
+    rest = np.setdiff1d(np.arange(len(gram)), eliminated)
+    lengths = np.diag(gram)
+    # Each remaining term, less its means within the eliminated ones.
+    basis = np.zeros((len(gram), len(rest)))
+    basis[rest, np.arange(len(rest))] = 1.0
+    basis[eliminated] = -gram[np.ix_(eliminated, rest)] / lengths[eliminated, None]
+
+    scale = np.sqrt(np.where(lengths[rest] > 0, lengths[rest], 1.0))
+    values, vectors = np.linalg.eigh(gram[rest] @ basis / np.outer(scale, scale))
     kept = values > NEGLIGIBLE * len(values)
-    vectors = vectors / scale[:, None]
-    return (vectors[:, kept] / values[kept]) @ vectors[:, kept].T, vectors[:, ~kept]
+    vectors = basis @ (vectors / scale[:, None])
+    inverse = (vectors[:, kept] / values[kept]) @ vectors[:, kept].T
+    inverse[eliminated, eliminated] += 1 / lengths[eliminated]
+    return inverse, vectors[:, ~kept]
 
 
 class Fit:
@@ -60,7 +78,7 @@ class Fit:
 
         products = self._centred_products(cells)
         self.centred_gram, with_label = products[:-1, :-1], products[:-1, -1]
-        self.centred_inverse, centred_null_space = generalized_inverse(self.centred_gram)
+        self.centred_inverse, centred_null_space = generalized_inverse(self.centred_gram, self.design.diagonal)
         self.centred_coef = self.centred_inverse @ with_label
 
         self.n = int(products[0, 0])
@@ -86,6 +104,16 @@ class Fit:
                 products[position, :] = products[:, position] = 0.0
         return products
 
+    def refine(self) -> None:
+        """Correct a nearly perfect fit by one more scan, which regresses its residuals on the terms."""
+        products = self.weighted_products(self.rows, "1D", self.residual_sql())[()]
+        correction = self.centred_inverse @ products[:-1, -1]
+        self.centred_coef = self.centred_coef + correction
+        self.coef = self.stated_coef(self.centred_coef)
+        unexplained = float(products[-1, -1] - correction @ products[:-1, -1])
+        operands = self.sst + self.n * self.means[-1] ** 2 + self.coef**2 @ np.diag(self.gram)
+        self.ssr = unexplained if unexplained > _ROUNDING**2 * operands else 0.0
+
     @property
     def full_rank(self) -> bool:
         """Whether the terms are linearly independent."""
@@ -110,15 +138,10 @@ class Fit:
         """SQL for the centred numeric terms and, last, the centred label."""
         return [f"({name} - {double(mean)})" for name, mean in zip([*self.model.numeric_columns, LABEL], self.means)]
 
-    def centred_term_sql(self) -> list[str]:
-        """SQL for the value of each centred term."""
-        return ["1D", *self.centred_sql()[:-1], *self.design.term_sql()[self._numeric.stop :]]
-
     def _combination(self, weights: np.ndarray, numeric: Sequence[str], start: int = 0) -> str:
         """SQL for a weighted sum of the terms, leaving out the intercept and numeric terms before ``start``."""
         parts = [f"{double(weight)} * {sql}" for weight, sql in zip(weights, ["1D", *numeric])][start:]
-        for factor, positions in enumerate(self.design.positions):
-            parts.append(self.design.by_level(factor, {level: double(weights[at]) for level, at in positions.items()}))
+        parts += [self.design.effect_sql(factor, weights) for factor in range(len(self.design.levels))]
         return f"({' + '.join(parts)})"
 
     def prediction_sql(self) -> str:
@@ -126,9 +149,7 @@ class Fit:
         return self._combination(self.coef, self.model.numeric_columns)
 
     def residual_sql(self, centred_coef: np.ndarray | None = None) -> str:
-        """SQL for the residual of a fitted row: exactly 0 in a perfect fit, rather than floating-point noise."""
-        if centred_coef is None and self.ssr == 0:
-            return "0D"
+        """SQL for the residual of a fitted row, under the fitted coefficients or under others."""
         *numeric, label = self.centred_sql()
         return f"({label} - {self._combination(self.centred_coef if centred_coef is None else centred_coef, numeric)})"
 
@@ -137,13 +158,13 @@ class Fit:
         upper = np.triu(2 * self.centred_inverse) - np.diag(np.diag(self.centred_inverse))
         numeric = self.centred_sql()[:-1]
         parts = [f"{sql} * {self._combination(upper[at], numeric, at)}" for at, sql in enumerate(["1D", *numeric])]
-        for factor, positions in enumerate(self.design.positions):
-            last = factor == len(self.design.positions) - 1
-            entries = {
-                level: double(upper[at, at]) if last else self._combination(upper[at], numeric, self._numeric.stop)
-                for level, at in positions.items()
-            }
-            parts.append(self.design.by_level(factor, entries))
+        design = self.design
+        coded = [list(positions.values()) for positions in design.positions]
+        parts += [design.effect_sql(factor, np.diag(upper)) for factor in range(len(coded))]
+        for first, second in combinations(range(len(coded)), 2):
+            entries = np.pad(upper[np.ix_(coded[first], coded[second])], (1, 0))
+            place = f"{design.code_sql(first)} * {entries.shape[1]} + {design.code_sql(second)}"
+            parts.append(f"{double_array(entries.ravel())}[{place}]")
         return f"({' + '.join(parts)})"
 
     def residuals(self, *keep: str, leverage: bool = False) -> DataFrame:
@@ -171,7 +192,10 @@ class Fit:
 
 def fit_rows(rows: DataFrame, model: Model) -> Fit:
     """Fit rows that already have the model's columns."""
-    return Fit(rows, model, collect_cells(centred_moments(rows, model), model))
+    fit = Fit(rows, model, collect_cells(centred_moments(rows, model), model))
+    if fit.df_resid > 0 and fit.ssr < _CANCELLED * fit.sst:
+        fit.refine()
+    return fit
 
 
 def fit_ols(table: DataFrame, model: Model) -> Fit:

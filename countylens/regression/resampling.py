@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countylens.frames import small_frame
 from countylens.regression.design import LABEL, Model
-from countylens.regression.moments import centred_moments, collect_cells
+from countylens.regression.moments import Cell, centred_moments, collect_cells, cross_products
 from countylens.regression.ols import Fit, generalized_inverse
 
 _FEW_COPIES = 32
@@ -80,38 +83,53 @@ def bootstrap_coefficients(fit: Fit, resamples: int = 200, seed: int = 0) -> np.
     retried tasks and other partitionings all draw the same. To keep equal rows independent they are
     counted first: a few copies are numbered, and many are drawn as one Poisson sum.
     """
-    columns = [*fit.centred_term_sql(), fit.centred_sql()[-1]]
+    columns, factors = ["1D", *fit.centred_sql()], fit.model.factor_columns
     left, right = np.triu_indices(len(columns))
-    identity = [LABEL, *fit.model.numeric_columns, *fit.model.factor_columns]
+    identity = [LABEL, *fit.model.numeric_columns, *factors]
 
     def summed_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, poisson = np.zeros((len(left), resamples)), _poisson_table()
-        for block in (batch.slice(at, _BLOCK_ROWS) for batch in batches for at in range(0, len(batch), _BLOCK_ROWS)):
-            seeds, copies, *values = (column.to_numpy() for column in block.columns)
-            design = np.array(values)
-            sums += (design[left] * design[right]) @ _draws(seeds.view(np.uint64), copies, resamples, poisson)
-        yield pa.record_batch({"entry": np.arange(sums.size), "value": sums.T.ravel()})
+        """Per combination of levels, so that no indicator is spelled out."""
+        sums, poisson = defaultdict(lambda: np.zeros((len(left), resamples))), _poisson_table()
+        for batch in batches:
+            batch = batch.sort_by("cell")
+            ends = pc.run_end_encode(batch["cell"]).run_ends.to_pylist()
+            for start, end in zip([0, *ends], ends):
+                for at in range(start, end, _BLOCK_ROWS):
+                    cell, *numbers = batch[at : min(at + _BLOCK_ROWS, end)].columns
+                    seeds, copies, *values = (column.to_numpy() for column in numbers)
+                    design, draws = np.array(values), _draws(seeds.view(np.uint64), copies, resamples, poisson)
+                    sums[cell[0].as_py()] += (design[left] * design[right]) @ draws
+        for cell, total in sums.items():
+            entries = {"entry": np.arange(total.size), "value": total.T.ravel()}
+            yield pa.record_batch({"cell": pa.repeat(cell, total.size), **entries})
 
     totals = (
         fit.rows.groupBy(*identity)
         .count()
         .selectExpr("*", f"explode(sequence(1L, IF(count > {_FEW_COPIES}, 1L, count))) AS copy")
         .selectExpr(
+            f"to_json(array({', '.join(factors)})) AS cell",
             f"xxhash64({seed}L, copy, {', '.join(identity)}) AS seed",
             f"IF(count > {_FEW_COPIES}, count, 1L) AS copies",
             *(f"{sql} AS c{at}" for at, sql in enumerate(columns)),
         )
-        .mapInArrow(summed_products, "entry BIGINT, value DOUBLE")
-        .groupBy("entry")
+        .mapInArrow(summed_products, "cell STRING, entry BIGINT, value DOUBLE")
+        .groupBy("cell", "entry")
         .agg(F.expr("sum(value) AS value"))
         .toArrow()
-        .sort_by("entry")
+        .sort_by([("cell", "ascending"), ("entry", "ascending")])
     )
-    products = np.zeros((resamples, len(columns), len(columns)))
-    products[:, left, right] = products[:, right, left] = totals["value"].to_numpy().reshape(resamples, -1)
+    levels = [tuple(json.loads(cell)) for cell in totals["cell"].unique().to_pylist()]
+    products = np.zeros((len(levels), resamples, len(columns), len(columns)))
+    summed = totals["value"].to_numpy().reshape(len(levels), resamples, len(left))
+    products[..., left, right] = products[..., right, left] = summed
 
     # Solved as a correction to the full fit, so a level that a resample misses keeps its full-fit effect.
-    def refit(gram: np.ndarray, moment: np.ndarray) -> np.ndarray:
-        return fit.stated_coef(fit.centred_coef + generalized_inverse(gram)[0] @ (moment - gram @ fit.centred_coef))
-
-    return np.array([refit(matrix[:-1, :-1], matrix[:-1, -1]) for matrix in products])
+    def refit(by_cell: np.ndarray) -> np.ndarray:
+        cells = (Cell((), cell, sums[0, 0], sums[0, 1:], sums[1:, 1:]) for cell, sums in zip(levels, by_cell))
+        matrix = cross_products(fit.design, cells)
+        gram, moment = matrix[:-1, :-1], matrix[:-1, -1]
+        inverse, _ = generalized_inverse(gram, fit.design.diagonal)
+        return fit.stated_coef(fit.centred_coef + inverse @ (moment - gram @ fit.centred_coef))
+
+    return np.array([refit(products[:, resample]) for resample in range(resamples)])

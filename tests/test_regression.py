@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from countylens.regression import diagnostics, inference, tails
+from countylens.regression.correlation import correlation_matrix
 from countylens.regression.covariance import classical, hc3
 from countylens.regression.design import Factor, Model, design_matrix
 from countylens.regression.fixed_effects import fit_fixed_effects
@@ -94,7 +95,7 @@ def test_a_level_with_one_row_leaves_hc3_undefined(table, data):
 def test_a_perfect_fit_has_no_residuals_to_test(table, data, slope):
     fit = fit_ols(table(**data | {"y": 0.7 + slope * data["x"]}), GROUPED)
     assert fit.coef == pytest.approx([0.7, slope, 0, 0, 0], abs=1e-12)
-    assert {residual for _, residual in rows_of(fit.residuals())} == {0.0}
+    assert fit.ssr == 0 and max(abs(residual) for _, residual in rows_of(fit.residuals())) < 1e-14
     assert math.isnan(diagnostics.breusch_pagan(fit).p)
     assert math.isnan(diagnostics.residual_normality(fit).skew)
     assert math.isnan(diagnostics.durbin_watson(fit, ["x"]).durbin_watson)
@@ -128,11 +129,6 @@ def test_a_fit_to_group_means_equals_the_fit_to_their_rows(table, data):
     assert_same_rows(inference.coefficient_table(fit, classical(fit)), in_memory(data).coefficient_rows(robust=False))
 
 
-def test_a_category_with_too_many_levels_is_refused(spark):
-    with pytest.raises(ValueError, match="fixed effects"):
-        fit_ols(spark.range(1200), Model("id", {}, [Factor("id")]))
-
-
 def test_design_matrix_names_its_terms_and_counts_dropped_rows(table):
     design = design_matrix(table(y=[1, 2, None, 4], x=[5] * 4, z=[6] * 4, kind=["a", "b", "unused", None]), GROUPED)
     assert (design.terms, design.dropped) == (["intercept", "x", "z", "b"], 2)
@@ -188,3 +184,36 @@ def test_a_term_that_the_effects_absorb_has_no_slope(table, data, absorbed):
     expected = Ols(data["y"], {"x": data["x"], **effects(first, second)})
     slopes = fit_fixed_effects(table(**data, f=first, g=second), Model("y", {"x": "x", "z": absorbed}), ["f"], ["g"])
     assert slopes.coef == pytest.approx([expected.coef[1], math.nan], nan_ok=True)
+
+
+def test_tiny_residuals_are_kept(table):
+    jobs = np.arange(1.0, 501)
+    x, y = np.log(jobs), np.log(np.round(jobs * 250_000 / 12, 2))
+    fit, expected = fit_ols(table(x=x, y=y), LINE), y - np.polyval(np.polyfit(x, y, 1), x)
+    assert_same_rows(fit.residuals("x").drop("fitted"), zip(x, expected), relative=0, absolute=1e-12)
+    assert classical(fit).std_err[1] == pytest.approx(np.sqrt(expected @ expected / 498 / (500 * x.var())), rel=1e-6)
+    assert diagnostics.residual_normality(fit).kurtosis > 3
+
+
+def test_more_than_a_thousand_levels_beside_a_second_category(table):
+    random = np.random.default_rng(8)
+    kind, side = np.char.mod("k%04d", np.arange(5010) % 1002), random.choice(["l", "m", "r"], 5010)
+    x, y = random.normal(size=(2, 5010))
+    rows, model = table(x=x, y=y, kind=kind, side=side), Model("y", {"x": "x"}, [Factor("kind"), Factor("side")])
+    design = np.column_stack([x * 0 + 1, x, *(levels[:, None] == np.unique(levels)[1:] for levels in (kind, side))])
+    solver = np.linalg.solve(design.T @ design, design.T)
+    scaled = (y - design @ (solver @ y)) / (1 - (design * solver.T).sum(axis=1))
+
+    fit = fit_ols(rows, model)
+    assert fit.coef == pytest.approx(solver @ y, abs=1e-8)
+    assert hc3(fit).std_err == pytest.approx(np.linalg.norm(solver * scaled, axis=1))
+    assert bootstrap_coefficients(fit, resamples=3).shape == (3, 1005)
+    features = design_matrix(rows, model).rows.orderBy("label").first().features
+    assert features == design[y.argmin()].tolist()
+
+
+def test_correlations_of_very_many_columns(table):
+    values = np.random.default_rng(9).normal(size=(70, 30))
+    found = correlation_matrix(table(**{f"c.{at}": column for at, column in enumerate(values)}))
+    expected = [(f"c.{a}", f"c.{b}", 30, r) for (a, b), r in np.ndenumerate(np.corrcoef(values))]
+    assert_same_rows(found, expected)
