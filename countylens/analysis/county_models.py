@@ -16,7 +16,7 @@ from countylens.analysis.exploration import LOG_TARGET, completeness
 from countylens.frames import records_frame, run_together, small_frame
 from countylens.operators.distribution import BoxPlot, box_plot, histogram, normal_qq
 from countylens.operators.relational import union_batches
-from countylens.plans.layers import publish_trial, published_features
+from countylens.plans.layers import publish_source, published_features
 from countylens.plans.models import county_features
 from countylens.regression import diagnostics, inference
 from countylens.regression.covariance import Covariance, classical, hc3
@@ -103,7 +103,7 @@ class CountyStudy:
         """Quartiles and whiskers of the residuals, and the outlying counties."""
         return box_plot(self.residuals(), "residual", self.fit.n if self.is_fitted else 0)
 
-    def write_tables(self, outputs: Outputs, diagnose: bool = True) -> None:
+    def write_tables(self, outputs: Outputs) -> None:
         """Deliver the coefficients and the tables by which the model is judged, each under the name of its method."""
 
         def write(method: Callable[[], DataFrame | BoxPlot]) -> None:
@@ -114,13 +114,11 @@ class CountyStudy:
             outputs.write(method.__name__, table)
 
         plots = (self.residual_qq, self.residual_box, self.residual_histogram, self.residuals)
-        checks = (self.summary, self.variance_inflation, self.assumptions, *plots) if diagnose else ()
+        checks = (self.summary, self.variance_inflation, self.assumptions, *plots)
         run_together(self.spark, write, (self.coefficients, *checks))
 
 
-def analyze(
-    warehouse: Warehouse, name: str, output: str | None = None, strict: bool = False, diagnose: bool = True
-) -> CountyStudy:
+def analyze(warehouse: Warehouse, name: str, output: str | None = None, strict: bool = False) -> CountyStudy:
     """Fit one of ``MODELS`` to the gold view, and write its tables to a new folder under ``output``.
 
     Incomplete rows are reported first; with ``strict`` they raise ``IncompleteRowsError`` and nothing is fitted.
@@ -129,18 +127,30 @@ def analyze(
     outputs = Outputs(warehouse.spark, f"{name}_model", output)
     outputs.write("completeness", completeness(features, strict))
     study = CountyStudy(features, name)
-    study.write_tables(outputs, diagnose)
+    study.write_tables(outputs)
     return study
 
 
-def baseline_model(spark: SparkSession, source: str, output: str | None = None, strict: bool = False) -> DataFrame:
+def baseline_model(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    strict: bool = False,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """Publish the layers of a source, analyze the baseline model and return its coefficients."""
-    return analyze(publish_trial(spark, source), "baseline", output, strict).coefficients()
+    return analyze(publish_source(spark, source, warehouse), "baseline", output, strict).coefficients()
 
 
-def robust_model(spark: SparkSession, source: str, output: str | None = None, strict: bool = False) -> DataFrame:
+def robust_model(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    strict: bool = False,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """Publish the layers of a source, analyze the robust model and return its coefficients."""
-    return analyze(publish_trial(spark, source), "robust", output, strict).coefficients()
+    return analyze(publish_source(spark, source, warehouse), "robust", output, strict).coefficients()
 
 
 def _compare_models(spark: SparkSession, source: str, table: Callable[[CountyStudy], DataFrame]) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from countylens.functions.numbers import log_transform
 from countylens.operators.completeness import check_complete
 from countylens.operators.pivot import pivot_sum, unpivot_cells
 from countylens.operators.relational import preview_rows
@@ -23,7 +24,7 @@ def regression_input(features: DataFrame) -> DataFrame:
 
 def completeness(features: DataFrame, strict: bool = False) -> DataFrame:
     """Missing values per column of the regression input, the logarithm of the target included."""
-    return check_complete(regression_input(features), {"log_target": LOG_TARGET}, strict)
+    return check_complete(regression_input(features), {"log_target": log_transform(TARGET)}, strict)
 
 
 def feature_completeness(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from countylens.analysis.programme import FARM_PREFIX
 from countylens.audits.records import with_amount
 from countylens.functions.numbers import finite
+from countylens.operators.joins import join_lookup
 from countylens.operators.quantiles import median_per_key
 from countylens.operators.relational import union_batches
 from countylens.plans.matching import PLACE
 from countylens.sources.tables import Tables
+from countylens.workspace import checkpoint, checkpoint_measured
 
 LENDER = "originating_lender_id"
 
@@ -19,13 +21,16 @@ LENDER = "originating_lender_id"
 def lender_profile(spark: SparkSession, source: str) -> DataFrame:
     """Each lender's usual name, volume, reach, median loan and forgiven share.
 
-    Every measure is first aggregated by lender *and* the thing that it counts, so the rows of a large
-    lender are spread over all tasks.
+    One scan aggregates by lender *and* name, loan or place, so the rows of a large lender are spread over all
+    tasks. The medians take a second.
     """
-    loans = with_amount(Tables(spark, source)["loans"])
-    volume = (
-        loans.groupBy(LENDER, F.expr("originating_lender AS name"))
+    loans = with_amount(Tables(spark, source)["loans"]).withColumnRenamed("originating_lender", "name")
+    details = (["name"], ["loan_number"], list(PLACE))
+    by_name = "FILTER (WHERE is_name)"
+    volume, measured = checkpoint_measured(
+        loans.groupingSets([[LENDER, *detail] for detail in details], LENDER, *sum(details, []))
         .agg(
+            F.expr("grouping(name) = 0 AS is_name"),
             F.expr("count(*) AS named"),
             F.expr("sum(amount) AS amount"),
             F.count_if(finite("forgiveness_amount") > 0).alias("forgiven"),
@@ -33,43 +38,34 @@ def lender_profile(spark: SparkSession, source: str) -> DataFrame:
         .groupBy(LENDER)
         .agg(
             F.expr("(min(struct(-named, name)) FILTER (WHERE name IS NOT NULL)).name AS lender_name"),
-            F.expr("sum(named) AS row_count"),
-            F.expr("sum(amount) AS amount"),
-            F.expr("sum(forgiven) / sum(named) AS forgiven_share"),
-        )
+            F.expr(f"sum(named) {by_name} AS row_count"),
+            F.expr("count(loan_number) AS loan_count"),
+            F.expr(f"count({', '.join(PLACE)}) AS places"),
+            F.expr(f"sum(amount) {by_name} AS amount"),
+            F.expr(f"sum(forgiven) {by_name} / sum(named) {by_name} AS forgiven_share"),
+        ),
+        total="sum(amount)",
     )
-
-    def distinct_count(columns: list[str], name: str) -> DataFrame:
-        values = loans.select(LENDER, *columns).dropna(subset=columns).distinct()
-        return values.groupBy(LENDER).agg(F.expr(f"count(*) AS {name}"))
-
-    measures = [
-        volume,
-        distinct_count(["loan_number"], "loan_count"),
-        distinct_count(list(PLACE), "places"),
-        median_per_key(loans, LENDER, "amount", "median_amount"),
-    ]
     names = ("lender_name", "row_count", "loan_count", "places", "amount", "median_amount")
-    amount_share = F.try_divide("amount", loans.selectExpr("sum(amount)").scalar())
+    amount_share = F.try_divide("amount", F.lit(measured["total"]).cast("double"))
     return (
-        union_batches(measures)
+        union_batches([volume, median_per_key(loans, LENDER, "amount", "median_amount")])
         .groupBy(LENDER)
         .agg(*(F.expr(f"max({name}) AS {name}") for name in (*names, "forgiven_share")))
-        .fillna(0, ["places"])
         .select(LENDER, *names, amount_share.alias("amount_share"), "forgiven_share")
     )
 
 
 def farm_excess(loans: DataFrame) -> DataFrame:
     """Per lender: its farm loans, how many its places would lead one to expect, and the z score of the gap."""
-    cells = (
+    cells = checkpoint(
         loans.dropna(subset=[LENDER, "naics_code", *PLACE])
         .groupBy(LENDER, *PLACE)
         .agg(F.expr("count(*) AS loans"), F.expr(f"count_if(startswith(naics_code, '{FARM_PREFIX}')) AS farms"))
     )
     rates = cells.groupBy(*PLACE).agg(F.expr("sum(farms) / sum(loans) AS rate"))
     return (
-        cells.join(rates, list(PLACE))
+        join_lookup(cells, rates, PLACE)
         .groupBy(LENDER)
         .agg(
             F.expr("sum(loans) AS row_count"),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from countylens.analysis.industry import HAS_DETAILED_INDUSTRY
 from countylens.audits.coverage import known_states
 from countylens.functions.numbers import finite
-from countylens.operators.joins import join_lookup
+from countylens.operators.joins import join_lookup, keep_frequent_keys
+from countylens.operators.ordering import with_position
 from countylens.operators.relational import greatest_per_key
 from countylens.sources.tables import Tables
 from countylens.workspace import Outputs
@@ -64,37 +65,37 @@ def loan_double_counting(spark: SparkSession, source: str) -> DataFrame:
     loans = with_amount(Tables(spark, source)["loans"])
     order = ["loaded_at", "filename", "amount", "project_state"]
     current = greatest_per_key(loans.select("loan_number", *order), ["loan_number"], order)
-    both = loans.selectExpr("project_state", "amount", "false AS is_current").union(
-        current.selectExpr("project_state", "amount", "true AS is_current")
+    both = loans.selectExpr("loan_number", "project_state", "amount", "false AS is_current").union(
+        current.selectExpr("loan_number", "project_state", "amount", "true AS is_current")
     )
-    # Without any surplus dollars the answer is exactly 0, not the floating-point difference of two sums.
-    return (
-        both.groupBy("project_state")
-        .agg(
-            F.expr("count_if(NOT is_current) AS row_count"),
-            F.expr("count_if(is_current) AS current_rows"),
-            F.expr("coalesce(sum(amount) FILTER (WHERE NOT is_current), 0) AS gross_amount"),
-            F.expr("coalesce(sum(amount) FILTER (WHERE is_current), 0) AS current_amount"),
-            F.expr("sum(IF(is_current, -1, 1)) FILTER (WHERE amount != 0) > 0 AS has_surplus"),
-        )
-        .selectExpr("* EXCEPT (has_surplus)", "IF(has_surplus, gross_amount - current_amount, 0D) AS surplus_amount")
+    versions = both.groupBy("loan_number", "project_state", "amount").agg(
+        F.expr("count_if(NOT is_current) AS copies"), F.expr("count_if(is_current) AS counted")
+    )
+    return versions.groupBy("project_state").agg(
+        F.expr("sum(copies) AS row_count"),
+        F.expr("sum(counted) AS current_rows"),
+        F.expr("coalesce(sum(amount * copies), 0) AS gross_amount"),
+        F.expr("coalesce(sum(amount * counted), 0) AS current_amount"),
+        F.expr("coalesce(sum(amount * (copies - counted)), 0) AS surplus_amount"),
     )
 
 
 def loan_revisions(spark: SparkSession, source: str) -> DataFrame:
     """Each time a later file changed a loan's amount, status or county, with the values before and after.
 
-    Rows are first reduced to one version per file, so a loan's window is no longer than the list of files.
+    The versions of all repeated loans are numbered in one order and joined to their predecessors by number. So a
+    loan that is in very many files is spread over tasks.
     """
     tracked = ("amount", "status", "county")
     rows = with_amount(Tables(spark, source)["loans"]).selectExpr(
         *RECORD_KEY, "loaded_at", "amount", "loan_status AS status", "project_county_name AS county"
     )
-    history = "PARTITION BY loan_number ORDER BY loaded_at, filename"
+    versions = greatest_per_key(keep_frequent_keys(rows, ["loan_number"], 2), RECORD_KEY, ["loaded_at", *tracked])
+    history, _ = with_position(versions, ["loan_number", "loaded_at", "filename"])
     return (
-        greatest_per_key(rows, RECORD_KEY, ["loaded_at", *tracked])
-        .selectExpr("*", f"lag(struct(filename, {', '.join(tracked)})) OVER ({history}) AS old")
-        .where(f"old IS NOT NULL AND NOT ({' AND '.join(f'old.{name} <=> {name}' for name in tracked)})")
+        history.join(history.selectExpr("position + 1 AS position", "struct(*) AS old"), "position")
+        .where("old.loan_number <=> loan_number")
+        .where(f"NOT ({' AND '.join(f'old.{name} <=> {name}' for name in tracked)})")
         .selectExpr(
             *RECORD_KEY,
             "old.filename AS previous_filename",

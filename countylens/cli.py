@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
@@ -11,11 +12,13 @@ from pyspark.sql import DataFrame
 from countylens import project
 from countylens.analysis.county_models import MODELS, analyze
 from countylens.ingest.bronze import import_tables, load_bronze
+from countylens.ingest.editions import load_inferred
 from countylens.ingest.landing import Landing
 from countylens.plans.layers import LAYER_OF, describe_models, publish_models
 from countylens.reports import available_reports
 from countylens.session import build_session
 from countylens.sinks.warehouse import BRONZE, Warehouse
+from countylens.sources.records import TextFormat
 from countylens.sources.tables import Tables
 from countylens.streaming.loans import watch_loan_files
 from countylens.streaming.runner import Schedule
@@ -31,7 +34,13 @@ def _import(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Load the landed files into the bronze layer."""
-    return load_bronze(warehouse, Landing(options.landing), options.development)
+    return load_bronze(warehouse, Landing(options.landing), options.development, options.years)
+
+
+def _load(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Load any other subfolder of delimited files into a bronze table, inferring the types."""
+    landing = Landing(options.landing, {options.dataset: TextFormat(options.delimiter, options.encoding)})
+    return load_inferred(warehouse, landing, options.dataset)
 
 
 def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -58,13 +67,15 @@ def _analyze(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Ingest, transform and refit the robust model."""
-    return project.run_project(warehouse, Landing(options.landing), options.output, options.strict)
+    return project.run_project(warehouse, Landing(options.landing), options.output, options.strict, options.years)
 
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Run one model, study or audit."""
-    spark = warehouse.spark
-    result = available_reports()[options.name](spark, options.source or warehouse.tables(BRONZE).source)
+    spark, report = warehouse.spark, available_reports()[options.name]
+    offered = {"output": options.output, "warehouse": warehouse}
+    taken = {name: value for name, value in offered.items() if name in inspect.signature(report).parameters}
+    result = report(spark, options.source or warehouse.tables(BRONZE).source, **taken)
     return Outputs(spark, options.name, options.output).write("result", result) if options.output else result
 
 
@@ -83,7 +94,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_import, "source")
-    command(_ingest, "landing").add_argument("--development", action="store_true", help="load into a fresh database")
+    ingest, load = command(_ingest, "landing"), command(_load, "landing", "dataset")
+    ingest.add_argument("--development", action="store_true", help="load into a fresh database")
+    load.add_argument("--delimiter", default=",", help="what parts the fields")
+    load.add_argument("--encoding", default="UTF-8", help="the charset of the files")
     command(_watch, "landing", "progress").add_argument("--every", help="keep running, for example every '5 minutes'")
     command(_transform).add_argument("models", nargs="*", help=f"any of {', '.join(LAYER_OF)}")
     command(_refresh, "landing")
@@ -93,6 +107,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--source", help="a folder of Parquet tables, or database:NAME; by default the bronze layer")
     for writing in (fit, run, report):
         writing.add_argument("--output", help="the folder under which result tables are written")
+    for loading in (ingest, run):
+        loading.add_argument("--years", type=int, nargs="+", help="load the wages of these years only")
     for fitting in (fit, run):
         fitting.add_argument("--strict", action="store_true", help="fail if any feature row is incomplete")
     commands.add_parser("list", help="List the reports.")

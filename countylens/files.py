@@ -1,44 +1,110 @@
 """Listing and opening files on shared storage, for what Spark's own readers do not cover.
 
-Folders are local paths or full URIs (``hdfs://``, ``s3a://``, ``gs://``, ``abfss://``).
+Spark's file index hides names that start with an underscore or a dot, and cannot open names with a colon.
+Delivered files may be called anything, so tasks list and open them through PyArrow.
 """
 
 from __future__ import annotations
 
-import os
+import io
+import logging
 import re
-from typing import NamedTuple
+from collections.abc import Iterator
+from dataclasses import dataclass
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 
+from countylens.workspace import checkpoint_measured
 
-class FileEntry(NamedTuple):
-    """A file of a folder: its plain name, its size in bytes and when it changed, in epoch microseconds."""
+log = logging.getLogger(__name__)
 
-    name: str
-    size: int
-    modified: int
+# What Hadoop's tools leave beside the data: the mark of a finished job, checksums, and uploads in progress.
+_IS_MARKER = "name = '_SUCCESS' OR endswith(name, '.crc') OR endswith(name, '._COPYING_')"
+
+# Opening a file costs about as much as parsing this many bytes.
+_OPENING_BYTES = 64 << 10
+_TASK_BYTES = 64 << 20
+
+
+def _hadoop_path(spark: SparkSession, folder: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(folder))
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
-def resolve(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path as Spark spells it, and the path within that file system."""
-    if not re.match(r"[a-z][a-z0-9]*:/", folder):
-        return fs.LocalFileSystem(), os.path.abspath(folder)
-    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", folder), safe="/:@"))
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The full address that Spark takes a path for. One without a scheme lies in ``fs.defaultFS``."""
+    system, path = _hadoop_path(spark, folder)
+    return system.makeQualified(path).toString()
 
 
-def is_hidden(name: str) -> bool:
-    """Whether a name marks bookkeeping or an upload in progress, by Spark's convention."""
-    return name.startswith((".", "_")) or name.endswith("._COPYING_")
+def exists(spark: SparkSession, folder: str) -> bool:
+    """Whether there is anything at a path."""
+    system, path = _hadoop_path(spark, folder)
+    return system.exists(path)
 
 
-def list_files(folder: str) -> list[FileEntry]:
-    """The visible files directly inside ``folder``, empty ones included; none if it does not exist."""
+def resolve(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a ``qualified`` address, and the path within that file system."""
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", address), safe="/:@"))
+
+
+def opened(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[tuple[dict, io.BufferedReader]]:
+    """For use in tasks: each row of a work list, with the file of its ``name`` open for reading."""
     system, path = resolve(folder)
-    found = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    return sorted(
-        FileEntry(info.base_name, info.size, info.mtime_ns // 1000)
-        for info in found
-        if info.is_file and not is_hidden(info.base_name)
-    )
+    for batch in batches:
+        for row in batch.to_pylist():
+            with io.BufferedReader(system.open_input_file(f"{path}/{row['name']}"), _OPENING_BYTES) as stored:
+                yield row, stored
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """Some files of a ``folder``: ``rows`` of ``name``, ``size`` and ``modified``, their ``count`` and total ``size``."""
+
+    folder: str
+    rows: DataFrame
+    count: int
+    size: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str) -> Manifest:
+        """List the files directly inside ``folder``, in a task. Markers are logged and left out.
+
+        A folder that does not exist has no files.
+        """
+        folder = qualified(spark, folder)
+
+        def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, path = resolve(folder)
+            found = [info for info in system.get_file_info(fs.FileSelector(path, allow_not_found=True)) if info.is_file]
+            columns = {
+                "name": pa.array([info.base_name for info in found], pa.string()),
+                "size": pa.array([info.size for info in found], pa.int64()),
+                "modified": pa.array([info.mtime_ns // 1000 for info in found], pa.timestamp("us", "UTC")),
+            }
+            yield from pa.table(columns).to_batches(10_000)
+
+        listed, measured = checkpoint_measured(
+            spark.range(0, 1, 1, 1).mapInArrow(listing, "name STRING, size BIGINT, modified TIMESTAMP"),
+            count=f"count_if(NOT ({_IS_MARKER}))",
+            size="coalesce(sum(size), 0)",
+            markers=f"count_if({_IS_MARKER})",
+        )
+        if measured["markers"]:
+            for marker in listed.where(_IS_MARKER).toLocalIterator():
+                log.info("Skipped the marker %s in %s", marker.name, folder)
+        return cls(folder, listed.where(f"NOT ({_IS_MARKER})"), measured["count"], measured["size"])
+
+    def narrowed(self, rows: DataFrame) -> Manifest:
+        """The files that ``rows``, a selection of this manifest's own, still list."""
+        stored, measured = checkpoint_measured(rows, count="count(*)", size="coalesce(sum(size), 0)")
+        return Manifest(self.folder, stored, **measured)
+
+    def dealt(self, work: DataFrame, *keys: str) -> DataFrame:
+        """A work list about these files, spread over as many tasks as their number and size call for."""
+        effort = self.size + self.count * _OPENING_BYTES
+        cores = work.sparkSession.sparkContext.defaultParallelism
+        return work.repartition(max(cores, effort // _TASK_BYTES), *keys)

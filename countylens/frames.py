@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar, get_type_hints
 
@@ -17,10 +17,29 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
+_BATCH_BYTES = 4 << 20
 
 _SQL_TYPES = {str: "STRING", int: "BIGINT", float: "DOUBLE"}
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow schema in which tasks return rows of a Spark schema."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def rebatched(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """For use in tasks: join small tables into batches that are worth handing to Spark."""
+    held, size = [], 0
+    for table in tables:
+        held.append(table)
+        size += table.get_total_buffer_size()
+        if size >= _BATCH_BYTES:
+            yield from pa.concat_tables(held).combine_chunks().to_batches()
+            held, size = [], 0
+    if held:
+        yield from pa.concat_tables(held).combine_chunks().to_batches()
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few computed rows. Undefined numbers (NaN and infinities) become null."""
     struct = StructType.fromDDL(schema)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Container, Sequence
+from collections.abc import Callable, Container, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 INFERRED_TYPES = ("empty", "bigint", "double", "string")
 
 _INTEGER = "[+-]?[0-9]+"
+_WHOLE = "[+-]?([0-9]+([.]0*)?|[.]0+)"
 _DECIMAL = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)"
 _SCIENTIFIC = _DECIMAL + "([eE][+-]?[0-9]+)?"
 _DATE = "[0-9]{2}/[0-9]{2}/[0-9]{4}"
@@ -28,17 +29,33 @@ def snake_case(header: str) -> str:
     return re.sub(r"[^A-Za-z0-9]+", "_", _WORD_START.sub("_", header)).lower()
 
 
-def column_names(headers: Sequence[str], origin: str, known: Container[str] = ()) -> list[str]:
-    """The snake_case names of ``headers``, which must not collide. ``known`` names match in any case."""
-    seen: dict[str, str] = {}
+def _named(headers: Sequence[str], known: Container[str], rename: Callable[[str], str]) -> Iterator[str]:
     for position, header in enumerate(headers, start=1):
-        name = header.lower() if header.lower() in known else snake_case(header) or f"unnamed_{position}"
+        yield header.lower() if header.lower() in known else rename(header) or f"unnamed_{position}"
+
+
+def column_names(
+    headers: Sequence[str], origin: str, known: Container[str] = (), rename: Callable[[str], str] = snake_case
+) -> list[str]:
+    """The names of ``headers`` after ``rename``, which must not collide. ``known`` names match in any case."""
+    seen: dict[str, str] = {}
+    for header, name in zip(headers, _named(headers, known, rename)):
         if name in seen:
             raise ValueError(f"{origin}: headers {seen[name]!r} and {header!r} both name the column {name!r}")
         seen[name] = header
     return list(seen)
 
 
+def distinct_column_names(headers: Sequence[str], known: Container[str] = ()) -> list[str]:
+    """The snake_case names of ``headers``. One that is taken already gets its position as a suffix."""
+    names: dict[str, None] = {}
+    for position, name in enumerate(_named(headers, known, snake_case), start=1):
+        while name in names:
+            name = f"{name}_{position}"
+        names[name] = None
+    return list(names)
+
+
 def normalize_column_names(rows: DataFrame) -> DataFrame:
     """Rename every column to snake_case."""
     return rows.toDF(*column_names(rows.columns, "DataFrame"))
@@ -53,18 +70,19 @@ def _is_filled(field: str) -> str:
     return f"NOT array_contains(array({', '.join(map(sqltext.string, NULL_TOKENS))}), {field})"
 
 
-def parse_field(name: str, data_type: str, exponents: bool = False) -> Column:
+def parse_field(name: str, data_type: str, lenient: bool = False) -> Column:
     """The text column ``name`` as a string, bigint, double or date (MM/DD/YYYY) column of the same name.
 
-    Null tokens and values that are not plainly of the type become null. Nothing is trimmed, and a
-    double such as 1e3 is taken only with ``exponents``.
+    Null tokens and values that are not plainly of the type become null. Nothing is trimmed. Only if
+    ``lenient`` may a bigint be written as 3.0, or a double as 1e3.
     """
     field = sqltext.identifier(name)
     iso_date = f"concat_ws('-', substr({field}, 7), substr({field}, 1, 2), substr({field}, 4, 2))"
+    whole = f"coalesce(try_cast({field} AS BIGINT), try_cast(try_cast({field} AS DECIMAL(19)) AS BIGINT))"
     accepted, value = {
         "string": (_is_filled(field), field),
-        "bigint": (_matches(field, _INTEGER), field),
-        "double": (_matches(field, _SCIENTIFIC if exponents else _DECIMAL), field),
+        "bigint": (_matches(field, _WHOLE), whole) if lenient else (_matches(field, _INTEGER), field),
+        "double": (_matches(field, _SCIENTIFIC if lenient else _DECIMAL), field),
         "date": (_matches(field, _DATE), iso_date),
     }[data_type]
     return F.expr(f"IF({accepted}, try_cast({value} AS {data_type}), NULL) AS {field}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ _MARKUP = "|".join(
     )
 )
 
+# Every named entity of HTML5, followed by the numeric entities that it stands for and a space.
+_NAMED_ENTITIES = "".join(
+    f"&{name}{''.join(f'&#{ord(letter)};' for letter in text)} " for name, text in html5.items() if name.endswith(";")
+)
+
 
 def anchor_tags(html: Column | str) -> Column:
     """The opening tags of a page's anchors, as an array in page order."""
@@ -39,10 +45,17 @@ def anchor_attribute(tag: Column | str, name: str) -> Column:
 
 
 def decode_entities(text: Column | str) -> Column:
-    """Text with its named and numeric HTML entities decoded, by the Commons Text library in Spark."""
+    """Text with its HTML5 entities decoded: names become numbers, which the Commons Text library in Spark decodes."""
+
+    def numbered(piece: Column) -> Column:
+        rest = F.call_function("substring_index", F.lit(f" {_NAMED_ENTITIES}"), piece, F.lit(-1))
+        numbers = F.get(F.regexp_extract_all(F.substring_index(rest, " ", 1), F.lit(".+"), 0), 0)
+        return F.coalesce(F.when(piece.rlike(r"\A&\w+;\z"), numbers), piece)
+
     text = column(text)
-    html4 = F.replace(text, F.lit("&apos;"), F.lit("&#39;"))
-    decoded = F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), html4)
+    pieces = F.split(text, "(?=&)|(?<=;)")
+    numeric = F.when(text.rlike(r"&(?!amp;)\w+;"), F.array_join(F.transform(pieces, numbered), "")).otherwise(text)
+    decoded = F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), numeric)
     return F.coalesce(F.when(text.contains("&"), decoded), text)
 
 

@@ -5,10 +5,8 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from countylens.operators.joins import Lookup
-from countylens.sinks.table import StoredTable
+from countylens.sinks.keyed import KeyedTable
 from countylens.sinks.warehouse import SILVER, Warehouse
 from countylens.sources.tables import Tables
 
@@ -23,40 +21,23 @@ DEFAULT_CUTOFF = datetime(2023, 3, 1, tzinfo=UTC)
 class CurrentLoans:
     """The latest known state of each loan, with the ``first_batch`` that held it and the ``last_batch`` that set it.
 
-    A loan stays in the partition of its first batch. So new loans only add a partition, redelivered rows
-    write nothing, and an earlier partition is rewritten only if one of its loans really changes.
+    If batches come ``in_order``, a later one always replaces a loan's row. Otherwise the more recent row wins,
+    whenever it comes. A merge writes only its own batch (see ``KeyedTable``).
     """
 
-    def __init__(self, table: StoredTable):
-        self.table = table
-
-    def merge(self, loans: DataFrame, batch_id: int, in_order: bool = False) -> None:
-        """Upsert a batch. One that comes ``in_order`` always replaces stored rows; otherwise the more recent wins."""
-        rows = loans.selectExpr("loan_number", *RECENCY, f"{batch_id}L AS last_batch", f"{batch_id}L AS first_batch")
-        if self.table.exists():
-            rows = self._news(rows, in_order)
-        self.table.merge(rows, ["loan_number"], RECENCY, partition_by="first_batch")
-
-    def _news(self, rows: DataFrame, in_order: bool) -> DataFrame:
-        """The rows that add a loan or beat its stored row, each assigned to its loan's partition."""
-        numbers = Lookup.of(rows.select("loan_number").distinct())
-        held = self.read().join(numbers.hinted(), "loan_number", "left_semi")
-        rivals = held.selectExpr("*", "true AS is_stored").unionByName(rows.selectExpr("*", "false AS is_stored"))
-        precedence = ", ".join(["NOT is_stored", *RECENCY] if in_order else RECENCY)
-        return (
-            rivals.groupBy("loan_number")
-            .agg(
-                F.expr(f"max(struct({precedence}, is_stored, last_batch)) AS winner"),
-                F.expr("max_by(first_batch, is_stored) AS first_batch"),
-            )
-            .select("loan_number", "first_batch", "winner.*")
-            .where("NOT is_stored")
-            .select(*rows.columns)
-        )
+    def __init__(self, warehouse: Warehouse, name: str = "current_loans", in_order: bool = False):
+        # Of equal rows that come in any order, the first counts as the one that set the loan.
+        order_by = ["last_batch", *RECENCY] if in_order else [*RECENCY, "seniority"]
+        self.table = KeyedTable(warehouse, SILVER, name, ["loan_number"], order_by, earliest=["first_batch"])
+
+    def merge(self, loans: DataFrame, batch_id: int) -> None:
+        """Upsert a batch."""
+        stamps = (f"{batch_id}L AS first_batch", f"{batch_id}L AS last_batch", f"{-batch_id}L AS seniority")
+        self.table.merge(loans.selectExpr("loan_number", *RECENCY, *stamps))
 
     def read(self) -> DataFrame:
         """One row per loan."""
-        return self.table.read()
+        return self.table.read().drop("seniority")
 
     def changes(self, batch_id: int) -> DataFrame:
         """Every loan with the ``action`` of the latest batch on it: ``inserted``, ``updated`` or ``kept``."""
@@ -64,14 +45,16 @@ class CurrentLoans:
         return self.read().selectExpr("*", f"{action} AS action")
 
 
-def merge_loan_batches(spark: SparkSession, source: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def merge_loan_batches(
+    spark: SparkSession, source: str, cutoff: datetime = DEFAULT_CUTOFF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each loan's current row, and whether the rows loaded since ``cutoff`` inserted, updated or kept it.
 
-    The earlier rows are stored as a table in a new database, and the later ones are merged into it.
+    The earlier rows are stored in ``warehouse``, by default a new one, and the later ones are merged into them.
     """
     loans = Tables(spark, source)["loans"]
     is_later = loans["loaded_at"] >= cutoff
-    current = CurrentLoans(Warehouse.scratch(spark).table(SILVER, "current_loans"))
-    current.merge(loans.where(~is_later), batch_id=1, in_order=True)
-    current.merge(loans.where(is_later), batch_id=2, in_order=True)
+    current = CurrentLoans(warehouse or Warehouse.scratch(spark), "merged_loans", in_order=True)
+    current.merge(loans.where(~is_later), batch_id=1)
+    current.merge(loans.where(is_later), batch_id=2)
     return current.changes(batch_id=2).select(*LOAN_STATE, "action")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from countylens.sources.delimited import TextFormat
+from countylens.files import Manifest, exists
+from countylens.sources.records import TextFormat
 
 # The datasets whose publishers do not write comma-separated UTF-8.
 PUBLISHED_FORMATS = {
@@ -32,6 +33,12 @@ class Landing:
         """Where the files of a dataset land."""
         return f"{str(self.root).rstrip('/')}/{dataset}"
 
+    def files(self, spark: SparkSession, dataset: str) -> Manifest:
+        """The files that have landed for a dataset. Its subfolder may be missing, but the landing folder may not."""
+        if not exists(spark, self.root):
+            raise FileNotFoundError(f"The landing folder {self.root} does not exist")
+        return Manifest.of(spark, self.folder(dataset))
+
     def text_format(self, dataset: str) -> TextFormat:
         """How the files of a dataset are written."""
         return {**PUBLISHED_FORMATS, **self.formats}.get(dataset, TextFormat())

@@ -10,13 +10,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countylens import files
-from countylens.frames import small_frame
+from countylens.files import Manifest
+from countylens.frames import run_together
 from countylens.ingest.landing import Landing
 from countylens.operators.relational import greatest_per_key
 from countylens.sinks.table import StoredTable
 from countylens.sinks.warehouse import BRONZE, Warehouse
-from countylens.sources.delimited import FILES_PER_SCAN, scan_delimited
+from countylens.sources.delimited import scan_delimited
 from countylens.sources.schemas import LOAN_FIELDS, TABLE_COLUMNS
 from countylens.workspace import checkpoint_measured
 
@@ -24,11 +24,15 @@ log = logging.getLogger(__name__)
 
 LOANS = "loans"
 KEYLESS_LOANS = "loans_quarantine"
+LOADED_FILES = "loans_ledger"
 LOAN_KEY = ("loan_number", "filename")
 
 # The partition of the rows that were committed together: the time of their load in epoch microseconds.
 LOAD_ID = "load_id"
 
+# Counts and codes that spreadsheets export as 3.0.
+_WHOLE_NUMBERS = ("jobs_reported", "term_months", "originating_lender_id")
+
 # Of a file's records of one loan, the greatest by these columns is kept.
 _PRECEDENCE = (
     "current_approval_amount",
@@ -49,9 +53,10 @@ class LoanLoad(NamedTuple):
     keyless: int
 
 
-def scan_loans(spark: SparkSession, landing: Landing, names: Sequence[str] | None = None) -> DataFrame:
-    """Every record of the landed loan files, or of those named, typed and tagged with its ``filename``."""
-    return scan_delimited(spark, landing.folder(LOANS), LOAN_FIELDS, landing.text_format(LOANS), names)
+def scan_loans(spark: SparkSession, landing: Landing, files: Manifest | None = None) -> DataFrame:
+    """Every record of the landed loan files, or of some of them, typed and tagged with its ``filename``."""
+    files = files or landing.files(spark, LOANS)
+    return scan_delimited(files, LOAN_FIELDS, landing.text_format(LOANS), lenient=_WHOLE_NUMBERS)
 
 
 def loans_table(warehouse: Warehouse) -> StoredTable:
@@ -63,35 +68,41 @@ def loans_table(warehouse: Warehouse) -> StoredTable:
     return table
 
 
-def _not_named_in(table: StoredTable, names: Sequence[str]) -> list[str]:
-    """Those of ``names`` that no row of the table came from. The result is never longer than ``names``."""
-    offered = small_frame(table.spark, [(name,) for name in names], "filename STRING")
-    # The range lets Parquet skip the row groups of files with other names.
-    stored = table.read().where(F.col("filename").between(min(names, default=""), max(names, default="")))
-    unseen = offered.join(stored.select("filename").distinct(), "filename", "left_anti")
-    return sorted(unseen.toArrow()["filename"].to_pylist())
+def _ledger(warehouse: Warehouse, loans: StoredTable) -> StoredTable:
+    """The ``name`` of every loaded file, by load.
+
+    Loans that were imported, or whose load stopped just before its entry, are entered from their own rows.
+    """
+    ledger = warehouse.table(BRONZE, LOADED_FILES)
+    ledger.create_partitioned({"name": "string"}, LOAD_ID)
+    for load_id in set(loans.partitions()) - set(ledger.partitions()):
+        names = loans.read().where(f"{LOAD_ID} = {load_id}").selectExpr("filename AS name").distinct()
+        ledger.add_partition(names, LOAD_ID, load_id)
+    return ledger
 
 
-def load_new_loans(warehouse: Warehouse, landing: Landing, names: Sequence[str] | None = None) -> list[LoanLoad]:
-    """Load the landed files, or those named, that the loans table does not name yet.
+def load_new_loans(warehouse: Warehouse, landing: Landing, files: Manifest | None = None) -> list[LoanLoad]:
+    """Load those of the landed files, or of ``files``, that ``loans_ledger`` does not name; no load if there is none.
 
     The key is loan number and file name, so a new file never meets a stored key: merging it means keeping
-    one record per key and adding them. They are added as one partition, in one catalog change. A file is
-    therefore wholly stored or not at all, and the table itself is the record of what has been loaded.
-    Records without a loan number go to ``loans_quarantine``.
+    one record per key and adding them. They are added as one partition, in one catalog change, so a file is
+    wholly stored or not at all. Records without a loan number go to ``loans_quarantine``.
     """
-    if names is None:
-        names = [entry.name for entry in files.list_files(landing.folder(LOANS))]
-    loans, quarantine = loans_table(warehouse), warehouse.table(BRONZE, KEYLESS_LOANS)
-    pending = _not_named_in(loans, names)
-    starts = range(0, len(pending), FILES_PER_SCAN)
-    return [_load(loans, quarantine, landing, pending[start : start + FILES_PER_SCAN]) for start in starts]
-
-
-def _load(loans: StoredTable, quarantine: StoredTable, landing: Landing, names: Sequence[str]) -> LoanLoad:
+    spark, loans = warehouse.spark, loans_table(warehouse)
+    steps = (lambda: files or landing.files(spark, LOANS), lambda: _ledger(warehouse, loans))
+    landed, ledger = run_together(spark, lambda step: step(), steps)
+    pending = landed.narrowed(landed.rows.join(ledger.read(), "name", "left_anti"))
+    if not pending.count:
+        return []
+    load = _load(loans, warehouse.table(BRONZE, KEYLESS_LOANS), landing, pending)
+    ledger.add_partition(pending.rows.select("name"), LOAD_ID, load.load_id)
+    return [load]
+
+
+def _load(loans: StoredTable, quarantine: StoredTable, landing: Landing, files: Manifest) -> LoanLoad:
     load_id = time.time_ns() // 1000
     records, counts = checkpoint_measured(
-        scan_loans(loans.spark, landing, names).withColumn("loaded_at", F.timestamp_micros(F.lit(load_id))),
+        scan_loans(loans.spark, landing, files).withColumn("loaded_at", F.timestamp_micros(F.lit(load_id))),
         keyed="count(loan_number)",
         keyless="count_if(loan_number IS NULL)",
     )
@@ -105,8 +116,8 @@ def _load(loans: StoredTable, quarantine: StoredTable, landing: Landing, names:
     if counts["keyed"]:
         keyed = records.where("loan_number IS NOT NULL")
         loans.add_partition(greatest_per_key(keyed, LOAN_KEY, _PRECEDENCE), LOAD_ID, load_id)
-    log.info("Merged %d records from %d loan files", counts["keyed"], len(names))
-    return LoanLoad(load_id, len(names), **counts)
+    log.info("Merged %d records from %d loan files", counts["keyed"], files.count)
+    return LoanLoad(load_id, files.count, **counts)
 
 
 def loaded_rows(warehouse: Warehouse, loads: Sequence[LoanLoad]) -> DataFrame:

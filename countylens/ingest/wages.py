@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from countylens.files import Manifest
 from countylens.frames import run_together
 from countylens.ingest.landing import Landing
+from countylens.ingest.ledger import WHOLE, Ledger
+from countylens.sinks.keyed import KeyedTable
 from countylens.sinks.warehouse import BRONZE, Warehouse
 from countylens.sources import archives
 from countylens.sources.schemas import TABLE_COLUMNS
@@ -32,24 +36,35 @@ _PRECEDENCE = ("landed_at", "archive_name", "total_annual_wages", "annual_avg_em
 
 
 class WageLoad(NamedTuple):
-    """How many members were rejected, and how many records lacked part of their key."""
+    """How many members stand rejected after a load, and how many records lack part of their key."""
 
     rejected: int
     quarantined: int
 
 
-def unpack_wages(spark: SparkSession, landing: Landing, landed_since: datetime | None = None) -> DataFrame:
-    """The records and faults of the landed wage archives (see ``unpack_archives``)."""
-    folder = landing.folder(WAGES)
-    listed = archives.list_archives(spark, folder)
+def wages_table(warehouse: Warehouse) -> KeyedTable:
+    """The bronze wage table. Imported rows have no ``landed_at``, so any delivery beats them."""
+    return KeyedTable(warehouse, BRONZE, WAGES, WAGE_KEY, _PRECEDENCE)
+
+
+def _landed_archives(spark: SparkSession, landing: Landing, landed_since: datetime | None) -> Manifest:
+    landed = landing.files(spark, WAGES)
     if landing.arrivals is not None:
-        logged = landing.arrivals.selectExpr("archive_name", "landed_at AS logged_at")
-        listed = listed.join(logged, "archive_name", "left").selectExpr(
-            "archive_name", "size", "coalesce(logged_at, landed_at) AS landed_at"
-        )
+        logged = landing.arrivals.selectExpr("archive_name AS name", "landed_at")
+        timed = landed.rows.join(logged, "name", "left")
+        landed = replace(landed, rows=timed.selectExpr("name", "size", "coalesce(landed_at, modified) AS modified"))
     if landed_since is not None:
-        listed = listed.where(listed["landed_at"] >= landed_since)
-    return archives.unpack_archives(listed, folder, AREA_MEMBER, list(WAGE_COLUMNS))
+        landed = landed.narrowed(landed.rows.where(landed.rows["modified"] >= landed_since))
+    return landed
+
+
+def _unpack(files: Manifest) -> DataFrame:
+    return archives.unpack_archives(files, AREA_MEMBER, list(WAGE_COLUMNS))
+
+
+def unpack_wages(spark: SparkSession, landing: Landing, landed_since: datetime | None = None) -> DataFrame:
+    """The records and faults of the landed wage archives (see ``unpack_archives``)."""
+    return _unpack(_landed_archives(spark, landing, landed_since))
 
 
 def scan_wages(spark: SparkSession, landing: Landing) -> DataFrame:
@@ -57,39 +72,50 @@ def scan_wages(spark: SparkSession, landing: Landing) -> DataFrame:
     return archives.archive_records(unpack_wages(spark, landing), WAGE_COLUMNS)
 
 
-def _set_aside(warehouse: Warehouse, name: str, rows: DataFrame, what: str) -> int:
+def _set_aside(warehouse: Warehouse, name: str, rows: DataFrame, unpacked: DataFrame) -> None:
+    """Store the faults of the ``unpacked`` archives, in place of those of their earlier deliveries."""
     table = warehouse.table(BRONZE, name)
+    if table.exists():
+        others = table.read().join(unpacked.select("archive_name").distinct(), "archive_name", "left_anti")
+        rows = others.unionByName(rows, allowMissingColumns=True)
     table.replace(rows.hint("rebalance"))
-    if count := table.count():
-        log.warning("%d %s were skipped; see %s", count, what, table.name)
-    return count
 
 
-def store_rejects(warehouse: Warehouse, unpacked: DataFrame) -> int:
-    """Replace the table of broken archives and members, and return their number."""
-    return _set_aside(warehouse, REJECTED_MEMBERS, archives.archive_rejects(unpacked), "broken archives or members")
+def store_rejects(warehouse: Warehouse, unpacked: DataFrame) -> None:
+    """Enter the broken archives and members in ``annual_wages_rejects``."""
+    _set_aside(warehouse, REJECTED_MEMBERS, archives.archive_rejects(unpacked), unpacked)
 
 
 def load_wages(
     warehouse: Warehouse, landing: Landing, years: Collection[int] | None = None, landed_since: datetime | None = None
 ) -> WageLoad:
-    """Upsert the landed archives into the wage table, optionally only some ``years`` or those ``landed_since``.
+    """Upsert the archives that are not in the ledger yet, optionally only some ``years`` or those ``landed_since``.
 
-    The latest delivery of a key wins, and only the partitions of delivered years are rewritten. Broken
-    members and records with an incomplete key are kept in two side tables, which describe the last load.
+    The latest delivery of a key wins, in whatever order the archives are loaded, and no stored file is rewritten.
+    Broken members and records with an incomplete key are kept in two side tables.
     """
-    spark = warehouse.spark
-    unpacked = checkpoint(unpack_wages(spark, landing, landed_since))
+    spark, ledger = warehouse.spark, Ledger(warehouse, WAGES)
+    scope = WHOLE if years is None else ",".join(map(str, sorted(years)))
+    pending = ledger.pending(_landed_archives(spark, landing, landed_since), scope)
+    steps = [warehouse.table(BRONZE, name).count for name in (REJECTED_MEMBERS, KEYLESS_WAGES)]
+    if pending.count:
+        _store(warehouse, checkpoint(_unpack(pending)), years)
+        steps.append(lambda: ledger.record(pending, scope))
+    load = WageLoad(*run_together(spark, lambda step: step(), steps)[:2])
+    if any(load):
+        log.warning("%d broken members and %d keyless records are in %s and %s", *load, REJECTED_MEMBERS, KEYLESS_WAGES)
+    return load
+
+
+def _store(warehouse: Warehouse, unpacked: DataFrame, years: Collection[int] | None) -> None:
     records = archives.archive_records(unpacked, WAGE_COLUMNS, archives.extra_columns(unpacked))
     has_key = " AND ".join(f"{name} IS NOT NULL" for name in WAGE_KEY)
     keyed = records.where(has_key)
     if years is not None:
         keyed = keyed.where(keyed["year"].isin(list(years)))
-
     writes = (
         lambda: store_rejects(warehouse, unpacked),
-        lambda: _set_aside(warehouse, KEYLESS_WAGES, records.where(f"NOT ({has_key})"), "keyless wage records"),
-        lambda: warehouse.table(BRONZE, WAGES).merge(keyed, WAGE_KEY, _PRECEDENCE, partition_by="year"),
+        lambda: _set_aside(warehouse, KEYLESS_WAGES, records.where(f"NOT ({has_key})"), unpacked),
+        lambda: wages_table(warehouse).merge(keyed),
     )
-    rejected, quarantined, _ = run_together(spark, lambda write: write(), writes)
-    return WageLoad(rejected, quarantined)
+    run_together(warehouse.spark, lambda write: write(), writes)

@@ -95,4 +95,5 @@ def locate_totals(totals: DataFrame, tables: Tables) -> DataFrame:
 
 def locate_loans(loans: DataFrame, counties: DataFrame, how: str = "inner") -> DataFrame:
     """Add the columns of ``counties``, which is ``county_codes`` with any details, to single loans."""
-    return join_lookup(with_match_key(loans), counties, MATCH_KEY, how).drop("match_key")
+    places = with_match_key(loans.select(*PLACE).distinct()).join(counties, list(MATCH_KEY)).drop("match_key")
+    return join_lookup(loans, places, PLACE, how)

@@ -8,6 +8,7 @@ from countylens.plans import counties
 from countylens.plans.features import feature_table
 from countylens.plans.matching import match_counties, spelling_totals
 from countylens.sources.tables import Tables
+from countylens.workspace import checkpoint
 
 LOAN_AMOUNTS = ("initial_approval_amount", "current_approval_amount", "payroll_proceed", "forgiveness_amount")
 
@@ -24,6 +25,12 @@ def county_loan_totals(spark: SparkSession, source: str) -> DataFrame:
     return spelling_totals(tables["loans"], tables["state_crosswalk"], LOAN_AMOUNTS).drop("match_keys")
 
 
+def bridge_and_totals(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """``county_bridge`` and ``county_loan_totals`` from one scan of the loans."""
+    spellings = checkpoint(spelling_totals(tables["loans"], tables["state_crosswalk"], LOAN_AMOUNTS))
+    return match_counties(spellings.drop(*LOAN_AMOUNTS), tables["census_estimates"]), spellings.drop("match_keys")
+
+
 def county_demographics(spark: SparkSession, source: str) -> DataFrame:
     """Each county's 2019 population in total and by race and ethnicity."""
     return counties.demographics(Tables(spark, source)["census_estimates"])

@@ -26,17 +26,28 @@ class StoredTable:
     def __init__(self, spark: SparkSession, name: str, parent: str | None = None):
         """New folders are made under ``parent``, by default the location of the database."""
         self.spark, self.name, self._parent = spark, name, parent
+        self._successor = f"{name}__next"
         self._in_use: dict[int | None, str] = {}
         self._superseded: set[str] = set()
 
     def exists(self) -> bool:
-        """Whether the catalog has the table."""
-        return self.spark.catalog.tableExists(self.name)
+        """Whether the catalog has the table. A redefinition that was stopped half way is completed first."""
+        if self.spark.catalog.tableExists(self.name):
+            return True
+        if waiting := self.spark.catalog.tableExists(self._successor):
+            self._succeed()
+        return waiting
 
     def read(self) -> DataFrame:
         """The stored rows."""
+        self.exists()
         return self.spark.table(self.name)
 
+    def partitions(self) -> list[int]:
+        """The values of the partition column in order, from the catalog alone; none before the table exists."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect() if self.exists() else []
+        return sorted(int(row.partition.rpartition("=")[2]) for row in listed)
+
     def count(self) -> int:
         """The number of stored rows; 0 before the table exists."""
         return self.read().count() if self.exists() else 0
@@ -60,8 +71,8 @@ class StoredTable:
     def adopt(self, folder: str, columns: Mapping[str, str], partition_by: str | None = None) -> None:
         """Make the Parquet files of a folder, which have these columns and types, the whole content of the table.
 
-        A table that is partitioned, or that loses or changes a column, is defined anew and so is missing
-        for a moment. Its earlier files stay where they are.
+        A table that is partitioned, or that loses or changes a column, is defined anew under another name and
+        then renamed. If that is stopped, the next reader or writer completes it. Earlier files stay where they are.
         """
         if self.exists():
             stored = self.read().dtypes
@@ -71,10 +82,18 @@ class StoredTable:
                 return
             if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
                 raise ValueError(f"{self.name} is not an external table, so defining it anew would delete its data")
-            self.spark.sql(f"DROP TABLE {self.name}")
-        self._create(columns, partition_by, folder)
+        elif partition_by is None:
+            self._create(self.name, columns, None, folder)
+            return
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._successor}")
+        self._create(self._successor, columns, partition_by, folder)
         if partition_by is not None:
-            self.spark.catalog.recoverPartitions(self.name)
+            self.spark.catalog.recoverPartitions(self._successor)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self._succeed()
+
+    def _succeed(self) -> None:
+        self.spark.sql(f"ALTER TABLE {self._successor} RENAME TO {self.name}")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` by column name, without looking for duplicates. New columns widen the table.
@@ -91,10 +110,15 @@ class StoredTable:
         self.create_partitioned(dict(rows.dtypes), column)
         self._point(f"ADD PARTITION ({column} = {value})", self._write(self._conform(rows).drop(column)))
 
+    def forget_partitions(self, column: str, values: Sequence[int]) -> None:
+        """Take partitions out of the catalog. Their files stay where they are."""
+        if values:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(f'PARTITION ({column} = {at})' for at in values)}")
+
     def create_partitioned(self, columns: Mapping[str, str], column: str) -> None:
         """Create the table without rows, partitioned by a further ``column``, unless it exists."""
         if not self.exists():
-            self._create({**columns, column: "bigint"}, column, self._new_folder())
+            self._create(self.name, {**columns, column: "bigint"}, column, self._new_folder())
 
     def merge(
         self, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (), partition_by: str | None = None
@@ -103,6 +127,7 @@ class StoredTable:
 
         Nulls in keys are equal. ``partition_by`` lays out a new table. A key must stay in its partition, and
         only the partitions that ``rows`` fall into are rewritten. Merging the same rows again changes nothing.
+        This suits small tables and updates that keep to a few partitions; for others, see ``KeyedTable``.
         """
         incoming = greatest_per_key(rows, keys, order_by)
         if not self.exists():
@@ -145,10 +170,10 @@ class StoredTable:
         rows.write.parquet(folder, partitionBy=partition_by)
         return folder
 
-    def _create(self, columns: Mapping[str, str], partition_by: str | None, folder: str) -> None:
+    def _create(self, name: str, columns: Mapping[str, str], partition_by: str | None, folder: str) -> None:
         partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({ddl(columns)}) USING parquet {partitioning} LOCATION {sqltext.string(folder)}"
+            f"CREATE TABLE {name} ({ddl(columns)}) USING parquet {partitioning} LOCATION {sqltext.string(folder)}"
         )
 
     def _widen(self, columns: Mapping[str, str]) -> dict[str, str]:
@@ -186,7 +211,7 @@ class StoredTable:
         running readers time to finish. Folders written by anyone else are never touched.
         """
         for folder in self._superseded:
-            system, path = files.resolve(folder)
+            system, path = files.resolve(files.qualified(self.spark, folder))
             system.delete_dir(path)
         before = set(self._in_use.values())
         self._in_use.update(folders)

@@ -46,7 +46,7 @@ class Warehouse:
 
     def read(self, layer: str | None, name: str) -> DataFrame:
         """A published table or view."""
-        return self.spark.table(self.name(layer, name))
+        return StoredTable(self.spark, self.name(layer, name)).read()
 
     def tables(self, layer: str | None) -> Tables:
         """The tables of a layer, as the input of a job."""

@@ -1,213 +1,155 @@
 """Headed, delimited text files whose columns differ from file to file.
 
-Spark's CSV reader applies one header to all files. So the files are parsed by position, and a small
-table of every file's header then says which position holds which column.
+Spark's CSV reader applies one header to all files, and gives a file with quoted line breaks to a single task.
+Here every file is cut into splits. A first pass finds the headers, and whether each split starts inside a quoted
+field; the second parses the splits. A file's size decides only how many tasks share it.
 """
 
 from __future__ import annotations
 
-import codecs
-import csv
-import io
-import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from statistics import median
-from typing import NamedTuple
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countylens import files, sqltext
-from countylens.frames import small_frame
+from countylens import sqltext
+from countylens.files import Manifest, opened
+from countylens.frames import arrow_schema, rebatched
 from countylens.functions.fields import INFERRED_TYPES, column_names, narrowest_type, parse_field, snake_case
-from countylens.functions.links import percent_decode
-from countylens.operators.relational import union_batches
-from countylens.session import batched_listing, overridden
-from countylens.sources.large_files import split_records
+from countylens.sources.records import TextFormat
+from countylens.workspace import checkpoint_measured
 
-# Files are read in groups of at most this many, which bounds the header table that is broadcast.
-FILES_PER_SCAN = 20_000
+SPLIT_BYTES = 32 << 20
 
-# Sharing a file among tasks costs a shuffle. It is done for a file that would keep one core busy several
-# times as long as the others, but never below the first and always above the second of these sizes.
-LARGE_FILE_BYTES = (32 << 20, 1 << 30)
+_SURVEYED = """name STRING, start BIGINT, end BIGINT, body BIGINT, header ARRAY<STRING>, names ARRAY<STRING>,
+    error STRING, from_plain BOOLEAN, from_quoted BOOLEAN"""
 
-# Up to this many headers are read directly; more are worth a Spark job.
-_DIRECT_HEADER_READS = 256
 
-
-@dataclass(frozen=True)
-class TextFormat:
-    """How a file is written. The charset must extend ASCII; invalid bytes are read as U+FFFD."""
-
-    delimiter: str = ","
-    encoding: str = "UTF-8"
-
-    @property
-    def charset(self) -> str:
-        """The encoding under the one name that Spark accepts for it."""
-        spark_names = {"utf-8": "UTF-8", "utf-8-sig": "UTF-8", "iso8859-1": "ISO-8859-1", "ascii": "US-ASCII"}
-        return spark_names.get(codecs.lookup(self.encoding).name, self.encoding)
-
-
-class _File(NamedTuple):
-    """A file that has a header; the header is ``late`` if blank lines precede it."""
-
-    name: str
-    size: int
-    header: tuple[str, ...]
-    late: bool
-
-
-def is_blank(record: Sequence[str]) -> bool:
-    """Whether a parsed line holds nothing but white space."""
-    return len(record) <= 1 and not "".join(record).strip(" \t\r")
-
-
-def _read_headers(folder: str, names: Iterable[str], text_format: TextFormat) -> Iterator[_File]:
-    """Read each file only as far as its first record."""
-    system, path = files.resolve(folder)
-    for name in names:
-        with system.open_input_file(f"{path}/{name}") as stored:
-            text = io.TextIOWrapper(stored, text_format.encoding, errors="replace", newline="")
-            lines = (line.removeprefix("\N{BYTE ORDER MARK}") for line in text)
-            for number, record in enumerate(csv.reader(lines, delimiter=text_format.delimiter)):
-                if not is_blank(record):
-                    yield _File(name, stored.size(), tuple(record), late=number > 0)
-                    break
+def _line_start(source: BinaryIO, offset: int) -> int:
+    """Move to the first line that starts at ``offset`` or later."""
+    source.seek(max(offset - 1, 0))
+    if offset:
+        source.readline()
+    return source.tell()
 
 
 class _Scan:
-    """A bounded group of files from one folder. ``layouts`` maps each distinct header to one of its files."""
-
-    def __init__(self, spark: SparkSession, folder: str, names: Sequence[str], text_format: TextFormat):
-        self.spark, self.folder, self.text_format = spark, folder.rstrip("/"), text_format
-        self.files = self._headers(names)
-        self.layouts = {file.header: file.name for file in self.files}
-
-    def _headers(self, names: Sequence[str]) -> list[_File]:
-        folder, text_format = self.folder, self.text_format
-        if len(names) <= _DIRECT_HEADER_READS:
-            return list(_read_headers(folder, names, text_format))
-
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The surveyed splits of some files. ``naming`` turns a header and its file's name into column names."""
+
+    def __init__(self, files: Manifest, text_format: TextFormat, naming: Callable[[list[str], str], list[str]]):
+        self.files, self.text_format = files, text_format
+        folder = files.folder
+
+        def surveyed(split: dict, source: BinaryIO) -> dict:
+            header = text_format.fields(text_format.header_record(source))
+            split |= {"header": header, "body": source.tell(), "from_plain": False, "from_quoted": False}
+            if split["end"] < split["size"]:
+                end = _line_start(source, split["end"])
+                lines = source.read(end - _line_start(source, split["start"]))
+                lines = lines[max(split["body"] - (end - len(lines)), 0) :]
+                split["from_plain"] = text_format.ends_quoted(lines)
+                split["from_quoted"] = text_format.ends_quoted(lines, starts_quoted=True)
+            try:
+                return split | {"names": naming(header, split["name"])}
+            except ValueError as error:
+                return split | {"error": str(error)}
+
+        def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                if found := [file._asdict() for file in _read_headers(folder, batch["name"].to_pylist(), text_format)]:
-                    yield pa.RecordBatch.from_pylist(found)
-
-        listed = small_frame(self.spark, [(name,) for name in names], "name STRING")
-        headers = listed.mapInArrow(read, "name STRING, size BIGINT, header ARRAY<STRING>, late BOOLEAN")
-        return [_File(name, size, tuple(header), late) for name, size, header, late in headers.collect()]
-
-    def records(self, detail_type: str, details: Mapping[tuple[str, ...], object]) -> DataFrame:
-        """One row per record: ``filename``, its ``fields`` by position, and the ``detail`` of its file's layout."""
-        described = small_frame(
-            self.spark,
-            [(file.name, "".join(file.header) if file.late else None, details[file.header]) for file in self.files],
-            f"filename STRING, late_header STRING, detail {detail_type}",
-        )
-        # Spark may take a leading blank line for the header, which leaves the true header among the records.
+                yield pa.RecordBatch.from_pylist([surveyed(*split) for split in opened([batch], folder)], schema)
+
+        schema = arrow_schema(_SURVEYED)
+        starts = f"explode(sequence(0L, greatest(size - 1, 0L), {SPLIT_BYTES}L)) AS start"
+        splits = files.rows.selectExpr("name", "size", starts)
+        splits = files.dealt(splits.selectExpr("*", f"least(start + {SPLIT_BYTES}, size) AS end"), "name", "start")
+        self.splits, measured = checkpoint_measured(splits.mapInArrow(survey, _SURVEYED), error="min(error)")
+        if measured["error"] is not None:
+            raise ValueError(measured["error"])
+
+    def column_names(self) -> set[str]:
+        """The names that any of the files has."""
+        return {name for (name,) in self.splits.select(F.explode("names")).distinct().collect()}
+
+    def read(self, schema: str, shape: Callable[[dict, pa.Table], Iterable[list]]) -> DataFrame:
+        """Parse all splits. ``shape`` turns a split and some of its records into the columns of ``schema``."""
+        folder, text_format, columns = self.files.folder, self.text_format, arrow_schema(schema)
+
+        def record_start(source: BinaryIO, offset: int, quoted: bool) -> int:
+            return _line_start(source, offset) + len(text_format.rest_of_record(source, quoted))
+
+        def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+            for split, source in opened(batches, folder):
+                end = record_start(source, split["end"], split["ends_quoted"])
+                start = source.seek(max(split["body"], record_start(source, split["start"], split["starts_quoted"])))
+                for table in text_format.tables(source.read(max(end - start, 0)), len(split["names"])):
+                    yield from (pa.table(shaped, schema=columns) for shaped in shape(split, table))
+
+        work = self.files.dealt(self._with_quoting(), "name", "start")
+        return work.mapInArrow(lambda batches: rebatched(tables(batches)), schema)
+
+    def _with_quoting(self) -> DataFrame:
+        """Whether each split starts and ends inside a quoted field.
+
+        A split keeps that state, flips it, or ends the same way however it starts. So the state follows from the
+        last split of the third kind and the number of flips since.
+        """
+        earlier = "OVER (PARTITION BY name ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        settled = "last(IF(from_plain = from_quoted, int(from_plain) + flips, NULL), true)"
         return (
-            self._fields()
-            .join(F.broadcast(described), "filename")
-            .where("late_header IS NULL OR late_header != array_join(fields, '')")
-            .drop("late_header")
+            self.splits.drop("header", "error")
+            .selectExpr("*", f"count_if(from_plain AND NOT from_quoted) {earlier} AS flips")
+            .selectExpr("*", f"(coalesce({settled} {earlier}, 0) + flips) % 2 = 1 AS starts_quoted")
+            .selectExpr("*", "IF(starts_quoted, from_quoted, from_plain) AS ends_quoted")
         )
 
-    def _fields(self) -> DataFrame:
-        if not self.files:
-            return small_frame(self.spark, [], "filename STRING, fields ARRAY<STRING>")
-        width = max(map(len, self.layouts))
-        # With one column to spare every short record is malformed, so that Spark also gives its raw text.
-        parsed = self._parse(", ".join([*(f"c{at} STRING" for at in range(width + 1)), "raw STRING"]))
-        # Splitting at LF alone copes with mixed line ends, but leaves a CR on the last field of a record.
-        fields = [rf"IF(c{at + 1} IS NULL, trim(TRAILING '\r' FROM c{at}), c{at})" for at in range(width)]
-        filled = parsed.where(r"c1 IS NOT NULL OR NOT trim(BOTH ' \t\r\n' FROM raw) <=> ''")
-        return filled.selectExpr("filename", f"array({', '.join(fields)}) AS fields")
-
-    def _parse(self, schema: str) -> DataFrame:
-        delimiter, encoding = self.text_format.delimiter, self.text_format.charset
-        options = {"sep": delimiter, "escape": '"', "columnNameOfCorruptRecord": "raw"}
-        paths = {file.name: re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.folder}/{file.name}") for file in self.files}
-        cores, parts = self.spark.sparkContext.defaultParallelism, []
-        largest_whole = median([*LARGE_FILE_BYTES, 2.5 * sum(file.size for file in self.files) / cores])
-        if large := {file.name for file in self.files if file.size > largest_whole}:
-            records, irregular = split_records(self.spark, [paths[name] for name in large], delimiter, encoding)
-            parts.append(records.select("filename", F.inline(F.array(F.from_csv("text", schema, options)))))
-            large -= irregular
-        if whole := [path for name, path in paths.items() if name not in large]:
-            reader = self.spark.read.options(**options, encoding=encoding, header=True, multiLine=True, lineSep="\n")
-            with overridden(self.spark, batched_listing(self.spark)):
-                parsed = reader.csv(whole, schema)
-            parts.append(parsed.withColumn("filename", percent_decode("_metadata.file_name")))
-        return union_batches(parts)
-
-
-def _scans(spark: SparkSession, folder: str, names: Sequence[str] | None, text_format: TextFormat) -> Iterator[_Scan]:
-    if names is None:
-        names = [entry.name for entry in files.list_files(folder)]
-    for start in range(0, max(len(names), 1), FILES_PER_SCAN):
-        yield _Scan(spark, folder, names[start : start + FILES_PER_SCAN], text_format)
-
 
 def scan_delimited(
-    spark: SparkSession,
-    folder: str,
+    files: Manifest,
     types: Mapping[str, str] | None = None,
     text_format: TextFormat = TextFormat(),
-    names: Sequence[str] | None = None,
+    rename: Callable[[str], str] = snake_case,
+    lenient: Container[str] = (),
 ) -> DataFrame:
-    """Read the files of a folder, or only those in ``names``, into one table with each row's ``filename``.
+    """Read files into one table with each row's ``filename``. Invalid bytes are read as U+FFFD.
 
-    Columns are matched by snake_case header. Those in ``types`` get that type and are null where a file
-    lacks them; any others are kept as text. Without ``types``, all are inferred from all values.
+    Columns are matched by their header, after ``rename``. Those in ``types`` get that type and are null where a
+    file or a short record lacks them; any others are kept as text. Fields beyond the header are ignored. Without
+    ``types``, all are inferred from all values. For ``lenient`` columns, see ``parse_field``.
     """
-    inferred = types is None
-    if inferred:
-        types = infer_column_types(infer_file_schemas(spark, folder, text_format, names))
-    return union_batches(_typed_rows(scan, types, inferred) for scan in _scans(spark, folder, names, text_format))
-
-
-def _typed_rows(scan: _Scan, types: Mapping[str, str], exponents: bool) -> DataFrame:
-    layouts = {header: column_names(header, origin, types) for header, origin in scan.layouts.items()}
-    extra = sorted({name for names in layouts.values() for name in names} - {*types, "filename"})
-    columns = {**types, **dict.fromkeys(extra, "string")}
-    positions = {
-        header: [names.index(name) + 1 if name in names else None for name in columns]
-        for header, names in layouts.items()
-    }
-    placed = [f"try_element_at(fields, get(detail, {at}))" for at in range(len(columns))]
-    return (
-        scan.records("ARRAY<INT>", positions)
-        .selectExpr("filename", *placed)
-        .toDF("filename", *columns)
-        .select("filename", *(parse_field(name, data_type, exponents) for name, data_type in columns.items()))
-    )
+    if types is None:
+        types = lenient = infer_column_types(infer_file_schemas(files, text_format))
+    scan = _Scan(files, text_format, lambda header, origin: column_names(header, origin, types, rename))
+    columns = {**types, **dict.fromkeys(sorted(scan.column_names() - {*types, "filename"}), "string")}
 
+    def by_name(split: dict, table: pa.Table) -> Iterator[list]:
+        fields, missing = dict(zip(split["names"], table.columns)), pa.nulls(len(table), pa.string())
+        yield [pa.repeat(split["name"], len(table)), *(fields.get(name, missing) for name in columns)]
 
-def infer_file_schemas(
-    spark: SparkSession, folder: str, text_format: TextFormat = TextFormat(), names: Sequence[str] | None = None
-) -> DataFrame:
+    texts = scan.read(", ".join(f"{sqltext.identifier(name)} STRING" for name in ("filename", *columns)), by_name)
+    return texts.select("filename", *(parse_field(name, kind, name in lenient) for name, kind in columns.items()))
+
+
+def infer_file_schemas(files: Manifest, text_format: TextFormat = TextFormat()) -> DataFrame:
     """For every file and header field: its column name, the type that holds all its values, and how full it is."""
-    return union_batches(_profile(scan) for scan in _scans(spark, folder, names, text_format))
 
+    def by_position(split: dict, table: pa.Table) -> Iterator[list]:
+        for place in range(len(split["names"])):
+            values = table[place] if place < table.num_columns else pa.nulls(len(table), pa.string())
+            yield [pa.repeat(split["name"], len(table)), pa.repeat(place + 1, len(table)), values]
 
-def _profile(scan: _Scan) -> DataFrame:
+    scan = _Scan(files, text_format, lambda header, _: list(map(snake_case, header)))
     values = (
-        scan.records("INT", {header: len(header) for header in scan.layouts})
-        .selectExpr("filename", "posexplode(slice(fields, 1, detail)) AS (place, value)")
-        .select("filename", F.expr("place + 1 AS position"), narrowest_type("value").alias("kind"))
+        scan.read("filename STRING, position INT, value STRING", by_position)
+        .withColumn("kind", narrowest_type("value"))
         .groupBy("filename", "position")
         .agg(F.expr("max(kind) AS kind"), F.expr("count_if(kind > 0) AS filled"), F.expr("count(*) AS records"))
     )
-    named = {header: [snake_case(field) for field in header] for header in scan.layouts}
-    listed = [(file.name, file.header, named[file.header]) for file in scan.files]
     headers = (
-        small_frame(scan.spark, listed, "filename STRING, headers ARRAY<STRING>, names ARRAY<STRING>")
-        .selectExpr("filename", "names", "posexplode(headers) AS (place, header)")
-        .selectExpr("filename", "place + 1 AS position", "header", "names[place] AS column_name")
+        scan.splits.where("start = 0")
+        .selectExpr("name AS filename", "names", "posexplode(header) AS (place, field)")
+        .selectExpr("filename", "place + 1 AS position", "field AS header", "names[place] AS column_name")
     )
     return headers.join(values, ["filename", "position"], "left").selectExpr(
         *headers.columns,

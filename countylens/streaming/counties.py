@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from countylens.functions.numbers import finite_sum
 from countylens.plans.counties import county_profiles
 from countylens.plans.features import FEATURE_COLUMNS, join_conformed
-from countylens.plans.matching import MATCH_KEY, PLACE, gazetteer, state_names, with_match_key
+from countylens.plans.matching import PLACE, census_names, spelling_totals, state_names
 from countylens.plans.models import LOAN_AMOUNTS
 from countylens.sinks.table import StoredTable
 from countylens.sinks.warehouse import GOLD, SILVER, Warehouse
@@ -41,15 +41,16 @@ def track_county_features(loans: DataFrame, tables: Tables, warehouse: Warehouse
     """Keep the gold view ``live_county_features`` current, from its first batch on.
 
     What does not depend on loans is joined once per start, from ``tables``, and stored by match key.
-    The totals of the places are stored with their keys, so a new spelling matches like any other.
+    The totals per state name and spelling are stored with their keys, so a new spelling matches like any other.
     """
     profiles = warehouse.table(SILVER, "live_county_profiles")
-    profiles.replace(join_conformed([gazetteer(tables), *county_profiles(tables)]))
+    profiles.replace(join_conformed([census_names(tables["census_estimates"]), *county_profiles(tables)]))
     lending = warehouse.table(SILVER, "live_place_totals")
-    joined = f"{lending.name} JOIN {profiles.name} USING ({', '.join(MATCH_KEY)})"
+    joined = f"{lending.name} JOIN {profiles.name} USING (state_name, match_key)"
 
     def store(places: DataFrame, _: int) -> None:
-        lending.replace(with_match_key(places))
+        spellings = spelling_totals(places, tables["state_crosswalk"], ["current_approval_amount"])
+        lending.replace(spellings.selectExpr("* EXCEPT (match_keys)", "explode_outer(match_keys) AS match_key"))
         if not warehouse.spark.catalog.tableExists(warehouse.name(GOLD, LIVE_FEATURES)):
             warehouse.define_view(GOLD, LIVE_FEATURES, f"SELECT {', '.join(FEATURE_COLUMNS)} FROM {joined}")
 

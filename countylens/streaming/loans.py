@@ -23,21 +23,25 @@ from countylens.regression.moments import centred_moments, collect_cells
 from countylens.regression.ols import Fit
 from countylens.sinks.table import StoredTable
 from countylens.sinks.warehouse import Warehouse
-from countylens.sources.delimited import FILES_PER_SCAN
 from countylens.streaming.runner import Schedule, file_stream
 
 
 def watch_loan_files(
-    warehouse: Warehouse, landing: Landing, schedule: Schedule, files_per_batch: int = FILES_PER_SCAN
+    warehouse: Warehouse, landing: Landing, schedule: Schedule, files_per_batch: int = 20_000
 ) -> StreamingQuery:
     """Load loan files into bronze as they land.
 
     The stream carries file names only, at most ``files_per_batch`` at a time; the load reads the files.
-    A batch that is replayed after a stop finds its files in the table and adds nothing.
+    A batch that is replayed after a stop finds its files in the ledger and adds nothing. Spark announces no
+    file whose name starts with an underscore or a dot; those are picked up at the start and with every batch.
     """
+    spark, unannounced = warehouse.spark, F.col("name").rlike("^[_.]")
     loans_table(warehouse)
+    landed = landing.files(spark, LOANS)
+    if (waiting := landed.narrowed(landed.rows.where(unannounced))).count:
+        load_new_loans(warehouse, landing, waiting)
     names = (
-        file_stream(warehouse.spark, files_per_batch)
+        file_stream(spark, files_per_batch)
         .format("binaryFile")
         .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
         .load(landing.folder(LOANS))
@@ -45,7 +49,9 @@ def watch_loan_files(
     )
 
     def store(batch: DataFrame, _: int) -> None:
-        load_new_loans(warehouse, landing, [row.name for row in batch.collect()])
+        files = landing.files(spark, LOANS)
+        offered = files.rows.join(batch, "name", "left_semi").union(files.rows.where(unannounced))
+        load_new_loans(warehouse, landing, files.narrowed(offered))
 
     return schedule.start(names, store)
 

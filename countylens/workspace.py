@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
-import tempfile
+import os
+import threading
 import time
 import uuid
 from typing import Any
@@ -14,20 +15,30 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+_choosing_folder = threading.Lock()
 
-def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _own_folder(spark: SparkSession, purpose: str) -> str:
+    """A folder in the catalog's warehouse or, for a session within one machine, under ``COUNTYLENS_WORK_DIR``."""
+    root = spark.conf.get("spark.sql.warehouse.dir")
+    if _is_local(spark):
+        root = os.environ.get("COUNTYLENS_WORK_DIR", root)
+    return f"{root.rstrip('/')}/{purpose}"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if not context.master.startswith("local"):
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get("spark.checkpoint.dir", None)
+            if folder is None and not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-            folder = tempfile.mkdtemp(prefix="countylens-")
-        context.setCheckpointDir(folder)
+            context.setCheckpointDir(folder or _own_folder(spark, "countylens-checkpoints"))
     return context.getCheckpointDir()
 
 
@@ -70,7 +81,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, job: str, parent: str | None = None):
         self.spark = spark
-        self.folder = fresh_folder(spark, job, parent)
+        self.folder = fresh_folder(spark, job, parent or _own_folder(spark, "countylens-outputs"))
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``rows`` as a Parquet table and return it as stored."""

@@ -2,6 +2,8 @@
 
 import os
 from datetime import UTC, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -9,10 +11,11 @@ from countylens.ingest.bronze import import_tables, load_bronze
 from countylens.ingest.current import CurrentLoans
 from countylens.ingest.editions import load_edition
 from countylens.ingest.landing import Landing
-from countylens.ingest.loans import KEYLESS_LOANS, LOANS, load_new_loans, loaded_rows
+from countylens.ingest.loans import KEYLESS_LOANS, LOADED_FILES, LOANS, load_new_loans, loaded_rows
 from countylens.ingest.wages import KEYLESS_WAGES, REJECTED_MEMBERS, WAGES, load_wages, unpack_wages
+from countylens.sinks import keyed
 from countylens.sinks.table import StoredTable
-from countylens.sinks.warehouse import BRONZE, SILVER
+from countylens.sinks.warehouse import BRONZE
 from countylens.sources.tables import Tables
 from tests.support import arrow_table, assert_same_rows, loan, rows_of, write_files, write_source, zipped
 
@@ -24,7 +27,7 @@ def wage_archive(*records):
 
 @pytest.fixture
 def landing(tmp_path):
-    return Landing(str(tmp_path / "landing"))
+    return Landing(write_files(tmp_path / "landing", {}))
 
 
 def test_each_loan_file_is_loaded_once(spark, warehouse, landing, tmp_path):
@@ -107,10 +110,72 @@ def test_the_newest_edition_replaces_the_table_unless_it_is_appended(warehouse,
     contents = {"old.csv": "FIPS\n1\n", "new.csv": "FIPS,RUCC_2013,Note\n01001,NA,007\n"}
     folder = write_files(landing.folder(name), contents)
     os.utime(f"{folder}/old.csv", (0, 0))
-    for append, copies in ((False, 1), (False, 1), (True, 2)):
+    old, new = (1, None, None), (1001, None, "007")
+    for append, expected in ((False, [new]), (False, [new]), (True, [new, old, new]), (True, [new, old, new])):
         load_edition(warehouse, landing, name, append)
-        stored = warehouse.read(BRONZE, name).select("fips", "rucc_2013", "note")
-        assert rows_of(stored) == [(1001, None, "007")] * copies
+        assert_same_rows(warehouse.read(BRONZE, name).select("fips", "rucc_2013", "note"), expected)
+
+
+@pytest.mark.parametrize(
+    "name, text, expected",
+    [
+        ("census_estimates", "SumLev,STATE\n050,01\n", {"state": 1, "sumlev": "050"}),
+        ("area_titles", 'area_fips,area_title\r\n01001," A, B"\r\n', {"area_fips": "01001", "area_title": " A, B"}),
+        (
+            "election_results",
+            "year,county_fips,party,candidatevotes,version\n2016,1001.0,NA,many,07\n",
+            {"year": 2016, "county_fips": "1001.0", "version": "07"},
+        ),
+    ],
+)
+def test_editions_keep_codes_as_text_and_lower_case_their_headers(warehouse, landing, name, text, expected):
+    write_files(landing.folder(name), {"edition.csv": text})
+    load_edition(warehouse, landing, name)
+    (row,) = warehouse.read(BRONZE, name).collect()
+    assert {column: value for column, value in row.asDict().items() if value is not None} == expected
+
+
+def test_a_missing_landing_folder_is_an_error(warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        load_bronze(warehouse, Landing(str(tmp_path / "nothing")))
+
+
+def spoil(paths):
+    """Overwrite files with bytes that no reader accepts, but keep their size and time."""
+    for path in paths:
+        before = path.stat()
+        path.write_bytes(b"a,a\n".ljust(before.st_size)[: before.st_size])
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def test_a_second_load_reads_no_delivery_and_no_stored_row(warehouse, landing):
+    write_files(landing.folder(LOANS), {"a.csv": "LoanNumber,JobsReported\n1,3.0\n2,3.5\n3.0,1\n", "empty.csv": ""})
+    write_files(landing.folder(WAGES), {"a.zip": wage_archive("01001,5,10,2019,A,1")})
+    load_new_loans(warehouse, landing)
+    load_wages(warehouse, landing)
+    assert_same_rows(warehouse.read(BRONZE, LOANS).select("loan_number", "jobs_reported"), [(1, 3), (2, None)])
+    assert_same_rows(warehouse.read(BRONZE, LOADED_FILES).select("name"), [("a.csv",), ("empty.csv",)])
+
+    def stored_files():
+        tables = (warehouse.read(BRONZE, name) for name in (LOANS, WAGES))
+        return {Path(urlparse(file).path) for table in tables for file in table.inputFiles()}
+
+    before = stored_files()
+    spoil([*before, *Path(landing.root).glob("*/*")])
+    assert load_new_loans(warehouse, landing) == [] and load_wages(warehouse, landing) == (0, 0)
+    assert stored_files() == before
+
+
+def test_an_older_archive_that_is_loaded_late_still_loses(warehouse, landing):
+    both_years = wage_archive("01001,5,10,2019,A,1", "01001,5,10,2020,A,1")
+    folder = write_files(landing.folder(WAGES), {"new.zip": both_years})
+    load_bronze(warehouse, landing, years=[2019])
+    assert warehouse.table(BRONZE, WAGES).count() == 1
+    write_files(folder, {"old.zip": wage_archive("01001,5,10,2019,A,9", "01003,5,10,2019,A,9")})
+    os.utime(f"{folder}/old.zip", (0, 0))
+    load_wages(warehouse, landing)
+    stored = warehouse.read(BRONZE, WAGES).select("area_fips", "year", "total_annual_wages")
+    assert_same_rows(stored, [("01001", 2019, 1), ("01001", 2020, 1), ("01003", 2019, 9)])
 
 
 def test_all_loads_together(spark, warehouse, landing, tmp_path):
@@ -131,24 +196,34 @@ def test_all_loads_together(spark, warehouse, landing, tmp_path):
 
 
 def test_current_loans_tell_what_a_batch_did(spark, warehouse):
-    current = CurrentLoans(warehouse.table(SILVER, "current_loans"))
+    current = CurrentLoans(warehouse, in_order=True)
     earlier = datetime(2020, 1, 1, tzinfo=UTC)
     first = [loan(1, loan_status="Active"), loan(2, loan_status="Active"), loan(2)]
     second = [loan(1, loaded_at=earlier), loan(3)]
     for number, batch in ((1, first), (2, second), (2, second)):
-        current.merge(spark.createDataFrame(arrow_table(LOANS, batch)), number, in_order=True)
+        current.merge(spark.createDataFrame(arrow_table(LOANS, batch)), number)
     changes = current.changes(2).select("loan_number", "loan_status", "action")
     assert_same_rows(changes, [(1, None, "updated"), (2, "Active", "kept"), (3, None, "inserted")])
 
 
-def test_only_partitions_with_a_changed_loan_are_rewritten(spark, warehouse):
-    current = CurrentLoans(warehouse.table(SILVER, "current_loans"))
+def test_a_merge_writes_only_its_own_batch(spark, warehouse):
+    current = CurrentLoans(warehouse)
     stale, restated = loan(1, loaded_at=datetime(2020, 1, 1, tzinfo=UTC)), loan(3, filename="second.csv")
     batches, stored_files = ([loan(1), loan(2)], [loan(3)], [stale, loan(2)], [restated, loan(4)]), []
     for number, batch in enumerate(batches):
         current.merge(spark.createDataFrame(arrow_table(LOANS, batch)), number)
         stored_files.append(set(current.read().inputFiles()))
-    assert stored_files[0] < stored_files[1] == stored_files[2]
-    assert stored_files[3] & stored_files[2] == stored_files[0]
+    assert stored_files[0] < stored_files[1] < stored_files[2] < stored_files[3]
+    assert current.table.deltas.count() == sum(map(len, batches))
     history = current.read().select("loan_number", "first_batch", "last_batch")
     assert_same_rows(history, [(1, 0, 0), (2, 0, 0), (3, 1, 3), (4, 3, 3)])
+
+
+def test_compaction_folds_small_deltas_and_spares_large_ones(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_DELTAS", 3)
+    current = CurrentLoans(warehouse, in_order=True)
+    for number, batch in enumerate([map(loan, range(20)), [loan(0)], [loan(20)], [loan(0), loan(20)]]):
+        current.merge(spark.createDataFrame(arrow_table(LOANS, batch)), number)
+    assert current.table.deltas.partitions() == [0, 4]
+    history = current.read().select("loan_number", "first_batch", "last_batch")
+    assert_same_rows(history, [(0, 0, 3), *((number, 0, 0) for number in range(1, 20)), (20, 2, 3)])

@@ -147,7 +147,7 @@ def test_pivot_tells_similar_texts_apart_even_after_storage(spark):
 def test_completeness_counts_nan_but_not_empty_text(spark):
     rows = spark.createDataFrame([("", math.nan), (None, None), ("x", 0.0), ("x", 1.0)], "a STRING, b DOUBLE")
     expected = [("a", 4, 1, False), ("b", 4, 2, False), ("log_b", 4, 3, False), ("any", 4, 3, False)]
-    assert_same_rows(check_complete(rows, {"log_b": "ln(b)"}), expected)
+    assert_same_rows(check_complete(rows, {"log_b": F.ln("b")}), expected)
 
 
 def test_correlations_are_pairwise_and_ignore_a_large_offset(spark):

@@ -6,7 +6,7 @@ import pytest
 from countylens import cli, project
 from countylens.ingest.landing import Landing
 from countylens.plans.layers import published_features
-from countylens.sinks.warehouse import GOLD
+from countylens.sinks.warehouse import BRONZE, GOLD
 from tests.brute_force import county_regression
 from tests.support import assert_same_rows, write_files
 
@@ -36,10 +36,26 @@ def test_from_raw_files_to_the_robust_model(data_root, warehouse, command, tmp_p
     first, second = (pd.read_parquet(path) for path in output.glob("*/coefficients"))
     for written in (first, second):
         assert_same_rows(written.itertuples(index=False), expected.coefficient_rows(robust=True), 1e-7)
+    assert all(len(list(output.glob(f"*/{name}"))) == 2 for name in ("summary", "variance_inflation", "assumptions"))
+    command("report", "loan_quality_checks", "--output", output)
+    assert {path.name for path in output.glob("loan_quality_checks_*/*")} == {"loans", "result"}
     assert "county_votes" in command("transform", "county_votes")
     assert "in_features" in command("report", "loan_dollar_reconciliation")
 
 
+def test_a_report_publishes_into_the_named_warehouse(spark, data_root, warehouse, command):
+    command("report", "build_layers", "--source", data_root / "sf0.001")
+    assert spark.catalog.tableExists(warehouse.name(GOLD, "county_features"))
+
+
+def test_any_delimited_files_load_with_inferred_types(warehouse, command, tmp_path):
+    write_files(tmp_path / "rates", {"a.txt": "RateId;Rate;Note\n1;2.5;x\n2;3;NA\n"})
+    command("load", tmp_path, "rates", "--delimiter", ";")
+    stored = warehouse.read(BRONZE, "rates").drop("filename")
+    assert stored.dtypes == [("rate_id", "bigint"), ("rate", "double"), ("note", "string")]
+    assert_same_rows(stored, [(1, 2.5, "x"), (2, 3.0, None)])
+
+
 def test_a_failed_stage_stops_the_later_ones(spark, warehouse, tmp_path):
     landing = Landing(str(tmp_path))
     write_files(landing.folder("loans"), {"bad.csv": "LoanNumber,loan_number\n1,1\n"})

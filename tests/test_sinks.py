@@ -55,6 +55,18 @@ def test_a_failed_replace_keeps_the_table(table, rows):
     assert rows_of(table.read()) == [(1, 1, 1, "a")]
 
 
+def test_a_replace_stopped_between_its_catalog_changes_leaves_a_readable_table(warehouse, table, rows, monkeypatch):
+    table.replace(rows((1, 1, 1, "a")))
+
+    def stop(_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(StoredTable, "_succeed", stop)
+        table.replace(rows(("x", 1), schema="other STRING, part INT"), "part")
+    assert rows_of(warehouse.read(SILVER, "things")) == [("x", 1)]
+
+
 def test_append_goes_by_name_and_keeps_repeats(table, rows):
     for _ in range(2):
         table.append(rows((1, "a"), schema="key INT, note STRING"))

@@ -7,35 +7,39 @@ import zipfile
 
 import pytest
 
+from countylens import files
+from countylens.files import Manifest
 from countylens.sources import archives, delimited
 from countylens.sources.catalog_pages import listed_files
-from countylens.sources.delimited import TextFormat, infer_file_schemas, scan_delimited
-from countylens.sources.large_files import split_records
+from countylens.sources.delimited import infer_file_schemas, scan_delimited
+from countylens.sources.records import TextFormat
 from tests.support import assert_same_rows, rows_of, write_files, zipped
 
 TYPES = {"item_id": "bigint", "note": "string"}
 
 
 @pytest.fixture(params=["whole", "split"])
-def either_way(request, spark, monkeypatch):
-    """Runs a test twice: with one task per file, and with every file counted as large and cut into pieces."""
+def either_way(request, monkeypatch):
+    """Runs a test twice: with one split per file, and with every file cut into splits shorter than its records."""
     if request.param == "split":
-        monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", (0, 0))
-        spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        monkeypatch.setattr(delimited, "SPLIT_BYTES", 13)
 
 
-def test_columns_match_by_name_whatever_the_dirt(spark, tmp_path, either_way):
+@pytest.fixture
+def landed(spark, tmp_path):
+    return lambda contents: Manifest.of(spark, write_files(tmp_path / "in box", contents))
+
+
+def test_columns_match_by_name_whatever_the_dirt(landed, either_way):
     contents = {
         "a b+c%20.csv": b'\xef\xbb\xbf"ItemID",Note\r\n1,"x\r\ny"\r\n\r\n2,"a""b"\n3\r\n  \r\n,\r\n'
         b"4,caf\xe9,surplus,more\r\n",
         "[b]{1}*.csv": b"\r\n\nNote,Extra Field,ITEM_ID\n# not a comment,007,5\n N/A,N/A,six",
         "empty.csv": b"",
         "header.csv": b"ItemID,Note",
-        "_in_progress": b"ItemID\n9",
+        "c.csv._COPYING_": b"ItemID\n9",
     }
-    table = scan_delimited(spark, write_files(tmp_path / "in box", contents), TYPES)
+    table = scan_delimited(landed(contents), TYPES)
     assert table.columns == ["filename", "item_id", "note", "extra_field"]
     first = [(1, "x\r\ny"), (2, 'a"b'), (3, None), (None, None), (4, "caf\N{REPLACEMENT CHARACTER}")]
     second = [(5, "# not a comment", "007"), (None, " N/A", None)]
@@ -59,45 +63,79 @@ def random_files(count, records):
     return contents, rows
 
 
-def test_any_written_record_is_read_back(spark, tmp_path, monkeypatch, either_way):
-    monkeypatch.setattr(delimited, "FILES_PER_SCAN", 7)
-    monkeypatch.setattr(delimited, "_DIRECT_HEADER_READS", 5)
+def test_any_written_record_is_read_back(landed, either_way):
     contents, rows = random_files(12, 200)
-    assert_same_rows(scan_delimited(spark, write_files(tmp_path, contents), dict.fromkeys("abcd", "string")), rows)
+    assert_same_rows(scan_delimited(landed(contents), dict.fromkeys("abcd", "string")), rows)
 
 
-def test_long_fields_and_stray_quotes(spark, tmp_path, either_way):
+def test_long_fields_and_stray_quotes(landed, either_way):
     story = "a line\n" * 500
     contents = {"long.csv": f'ItemID,Note\n1,"{story}"\n2,end', "stray.csv": 'ItemID,Note\n3,5" pipe\n4,"a\nb"\n'}
     expected = [("long.csv", 1, story), ("long.csv", 2, "end"), ("stray.csv", 3, '5" pipe'), ("stray.csv", 4, "a\nb")]
-    assert_same_rows(scan_delimited(spark, write_files(tmp_path, contents), TYPES), expected)
-    assert split_records(spark, [str(tmp_path)], ",", "UTF-8")[1] == {"stray.csv"}
+    assert_same_rows(scan_delimited(landed(contents), TYPES), expected)
+
+
+def test_faulty_text_reads_the_same_at_any_size(landed, either_way):
+    contents = {
+        "bytes.csv": b"ItemID,Note\n1,a\xed\xa0\x80b\n\xef\xbb\xbf2,marked\n",
+        "cut.csv": 'ItemID,Note\n3,"never closed\n',
+        "late.csv": "\nItemID,Note\nItemID,Note\n",
+        "returns.csv": 'ItemID,Note\r\n4,"kept\r"\r\n5,lone\r\x1br\n',
+    }
+    expected = [(1, "a\ufffd\ufffd\ufffdb"), (None, "marked"), (3, "never closed\n"), (None, "Note"), (4, "kept\r")]
+    assert_same_rows(scan_delimited(landed(contents), TYPES).drop("filename"), [*expected, (5, "lone\r\x1br")])
+
+
+def test_random_text_is_parsed_like_the_standard_library_does(landed, either_way):
+    chance, contents, expected = random.Random(5), {}, []
+    for number in range(40):
+        body = "".join(chance.choices(["x", "x", ",", '"', '""', "x\n", ",\r\n", '"\nx'], k=60))
+        contents[f"{number}.csv"] = f'"a\n",b,c\nx{body}'
+        records = csv.reader(io.StringIO(f"x{body}", newline=""))
+        expected += [(f"{number}.csv", *[field or None for field in [*record, "", ""][:3]]) for record in records]
+    assert_same_rows(scan_delimited(landed(contents), dict.fromkeys(["a_", "b", "c"], "string")), expected)
+
+
+def test_files_of_any_name_are_read_and_markers_reported(landed, caplog):
+    names, markers = ["_a.csv", ".b.csv", "loans 12:30.csv", "c.csv.gz"], ["_SUCCESS", ".b.csv.crc"]
+    with caplog.at_level("INFO", "countylens"):
+        found = scan_delimited(landed(dict.fromkeys(names + markers, "ItemID\n1")), TYPES)
+    assert_same_rows(found, [(name, 1, None) for name in names])
+    assert all(marker in caplog.text for marker in markers)
+
+
+def test_a_path_without_a_scheme_lies_in_the_default_file_system(spark):
+    assert files.qualified(spark, "/data/in box") == "file:/data/in box"
+    other = spark.newSession()
+    other.conf.set("fs.defaultFS", "viewfs://store")
+    other.conf.set("fs.viewfs.mounttable.store.link./data", "file:///")
+    assert files.qualified(other, "/data/in box") == "viewfs://store/data/in box"
 
 
 @pytest.mark.parametrize("encoding", ["latin-1", "windows-1252"])
-def test_other_charsets_and_delimiters(spark, tmp_path, either_way, encoding):
-    folder = write_files(tmp_path, {"a.txt": "NOTE|ITEM_ID\nDoña Ana, NM|01\n".encode("latin-1")})
-    table = scan_delimited(spark, folder, TYPES, TextFormat("|", encoding))
+def test_other_charsets_and_delimiters(landed, either_way, encoding):
+    folder = landed({"a.txt": "NOTE|ITEM_ID\nDoña Ana, NM|01\n".encode("latin-1")})
+    table = scan_delimited(folder, TYPES, TextFormat("|", encoding))
     assert rows_of(table) == [("a.txt", 1, "Doña Ana, NM")]
 
 
-def test_colliding_headers_name_their_file(spark, tmp_path):
+def test_colliding_headers_name_their_file(landed):
     with pytest.raises(ValueError, match="bad.csv: headers 'ItemID' and 'item id' both name the column 'item_id'"):
-        scan_delimited(spark, write_files(tmp_path, {"bad.csv": "ItemID,item id\n1,2"}), TYPES)
+        scan_delimited(landed({"bad.csv": "ItemID,item id\n1,2"}), TYPES)
 
 
 def test_a_missing_folder_is_an_empty_table(spark, tmp_path):
-    assert rows_of(scan_delimited(spark, str(tmp_path / "nothing"), TYPES)) == []
+    assert rows_of(scan_delimited(Manifest.of(spark, str(tmp_path / "nothing")), TYPES)) == []
 
 
-def test_types_are_inferred_from_all_values(spark, tmp_path):
+def test_types_are_inferred_from_all_values(landed):
     contents = {
         "a.csv": f"Whole,Huge,Mixed,Text,Nothing\n007,{2**63},1,1,NA\n-1,1,2.5e-3,\"1,000\"\n",
         "b.csv": "Whole\n1.5\n",
         "header.csv": "LoanNumber\n",
         "empty.csv": "",
     }
-    folder = write_files(tmp_path, contents)
+    folder = landed(contents)
     expected = [
         ("a.csv", 1, "Whole", "whole", "bigint", 2, 0),
         ("a.csv", 2, "Huge", "huge", "double", 2, 0),
@@ -107,16 +145,16 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
         ("b.csv", 1, "Whole", "whole", "double", 1, 0),
         ("header.csv", 1, "LoanNumber", "loan_number", "empty", 0, 0),
     ]
-    assert_same_rows(infer_file_schemas(spark, folder), expected)
-    inferred = scan_delimited(spark, folder).select("whole", "mixed", "text")
+    assert_same_rows(infer_file_schemas(folder), expected)
+    inferred = scan_delimited(folder).select("whole", "mixed", "text")
     assert_same_rows(inferred, [(7.0, 1.0, "1"), (-1.0, 0.0025, "1,000"), (1.5, None, None)])
 
 
-def unpack(spark, folder, **options):
-    return archives.unpack_archives(archives.list_archives(spark, folder), folder, "[0-9]{5}", list(TYPES), **options)
+def unpack(folder, **options):
+    return archives.unpack_archives(folder, "[0-9]{5}", list(TYPES), **options)
 
 
-def test_broken_members_are_reported_and_skipped_whole(spark, tmp_path):
+def test_broken_members_are_reported_and_skipped_whole(landed):
     members = {
         "01001 first.csv": "note,item_id,size_code\n\"a\nb\",1,07\n\nshort\n",
         "12345/": "",
@@ -130,7 +168,7 @@ def test_broken_members_are_reported_and_skipped_whole(spark, tmp_path):
     }
     damaged = zipped({"02001.csv": "item_id\n9999\n"}, zipfile.ZIP_STORED).replace(b"9999", b"9990")
     contents = {"a+ b.zip": zipped(members), "damaged.zip": damaged, "page.zip": "<html>", "void.zip": ""}
-    unpacked = unpack(spark, write_files(tmp_path, contents))
+    unpacked = unpack(landed(contents))
 
     records = archives.archive_records(unpacked, TYPES, archives.extra_columns(unpacked)).drop("landed_at")
     origin = ("a+ b.zip", "01001 first.csv")
@@ -142,16 +180,53 @@ def test_broken_members_are_reported_and_skipped_whole(spark, tmp_path):
     assert all(error for *_, error in rejects)
 
 
-def test_a_large_archive_is_shared_among_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(archives, "_MEMBER_BYTES_IN_MEMORY", 10)
+def test_a_large_archive_is_shared_among_tasks(landed):
     members = {f"{code:05}.csv": f"item_id\n{code}\n" for code in range(200)}
-    folder = write_files(tmp_path, {"large.zip": zipped(members)})
-    unpacked = unpack(spark, folder, split_bytes=500).selectExpr("int(item_id)", "spark_partition_id()")
+    folder = landed({"large.zip": zipped(members)})
+    unpacked = unpack(folder, bundle_bytes=100).selectExpr("int(item_id)", "spark_partition_id()")
     items, tasks = zip(*rows_of(unpacked))
     assert sorted(items) == list(range(200))
     assert len(set(tasks)) > 1
 
 
+def test_corrupt_compression_and_a_cut_archive_spare_the_other_members(landed):
+    members = {"00001.csv": "item_id\n" + "1234567\n" * 50, "00002.csv": "item_id,Size,size\n2,a,b\n"}
+    contents = {"cut.zip": zipped(members)[5:]}
+    for name, method in (("bzip2.zip", zipfile.ZIP_BZIP2), ("lzma.zip", zipfile.ZIP_LZMA)):
+        whole = zipped(members, method)
+        contents[name] = whole[:48] + b"\xff" * 8 + whole[56:]
+    unpacked = unpack(landed(contents))
+    assert_same_rows(archives.archive_rejects(unpacked).drop("error"), [(name, "00001.csv") for name in contents])
+    records = archives.archive_records(unpacked, TYPES, archives.extra_columns(unpacked))
+    assert rows_of(records.select("item_id", "size", "size_3")) == [(2, "a", "b")] * 3
+
+
+def test_a_failing_storage_is_no_fault_of_the_archive():
+    class Failing(io.BytesIO):
+        def read(self, _):
+            raise OSError("made to fail")
+
+    with pytest.raises(archives.StorageError):
+        archives._bundles(Failing(zipped({"00001.csv": "item_id\n1"})), "", 100)
+
+
+def test_members_may_be_long_and_very_wide(landed, monkeypatch):
+    monkeypatch.setattr(archives, "CHUNK_BYTES", 50)
+    long = "item_id,note\n" + "".join(f'{number},"two\nlines"\n' for number in range(100))
+    wide = "item_id," + ",".join(f"c{number}" for number in range(1100)) + "\n100" + ",x" * 1100
+    unpacked = unpack(landed({"a.zip": zipped({"00001.csv": long, "00002.csv": long + "1,2,3", "00003.csv": wide})}))
+    expected = [(number, "two\nlines") for number in range(100)] + [(100, None)]
+    assert_same_rows(archives.archive_records(unpacked, TYPES).select(*TYPES), expected)
+    assert len(archives.extra_columns(unpacked)) == 1100
+
+
+def test_all_html5_entities_are_decoded_once(spark):
+    html = "<a href='x&sol;y?a&copy=1&no;' title='&lpar;&amp;lpar;&apos;&fjlig;&#x41;;&period;csv'>"
+    pages = spark.createDataFrame([(1, "https://data.example", html)], "page_id BIGINT, url STRING, html STRING")
+    name = "(&lpar;'fjA;.csv"
+    assert rows_of(listed_files(pages)) == [(1, name, f"https://data.example/x/y?a&copy=1&no;/download/{name}")]
+
+
 def test_only_true_anchors_with_a_csv_title_are_listed(spark):
     html = """
         <A HREF = 'files/1' data-title="no.csv"\n TITLE="a&amp;b &#233;.csv">

@@ -7,14 +7,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from countylens.analysis.loan_size import fit_loan_size
+from countylens.ingest.bronze import BRONZE_TABLES
 from countylens.ingest.current import CurrentLoans
 from countylens.ingest.landing import Landing
+from countylens.plans.models import county_features
 from countylens.regression.covariance import classical
 from countylens.sinks.warehouse import BRONZE, GOLD, SILVER
 from countylens.sources.tables import Tables
 from countylens.streaming import counties, loans
 from countylens.streaming.runner import Schedule, loan_stream
-from tests.support import arrow_table, assert_same_rows, loan, stated, write_files
+from tests.support import arrow_table, assert_same_rows, loan, stated, write_files, write_source
 
 
 def stop_after(batch):
@@ -51,8 +53,19 @@ def test_county_features(spark, awkward, warehouse, replay):
     assert_same_rows(warehouse.read(GOLD, counties.LIVE_FEATURES), stated(awkward, "county_features"))
 
 
+def test_two_codes_of_one_state_share_their_feature_rows(spark, sample, warehouse, tmp_path):
+    given = {name: pq.read_table(f"{sample}/{name}.parquet").to_pylist() for name in BRONZE_TABLES}
+    given["state_crosswalk"] += [state | {"stusab": f"{state['stusab']}2"} for state in given["state_crosswalk"]]
+    given["loans"][::2] = [row | {"project_state": f"{row['project_state']}2"} for row in given["loans"][::2]]
+    source, feed = write_source(tmp_path, **given), Path(write_files(tmp_path / "feed", {}))
+    pq.write_table(arrow_table("loans", given["loans"]), feed / "all")
+    stream, schedule = loan_stream(spark, str(feed)), Schedule(str(tmp_path / "progress"))
+    counties.track_county_features(stream, Tables(spark, source), warehouse, schedule).awaitTermination()
+    assert_same_rows(warehouse.read(GOLD, counties.LIVE_FEATURES), county_features(spark, source))
+
+
 def test_latest_loans(awkward, warehouse, replay):
-    current, expected = CurrentLoans(warehouse.table(SILVER, "current_loans")), stated(awkward, "latest_loans")
+    current, expected = CurrentLoans(warehouse), stated(awkward, "latest_loans")
     replay(lambda stream, schedule: loans.track_latest_loans(stream, current, schedule))
     assert_same_rows(current.read().select(expected.column_names), expected)
 
@@ -84,8 +97,10 @@ def test_watched_files_are_stored_exactly_once(warehouse, tmp_path):
     write_files(landing.folder("loans"), {"a+ b%20[1].csv": "LoanNumber\n1\n1\n2\n", "empty.csv": ""})
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         loans.watch_loan_files(warehouse, landing, Schedule(progress, after_batch=stop_after(0))).awaitTermination()
-    write_files(landing.folder("loans"), {"c.csv": "LoanNumber\n2\n"})
-    for _ in range(2):
+    write_files(landing.folder("loans"), {"c 12:30.csv": "LoanNumber\n2\n"})
+    for hidden in ("_d.csv", ".e.csv"):
+        write_files(landing.folder("loans"), {hidden: "LoanNumber\n3\n"})
         loans.watch_loan_files(warehouse, landing, Schedule(progress)).awaitTermination()
     stored = warehouse.read(BRONZE, "loans").select("filename", "loan_number")
-    assert_same_rows(stored, [("a+ b%20[1].csv", 1), ("a+ b%20[1].csv", 2), ("c.csv", 2)])
+    expected = [("a+ b%20[1].csv", 1), ("a+ b%20[1].csv", 2), ("c 12:30.csv", 2), ("_d.csv", 3), (".e.csv", 3)]
+    assert_same_rows(stored, expected)
