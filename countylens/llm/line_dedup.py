@@ -20,7 +20,8 @@ from countylens.workspace import checkpoint
 _PLACE = [*KEY, "number"]
 _HASHES = (1 << 31) - 1
 # Each aggregated row carries several shingles, which spreads the cost of finding the line's buffer.
-_SHINGLES_PER_ROW = 8
+_SHINGLES_PER_ROW = 16
+_PARITY_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ class Banding:
     threshold: float = 0.8
     bands: int = 10
     rows: int = 4
-    tile: int = 256
+    tile: int = 512
     seed: int = 0
 
     @property
@@ -90,44 +91,56 @@ def find_repeated_lines(docs: DataFrame, banding: Banding = Banding()) -> Repeat
         .where("line != ''")
         .withColumn("node", F.xxhash64("line"))
     )
-    components = _similar_lines(lines.select("node", "line"), banding)
-    places = join_lookup(lines, components, ["node"], "left")
-    places = checkpoint(places.selectExpr("coalesce(component, node) AS component", *_PLACE))
+    places = checkpoint(lines.select("node", *_PLACE))
+    originals = _with_first(lines, places, "left").where("copies IS NULL OR is_first")
+    components = _similar_lines(originals.selectExpr("node", "line", "coalesce(copies, 1) AS copies"), banding)
+
+    places = join_lookup(places, components, ["node"], "left").selectExpr("coalesce(component, node) AS node", *_PLACE)
+    later = _with_first(places, places, "inner").where("NOT is_first")
+    dropped = later.groupBy(KEY).agg(F.sort_array(F.collect_set("number")).alias("dropped"))
+    return RepeatedLines(docs, Lookup.of(dropped))
+
+
+def _with_first(lines: DataFrame, places: DataFrame, how: str) -> DataFrame:
+    """To the lines whose ``node`` has several ``places``, add their number of ``copies`` and which ``is_first``."""
     firsts = (
-        places.groupBy("component")
-        .agg(F.min(F.struct(_PLACE)).alias("head"), F.count("*").alias("times"))
-        .where("times > 1")
-        .selectExpr("component", *(f"head.{name} AS first_{name}" for name in _PLACE))
+        places.groupBy("node")
+        .agg(F.min(F.struct(_PLACE)).alias("head"), F.count("*").alias("copies"))
+        .where("copies > 1")
+        .selectExpr("node", "copies", *(f"head.{name} AS first_{name}" for name in _PLACE))
     )
-    dropped = (
-        join_lookup(places, firsts, ["component"])
-        .where(" OR ".join(f"{name} != first_{name}" for name in _PLACE))
-        .groupBy(KEY)
-        .agg(F.sort_array(F.collect_set("number")).alias("dropped"))
-    )
-    return RepeatedLines(docs, Lookup.of(dropped))
+    is_first = " AND ".join(f"{name} = first_{name}" for name in _PLACE)
+    return join_lookup(lines, firsts, ["node"], how).selectExpr("*", f"{is_first} AS is_first")
 
 
 def _similar_lines(lines: DataFrame, banding: Banding) -> DataFrame:
     """The ``component`` of each ``node`` that is like another.
 
-    First each line is compared with the pivot of its bucket, which settles a family of any size in linear time.
-    Then the lines that are still apart from their pivot are compared with the bucket's other components. So the
-    components are those that comparing all pairs of each bucket would give.
+    First each line is compared with the pivot of its bucket: the line with the most copies, from which the others
+    most likely derive. That settles a family of any size in linear time. The strays, which are still apart from
+    their pivot, then meet the bucket's other components. So the components are those that all pairs would give.
     """
-    banded = checkpoint(_band_keys(lines, banding)).selectExpr("node", "explode(buckets) AS bucket")
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("pivot")).where("size > 1")
-    members = checkpoint(join_lookup(banded, shared, ["bucket"]))
-    texts = Lookup.of(join_lookup(lines, members.select("node").distinct(), ["node"], "left_semi").distinct())
+    banded = checkpoint(_band_keys(lines, banding)).selectExpr("node", "copies", "explode(buckets) AS bucket")
+    pivot = F.expr("max_by(node, shiftleft(bigint(log2(copies)), 56) + shiftrightunsigned(node, 8)) AS pivot")
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    sharing = checkpoint(join_lookup(banded, shared, ["bucket"]))
+    members = join_lookup(sharing, sharing.groupBy("bucket").agg(pivot), ["bucket"])
+    texts = Lookup.of(_among(lines, sharing).select("node", "line").distinct())
 
     to_pivots = members.where("node != pivot").selectExpr("pivot AS a", "node AS b")
     settled = Lookup.of(connected_components(_verified(to_pivots, texts, banding)))
-    further = _verified(_unsettled_pairs(members, settled, banding.tile), texts, banding)
+    unsettled = _unsettled(members, settled)
+    texts = Lookup.of(_among(texts.rows, unsettled))
+    further = _verified(_stray_pairs(unsettled, texts, banding), texts, banding)
     return connected_components(further.union(settled.rows))
 
 
+def _among(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    return join_lookup(lines, wanted.select("node").distinct(), ["node"], "left_semi")
+
+
 def _band_keys(lines: DataFrame, banding: Banding) -> DataFrame:
-    """Each distinct line's ``buckets``: a hash of each band of its MinHash signature.
+    """Each distinct line's ``copies`` and ``buckets``: a hash of each band of its MinHash signature.
 
     Lines are encoded at four bytes a character, so a shingle is cut out in constant time. It is hashed once, and
     XOR with a mask gives each further order. The masks lie far apart, so different orders pick different shingles.
@@ -142,12 +155,12 @@ def _band_keys(lines: DataFrame, banding: Banding) -> DataFrame:
     signature = [f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))" for mask in masks]
     bands = [f"xxhash64({band}, {', '.join(signature[band :: banding.bands])})" for band in range(banding.bands)]
     return (
-        lines.select("node", F.coalesce(F.encode(_folded("line"), "UTF-32"), F.lit(b"")).alias("chars"))
+        lines.select("node", "copies", F.coalesce(F.encode(_folded("line"), "UTF-32"), F.lit(b"")).alias("chars"))
         .selectExpr("*", f"greatest(length(chars) - {width - 1}, 1) AS final")
         .selectExpr("*", f"explode(sequence(1, final, {4 * _SHINGLES_PER_ROW})) AS place")
         .withColumns(hashes)
         .groupBy("node")
-        .agg(F.expr(f"array({', '.join(bands)}) AS buckets"))
+        .agg(F.expr("max(copies) AS copies"), F.expr(f"array({', '.join(bands)}) AS buckets"))
     )
 
 
@@ -155,38 +168,58 @@ def _folded(line: str) -> Column:
     return F.lower(F.make_valid_utf8(line))
 
 
-def _unsettled_pairs(members: DataFrame, settled: Lookup, tile: int) -> DataFrame:
-    """Pairs that share a bucket but no component, and of which neither is the bucket's pivot."""
-    labelled = members.where("node != pivot AND size > 2").selectExpr("bucket", "size", "node AS line", "pivot")
-    for column in ("line", "pivot"):
-        labelled = join_lookup(labelled.withColumn("node", F.col(column)), settled, ["node"], "left")
-        labelled = labelled.withColumn(f"{column}_component", F.coalesce("component", "node")).drop("node", "component")
-    labelled = checkpoint(labelled.selectExpr("*", "line_component != pivot_component AS stray"))
-    unsettled = labelled.where("stray").groupBy("bucket").agg(F.count("*").alias("strays"))
-    labelled = join_lookup(labelled, unsettled, ["bucket"])
+def _shingles(line: str, banding: Banding) -> Column:
+    return F.regexp_extract_all(_folded(line), F.lit(f"(?s)(?=(.{{{banding.shingle}}}|^.*))"))
 
-    one_of, each_of = f"pmod(line, ceil({{}} / {tile}))".format, f"explode(sequence(0, ceil({{}} / {tile}) - 1))".format
-    strays = labelled.where("stray").selectExpr(
-        "bucket", f"{one_of('strays')} AS across", f"{each_of('size')} AS down", "line AS a", "line_component AS own"
-    )
-    others = labelled.selectExpr(
-        "bucket", f"{each_of('strays')} AS across", f"{one_of('size')} AS down", "line AS b", "line_component", "stray"
+
+def _unsettled(members: DataFrame, settled: Lookup) -> DataFrame:
+    """The lines besides the pivot of each bucket that has ``strays``: their ``component``, and which are ``stray``."""
+    lines = members.where("node != pivot AND size > 2").selectExpr("bucket", "size", "node AS line", "pivot AS node")
+    lines = join_lookup(lines, settled, ["node"], "left")
+    lines = lines.selectExpr("bucket", "size", "coalesce(component, node) AS home", "line AS node")
+    lines = join_lookup(lines, settled, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
+    lines = checkpoint(lines.selectExpr("bucket", "size", "node", "component", "component != home AS stray"))
+    return join_lookup(lines, lines.where("stray").groupBy("bucket").agg(F.count("*").alias("strays")), ["bucket"])
+
+
+def _stray_pairs(unsettled: DataFrame, texts: Lookup, banding: Banding) -> DataFrame:
+    """Pairs of a stray and a line of another component in its bucket, less those that provably are not alike.
+
+    The proof is the bitmap filter of Sandes, Teodoro and Melo (2020). Each distinct shingle flips one bit of its
+    line's bitmap, so two lines differ in at least as many shingles as their bitmaps do in bits.
+    """
+    flipped = "IF(pmod(shiftright(code, 6), {}) = {}, shiftleft(1L, code & 63), 0L)".format
+    parity = [f"coalesce(bit_xor({flipped(_PARITY_WORDS, word)}), 0) AS bits_{word}" for word in range(_PARITY_WORDS)]
+    bitmaps = (
+        texts.rows.select("node", F.explode(F.array_distinct(_shingles("line", banding))).alias("shingle"))
+        .select("node", F.hash("shingle").alias("code"))
+        .groupBy("node")
+        .agg(F.count("*").alias("shingles"), *map(F.expr, parity))
     )
+    lines = join_lookup(unsettled, bitmaps, ["node"])
+
+    one_of = f"pmod(node, ceil({{}} / {banding.tile}))".format
+    each_of = f"explode(sequence(0, ceil({{}} / {banding.tile}) - 1))".format
+    strays = lines.where("stray").selectExpr("*", f"{one_of('strays')} AS across", f"{each_of('size')} AS down")
+    others = lines.selectExpr("*", f"{each_of('strays')} AS across", f"{one_of('size')} AS down")
+    differing = " + ".join(f"bit_count(x.bits_{word} ^ y.bits_{word})" for word in range(_PARITY_WORDS))
+    allowed = f"ceil({(1 - banding.threshold) / (1 + banding.threshold)}D * (x.shingles + y.shingles))"
     return (
-        strays.join(others.hint("merge"), ["bucket", "across", "down"])
-        .where("own != line_component AND (a < b OR NOT stray)")
-        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        strays.alias("x")
+        .join(others.alias("y").hint("merge"), ["bucket", "across", "down"])
+        .where(f"x.component != y.component AND (x.node < y.node OR NOT y.stray) AND {differing} <= {allowed}")
+        .selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b")
     )
 
 
 def _verified(pairs: DataFrame, texts: Lookup, banding: Banding) -> DataFrame:
     """The distinct pairs ``(a, b)`` whose exact Jaccard similarity reaches the threshold."""
-    every_shingle = F.lit(f"(?s)(?=(.{{{banding.shingle}}}|^.*))")
-    pairs = pairs.distinct()
+    # Pairs take few bytes but much time, so Spark must not merge their partitions by size.
+    pairs = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b").distinct()
     for side in ("a", "b"):
         pairs = join_lookup(pairs.withColumn("node", F.col(side)), texts, ["node"]).drop("node")
         pairs = pairs.withColumnRenamed("line", f"set_{side}")
-    sets = pairs.withColumns({name: F.regexp_extract_all(_folded(name), every_shingle) for name in ("set_a", "set_b")})
+    sets = pairs.withColumns({name: _shingles(name, banding) for name in ("set_a", "set_b")})
     similarity = "size(array_intersect(set_a, set_b)) / size(array_union(set_a, set_b))"
     # As a filter, this would be moved into the join and cut the shingles anew for each of their uses.
     return sets.selectExpr("a", f"explode(IF({similarity} >= {banding.threshold}D, array(b), NULL)) AS b")
