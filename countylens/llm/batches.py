@@ -23,15 +23,15 @@ def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_runs(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of whole texts, of about ``SLICE_BYTES`` each."""
-    return runs_within(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+def text_runs(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive runs of whole texts, of about ``size`` bytes each."""
+    return runs_within(pc.binary_length(texts).to_numpy(), size)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices with about ``SLICE_BYTES`` of ``text`` each."""
+def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices with about ``size`` bytes of ``text`` each."""
     for batch in batches:
-        for run in text_runs(batch["text"]):
+        for run in text_runs(batch["text"], size):
             yield batch[run]
 
 
@@ -43,6 +43,12 @@ def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of some texts end to end, as numbers, and the offsets that part the texts."""
+    codes = np.frombuffer(byte_view(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    return codes, offsets_of(pc.utf8_length(texts).to_numpy())
+
+
 def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary per run of ``values``. Spark moves these far more cheaply than arrays."""
     bounds = pa.py_buffer((offsets * values.itemsize).astype(np.int32))
@@ -78,12 +84,14 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def packed_per_text(derive: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], text: Column) -> Column:
+def packed_per_text(
+    derive: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], text: Column, size: int = SLICE_BYTES
+) -> Column:
     """The numbers that ``derive`` finds for each non-null text, packed. Results leave the task slice by slice."""
 
     @F.arrow_udf("binary")
     def numbers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from (packed(*derive(texts[run])) for run in text_runs(texts))
+            yield from (packed(*derive(texts[run])) for run in text_runs(texts, size))
 
     return numbers(text)

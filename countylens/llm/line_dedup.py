@@ -1,4 +1,4 @@
-"""Removing lines that repeat across a corpus, exactly or nearly, by MinHash. All of it is Spark SQL.
+"""Removing lines that repeat across a corpus, exactly or nearly, by MinHash.
 
 Lines that agree in a band of their signatures are candidates, exact Jaccard similarity decides on links, and of
 each connected component only the first line stays. Most lines share no band; their text is never shuffled.
@@ -6,44 +6,21 @@ each connected component only the first line stays. Most lines share no band; th
 
 from __future__ import annotations
 
-import random
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countylens.llm.documents import KEY, key_columns, whole_row
+from countylens.llm.line_kernels import ArrowKernels, Banding, SqlKernels
 from countylens.operators.components import connected_components
 from countylens.operators.joins import Lookup, join_lookup
 from countylens.workspace import checkpoint
 
 _PLACE = [*KEY, "number"]
-_HASHES = (1 << 31) - 1
-# Each aggregated row carries several shingles, which spreads the cost of finding the line's buffer.
-_SHINGLES_PER_ROW = 16
 _PARITY_WORDS = 32
 
 
-@dataclass(frozen=True)
-class Banding:
-    """Lines are alike if their sets of ``shingle`` characters have a Jaccard similarity of ``threshold`` or more.
-
-    Crowded buckets are compared in tiles of about ``tile`` by ``tile`` lines.
-    """
-
-    shingle: int = 8
-    threshold: float = 0.8
-    bands: int = 10
-    rows: int = 4
-    tile: int = 512
-    seed: int = 0
-
-    @property
-    def recall(self) -> float:
-        """The chance that a pair at the threshold shares a band: 0.995 by default."""
-        return 1 - (1 - self.threshold**self.rows) ** self.bands
-
-
 @dataclass(frozen=True)
 class RepeatedLines:
     """The numbers of the ``dropped`` lines, from 0, of those ``docs`` that have any."""
@@ -76,14 +53,17 @@ class RepeatedLines:
         )
 
 
-def find_repeated_lines(docs: DataFrame, banding: Banding = Banding()) -> RepeatedLines:
+def find_repeated_lines(docs: DataFrame, banding: Banding = Banding(), native: bool = True) -> RepeatedLines:
     """Find every line that is connected to an earlier one, in the order of ``doc_id`` and line number.
 
     Lines end at line feeds and are known by a 64-bit hash. Case and surrounding blanks are ignored. A line shorter
     than a shingle is one shingle. Blank lines always stay, so null and empty texts stay as they are. Rows that
     agree in id and text are one document and get the same result. Other rows that share an id are ordered by a
     hash of their text, and null ids come last. Other columns play no part.
+
+    If ``native``, all of it is Spark SQL. Otherwise NumPy computes the signatures and similarities, for less.
     """
+    kernels = (SqlKernels if native else ArrowKernels)(banding)
     lines = (
         docs.select(*key_columns(), "text")
         .select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
@@ -93,7 +73,7 @@ def find_repeated_lines(docs: DataFrame, banding: Banding = Banding()) -> Repeat
     )
     places = checkpoint(lines.select("node", *_PLACE))
     originals = _with_first(lines, places, "left").where("copies IS NULL OR is_first")
-    components = _similar_lines(originals.selectExpr("node", "line", "coalesce(copies, 1) AS copies"), banding)
+    components = _similar_lines(originals.selectExpr("node", "line", "coalesce(copies, 1) AS copies"), kernels)
 
     places = join_lookup(places, components, ["node"], "left").selectExpr("coalesce(component, node) AS node", *_PLACE)
     later = _with_first(places, places, "inner").where("NOT is_first")
@@ -113,14 +93,14 @@ def _with_first(lines: DataFrame, places: DataFrame, how: str) -> DataFrame:
     return join_lookup(lines, firsts, ["node"], how).selectExpr("*", f"{is_first} AS is_first")
 
 
-def _similar_lines(lines: DataFrame, banding: Banding) -> DataFrame:
+def _similar_lines(lines: DataFrame, kernels: SqlKernels | ArrowKernels) -> DataFrame:
     """The ``component`` of each ``node`` that is like another.
 
     First each line is compared with the pivot of its bucket: the line with the most copies, from which the others
     most likely derive. That settles a family of any size in linear time. The strays, which are still apart from
     their pivot, then meet the bucket's other components. So the components are those that all pairs would give.
     """
-    banded = checkpoint(_band_keys(lines, banding)).selectExpr("node", "copies", "explode(buckets) AS bucket")
+    banded = checkpoint(kernels.band_keys(lines)).selectExpr("node", "copies", "explode(buckets) AS bucket")
     pivot = F.expr("max_by(node, shiftleft(bigint(log2(copies)), 56) + shiftrightunsigned(node, 8)) AS pivot")
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     sharing = checkpoint(join_lookup(banded, shared, ["bucket"]))
@@ -128,10 +108,10 @@ def _similar_lines(lines: DataFrame, banding: Banding) -> DataFrame:
     texts = Lookup.of(_among(lines, sharing).select("node", "line").distinct())
 
     to_pivots = members.where("node != pivot").selectExpr("pivot AS a", "node AS b")
-    settled = Lookup.of(connected_components(_verified(to_pivots, texts, banding)))
+    settled = Lookup.of(connected_components(_verified(to_pivots, texts, kernels)))
     unsettled = _unsettled(members, settled)
     texts = Lookup.of(_among(texts.rows, unsettled))
-    further = _verified(_stray_pairs(unsettled, texts, banding), texts, banding)
+    further = _verified(_stray_pairs(unsettled, texts, kernels.banding), texts, kernels)
     return connected_components(further.union(settled.rows))
 
 
@@ -139,39 +119,6 @@ def _among(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     return join_lookup(lines, wanted.select("node").distinct(), ["node"], "left_semi")
 
 
-def _band_keys(lines: DataFrame, banding: Banding) -> DataFrame:
-    """Each distinct line's ``copies`` and ``buckets``: a hash of each band of its MinHash signature.
-
-    Lines are encoded at four bytes a character, so a shingle is cut out in constant time. It is hashed once, and
-    XOR with a mask gives each further order. The masks lie far apart, so different orders pick different shingles.
-    """
-    width, orders = 4 * banding.shingle, banding.bands * banding.rows
-    draw, spacing = random.Random(banding.seed), _HASHES // orders
-    masks = [order * spacing + draw.randrange(spacing) for order in range(orders)]
-    hashes = {
-        f"hash_{step}": F.expr(f"xxhash64(substring(chars, least(place + {4 * step}, final), {width})) & {_HASHES}")
-        for step in range(_SHINGLES_PER_ROW)
-    }
-    signature = [f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))" for mask in masks]
-    bands = [f"xxhash64({band}, {', '.join(signature[band :: banding.bands])})" for band in range(banding.bands)]
-    return (
-        lines.select("node", "copies", F.coalesce(F.encode(_folded("line"), "UTF-32"), F.lit(b"")).alias("chars"))
-        .selectExpr("*", f"greatest(length(chars) - {width - 1}, 1) AS final")
-        .selectExpr("*", f"explode(sequence(1, final, {4 * _SHINGLES_PER_ROW})) AS place")
-        .withColumns(hashes)
-        .groupBy("node")
-        .agg(F.expr("max(copies) AS copies"), F.expr(f"array({', '.join(bands)}) AS buckets"))
-    )
-
-
-def _folded(line: str) -> Column:
-    return F.lower(F.make_valid_utf8(line))
-
-
-def _shingles(line: str, banding: Banding) -> Column:
-    return F.regexp_extract_all(_folded(line), F.lit(f"(?s)(?=(.{{{banding.shingle}}}|^.*))"))
-
-
 def _unsettled(members: DataFrame, settled: Lookup) -> DataFrame:
     """The lines besides the pivot of each bucket that has ``strays``: their ``component``, and which are ``stray``."""
     lines = members.where("node != pivot AND size > 2").selectExpr("bucket", "size", "node AS line", "pivot AS node")
@@ -179,7 +126,8 @@ def _unsettled(members: DataFrame, settled: Lookup) -> DataFrame:
     lines = lines.selectExpr("bucket", "size", "coalesce(component, node) AS home", "line AS node")
     lines = join_lookup(lines, settled, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
     lines = checkpoint(lines.selectExpr("bucket", "size", "node", "component", "component != home AS stray"))
-    return join_lookup(lines, lines.where("stray").groupBy("bucket").agg(F.count("*").alias("strays")), ["bucket"])
+    strays = lines.where("stray").groupBy("bucket").agg(F.count("*").alias("strays"))
+    return join_lookup(lines, strays, ["bucket"]).distinct()
 
 
 def _stray_pairs(unsettled: DataFrame, texts: Lookup, banding: Banding) -> DataFrame:
@@ -191,7 +139,7 @@ def _stray_pairs(unsettled: DataFrame, texts: Lookup, banding: Banding) -> DataF
     flipped = "IF(pmod(shiftright(code, 6), {}) = {}, shiftleft(1L, code & 63), 0L)".format
     parity = [f"coalesce(bit_xor({flipped(_PARITY_WORDS, word)}), 0) AS bits_{word}" for word in range(_PARITY_WORDS)]
     bitmaps = (
-        texts.rows.select("node", F.explode(F.array_distinct(_shingles("line", banding))).alias("shingle"))
+        texts.rows.select("node", F.explode(F.array_distinct(banding.shingles("line"))).alias("shingle"))
         .select("node", F.hash("shingle").alias("code"))
         .groupBy("node")
         .agg(F.count("*").alias("shingles"), *map(F.expr, parity))
@@ -212,14 +160,13 @@ def _stray_pairs(unsettled: DataFrame, texts: Lookup, banding: Banding) -> DataF
     )
 
 
-def _verified(pairs: DataFrame, texts: Lookup, banding: Banding) -> DataFrame:
+def _verified(pairs: DataFrame, texts: Lookup, kernels: SqlKernels | ArrowKernels) -> DataFrame:
     """The distinct pairs ``(a, b)`` whose exact Jaccard similarity reaches the threshold."""
     # Pairs take few bytes but much time, so Spark must not merge their partitions by size.
     pairs = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b").distinct()
     for side in ("a", "b"):
         pairs = join_lookup(pairs.withColumn("node", F.col(side)), texts, ["node"]).drop("node")
-        pairs = pairs.withColumnRenamed("line", f"set_{side}")
-    sets = pairs.withColumns({name: _shingles(name, banding) for name in ("set_a", "set_b")})
-    similarity = "size(array_intersect(set_a, set_b)) / size(array_union(set_a, set_b))"
+        pairs = pairs.withColumnRenamed("line", f"line_{side}")
     # As a filter, this would be moved into the join and cut the shingles anew for each of their uses.
-    return sets.selectExpr("a", f"explode(IF({similarity} >= {banding.threshold}D, array(b), NULL)) AS b")
+    alike = f"explode(IF(similarity >= {kernels.banding.threshold}D, array(b), NULL)) AS b"
+    return kernels.with_similarity(pairs).selectExpr("a", alike)
