@@ -49,6 +49,7 @@ class CountyStudy:
         self.spark = features.sparkSession
         self.fit = fit_ols(features, model)
         self.is_fitted = self.fit.df_resid > 0
+        self.delivered: dict[str, DataFrame] = {}
 
     @cached_property
     def covariance(self) -> Covariance:
@@ -111,7 +112,7 @@ class CountyStudy:
             if isinstance(table, BoxPlot):
                 outputs.write("residual_outliers", table.outliers)
                 table = table.summary
-            outputs.write(method.__name__, table)
+            self.delivered[method.__name__] = outputs.write(method.__name__, table)
 
         plots = (self.residual_qq, self.residual_box, self.residual_histogram, self.residuals)
         checks = (self.summary, self.variance_inflation, self.assumptions, *plots)

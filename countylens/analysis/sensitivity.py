@@ -19,8 +19,10 @@ from countylens.operators.relational import greatest_per_key
 from countylens.plans.counties import county_profiles
 from countylens.plans.features import county_lending, feature_table, join_features
 from countylens.plans.matching import PLACE
-from countylens.regression.covariance import hc3
+from countylens.regression.covariance import clustered, hc3
+from countylens.regression.design import Factor
 from countylens.regression.inference import coefficient_table, fit_statistics
+from countylens.regression.influence import group_influence
 from countylens.regression.moments import centred_moments, collect_cells
 from countylens.regression.ols import Fit, fit_ols
 from countylens.sources.tables import Tables
@@ -38,6 +40,24 @@ def industry_mix_model(spark: SparkSession, source: str) -> DataFrame:
     return coefficient_table(fit, hc3(fit)).select("term", "coef", "std_err", "z", adj_r2)
 
 
+def county_model_state_effects(spark: SparkSession, source: str) -> DataFrame:
+    """The robust model within states: with an effect for each, and errors clustered by state."""
+    model = replace(ROBUST, factors=[*ROBUST.factors, Factor("state", prefix="state=")])
+    fit = fit_ols(checkpoint(feature_table(Tables(spark, source))), model)
+    covariance, states = clustered(fit, "state")
+    return (
+        coefficient_table(fit, covariance)
+        .where(f"{fit.full_rank and states > 1} AND term != 'intercept' AND term NOT LIKE 'state=%'")
+        .selectExpr("*", f"{fit.n}L AS n", f"{states}L AS states")
+    )
+
+
+def county_influence(spark: SparkSession, source: str) -> DataFrame:
+    """How far each county's absence would shift each coefficient of the robust model."""
+    features = checkpoint(feature_table(Tables(spark, source), keep=["area_fips"]))
+    return group_influence(fit_ols(features, ROBUST), "area_fips")
+
+
 def _largest_lenders(loans: DataFrame, count: int) -> list[int]:
     sizes = loans.where("originating_lender_id IS NOT NULL").groupBy("originating_lender_id").count()
     return [row[0] for row in sizes.orderBy(F.desc("count"), "originating_lender_id").take(count)]

@@ -40,7 +40,7 @@ def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Load any other subfolder of delimited files into a bronze table, inferring the types."""
     landing = Landing(options.landing, {options.dataset: TextFormat(options.delimiter, options.encoding)})
-    return load_inferred(warehouse, landing, options.dataset)
+    return load_inferred(warehouse, landing, options.dataset, options.table)
 
 
 def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -70,6 +70,11 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return project.run_project(warehouse, Landing(options.landing), options.output, options.strict, options.years)
 
 
+def _study(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Ingest, transform, fit both county models and publish one report of them."""
+    return project.publish_study(warehouse, Landing(options.landing), options.output, options.strict, options.years)
+
+
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Run one model, study or audit."""
     spark, report = warehouse.spark, available_reports()[options.name]
@@ -96,20 +101,22 @@ def _parser() -> argparse.ArgumentParser:
     command(_import, "source")
     ingest, load = command(_ingest, "landing"), command(_load, "landing", "dataset")
     ingest.add_argument("--development", action="store_true", help="load into a fresh database")
+    load.add_argument("--table", help="the bronze table to replace; by default named after the dataset")
     load.add_argument("--delimiter", default=",", help="what parts the fields")
     load.add_argument("--encoding", default="UTF-8", help="the charset of the files")
     command(_watch, "landing", "progress").add_argument("--every", help="keep running, for example every '5 minutes'")
     command(_transform).add_argument("models", nargs="*", help=f"any of {', '.join(LAYER_OF)}")
     command(_refresh, "landing")
-    fit, run, report = command(_analyze), command(_run, "landing"), command(_report)
+    run, study = command(_run, "landing"), command(_study, "landing")
+    fit, report = command(_analyze), command(_report)
     fit.add_argument("model", choices=list(MODELS))
     report.add_argument("name", choices=list(available_reports()), metavar="name", help="see the command 'list'")
     report.add_argument("--source", help="a folder of Parquet tables, or database:NAME; by default the bronze layer")
-    for writing in (fit, run, report):
+    for writing in (fit, run, study, report):
         writing.add_argument("--output", help="the folder under which result tables are written")
-    for loading in (ingest, run):
+    for loading in (ingest, run, study):
         loading.add_argument("--years", type=int, nargs="+", help="load the wages of these years only")
-    for fitting in (fit, run):
+    for fitting in (fit, run, study):
         fitting.add_argument("--strict", action="store_true", help="fail if any feature row is incomplete")
     commands.add_parser("list", help="List the reports.")
     return parser

@@ -9,11 +9,12 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from countylens.files import Manifest
 from countylens.frames import run_together
 from countylens.ingest.landing import Landing
-from countylens.ingest.ledger import WHOLE, Ledger
+from countylens.ingest.ledger import Ledger
 from countylens.sinks.keyed import KeyedTable
 from countylens.sinks.warehouse import BRONZE, Warehouse
 from countylens.sources import archives
@@ -91,31 +92,47 @@ def load_wages(
 ) -> WageLoad:
     """Upsert the archives that are not in the ledger yet, optionally only some ``years`` or those ``landed_since``.
 
+    An archive's year is the first four digits in its name; archives that are passed over can be loaded later.
     The latest delivery of a key wins, in whatever order the archives are loaded, and no stored file is rewritten.
     Broken members and records with an incomplete key are kept in two side tables.
     """
     spark, ledger = warehouse.spark, Ledger(warehouse, WAGES)
-    scope = WHOLE if years is None else ",".join(map(str, sorted(years)))
-    pending = ledger.pending(_landed_archives(spark, landing, landed_since), scope)
+    landed = _landed_archives(spark, landing, landed_since)
+    if years is not None:
+        year = F.regexp_substr("name", F.lit("[0-9]{4}")).cast("int")
+        landed = landed.narrowed(landed.rows.where(year.isin(list(years))))
+    pending = ledger.pending(landed)
     steps = [warehouse.table(BRONZE, name).count for name in (REJECTED_MEMBERS, KEYLESS_WAGES)]
     if pending.count:
-        _store(warehouse, checkpoint(_unpack(pending)), years)
-        steps.append(lambda: ledger.record(pending, scope))
+        _store(warehouse, checkpoint(_unpack(pending)))
+        steps.append(lambda: ledger.record(pending))
     load = WageLoad(*run_together(spark, lambda step: step(), steps)[:2])
     if any(load):
         log.warning("%d broken members and %d keyless records are in %s and %s", *load, REJECTED_MEMBERS, KEYLESS_WAGES)
     return load
 
 
-def _store(warehouse: Warehouse, unpacked: DataFrame, years: Collection[int] | None) -> None:
+def _store(warehouse: Warehouse, unpacked: DataFrame) -> None:
     records = archives.archive_records(unpacked, WAGE_COLUMNS, archives.extra_columns(unpacked))
     has_key = " AND ".join(f"{name} IS NOT NULL" for name in WAGE_KEY)
-    keyed = records.where(has_key)
-    if years is not None:
-        keyed = keyed.where(keyed["year"].isin(list(years)))
     writes = (
         lambda: store_rejects(warehouse, unpacked),
         lambda: _set_aside(warehouse, KEYLESS_WAGES, records.where(f"NOT ({has_key})"), unpacked),
-        lambda: wages_table(warehouse).merge(keyed),
+        lambda: wages_table(warehouse).merge(records.where(has_key)),
     )
     run_together(warehouse.spark, lambda write: write(), writes)
+
+
+def wage_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The keys that were ``inserted``, or whose figures were ``updated``, between two states of the wage table."""
+    figures = "struct(annual_avg_emplvl AS jobs, total_annual_wages AS wages, oty_annual_avg_emplvl_chg)"
+    return (
+        after.selectExpr(*WAGE_KEY, f"{figures} AS new")
+        .join(before.selectExpr(*WAGE_KEY, f"{figures} AS old"), list(WAGE_KEY), "left")
+        .where("NOT old <=> new")
+        .selectExpr(
+            *WAGE_KEY,
+            "IF(old IS NULL, 'inserted', 'updated') AS action",
+            *(f"{state}.{figure} AS {state}_{figure}" for figure in ("jobs", "wages") for state in ("old", "new")),
+        )
+    )

@@ -59,9 +59,15 @@ def clustered(fit: Fit, cluster: str, size: str = "1D") -> tuple[Covariance, int
         .groupBy(cluster)
         .agg(*(F.expr(f"sum(_residual * _terms[{at}]) AS s{at}") for at in range(len(fit.terms))))
     )
-    pairs = [f"sum(s{min(a, b)} * s{max(a, b)})" for a, b in np.ndindex(fit.centred_gram.shape)]
-    clusters, *meat = scores.selectExpr("count(*)", *pairs).first()
+    columns = [f"s{at}" for at in range(len(fit.terms))]
+    lines = (
+        scores.selectExpr("*", f"posexplode(array({', '.join(columns)})) AS (_line, _score)")
+        .groupBy("_line")
+        .agg(F.count("*"), *(F.expr(f"sum(_score * {column})") for column in columns))
+    )
+    clusters, meat = 0, np.zeros_like(fit.centred_gram)
+    for line, clusters, *products in lines.collect():
+        meat[line] = products
     defined = clusters > 1 and fit.df_resid > 0
     correction = clusters / (clusters - 1) * (fit.n - 1) / fit.df_resid if defined else np.nan
-    matrix = _sandwich(fit, np.array(meat, dtype=float).reshape(fit.centred_gram.shape))
-    return Covariance(correction * matrix, "clustered"), clusters
+    return Covariance(correction * _sandwich(fit, meat), "clustered"), clusters

@@ -111,8 +111,9 @@ def scan_delimited(
     text_format: TextFormat = TextFormat(),
     rename: Callable[[str], str] = snake_case,
     lenient: Container[str] = (),
+    origin: str = "filename",
 ) -> DataFrame:
-    """Read files into one table with each row's ``filename``. Invalid bytes are read as U+FFFD.
+    """Read files into one table with the name of each row's file in ``origin``. Invalid bytes are read as U+FFFD.
 
     Columns are matched by their header, after ``rename``. Those in ``types`` get that type and are null where a
     file or a short record lacks them; any others are kept as text. Fields beyond the header are ignored. Without
@@ -120,15 +121,16 @@ def scan_delimited(
     """
     if types is None:
         types = lenient = infer_column_types(infer_file_schemas(files, text_format))
-    scan = _Scan(files, text_format, lambda header, origin: column_names(header, origin, types, rename))
-    columns = {**types, **dict.fromkeys(sorted(scan.column_names() - {*types, "filename"}), "string")}
+        types.pop(origin, None)
+    scan = _Scan(files, text_format, lambda header, file: column_names(header, file, types, rename))
+    columns = {**types, **dict.fromkeys(sorted(scan.column_names() - {*types, origin}), "string")}
 
     def by_name(split: dict, table: pa.Table) -> Iterator[list]:
         fields, missing = dict(zip(split["names"], table.columns)), pa.nulls(len(table), pa.string())
         yield [pa.repeat(split["name"], len(table)), *(fields.get(name, missing) for name in columns)]
 
-    texts = scan.read(", ".join(f"{sqltext.identifier(name)} STRING" for name in ("filename", *columns)), by_name)
-    return texts.select("filename", *(parse_field(name, kind, name in lenient) for name, kind in columns.items()))
+    texts = scan.read(", ".join(f"{sqltext.identifier(name)} STRING" for name in (origin, *columns)), by_name)
+    return texts.select(origin, *(parse_field(name, kind, name in lenient) for name, kind in columns.items()))
 
 
 def infer_file_schemas(files: Manifest, text_format: TextFormat = TextFormat()) -> DataFrame:
@@ -162,8 +164,7 @@ def infer_file_schemas(files: Manifest, text_format: TextFormat = TextFormat())
 def infer_column_types(file_schemas: DataFrame) -> dict[str, str]:
     """The type that holds each column's values across all files. A column without values is text."""
     columns = (
-        file_schemas.where("column_name NOT IN ('', 'filename')")
-        .groupBy("column_name")
+        file_schemas.groupBy(F.expr("coalesce(nullif(column_name, ''), 'unnamed_' || position) AS column_name"))
         .agg(F.expr("min(position) AS position"), F.expr("collect_set(inferred_type) AS kinds"))
         .orderBy("position", "column_name")
     )

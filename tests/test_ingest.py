@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from countylens.ingest.bronze import import_tables, load_bronze
+from countylens.ingest.bronze import backfill_wages, import_tables, load_bronze
 from countylens.ingest.current import CurrentLoans
 from countylens.ingest.editions import load_edition
 from countylens.ingest.landing import Landing
@@ -99,8 +99,8 @@ def test_a_delivery_log_overrides_file_times(spark, warehouse, landing):
     both_years = wage_archive("01001,5,10,2019,A,1", "01001,5,10,2020,A,1")
     write_files(landing.folder(WAGES), {"a.zip": both_years, "b.zip": wage_archive("01001,5,10,2019,A,2")})
     arrivals = spark.sql("SELECT 'b.zip' AS archive_name, TIMESTAMP '2001-01-01' AS landed_at")
-    load_wages(warehouse, Landing(landing.root, arrivals=arrivals), years=[2019])
-    assert rows_of(warehouse.read(BRONZE, WAGES).select("year", "total_annual_wages")) == [(2019, 1)]
+    load_wages(warehouse, Landing(landing.root, arrivals=arrivals))
+    assert_same_rows(warehouse.read(BRONZE, WAGES).select("year", "total_annual_wages"), [(2019, 1), (2020, 1)])
     recent = unpack_wages(spark, Landing(landing.root, arrivals=arrivals), datetime(2002, 1, 1, tzinfo=UTC))
     assert set(rows_of(recent.select("archive_name"))) == {("a.zip",)}
 
@@ -169,8 +169,7 @@ def test_a_second_load_reads_no_delivery_and_no_stored_row(warehouse, landing):
 def test_an_older_archive_that_is_loaded_late_still_loses(warehouse, landing):
     both_years = wage_archive("01001,5,10,2019,A,1", "01001,5,10,2020,A,1")
     folder = write_files(landing.folder(WAGES), {"new.zip": both_years})
-    load_bronze(warehouse, landing, years=[2019])
-    assert warehouse.table(BRONZE, WAGES).count() == 1
+    load_wages(warehouse, landing)
     write_files(folder, {"old.zip": wage_archive("01001,5,10,2019,A,9", "01003,5,10,2019,A,9")})
     os.utime(f"{folder}/old.zip", (0, 0))
     load_wages(warehouse, landing)
@@ -178,6 +177,21 @@ def test_an_older_archive_that_is_loaded_late_still_loses(warehouse, landing):
     assert_same_rows(stored, [("01001", 2019, 1), ("01001", 2020, 1), ("01003", 2019, 9)])
 
 
+def test_years_choose_archives_by_their_name(spark, warehouse, landing, tmp_path):
+    key = {"own_code": 5, "industry_code": "10", "year": 2019, "qtr": "A", "total_annual_wages": 1}
+    source = write_source(tmp_path, annual_wages=[key | {"area_fips": area} for area in ("01001", "01003")])
+    import_tables(warehouse, Tables(spark, source), [WAGES])
+    contents = {
+        "v1 2019.zip": wage_archive("01001,5,10,2019,A,1", "01001,5,10,2020,A,2"),
+        "2020-2019.zip": wage_archive("01003,5,10,2019,A,NA"),
+        "undated.zip": wage_archive("01005,5,10,2019,A,9"),
+    }
+    write_files(landing.folder(WAGES), contents)
+    changes = backfill_wages(warehouse, landing, [[2019], [2019, 2020]])
+    expected = [(1, "01001", 2020, "inserted", None, 2), (2, "01003", 2019, "updated", 1, None)]
+    assert_same_rows(changes.select("run", "area_fips", "year", "action", "old_wages", "new_wages"), expected)
+
+
 def test_all_loads_together(spark, warehouse, landing, tmp_path):
     source = write_source(tmp_path, loans=[loan(1)], area_titles=[{"area_fips": "US000"}])
     import_tables(warehouse, Tables(spark, source))

@@ -5,6 +5,7 @@ import pytest
 
 from countylens import cli, project
 from countylens.ingest.landing import Landing
+from countylens.operators.profiles import column_profile
 from countylens.plans.layers import published_features
 from countylens.sinks.warehouse import BRONZE, GOLD
 from tests.brute_force import county_regression
@@ -37,6 +38,12 @@ def test_from_raw_files_to_the_robust_model(data_root, warehouse, command, tmp_p
     for written in (first, second):
         assert_same_rows(written.itertuples(index=False), expected.coefficient_rows(robust=True), 1e-7)
     assert all(len(list(output.glob(f"*/{name}"))) == 2 for name in ("summary", "variance_inflation", "assumptions"))
+    command("study", landing, "--output", output / "study")
+    report = warehouse.read(GOLD, project.STUDY_REPORT)
+    assert all(str(output) in file for file in report.inputFiles())
+    assert report.select("section", "model").distinct().count() == 8
+    inflation = report.where("model = 'robust' AND section = 'vif'").select("term", "value")
+    assert_same_rows(inflation, expected.inflation_rows(), 1e-6)
     command("report", "loan_quality_checks", "--output", output)
     assert {path.name for path in output.glob("loan_quality_checks_*/*")} == {"loans", "result"}
     assert "county_votes" in command("transform", "county_votes")
@@ -49,11 +56,17 @@ def test_a_report_publishes_into_the_named_warehouse(spark, data_root, warehouse
 
 
 def test_any_delimited_files_load_with_inferred_types(warehouse, command, tmp_path):
-    write_files(tmp_path / "rates", {"a.txt": "RateId;Rate;Note\n1;2.5;x\n2;3;NA\n"})
+    write_files(tmp_path / "rates", {"a.txt": "RateId;Rate;Filename;Note\n1;2.5;x\n01;3;NA\n"})
     command("load", tmp_path, "rates", "--delimiter", ";")
-    stored = warehouse.read(BRONZE, "rates").drop("filename")
-    assert stored.dtypes == [("rate_id", "bigint"), ("rate", "double"), ("note", "string")]
-    assert_same_rows(stored, [(1, 2.5, "x"), (2, 3.0, None)])
+    stored = warehouse.read(BRONZE, "rates")
+    assert_same_rows(stored, [(1, 2.5, "x", None), (1, 3.0, None, None)])
+    expected = [
+        (1, "rate_id", "bigint", 2, 0, 1, 1.0, 1.0, None, None),
+        (2, "rate", "double", 2, 0, 2, 2.5, 3.0, None, None),
+        (3, "filename", "string", 1, 1, 1, None, None, "x", "x"),
+        (4, "note", "string", 0, 2, 0, None, None, None, None),
+    ]
+    assert_same_rows(column_profile(stored), expected)
 
 
 def test_a_failed_stage_stops_the_later_ones(spark, warehouse, tmp_path):
