@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from countylens.functions.codes import state_code
 from countylens.functions.names import identity_key
+from countylens.operators.joins import join_lookup
 from countylens.plans.counties import demographics, payroll
-from countylens.plans.matching import PLACE, county_codes, locate_loans, locate_totals, place_totals, state_names
+from countylens.plans.matching import PLACE, county_codes, locate_totals, located_places, place_totals, state_names
 from countylens.sources.tables import Tables
 
 # Bands of counties by the percentage of people who are not white, each with the percentage that ends it.
@@ -27,7 +28,7 @@ def loans_with_county(spark: SparkSession, source: str) -> DataFrame:
     by_code = state_names(tables["state_crosswalk"]).groupBy("project_state")
     states = by_code.agg(F.expr("min(state_name) AS state_name"))
     counties = county_codes(tables).join(tables["area_titles"].select("area_fips", "area_title"), "area_fips", "left")
-    tagged = locate_loans(loans, counties, "left").join(states, "project_state", "left")
+    tagged = join_lookup(loans, located_places(loans, counties), PLACE, "left").join(states, "project_state", "left")
     return tagged.select(*loans.columns, "state_name", "area_fips", "area_title")
 
 

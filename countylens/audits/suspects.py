@@ -20,7 +20,7 @@ from countylens.frames import run_together
 from countylens.operators.joins import Lookup, join_lookup
 from countylens.operators.ordering import with_position
 from countylens.operators.relational import greatest_per_key
-from countylens.plans.matching import PLACE, county_codes, locate_loans
+from countylens.plans.matching import PLACE, county_codes, located_places
 from countylens.sources.tables import Tables
 from countylens.workspace import checkpoint
 
@@ -62,7 +62,7 @@ def _current_loans(tables: Tables) -> DataFrame:
     recency = ["loaded_at", "filename"]
     rows = with_amount(tables["loans"]).select(*_DESCRIPTION, *recency, *PLACE, "borrower_address", "borrower_zip")
     current = with_identity(greatest_per_key(rows, ["loan_number"], recency))
-    located = locate_loans(current, county_codes(tables), "left")
+    located = join_lookup(current, located_places(rows, county_codes(tables)), PLACE, "left")
     return located.selectExpr(*_REPORTED, *PLACE, *ADDRESS, "name_key", f"{INDUSTRY_PREFIX} AS prefix")
 
 
@@ -90,8 +90,7 @@ def _repeated_amounts(loans: DataFrame) -> DataFrame:
     repeats = loans.groupBy(LENDER, "amount").agg(F.expr("count(*) AS repeats"))
     volume = loans.groupBy(LENDER).agg(F.expr("count(*) AS loans"))
     return (
-        repeats.where(f"repeats >= {_LEAST_REPEATS}")
-        .join(volume, LENDER)
+        join_lookup(repeats.where(f"repeats >= {_LEAST_REPEATS}"), volume, [LENDER])
         .selectExpr(LENDER, "amount", "repeats / loans AS same_amount_share")
         .where(f"same_amount_share > {SIGNS['repeated_amount'].usual}")
     )

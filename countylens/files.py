@@ -62,7 +62,7 @@ def opened(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[tuple[dic
 
 @dataclass(frozen=True)
 class Manifest:
-    """Some files of a ``folder``: ``rows`` of ``name``, ``size`` and ``modified``, their ``count`` and total ``size``."""
+    """Some files of a ``folder``: ``rows`` of ``name``, ``size`` and ``modified``, their ``count`` and ``size``."""
 
     folder: str
     rows: DataFrame

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from countylens.functions.codes import compose_fips
 from countylens.functions.names import official_county_key, reported_county_key
 from countylens.functions.numbers import finite_sum
-from countylens.operators.joins import join_lookup
 from countylens.sources.tables import Tables
 
 PLACE = ("project_state", "project_county_name")
@@ -93,7 +92,6 @@ def locate_totals(totals: DataFrame, tables: Tables) -> DataFrame:
     return with_match_key(totals).join(county_codes(tables), list(MATCH_KEY)).drop("match_key")
 
 
-def locate_loans(loans: DataFrame, counties: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the columns of ``counties``, which is ``county_codes`` with any details, to single loans."""
-    places = with_match_key(loans.select(*PLACE).distinct()).join(counties, list(MATCH_KEY)).drop("match_key")
-    return join_lookup(loans, places, PLACE, how)
+def located_places(loans: DataFrame, counties: DataFrame) -> DataFrame:
+    """Each matched ``PLACE`` of the loans once, with the columns of ``counties``: ``county_codes`` and any details."""
+    return with_match_key(loans.select(*PLACE).distinct()).join(counties, list(MATCH_KEY)).drop("match_key")

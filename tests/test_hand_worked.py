@@ -21,8 +21,8 @@ def lent(number, amount, **values):
 
 
 def test_revisions_of_a_loan_that_is_in_very_many_files(spark, many_tasks, tmp_path):
-    rows = [lent(1, 5.0), lent(1, 7.0), lent(1, 7.0, loan_status="Active", **LATER), lent(2, 1.0), lent(2, 1.0, **LATER)]
-    rows += [lent(3, 9.0), *(lent(4, float(at // 2), filename=f"{at:03}") for at in range(200))]
+    rows = [lent(1, 5.0), lent(1, 7.0), lent(1, 7.0, loan_status="Active", **LATER), lent(2, 1.0)]
+    rows += [lent(2, 1.0, **LATER), lent(3, 9.0), *(lent(4, float(at // 2), filename=f"{at:03}") for at in range(200))]
     found = records.loan_revisions(spark, write_source(tmp_path, loans=rows))
     expected = [(1, "second.csv", "first.csv", 7.0, 7.0, None, "Active", None, None)]
     expected += [(4, f"{at:03}", f"{at - 1:03}", at / 2 - 1, at / 2, *[None] * 4) for at in range(2, 200, 2)]
@@ -30,7 +30,8 @@ def test_revisions_of_a_loan_that_is_in_very_many_files(spark, many_tasks, tmp_p
 
 
 def test_a_small_surplus_beside_a_huge_loan(spark, tmp_path):
-    rows = [lent(1, 1e18), lent(2, 20.5), lent(2, 3.0, **LATER), lent(3, 4.0), lent(3, 6.0, project_state="NM", **LATER)]
+    rows = [lent(1, 1e18), lent(2, 20.5), lent(2, 3.0, **LATER)]
+    rows += [lent(3, 4.0), lent(3, 6.0, project_state="NM", **LATER)]
     found = records.loan_double_counting(spark, write_source(tmp_path, loans=rows))
     assert_same_rows(found, [(None, 4, 2, 1e18, 1e18, 24.5), ("NM", 1, 1, 6.0, 6.0, 0.0)])
 
@@ -54,8 +55,8 @@ def test_second_loans_find_their_latest_first_loan(spark, tmp_path):
         return lent(number, amount, processing_method=method, date_approved=day and date(2021, 1, day), **borrower)
 
     rows = [drawn(1, "FIRST", 1, 1.0), drawn(3, "FIRST", 5, 2.0), drawn(2, "FIRST", 5, 4.0), drawn(4, "FIRST", 9, 0.0)]
-    rows += [drawn(5, "SECOND", 8, 6.0, "OAK CO.", "12345-1"), drawn(6, "SECOND", 9, 1.0), drawn(7, "SECOND", None, 1.0)]
-    rows += [drawn(8, "FIRST", 1, 1.0, "?"), drawn(9, "SECOND", 2, 1.0, "?")]
+    rows += [drawn(5, "SECOND", 8, 6.0, "OAK CO.", "12345-1"), drawn(6, "SECOND", 9, 1.0)]
+    rows += [drawn(7, "SECOND", None, 1.0), drawn(8, "FIRST", 1, 1.0, "?"), drawn(9, "SECOND", 2, 1.0, "?")]
     expected = [(5, 3, 2, 3, 3, 1.5), (6, 4, 4, 0, 2, None), (7, 0, *[None] * 4), (9, 0, *[None] * 4)]
     assert_same_rows(second_loan_audit(spark, write_source(tmp_path, loans=rows)), expected)
 
@@ -71,7 +72,7 @@ def two_counties(tmp_path):
     return write_source(
         tmp_path,
         state_crosswalk=[{"state": 35, "stusab": "NM", "state_name": "Mesa"}],
-        census_estimates=[census | {"county": at, "ctyname": f"{name} County"} for at, name in ((1, "Oak"), (3, "Elm"))],
+        census_estimates=[census | {"county": at, "ctyname": name} for at, name in ((1, "Oak County"), (3, "Elm"))],
         annual_wages=[
             *(paid("35001", *row) for row in [("10", 2019, 1000, 10), ("31-33", 2019, 300, 3)]),
             *(paid("35001", "321000", *row) for row in [(2019, 200, 8), (2020, 100, 6)]),
@@ -92,7 +93,8 @@ def test_county_lending_rates(spark, two_counties):
 
 
 def test_county_industry_lending(spark, two_counties):
-    expected = [("35001", "321000", 2, 30.0, 4, 200, 8, 6, 0.15, 0.5, -0.25), ("35001", "999000", 1, 70.0, 2, *[None] * 6)]
+    expected = [("35001", "321000", 2, 30.0, 4, 200, 8, 6, 0.15, 0.5, -0.25)]
+    expected += [("35001", "999000", 1, 70.0, 2, *[None] * 6)]
     assert_same_rows(industry.county_industry_lending(spark, two_counties), expected)
 
 
@@ -133,7 +135,9 @@ def loan_scans(plans):
     return sum(line.startswith("Location:") and "loans" in line for plan in plans for line in plan.splitlines())
 
 
-@pytest.mark.parametrize("report", [loan_context.loan_fixed_effects, records.loan_revisions, loan_size.loan_durbin_watson])
+@pytest.mark.parametrize(
+    "report", [loan_context.loan_fixed_effects, records.loan_revisions, loan_size.loan_durbin_watson]
+)
 def test_no_window_gathers_a_hot_key(spark, data_root, plans_of, report):
     plans = plans_of(lambda: report(spark, str(data_root / "sf0.001")).collect())
     assert plans and not any("Window" in plan for plan in plans)
