@@ -31,8 +31,8 @@ _PAIRS_AT_ONCE = 1 << 15
 class ChosenPath:
     """A search that finds a pair at the ``threshold`` with probability ``recall``, and closer pairs more surely.
 
-    Buckets of up to ``bucket_size`` sets are searched by brute force. One that is still larger after ``splits``
-    splits is all but certainly a family of near copies, and goes to the exact comparison whole.
+    Buckets of up to ``bucket_size`` sets are searched by brute force. A larger one goes to the exact comparison
+    whole if it is a family of near copies, which splitting would only multiply, or after ``splits`` splits.
     """
 
     threshold: float = 0.8
@@ -83,55 +83,68 @@ class ChosenPath:
         least = mixed(np.ascontiguousarray(least.T))
         return least[:, : self.runs].astype(np.int64), least[:, self.runs :].astype(np.uint16)
 
-    def candidate_edges(self, sets: DataFrame) -> DataFrame:
-        """Edges ``(a, b)`` that connect all candidate pairs among ``sets`` (``node``, ``roots``, ``sketch``).
-
-        A bucket gives fewer edges than it has members, however many of its pairs are candidates.
-        """
-        frontier = sets.selectExpr("node", "sketch", "explode(roots) AS path")
-        small = []
-        for _ in range(self.splits + 1):
-            shared = frontier.groupBy("path").agg(F.count("*").alias("members"), F.min("node").alias("first_node"))
-            placed = join_lookup(frontier, shared.where("members > 1"), ["path"])
-            placed, measured = checkpoint_measured(placed, crowded=f"count_if(members > {self.bucket_size})")
-            small.append(placed.where(F.col("members") <= self.bucket_size))
-            crowded = placed.where(F.col("members") > self.bucket_size)
-            if not measured["crowded"]:
-                break
-            frontier = crowded.selectExpr("node", "sketch", f"explode({self._children()}) AS path")
-
-        bucket = F.expr("collect_list(struct(node, sketch)) AS bucket")
-        buckets = reduce(DataFrame.union, small).groupBy("path").agg(bucket).select("bucket")
-        found = buckets.mapInArrow(lambda batches: self._brute_force(batches), "a BIGINT, b BIGINT")
-        return found.union(crowded.select("first_node", "node"))
-
-    def _children(self) -> str:
-        """SQL for the paths that a set takes next. Which of its tokens extend a path follows from the path."""
-
-        def token(branch: int, number: int) -> str:
-            return f"substring(sketch, 2 * pmod(hash(path, {branch}, {number}), {SKETCH_TOKENS}) + 1, 2)"
-
-        paths = [
-            f"xxhash64(path, {branch}, {', '.join(token(branch, number) for number in range(self.tokens_per_split))})"
-            for branch in range(self.branches)
-        ]
-        return f"array({', '.join(paths)})"
-
-    def _brute_force(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        least_agreement = self.least_agreement
-        for batch in batches:
-            sizes = batch["bucket"].value_lengths().to_numpy().astype(np.int64)
-            for run in runs_within(sizes * (sizes - 1) // 2, _PAIRS_AT_ONCE):
-                nodes, sketches = batch["bucket"][run].flatten().flatten()
-                order = np.lexsort((nodes.to_numpy(), np.repeat(np.arange(run.start, run.stop), sizes[run])))
-                nodes = nodes.to_numpy()[order]
-                sketches = unpacked(sketches, np.uint16)[0].reshape(-1, SKETCH_TOKENS)[order]
-                member = np.arange(len(nodes))
-                later = np.repeat(offsets_of(sizes[run])[1:], sizes[run]) - member - 1
-                left, right = np.repeat(member, later), ranges(member + 1, later)
-                alike = (sketches[left] == sketches[right]).sum(axis=1, dtype=np.uint8) >= least_agreement
-                roots = least_connected(len(nodes), left[alike], right[alike])
-                yield pa.record_batch({"a": nodes[roots[roots != member]], "b": nodes[roots != member]})
+
+def candidate_edges(sets: DataFrame, search: ChosenPath) -> DataFrame:
+    """Edges ``(a, b)`` that connect all candidate pairs among ``sets`` (``node``, ``roots``, ``sketch``).
+
+    A bucket gives fewer edges than it has members, however many of its pairs are candidates.
+    """
+    frontier = sets.selectExpr("node", "sketch", "explode(roots) AS path")
+    small, whole = [], []
+    for depth in range(search.splits + 1):
+        shared = frontier.groupBy("path").agg(F.count("*").alias("members"), F.min("node").alias("first_node"))
+        placed = join_lookup(frontier, shared.where("members > 1"), ["path"])
+        placed, measured = checkpoint_measured(placed, crowded=f"count_if(members > {search.bucket_size})")
+        small.append(placed.where(F.col("members") <= search.bucket_size))
+        if not measured["crowded"]:
+            break
+        crowded = placed.where(F.col("members") > search.bucket_size)
+        crowded = _with_density(crowded, search) if depth < search.splits else crowded.withColumn("dense", F.lit(True))
+        whole.append(crowded.where("dense").select("first_node", "node"))
+        frontier = crowded.where("NOT dense").selectExpr("node", "sketch", f"explode({_children(search)}) AS path")
+
+    bucket = F.expr("collect_list(struct(node, sketch)) AS bucket")
+    buckets = reduce(DataFrame.union, small).groupBy("path").agg(bucket).select("bucket")
+    found = buckets.mapInArrow(lambda batches: _brute_force(batches, search.least_agreement), "a BIGINT, b BIGINT")
+    return reduce(DataFrame.union, whole, found)
+
+
+def _with_density(crowded: DataFrame, search: ChosenPath) -> DataFrame:
+    """Mark as ``dense`` the buckets whose members, on average, resemble the first as much as candidates do."""
+    firsts = crowded.where("node = first_node").selectExpr("path", "sketch AS first_sketch")
+    same = "place -> substring(sketch, place, 2) = substring(first_sketch, place, 2)"
+    dense = f"avg(size(filter(sequence(1, {2 * SKETCH_TOKENS}, 2), {same}))) >= {search.least_agreement} AS dense"
+    return join_lookup(crowded, join_lookup(crowded, firsts, ["path"]).groupBy("path").agg(F.expr(dense)), ["path"])
+
+
+def _children(search: ChosenPath) -> str:
+    """SQL for the paths that a set takes next. Which of its tokens extend a path follows from the path."""
+
+    def token(branch: int, number: int) -> str:
+        return f"substring(sketch, 2 * pmod(hash(path, {branch}, {number}), {SKETCH_TOKENS}) + 1, 2)"
+
+    paths = [
+        f"xxhash64(path, {branch}, {', '.join(token(branch, number) for number in range(search.tokens_per_split))})"
+        for branch in range(search.branches)
+    ]
+    return f"array({', '.join(paths)})"
+
+
+def _brute_force(batches: Iterator[pa.RecordBatch], least_agreement: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = batch["bucket"].value_lengths().to_numpy().astype(np.int64)
+        for run in runs_within(sizes * (sizes - 1) // 2, _PAIRS_AT_ONCE):
+            nodes, sketches = batch["bucket"][run].flatten().flatten()
+            order = np.lexsort((nodes.to_numpy(), np.repeat(np.arange(run.start, run.stop), sizes[run])))
+            nodes = nodes.to_numpy()[order]
+            sketches = unpacked(sketches, np.uint16)[0].reshape(-1, SKETCH_TOKENS)[order]
+            member = np.arange(len(nodes))
+            later = np.repeat(offsets_of(sizes[run])[1:], sizes[run]) - member - 1
+            left, right = np.repeat(member, later), ranges(member + 1, later)
+            alike = (sketches[left] == sketches[right]).sum(axis=1, dtype=np.uint8) >= least_agreement
+            roots = least_connected(len(nodes), left[alike], right[alike])
+            yield pa.record_batch({"a": nodes[roots[roots != member]], "b": nodes[roots != member]})
+
 
 
 def least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
