@@ -6,6 +6,7 @@ ones, and its L1 term leaves all but a few hundred weights at zero, so the model
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -42,20 +43,22 @@ class Training:
     beta: float = 0.1
     l1: float = 3.0
     l2: float = 0.01
+    smoothing: float = 4.0
     epochs: int = 3
     max_per_label: int = 20_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The non-zero ``weights`` and their ``coordinates``. The hash space bounds them at 34 MB."""
+    """The non-zero ``weights``, their ``coordinates`` and the ``prior`` log-odds: at most 34 MB."""
 
     coordinates: np.ndarray
     weights: np.ndarray
+    prior: float
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """The probability that a whole text is toxic. A null or empty text gets that of the intercept."""
-        shared = spark.sparkContext.broadcast((self.coordinates, self.weights))
+        shared, prior = spark.sparkContext.broadcast((self.coordinates, self.weights)), self.prior
 
         @F.arrow_udf("double")
         def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -67,7 +70,7 @@ class ToxicityModel:
                     coordinates, offsets = hashed_features(texts[run])
                     terms = weights[coordinates] * feature_values(coordinates, offsets)
                     margins.append(np.add.reduceat(terms, offsets[:-1], dtype=np.float64))
-                yield pa.array(_sigmoid(np.concatenate(margins)))
+                yield pa.array(_sigmoid(prior + np.concatenate(margins)))
 
         return probability(readable(text))
 
@@ -89,19 +92,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     counts = dict(labelled.groupBy("toxic").count().collect())
     stands_for = [max(1.0, counts.get(label, 0) / training.max_per_label) for label in (0, 1)]
     importance = [share / min(stands_for) for share in stands_for]
+    prior = math.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1))
     chosen = [labelled.where(f"toxic = {label}").orderBy("draw").limit(training.max_per_label) for label in (0, 1)]
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learner = FtrlProximal(_INTERCEPT + 1, training)
-        for batch in batches:
-            for run in text_runs(batch["features"]):
-                coordinates, offsets = unpacked(batch["features"][run], np.int32)
-                values = feature_values(coordinates, offsets)
-                for start, end, label in zip(offsets, offsets[1:], batch["toxic"][run].to_pylist()):
-                    learner.update(coordinates[start:end], values[start:end], label, importance[label])
-        active = learner.active()
-        yield pa.record_batch({"coordinate": active.astype(np.int32), "weight": learner.weights(active)})
-
     sample = docs.select(doc_id(), "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
     examples = checkpoint(
         sample.groupBy("draw", "toxic")
@@ -109,9 +102,37 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
         .orderBy("draw")
         .select("toxic", packed_per_text(hashed_features, readable()).alias("features"))
     )
-    stream = reduce(DataFrame.union, [examples] * training.epochs).coalesce(1)
-    learned = stream.mapInArrow(learn, "coordinate INT, weight FLOAT").toArrow()
-    return ToxicityModel(learned["coordinate"].to_numpy(), learned["weight"].to_numpy())
+    passes = [examples.withColumn("epoch", F.lit(epoch)) for epoch in range(training.epochs + 1)]
+    stream = reduce(DataFrame.union, passes).coalesce(1)
+    learned = stream.mapInArrow(lambda batches: _learn(batches, importance, prior, training), "at INT, weight FLOAT")
+    return ToxicityModel(*(column.to_numpy() for column in learned.toArrow().columns), prior)
+
+
+def _learn(
+    batches: Iterator[pa.RecordBatch], importance: list[float], prior: float, training: Training
+) -> Iterator[pa.RecordBatch]:
+    """Count the features by label in epoch 0, and learn in the others.
+
+    Each feature is scaled by its log-count ratio (Wang and Manning 2012). Otherwise common words, which are in
+    every update, would fit a small sample before the telling ones could. The scales end up in the weights.
+    """
+    learner, counts = FtrlProximal(_INTERCEPT + 1, training, prior), np.zeros((2, _INTERCEPT + 1), np.float32)
+
+    def scales(coordinates: np.ndarray) -> np.ndarray:
+        sizes = counts[:, _INTERCEPT:] + 1
+        clean, toxic = counts.take(coordinates, axis=1) * (sizes.sum() / sizes) + training.smoothing
+        return np.where(coordinates == _INTERCEPT, 1, np.abs(np.log(toxic / clean)))
+
+    for batch in (batch[run] for batch in batches for run in text_runs(batch["features"])):
+        features, offsets = unpacked(batch["features"], np.int32)
+        examples = (np.split(part, offsets[1:-1]) for part in (features, feature_values(features, offsets)))
+        for coordinates, values, label, epoch in zip(*examples, batch["toxic"].to_pylist(), batch["epoch"].to_pylist()):
+            if epoch == 0:
+                counts[label, coordinates] += 1
+            else:
+                learner.update(coordinates, values * scales(coordinates), label, importance[label])
+    active = learner.active()
+    yield pa.record_batch({"at": active.astype(np.int32), "weight": learner.weights(active) * scales(active)})
 
 
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -144,8 +165,8 @@ def feature_values(coordinates: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class FtrlProximal:
     """Online logistic regression. Per coordinate it keeps an adjusted sum of gradients, and that of their squares."""
 
-    def __init__(self, dimensions: int, training: Training):
-        self.training = training
+    def __init__(self, dimensions: int, training: Training, prior: float = 0.0):
+        self.training, self.prior = training, prior
         self.sums, self.squares = np.zeros(dimensions, np.float32), np.zeros(dimensions, np.float32)
 
     def active(self) -> np.ndarray:
@@ -161,7 +182,7 @@ class FtrlProximal:
     def update(self, coordinates: np.ndarray, values: np.ndarray, label: int, importance: float = 1.0) -> None:
         """Learn from one example, whose coordinates are distinct."""
         weights, squares = self.weights(coordinates), self.squares[coordinates]
-        gradient = float(importance * (_sigmoid(weights @ values) - label)) * values
+        gradient = float(importance * (_sigmoid(self.prior + weights @ values) - label)) * values
         grown = squares + gradient * gradient
         self.sums[coordinates] += gradient - (np.sqrt(grown) - np.sqrt(squares)) / self.training.alpha * weights
         self.squares[coordinates] = grown
