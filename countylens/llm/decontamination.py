@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from countylens.workspace import checkpoint, checkpoint_measured
 
 BLOCK_CHARS = 1 << 20
 _MATCHES = "id_key BIGINT, text_key BIGINT, item_id BIGINT, start BIGINT, end BIGINT, edits BIGINT"
+_MERGED_BY = {"start": "min", "end": "max", "edits": "min"}
 
 
 @dataclass(frozen=True)
@@ -85,14 +85,17 @@ def _overlaps(texts: DataFrame, items: pa.Table, tolerance: Tolerance) -> DataFr
         index = QGramIndex(item_texts, tolerance)
         for batch in text_slices(batches):
             for found in index.search(batch["text"]):
-                keys = batch.select(KEY).take(found.text)
-                columns = [*keys.columns, item_ids.take(found.item), found.start, found.end, found.edits]
-                yield pa.record_batch(columns, [*KEY, "item_id", "start", "end", "edits"])
+                # A passage matches in many windows, which are merged before they leave the task.
+                windows = pa.table(found._asdict()).group_by(["text", "item"], use_threads=False)
+                for merged in windows.aggregate(list(_MERGED_BY.items())).to_batches():
+                    text, item, *measures = merged.columns
+                    columns = [*batch.select(KEY).take(text).columns, item_ids.take(item), *measures]
+                    yield pa.record_batch(columns, [*KEY, "item_id", *_MERGED_BY])
 
     overlaps = checkpoint(
         texts.mapInArrow(search, _MATCHES)
         .groupBy(*KEY, "item_id")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits"))
+        .agg(*(F.call_function(merge, name).alias(name) for name, merge in _MERGED_BY.items()))
     )
     shared.unpersist()
     return overlaps
