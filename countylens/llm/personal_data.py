@@ -47,10 +47,10 @@ class Bootstrap:
 
     A pattern's confidence is the summed confidence of its distinct values over their number plus ``doubt``, so
     a few lucky sightings are not enough. Patterns below ``min_confidence`` find nothing. A learned value has
-    at most the confidence ``decay``, which keeps each round less sure than the one it builds on.
+    at most the confidence ``decay``, which keeps each iteration less sure than the one it builds on.
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_confidence: float = 0.7
     doubt: float = 2.0
     decay: float = 0.9
@@ -76,8 +76,8 @@ def find_personal_data(
     Each row gives one row, with no spans for a null or empty text. Copies add no evidence, since the graph
     links distinct patterns and values. Null and repeated ids do no harm; other columns are ignored.
     """
-    if settings.rounds < 1:
-        raise ValueError("Bootstrapping needs at least one round")
+    if settings.iterations < 1:
+        raise ValueError("Bootstrapping needs at least one iteration")
     mentions = checkpoint(_mentions(docs))
     seeds = mentions.where(F.col("kind") != LEARNED).select("value")
     if known is not None:
@@ -96,7 +96,7 @@ def find_personal_data(
 def _propagate(edges: DataFrame, seeds: DataFrame, settings: Bootstrap) -> tuple[Lookup, Lookup]:
     """Score patterns by their values and values by their patterns, in turns. Hubs on either side are pre-aggregated."""
     values = Lookup.of(seeds)
-    for _ in range(settings.rounds):
+    for _ in range(settings.iterations):
         patterns = Lookup.of(
             join_lookup(edges, values, ["value"], "left")
             .groupBy("pattern")

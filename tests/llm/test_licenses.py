@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -13,15 +14,16 @@ from tests.llm.corpus import documents, odd_rows
 def plain_search(text):
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
-    phrases = {phrase: phrase.split() for phrase in NOTICES}
-    places = [(at, name) for at in range(len(words)) for name, parts in phrases.items() if words[at : at + len(parts)] == parts]
+    trials = product(range(len(words)), map(str.split, NOTICES))
+    places = [(at, " ".join(phrase)) for at, phrase in trials if words[at : at + len(phrase)] == phrase]
     return len(words), sorted(places)
 
 
 def test_notices_equal_a_plain_search(spark):
     draw = random.Random(0)
     pieces = ["CC", "by", "cc-BY", "NC", "MIT", "License", "licenses", "éMIT", "GNU General\nPublic", "Apache", "K"]
-    rows = [(at, "".join(draw.choice(pieces) + draw.choice([" ", "_", "!! ", "", " "]) for _ in range(60))) for at in range(80)]
+    gaps = [" ", "_", "!! ", "", "\N{NO-BREAK SPACE}"]
+    rows = [(at, "".join(draw.choice(pieces) + draw.choice(gaps) for _ in range(60))) for at in range(80)]
     rows += odd_rows()
     scanned = scan_licenses(documents(spark, rows)).collect()
     found = [(row.doc_id, row.n_words, sorted((hit.word, hit.wording) for hit in row.findings)) for row in scanned]

@@ -48,7 +48,8 @@ def test_few_vectors_are_verified_at_any_scale(scale):
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [float("-inf"), 1.0]]
-    rows = [(0, [1.0, 0.0]), (2, [1.0, -3.0]), (1, [1.0, 3.0]), (1, [1.0, 3.0]), (None, [1.0, 0.5]), (3, [1.0, 0.0, 0.0])]
+    rows = [(0, [1.0, 0.0]), (2, [1.0, -3.0]), (1, [1.0, 3.0]), (1, [1.0, 3.0])]
+    rows += [(None, [1.0, 0.5]), (3, [1.0, 0.0, 0.0])]
     vectors = vectors_of(spark, rows + list(enumerate(unusable, start=10)))
     expected = [(0, 1, 1, 3.0), (0, 2, 2, 3.0), (1, 1, 0, 3.0), (1, 2, 2, 6.0), (2, 1, 0, 3.0), (2, 2, 1, 6.0)]
     assert sorted(nearest_neighbours(vectors, vectors).collect()) == expected

@@ -26,7 +26,8 @@ RULES = {
 
 def plain_seeds(text):
     matches = [(kind, found) for kind, (form, _) in RULES.items() for found in re.finditer(form, text or "")]
-    return sorted(((kind, *found.span()) for kind, found in matches if RULES[kind][1](found[0])), key=lambda span: span[1])
+    spans = [(kind, *found.span()) for kind, found in matches if RULES[kind][1](found[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def test_seeds_equal_plain_regular_expressions(spark):
@@ -38,14 +39,14 @@ def test_seeds_equal_plain_regular_expressions(spark):
     docs = documents(spark, rows)
     found = [
         (row.doc_id, [(span.kind, span.start, span.end) for span in row.spans if span.kind != LEARNED])
-        for row in find_personal_data(docs, settings=Bootstrap(rounds=1)).documents.collect()
+        for row in find_personal_data(docs, settings=Bootstrap(iterations=1)).documents.collect()
     ]
     assert sorted(found, key=repr) == sorted(((doc_id, plain_seeds(text)) for doc_id, text in rows), key=repr)
     assert {kind for _, spans in found for kind, *_ in spans} == set(RULES)
     assert not re.search("Python|Arrow|Pandas", plan_of(personal_data._mentions(docs)))
 
 
-def test_patterns_find_unseen_identifiers_over_several_rounds(spark):
+def test_patterns_find_unseen_identifiers_over_several_iterations(spark):
     accounts = [f"AC-77{number:03}" for number in range(12)]
     said = [f"reach customer user{number}@mail.example" for number in range(80)]
     said += [f"reach customer {account}" for account in accounts]
@@ -54,8 +55,8 @@ def test_patterns_find_unseen_identifiers_over_several_rounds(spark):
     rows = [(number, f"{prose(4, number)} {text} {prose(4, -number)}") for number, text in enumerate(said)]
     known = spark.createDataFrame([(f"K-10000{number}",) for number in (1, 2, 3)] + [(None,)], "value STRING")
 
-    def learned(rounds):
-        found = find_personal_data(documents(spark, rows), known, Bootstrap(rounds=rounds))
+    def learned(iterations):
+        found = find_personal_data(documents(spark, rows), known, Bootstrap(iterations=iterations))
         spans = [(rows[row.doc_id][1], span) for row in found.documents.collect() for span in row.spans]
         values = {text[span.start : span.end] for text, span in spans if span.kind == LEARNED}
         return values - {row.value for row in known.collect()}, {row.pattern for row in found.patterns.collect()}
@@ -66,7 +67,7 @@ def test_patterns_find_unseen_identifiers_over_several_rounds(spark):
 
 def test_very_long_runs_and_very_many_matches(spark):
     rows = [(1, "7" * 300_000), (2, "a" * 300_000 + " 1"), (3, "a@b" + ".c" * 100_000), (4, "1.2.3.4, " * 20_000)]
-    found = find_personal_data(documents(spark, rows), settings=Bootstrap(rounds=1)).documents
+    found = find_personal_data(documents(spark, rows), settings=Bootstrap(iterations=1)).documents
     assert sorted(found.selectExpr("doc_id", "size(spans)").collect()) == [(1, 0), (2, 0), (3, 1), (4, 20_000)]
 
 

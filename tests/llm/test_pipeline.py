@@ -14,23 +14,24 @@ from tests.llm.corpus import prose, words
 from tests.llm.test_personal_data import plain_seeds
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "row": pa.string(), "n_chars": pa.int64()})
+LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
 
 
 def write_corpus(folder, texts, toxic, items):
     rows = [{"doc_id": doc_id, "text": text, "n_chars": text and len(text) or None} for doc_id, text in texts]
     labels = [{"doc_id": doc_id, "toxic": int(doc_id in toxic)} for doc_id, _ in texts]
     pq.write_table(pa.Table.from_pylist(rows, DOCUMENTS), folder / "documents.parquet")
-    pq.write_table(pa.Table.from_pylist(labels, pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})), folder / "labels.parquet")
+    pq.write_table(pa.Table.from_pylist(labels, LABELS), folder / "labels.parquet")
     benchmark = {"item_id": pa.array(range(len(items)), pa.int64()), "text": pa.array(items, pa.string())}
     pq.write_table(pa.table(benchmark), folder / "benchmark.parquet")
     return str(folder)
 
 
 def test_each_stage_removes_its_own_cases(spark, tmp_path, ids_of):
-    clean = [(number, f"{prose(40, number)}\n{prose(40, -number - 1)}") for number in range(300)]
+    clean = [(number, f"{prose(40, number)}\n{prose(40, 500 + number)}") for number in range(300)]
     toxic = [(1000 + number, f"{prose(30, 1000 + number)} grobnik") for number in range(40)]
     item, own_line = prose(30, 5000), prose(20, 5001)
-    rewrapped = "\n".join(" ".join((words(40, 7) + words(40, -8))[at : at + 16]) for at in range(0, 80, 16))
+    rewrapped = "\n".join(" ".join((words(40, 7) + words(40, 507))[at : at + 16]) for at in range(0, 80, 16))
     planted = [(2000, clean[5][1]), (2001, f"{own_line}\n{prose(40, 6)}"), (2002, rewrapped), (2003, f"so {item}")]
     odd = [clean[9], (3000, None), (3001, ""), (None, prose(30, 5002))]
     source = write_corpus(tmp_path, clean + toxic + planted + odd, dict(toxic), [item])
@@ -68,7 +69,8 @@ def test_token_checksums_of_the_sample(spark, sample, texts, ids_of):
     assert sorted(queries.stored_tokens(spark, sample).collect()) == expected
 
     pieces = queries.packed_documents(spark, sample).collect()
-    assert all(piece.ids_crc32 == checksum((ids[piece.doc_id] + [0])[piece.start :][: piece.length]) for piece in pieces)
+    for piece in pieces:
+        assert piece.ids_crc32 == checksum((ids[piece.doc_id] + [0])[piece.start :][: piece.length])
     assert start == sum(piece.length for piece in pieces) > 0.98 * 1024 * len({piece.sequence_id for piece in pieces})
 
 
@@ -84,7 +86,8 @@ def test_personal_data_of_the_sample(spark, sample, texts):
     for row in found:
         seeds = [":".join(map(str, span)) for span in plain_seeds(texts[row.doc_id])]
         assert row.base_sha256 == hashlib.sha256(",".join(seeds).encode()).hexdigest()
-        assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(seeds) and set(seeds) <= set(row.spans.split(","))
+        assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(seeds)
+        assert set(seeds) <= set(row.spans.split(","))
 
 
 def test_licences_of_the_sample(spark, sample, texts):
@@ -96,8 +99,10 @@ def test_licences_of_the_sample(spark, sample, texts):
             assert "cc-by" in row.base_labels.split(",") and {"cc-by", "cc-by-nc"} <= set(row.labels.split(","))
 
 
-def test_toxicity_of_the_held_out_sample(spark, sample):
-    scored = queries.toxicity_scores(spark, sample).where("held_out")
-    found = scored.join(queries.table(spark, sample, "labels"), "doc_id").collect()
+def test_toxicity_of_the_held_out_sample(spark, data_root):
+    # Half of the toxic texts use rare words, which only the largest sample shows often enough to be learned.
+    source = str(data_root / "sf0.1")
+    scored = queries.toxicity_scores(spark, source).where("held_out")
+    found = scored.join(queries.table(spark, source, "labels"), "doc_id").collect()
     assert all(zlib.crc32(str(row.doc_id).encode()) % 4 == 2 for row in found)
     assert np.mean([row.predicted == row.toxic for row in found]) > 0.95

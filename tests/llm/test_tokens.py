@@ -10,8 +10,8 @@ from tokenizers import Tokenizer
 from countylens.llm.tokens import Encoder, packed_ids
 from countylens.llm.words import NOT_BLANK, word_hashes
 
-PIECES = [" ", " ", "  ", "\n", "\t", " ", " ", "　", "\x85", "\x1c", "the", "a", "'s", "'", "é", "漢", "😀"]
-PIECES += ["12", "!?", "<|endoftext|>", "abcdefgh", "\x00"]
+PIECES = [" ", " ", "  ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "the", "a", "'s", "'", "é", "漢", "😀"]
+PIECES += ["12", "!?", "<|endoftext|>", "abcdefgh", ".", ",", "ÿ", "Ж", "×", "\x00"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1, max_size=6)
 
 
