@@ -107,4 +107,4 @@ class Manifest:
         """A work list about these files, spread over as many tasks as their number and size call for."""
         effort = self.size + self.count * _OPENING_BYTES
         cores = work.sparkSession.sparkContext.defaultParallelism
-        return work.repartition(max(cores, effort // _TASK_BYTES), *keys)
+        return work.repartition(max(1, min(cores, effort // _OPENING_BYTES), effort // _TASK_BYTES), *keys)

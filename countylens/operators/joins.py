@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from countylens import sqltext
 from countylens.workspace import checkpoint, checkpoint_measured
@@ -23,7 +23,7 @@ def row_bytes(schema: StructType) -> str:
 
     def field_bytes(field: StructField) -> str:
         name = sqltext.identifier(field.name)
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, (StringType, BinaryType)):
             return f"coalesce(octet_length({name}), 0) + 16"
         if isinstance(field.dataType, (ArrayType, MapType, StructType)):
             return f"8 * coalesce(octet_length(CAST({name} AS STRING)), 0) + 16"

@@ -23,7 +23,7 @@ from countylens.workspace import checkpoint_measured
 
 SPLIT_BYTES = 32 << 20
 
-_SURVEYED = """name STRING, start BIGINT, end BIGINT, body BIGINT, header ARRAY<STRING>, names ARRAY<STRING>,
+_PROBED = """name STRING, start BIGINT, end BIGINT, body BIGINT, header ARRAY<STRING>, names ARRAY<STRING>,
     error STRING, from_plain BOOLEAN, from_quoted BOOLEAN"""
 
 
@@ -36,13 +36,13 @@ def _line_start(source: BinaryIO, offset: int) -> int:
 
 
 class _Scan:
-    """The surveyed splits of some files. ``naming`` turns a header and its file's name into column names."""
+    """The probed splits of some files. ``naming`` turns a header and its file's name into column names."""
 
     def __init__(self, files: Manifest, text_format: TextFormat, naming: Callable[[list[str], str], list[str]]):
         self.files, self.text_format = files, text_format
         folder = files.folder
 
-        def surveyed(split: dict, source: BinaryIO) -> dict:
+        def probed(split: dict, source: BinaryIO) -> dict:
             header = text_format.fields(text_format.header_record(source))
             split |= {"header": header, "body": source.tell(), "from_plain": False, "from_quoted": False}
             if split["end"] < split["size"]:
@@ -56,15 +56,17 @@ class _Scan:
             except ValueError as error:
                 return split | {"error": str(error)}
 
-        def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.RecordBatch.from_pylist([surveyed(*split) for split in opened([batch], folder)], schema)
+                yield pa.RecordBatch.from_pylist([probed(*split) for split in opened([batch], folder)], schema)
 
-        schema = arrow_schema(_SURVEYED)
+        schema = arrow_schema(_PROBED)
         starts = f"explode(sequence(0L, greatest(size - 1, 0L), {SPLIT_BYTES}L)) AS start"
         splits = files.rows.selectExpr("name", "size", starts)
         splits = files.dealt(splits.selectExpr("*", f"least(start + {SPLIT_BYTES}, size) AS end"), "name", "start")
-        self.splits, measured = checkpoint_measured(splits.mapInArrow(survey, _SURVEYED), error="min(error)")
+        splits = splits.mapInArrow(probe, _PROBED)
+        self.splits, measured = checkpoint_measured(splits, error="min(error)", cuts="count_if(start > 0)")
+        self.cuts = measured["cuts"]
         if measured["error"] is not None:
             raise ValueError(measured["error"])
 
@@ -86,8 +88,7 @@ class _Scan:
                 for table in text_format.tables(source.read(max(end - start, 0)), len(split["names"])):
                     yield from (pa.table(shaped, schema=columns) for shaped in shape(split, table))
 
-        work = self.files.dealt(self._with_quoting(), "name", "start")
-        return work.mapInArrow(lambda batches: rebatched(tables(batches)), schema)
+        return self._with_quoting().mapInArrow(lambda batches: rebatched(tables(batches)), schema)
 
     def _with_quoting(self) -> DataFrame:
         """Whether each split starts and ends inside a quoted field.
@@ -95,14 +96,17 @@ class _Scan:
         A split keeps that state, flips it, or ends the same way however it starts. So the state follows from the
         last split of the third kind and the number of flips since.
         """
+        splits = self.splits.drop("header", "error")
+        if not self.cuts:
+            return splits.selectExpr("*", "false AS starts_quoted", "false AS ends_quoted")
         earlier = "OVER (PARTITION BY name ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         settled = "last(IF(from_plain = from_quoted, int(from_plain) + flips, NULL), true)"
-        return (
-            self.splits.drop("header", "error")
-            .selectExpr("*", f"count_if(from_plain AND NOT from_quoted) {earlier} AS flips")
+        splits = (
+            splits.selectExpr("*", f"count_if(from_plain AND NOT from_quoted) {earlier} AS flips")
             .selectExpr("*", f"(coalesce({settled} {earlier}, 0) + flips) % 2 = 1 AS starts_quoted")
             .selectExpr("*", "IF(starts_quoted, from_quoted, from_plain) AS ends_quoted")
         )
+        return self.files.dealt(splits, "name", "start")
 
 
 def scan_delimited(
