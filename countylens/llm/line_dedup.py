@@ -1,7 +1,7 @@
 """Removing lines that repeat across a corpus, exactly or nearly, by MinHash.
 
 Lines that agree in a band of their signatures are candidates, exact Jaccard similarity decides on links, and of
-each connected component only the first line stays. Most lines share no band; their text is never shuffled.
+each connected component only the first line stays. Most lines share no band, and are never compared.
 """
 
 from __future__ import annotations
@@ -73,7 +73,8 @@ def find_repeated_lines(docs: DataFrame, banding: Banding = Banding(), native: b
     )
     places = checkpoint(lines.select("node", *_PLACE))
     originals = _with_first(lines, places, "left").where("copies IS NULL OR is_first")
-    components = _similar_lines(originals.selectExpr("node", "line", "coalesce(copies, 1) AS copies"), kernels)
+    signed = checkpoint(kernels.band_keys(originals.selectExpr("node", "line", "coalesce(copies, 1) AS copies")))
+    components = _similar_lines(lines, signed.selectExpr("node", "copies", "explode(buckets) AS bucket"), kernels)
 
     places = join_lookup(places, components, ["node"], "left").selectExpr("coalesce(component, node) AS node", *_PLACE)
     later = _with_first(places, places, "inner").where("NOT is_first")
@@ -93,18 +94,17 @@ def _with_first(lines: DataFrame, places: DataFrame, how: str) -> DataFrame:
     return join_lookup(lines, firsts, ["node"], how).selectExpr("*", f"{is_first} AS is_first")
 
 
-def _similar_lines(lines: DataFrame, kernels: SqlKernels | ArrowKernels) -> DataFrame:
+def _similar_lines(lines: DataFrame, banded: DataFrame, kernels: SqlKernels | ArrowKernels) -> DataFrame:
     """The ``component`` of each ``node`` that is like another.
 
     First each line is compared with the pivot of its bucket: the line with the most copies, from which the others
     most likely derive. That settles a family of any size in linear time. The strays, which are still apart from
     their pivot, then meet the bucket's other components. So the components are those that all pairs would give.
     """
-    banded = checkpoint(kernels.band_keys(lines)).selectExpr("node", "copies", "explode(buckets) AS bucket")
     pivot = F.expr("max_by(node, shiftleft(bigint(log2(copies)), 56) + shiftrightunsigned(node, 8)) AS pivot")
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    sharing = checkpoint(join_lookup(banded, shared, ["bucket"]))
-    members = join_lookup(sharing, sharing.groupBy("bucket").agg(pivot), ["bucket"])
+    shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
+    sharing = checkpoint(join_lookup(banded, shared, ["bucket"], "left_semi").distinct())
+    members = join_lookup(sharing, sharing.groupBy("bucket").agg(pivot, F.count("*").alias("size")), ["bucket"])
     texts = Lookup.of(_among(lines, sharing).select("node", "line").distinct())
 
     to_pivots = members.where("node != pivot").selectExpr("pivot AS a", "node AS b")
@@ -127,7 +127,7 @@ def _unsettled(members: DataFrame, settled: Lookup) -> DataFrame:
     lines = join_lookup(lines, settled, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
     lines = checkpoint(lines.selectExpr("bucket", "size", "node", "component", "component != home AS stray"))
     strays = lines.where("stray").groupBy("bucket").agg(F.count("*").alias("strays"))
-    return join_lookup(lines, strays, ["bucket"]).distinct()
+    return join_lookup(lines, strays, ["bucket"])
 
 
 def _stray_pairs(unsettled: DataFrame, texts: Lookup, banding: Banding) -> DataFrame:
