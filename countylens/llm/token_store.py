@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from countylens.frames import small_frame
 from countylens.llm.batches import text_slices
 from countylens.llm.documents import doc_id, readable
-from countylens.llm.tokens import Encoder, id_lists
+from countylens.llm.tokens import ENCODED_BYTES, Encoder, id_lists
 from countylens.operators.joins import join_lookup
 
 _ENCODED = "doc_id BIGINT, offset BIGINT, n_tokens BIGINT, ids ARRAY<INT>"
@@ -77,7 +77,7 @@ class TokenStore:
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             written = 0
-            for batch in text_slices(batches):
+            for batch in text_slices(batches, ENCODED_BYTES):
                 ids, offsets = shared(batch["text"])
                 columns = [batch["doc_id"], written + offsets[:-1], offsets[1:] - offsets[:-1], id_lists(ids, offsets)]
                 yield pa.record_batch(columns, ["doc_id", "offset", "n_tokens", "ids"])

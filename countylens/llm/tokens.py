@@ -8,7 +8,9 @@ from __future__ import annotations
 import json
 import os
 import pickle
+import re
 from collections.abc import Callable
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -19,15 +21,23 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from countylens.llm.batches import byte_view, packed, packed_per_text, runs_within, unpacked
+from countylens.llm.batches import byte_view, packed, packed_per_text, text_runs, unpacked
 from countylens.llm.documents import readable
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_BYTES = 4
+# Texts are encoded in slices of this size, which is large against the cache that each is matched with.
+ENCODED_BYTES = 4 << 20
 _CACHED_WORDS = 400_000
 _LONGEST_CACHED = 32
 _BYTES_PER_CALL = 4096
 _BLANKS, _STOPS = " \n", ".,"
+# Latin or Cyrillic letters, perhaps after a space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
+
+# Byte-level vocabularies spell a visible byte as itself, and number the others from 256.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != 0x20 for byte in range(256)])
+_SYMBOLS = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
 
 
 class Encoder:
@@ -42,8 +52,7 @@ class Encoder:
         self.end_id = end_id
         self._definition = path.read_text(encoding="utf-8")
         self._by_word = _splits_after_words(json.loads(self._definition))
-        self._tokenizer: Tokenizer | None = None
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = pa.record_batch(dict.fromkeys(["word", "ids"], pa.array([], pa.binary())))
 
     def shared(self, spark: SparkSession) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         """``encode`` for use in tasks. Executors need no vocabulary file, and keep their caches between tasks."""
@@ -62,42 +71,59 @@ class Encoder:
         is_cut = _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = packed(data, cuts).dictionary_encode()
-        ids, word_offsets = unpacked(self._packed_ids(words.dictionary).take(words.indices), "<u4")
+        ids, word_offsets = unpacked(self._packed_ids(packed(data, cuts)), "<u4")
         bounds = word_offsets[np.searchsorted(cuts, offsets)]
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
-    def _packed_ids(self, distinct_words: pa.Array) -> pa.Array:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        words = distinct_words.to_numpy(zero_copy_only=False)
-        found = pa.array(list(map(self._cache.get, words)), pa.binary())
-        is_new = found.is_null()
-        new_words = distinct_words.filter(is_new)
-        runs = runs_within(pc.binary_length(new_words).to_numpy(), _BYTES_PER_CALL)
-        new_ids = pa.chunked_array([self._encode_each(new_words[run]) for run in runs], pa.binary()).combine_chunks()
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        known = len(self._cache)
+        coded = pa.concat_arrays([self._cache["word"], words]).dictionary_encode()
+        new_words = coded.dictionary[known:]
+        is_plain = pc.match_substring_regex(new_words.cast(pa.string()), _PLAIN_WORD)
+        new_ids = pa.nulls(len(new_words), pa.binary())
+        for chosen, encode in ((is_plain, self._encode_plain), (pc.invert(is_plain), self._encode_any)):
+            part = new_words.filter(chosen)
+            found = [encode(part[run]) for run in text_runs(part, _BYTES_PER_CALL)]
+            new_ids = pc.replace_with_mask(new_ids, chosen, pa.chunked_array(found, pa.binary()).combine_chunks())
+        ids = pa.concat_arrays([self._cache["ids"], new_ids]).take(coded.indices[known:])
         # Frequent words turn up early, so a full cache is simply left as it is.
-        if len(self._cache) < _CACHED_WORDS:
+        if known < _CACHED_WORDS:
             is_short = pc.less_equal(pc.binary_length(new_words), _LONGEST_CACHED)
-            self._cache.update(zip(*(side.filter(is_short).to_numpy(False) for side in (new_words, new_ids))))
-        return pc.replace_with_mask(found, is_new, new_ids)
-
-    def _encode_each(self, words: pa.Array) -> pa.Array:
+            learned = pa.record_batch({"word": new_words, "ids": new_ids}).filter(is_short)
+            self._cache = pa.concat_batches([self._cache, learned])
+        return ids
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def _encode_any(self, words: pa.Array) -> pa.Array:
         texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
         return packed(np.array(encoded.ids, "<u4"), np.searchsorted(encoded.word_ids, np.arange(len(texts) + 1)))
 
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        """Plain words need no splitting, so they go straight to the BPE model, parted by a byte that UTF-8 lacks."""
+        data, offsets = byte_view(words)
+        symbols = _SYMBOLS[np.insert(data, offsets[1:], 0xFF)].tobytes().decode("utf-16-le")
+        merging = Tokenizer(self._tokenizer.model)
+        ids = np.array(merging.encode_batch_fast([symbols])[0].ids, "<u4")
+        ends = np.flatnonzero(ids == merging.token_to_id("\xff"))
+        return packed(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
 
 def _splits_after_words(definition: dict) -> bool:
-    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
-        splitter.get("type") == "ByteLevel"
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(token["rstrip"] or set(_BLANKS + _STOPS) & set(token["content"]) for token in added)
+        and not (splitter.get("add_prefix_space") or definition.get("normalizer"))
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+        and "\xff" in model["vocab"]
+        and all(re.fullmatch(r"<[^\s.,]+", tag["content"]) and not tag["rstrip"] for tag in definition["added_tokens"])
     )
 
 
@@ -117,7 +143,7 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
 
 def packed_ids(spark: SparkSession, encoder: Encoder, text: Column | str = "text") -> Column:
     """The packed ids of a text. A null text is empty, and so has the end id alone."""
-    return packed_per_text(encoder.shared(spark), readable(text))
+    return packed_per_text(encoder.shared(spark), readable(text), ENCODED_BYTES)
 
 
 def id_array(ids: Column | str) -> Column:
