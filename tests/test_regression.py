@@ -144,6 +144,7 @@ def test_student_tails(spark, df):
 
 def test_tails_of_a_trillion_rows_are_normal(spark):
     assert tails.t_two_sided(spark, 3.0, 10**12) == pytest.approx(tails.normal_two_sided(3.0))
+    assert tails.t_two_sided(spark, 3.0, 10**10) == pytest.approx(tails.t_two_sided(spark, 3.0, 10**10 + 1), rel=1e-5)
 
 
 def test_huber_with_gross_outliers_in_one_level(table, data):
@@ -159,6 +160,12 @@ def test_bootstrap_draws_do_not_depend_on_partitioning(table, data, many_tasks):
     assert first == pytest.approx(second)
 
 
+@pytest.mark.parametrize("copies", [32, 33])
+def test_copies_of_a_row_are_resampled_independently(table, data, copies):
+    fit = fit_ols(table(**{name: np.repeat(values, copies) for name, values in data.items()}), GROUPED)
+    assert bootstrap_coefficients(fit, 1000).std(axis=0) == pytest.approx(hc3(fit).std_err, rel=0.1)
+
+
 def test_a_level_unseen_in_training_has_no_effect(table):
     rows = table(y=[1.0, 1.0, 1.0, 9.0], kind=["a", "a", "a", "new"], fold=[0, 0, 1, 1])
     scores = cross_validate(rows, Model("y", {}, [Factor("kind", base="a")]), "fold")

@@ -42,7 +42,9 @@ def plan_of(spark, source, name):
        loan_residuals loan_revisions loan_double_counting phantom_farm_lenders unmatched_county_names""".split(),
 )
 def test_no_python_no_cross_join_and_no_single_task(spark, sample, name):
-    assert not re.findall("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan_of(spark, sample, name))
+    # The table of HTML entities in one plan has names such as &LeftArrow;.
+    plan = re.sub(r"&\w+;", "", plan_of(spark, sample, name))
+    assert not re.findall("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
 def test_the_features_scan_three_loan_columns_once_and_push_filters_down(spark, sample):
