@@ -54,7 +54,7 @@ NOTICES = COMMON_NOTICES | {
 
 _TAG = "spdx license identifier"
 _WORD = re.compile(rb"[^ ]+")
-_EXPRESSION = re.compile(rb"[ \t]*:?([A-Za-z0-9.+:() \t-]*)")
+_EXPRESSION = re.compile(rb"[ \t]*:?((?:(?!spdx.license.identifier)[a-z0-9.+:() \t-])*+)", re.IGNORECASE)
 # Lower-cases A to Z, and turns the rest of ASCII into spaces, except for letters and digits.
 _FOLD = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 _SCANNED = (

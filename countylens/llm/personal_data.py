@@ -145,13 +145,15 @@ def _matches(docs: DataFrame) -> DataFrame:
         )
         for kind, form in _FORMS.items()
     ]
+    between_gaps = "arrays_zip(slice(gaps, 1, size(found)), found, slice(gaps, 2, size(found)))"
     return (
         docs.where(F.col("text").rlike("[0-9@]"))
         .select(*key_columns(), readable())
         .withColumns({kind: F.regexp_extract_all("text", F.lit(form), 0) for kind, form in _FORMS.items()})
         .select(*KEY, F.inline(F.array(forms)))
-        .select(*KEY, "kind", "gaps", F.posexplode("found").alias("number", "value"))
-        .selectExpr(*KEY, "kind", "number", "value", "gaps[number] AS before", "gaps[number + 1] AS after")
+        .selectExpr(*KEY, "kind", f"posexplode({between_gaps}) AS (number, match)")
+        .select(*KEY, "kind", "number", "match.*")
+        .toDF(*KEY, "kind", "number", "before", "value", "after")
         .select(*KEY, "kind", "number", "value", F.length("before").alias("gap"), _patterns().alias("patterns"))
     )
 

@@ -42,6 +42,11 @@ def test_tags_are_evaluated_to_the_end_of_their_line(spark):
     assert empty.families == ["unknown"]
 
 
+def test_an_expression_ends_at_the_next_tag(spark):
+    (row,) = scan_licenses(documents(spark, [(1, "SPDX-License-Identifier: ISC " * 20_000)])).collect()
+    assert (len(row.findings), row.families) == (20_000, ["isc"])
+
+
 def test_an_empty_table(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
 
