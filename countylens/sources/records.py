@@ -53,10 +53,11 @@ class TextFormat:
         width = record.count(self.delimiter.encode()) + 1
         return [column[0].as_py() for table in self.tables(record, width, errors) for column in table.columns]
 
-    def tables(self, records: bytes, width: int, errors: str = "replace") -> list[pa.Table]:
+    def tables(self, records: bytes, width: int, errors: str = "replace", closed: bool = False) -> list[pa.Table]:
         """Whole records as columns of text: one table for each number of fields, of which ``width`` is expected.
 
         Blank lines are skipped. Invalid bytes are treated according to ``errors``, as in ``bytes.decode``.
+        A quoted field that is left open ends with the text; ``closed`` says that there is none.
         """
         text = records.decode(self.encoding, errors).encode()
         # Arrow would end a record at a lone CR, so that passes through it as an escape sequence.
@@ -80,7 +81,7 @@ class TextFormat:
             )
 
         # With at least two columns, a line of blanks is ragged and can be told from a quoted blank.
-        tables = [parse(text + b'"' * self.ends_quoted(text), max(width, 2))]
+        tables = [parse(text + b'"' * (not closed and self.ends_quoted(text)), max(width, 2))]
         tables += [parse("\n".join(lines).encode(), count) for count, lines in ragged.items()]
         return [_unescaped(table) if escaped else table for table in tables if len(table)]
 
