@@ -7,18 +7,22 @@ masks and the weight of each sequence in the gradient, which matters for instruc
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countylens.llm.documents import doc_id
-from countylens.llm.tokens import ID_BYTES, Encoder, id_array, packed_ids
+from countylens.llm.batches import offsets_of, owners_of, packed, ranges, text_runs, text_slices, unpacked
+from countylens.llm.documents import doc_id, readable
+from countylens.llm.tokens import ENCODED_BYTES, ID_BYTES, Encoder, id_array, packed_ids
 
 POOL_PIECES = 4096
+_PLACED = """doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, loss_tokens BIGINT, ids BINARY,
+    loss_mask ARRAY<BOOLEAN>, sequence_id BIGINT, offset BIGINT"""
 
 
 @dataclass(frozen=True)
@@ -34,12 +38,6 @@ class Limits:
             raise ValueError("Every limit must be at least 1")
 
 
-def document_examples(docs: DataFrame, encoder: Encoder) -> DataFrame:
-    """One example per row, in which every token bears loss. A null text is empty."""
-    no_mask = F.lit(None).cast("array<boolean>")
-    return docs.select(doc_id(), packed_ids(docs.sparkSession, encoder).alias("ids"), no_mask.alias("loss_mask"))
-
-
 def conversation_examples(
     turns: DataFrame, encoder: Encoder, learn_from: str = "assistant", span: int = 256
 ) -> DataFrame:
@@ -74,19 +72,38 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits(), pool: int = PO
     (within the example), ``length``, ``doc_tokens``, ``loss_tokens``, ``ids``, ``loss_mask``, ``sequence_id``
     and ``offset`` (within the sequence, without gaps). Sequence ids are unique but not consecutive.
 
-    Nothing is shuffled: each task packs its own pieces, ``pool`` at a time, and only their sizes go to Python.
-    The pieces are sorted first, so a task that is run again packs them alike.
+    Nothing is shuffled: each task packs its own pieces, ``pool`` at a time. Its examples are sorted first, so a
+    task that is run again packs them alike.
 
     A null mask means that all tokens bear loss. Null or empty ids give no piece. Repeated rows and null ids
     are packed like any others; other columns are ignored.
     """
-    pieces = _pieces(examples, limits).sortWithinPartitions("doc_id", "start", "length", "loss_tokens", F.crc32("ids"))
-    placed = pieces.withColumn("place", _placement(limits, pool)("length", "loss_tokens"))
-    return placed.selectExpr(
-        *pieces.columns,
-        "shiftleft(bigint(spark_partition_id()), 33) + place.sequence AS sequence_id",
-        "place.offset AS offset",
-    )
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (batch[run] for batch in batches for run in text_runs(batch["ids"]))
+        cut = (_pieces(rows["doc_id"], *unpacked(rows["ids"], "<u4"), rows["loss_mask"], limits) for rows in slices)
+        return _placed(cut, limits, pool)
+
+    rows = examples.where("ids IS NOT NULL").select(doc_id(), "ids", F.col("loss_mask").cast("array<boolean>"))
+    return rows.sortWithinPartitions("doc_id", F.xxhash64("ids", "loss_mask")).mapInArrow(pack, _PLACED)
+
+
+def pack_texts(docs: DataFrame, encoder: Encoder, limits: Limits = Limits(), pool: int = POOL_PIECES) -> DataFrame:
+    """``pack_examples`` with one example per row, in which every token bears loss. A null text is empty.
+
+    Texts are encoded and packed in one step, so their ids cross between Python and Spark only once.
+    """
+    encode = encoder.shared(docs.sparkSession)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cut = (
+            _pieces(rows["doc_id"], *encode(rows["text"]), pa.nulls(len(rows), pa.list_(pa.bool_())), limits)
+            for rows in text_slices(batches, ENCODED_BYTES)
+        )
+        return _placed(cut, limits, pool)
+
+    rows = docs.select(doc_id(), readable())
+    return rows.sortWithinPartitions("doc_id", F.xxhash64("text")).mapInArrow(pack, _PLACED)
 
 
 def assemble_sequences(pieces: DataFrame, length: int, pad_id: int = 0) -> DataFrame:
@@ -115,47 +132,51 @@ def _concatenated(binaries: str) -> Column:
     return F.expr(f"aggregate({binaries}, X'', (joined, part) -> concat(joined, part))")
 
 
-def _pieces(examples: DataFrame, limits: Limits) -> DataFrame:
-    def loss(tokens: str) -> str:
-        return f"bigint(IF(loss_mask IS NULL, {tokens}, size(array_remove(loss_mask, false))))"
-
-    short_step = min(limits.tokens, limits.loss_tokens)
-    return (
-        examples.selectExpr("doc_id", "ids", "loss_mask", f"length(ids) DIV {ID_BYTES} AS doc_tokens")
-        .selectExpr("*", f"IF({loss('doc_tokens')} > {limits.loss_tokens}, {short_step}L, {limits.tokens}L) AS step")
-        .selectExpr("*", "explode(IF(doc_tokens > 0, sequence(0L, doc_tokens - 1, step), NULL)) AS start")
-        .selectExpr(
-            "doc_id",
-            "start",
-            "least(step, doc_tokens - start) AS length",
-            "doc_tokens",
-            f"substring(ids, int(start * {ID_BYTES} + 1), int(step * {ID_BYTES})) AS ids",
-            "slice(loss_mask, int(start + 1), int(least(step, doc_tokens - start))) AS loss_mask",
-        )
-        .selectExpr("*", f"{loss('length')} AS loss_tokens")
+def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, masks: pa.Array, limits: Limits) -> pa.RecordBatch:
+    """Cut examples, whose ``ids`` lie end to end between ``bounds``, into pieces that each fit into a sequence."""
+    sizes, has_mask = np.diff(bounds), masks.is_valid().to_numpy(zero_copy_only=False)
+    bears_loss = np.ones(len(ids), bool)
+    bears_loss[ranges(bounds[:-1][has_mask], sizes[has_mask])] = masks.flatten().to_numpy(zero_copy_only=False)
+    loss_before = offsets_of(bears_loss)
+    fits = np.diff(loss_before[bounds]) <= limits.loss_tokens
+    step = np.where(fits, limits.tokens, min(limits.tokens, limits.loss_tokens))
+
+    counts = -(-sizes // step)
+    example = owners_of(offsets_of(counts))
+    start = ranges(np.zeros_like(counts), counts) * step[example]
+    cuts = np.append(bounds[example] + start, len(ids))
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(example),
+            "start": start,
+            "length": np.diff(cuts),
+            "doc_tokens": sizes[example],
+            "loss_tokens": np.diff(loss_before[cuts]),
+            "ids": packed(ids, cuts),
+            "loss_mask": pa.ListArray.from_arrays(cuts.astype(np.int32), bears_loss, mask=pa.array(~has_mask[example])),
+        }
     )
 
 
-def _placement(limits: Limits, pool: int):
-    """A function of the sizes of a task's pieces, in order, that gives each its sequence and offset."""
-    capacity = np.array(astuple(limits))
-
-    @F.arrow_udf("sequence BIGINT, offset BIGINT")
-    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        opened = 0
-        for lengths, losses in batches:
-            demands = np.column_stack([lengths.to_numpy(), np.ones(len(lengths), np.int64), losses.to_numpy()])
-            sequences, offsets = [], []
-            for part in np.array_split(demands, -(-len(demands) // pool)):
-                bins, starts = dot_product_bins(part, capacity)
-                sequences.append(opened + bins)
-                offsets.append(starts)
-                opened += bins.max() + 1
-            columns = [np.concatenate(sequences), np.concatenate(offsets)]
-            yield pa.StructArray.from_arrays(columns, ["sequence", "offset"])
-
-    # The result depends on the neighbouring rows, so Spark must not move filters in front of it.
-    return place.asNondeterministic()
+def _pools(pieces: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    held = None
+    for batch in pieces:
+        held = pa.concat_batches([held, batch]) if held else batch
+        while len(held) >= size:
+            yield held[:size]
+            held = held[size:]
+    if held:
+        yield held
+
+
+def _placed(pieces: Iterable[pa.RecordBatch], limits: Limits, pool: int) -> Iterator[pa.RecordBatch]:
+    """Give each of a task's pieces its ``sequence_id`` and ``offset``."""
+    next_id = TaskContext.get().partitionId() << 33
+    for rows in _pools(pieces, pool):
+        demands = np.column_stack([rows["length"], np.ones(len(rows), np.int64), rows["loss_tokens"]])
+        bins, offsets = dot_product_bins(demands, np.array(astuple(limits)))
+        yield rows.append_column("sequence_id", pa.array(next_id + bins)).append_column("offset", pa.array(offsets))
+        next_id += bins.max() + 1
 
 
 def dot_product_bins(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,7 @@ from countylens.llm.jaccard_join import jaccard_join
 from countylens.llm.licenses import COMMON_NOTICES, scan_licenses
 from countylens.llm.line_dedup import find_repeated_lines
 from countylens.llm.neighbours import nearest_neighbours
-from countylens.llm.packing import Limits, conversation_examples, document_examples, pack_examples
+from countylens.llm.packing import Limits, conversation_examples, pack_examples, pack_texts
 from countylens.llm.personal_data import LEARNED, SEED_FORMS, find_personal_data
 from countylens.llm.sharding import shuffle_into_shards
 from countylens.llm.token_store import TokenStore
@@ -43,7 +43,7 @@ def packed_documents(spark: SparkSession, source: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Where each piece of ``docs`` lies in sequences of 1,024 tokens, with a checksum of its ids."""
-    return _placements(pack_examples(document_examples(docs, Encoder(end_id=0))))
+    return _placements(pack_texts(docs, Encoder(end_id=0)))
 
 
 def packed_conversations(spark: SparkSession, source: str) -> DataFrame:

@@ -30,7 +30,7 @@ def unpack(ids):
 def test_every_id_lies_in_one_piece_and_little_is_padded(spark, ids_of):
     rows = [(number, prose(3 + number * 7 % 150, number)) for number in range(300)] + odd_rows()
     limits = Limits(256, 16, 256)
-    packed = packing.pack_examples(packing.document_examples(documents(spark, rows), Encoder(0)), limits)
+    packed = packing.pack_texts(documents(spark, rows), Encoder(0), limits)
     assert "Exchange" not in plan_of(packed)
     pieces = packed.collect()
     encoded = [(doc_id, ids_of(text) + [0]) for doc_id, text in rows]
@@ -85,7 +85,14 @@ def test_each_bin_takes_the_fitting_item_with_the_greatest_dot_product():
 
 
 def test_an_empty_table_gives_no_pieces(spark):
-    assert packing.pack_examples(packing.document_examples(documents(spark, []), Encoder(0))).collect() == []
+    assert packing.pack_texts(documents(spark, []), Encoder(0)).collect() == []
+
+
+def test_examples_without_ids_or_masks(spark):
+    rows = [(1, None, None), (2, b"", []), (3, bytes(8), None), (4, bytes(8), [False, True])]
+    examples = spark.createDataFrame(rows, "doc_id INT, ids BINARY, loss_mask ARRAY<BOOLEAN>").coalesce(1)
+    pieces = packing.pack_examples(examples).select("doc_id", "loss_tokens", "loss_mask")
+    assert pieces.collect() == [(3, 2, None), (4, 1, [False, True])]
 
 
 def test_limits_must_be_positive():

@@ -2,7 +2,7 @@
 
 from pyspark import TaskContext
 
-from countylens.llm.packing import Limits, document_examples, pack_examples
+from countylens.llm.packing import Limits, pack_texts
 from countylens.llm.sharding import shuffle_into_shards
 from countylens.llm.token_store import TokenStore
 from countylens.llm.tokens import Encoder
@@ -25,7 +25,7 @@ def unreliable(rows):
 def test_positions_do_not_depend_on_attempts(spark, tmp_path):
     def results(docs, name):
         tables = [
-            pack_examples(document_examples(docs, Encoder(0)), Limits(64, 8, 64)),
+            pack_texts(docs, Encoder(0), Limits(64, 8, 64)),
             shuffle_into_shards(docs, str(tmp_path / name / "shards"), 2),
             TokenStore(spark, str(tmp_path / name / "tokens")).write(docs, Encoder(0)).documents(),
         ]
