@@ -72,9 +72,3 @@ def path_basename(path: Column | str, pattern: str | None = None) -> Column:
     """The last segment of a path or address; with ``pattern``, null unless the segment holds a match."""
     name = F.substring_index(path, "/", -1)
     return name if pattern is None else F.when(name.rlike(pattern), name)
-
-
-def percent_decode(text: Column | str) -> Column:
-    """Undo the percent-encoding of a path, in which a plus sign stands for itself."""
-    text = column(text)
-    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)

@@ -88,7 +88,6 @@ def test_identity_key(check):
 
 def test_paths(check):
     check(links.path_basename("a", "[0-9]{5}"), "a STRING", {"12345/a.csv": None, "x/01001.csv": "01001.csv"})
-    check(links.percent_decode("a"), "a STRING", {"a%20b+c%2520": "a b+c%20"})
 
 
 def test_headers_become_snake_case(spark):
