@@ -9,9 +9,8 @@ from itertools import islice
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from countylens.frames import arrow_schema
 from countylens.llm.batches import text_slices
 from countylens.llm.documents import doc_id, readable
 from countylens.llm.license_expressions import RESTRICTION, evaluate
@@ -69,26 +68,24 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     Words are runs of ASCII letters, digits and any characters beyond ASCII; the case of A to Z is ignored. A
     ``notice`` is found wherever the words of a phrase follow each other, overlaps included. After a ``tag``
     (``SPDX-License-Identifier:``) the rest of the line is evaluated as an expression, and notices within it take
-    its restriction. Each finding has the number of its first ``word``. The row's ``restriction``
-    is that of the strictest finding, from 0 (none found) to 1.
+    its restriction. Each finding has the number of its first ``word``. The row's ``restriction`` is that of the
+    strictest finding, from 0 (none found) to 1.
 
     A null text is empty. Each row gives one row, also with a null or repeated id; other columns are ignored.
     Nothing is shuffled.
     """
-    schema = StructType.fromDDL(_SCANNED)
-    arrow_schema = to_arrow_schema(schema)
-    notices = dict(notices)
+    schema, notices = arrow_schema(_SCANNED), dict(notices)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(notices)
         for batch in text_slices(batches):
             texts = batch["text"].cast(pa.binary()).to_pylist()
             counts, findings = zip(*(_scan_text(automaton, text) for text in texts))
-            yield pa.record_batch([batch["doc_id"], counts, findings], schema=arrow_schema)
+            yield pa.record_batch([batch["doc_id"], counts, findings], schema=schema)
 
     return (
         docs.select(doc_id(), readable())
-        .mapInArrow(scan, schema)
+        .mapInArrow(scan, _SCANNED)
         .selectExpr(
             "*",
             "sort_array(array_distinct(flatten(findings.families))) AS families",
