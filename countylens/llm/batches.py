@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -14,6 +17,23 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 1 << 20
 
 
+def tidily(batches: Iterable) -> Iterator:
+    """A task's batches, with unused memory given back before the first and after the last.
+
+    Spark reuses Python workers, and their allocators would keep the peak of every operator that they have run.
+    """
+
+    def release() -> None:
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(0)
+
+    gc.collect()
+    release()
+    yield from batches
+    release()
+
+
 def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs of items whose sizes add up to at most ``limit``. A larger item is a run of its own."""
     bounds, start = offsets_of(sizes), 0
@@ -30,7 +50,7 @@ def text_runs(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices with about ``size`` bytes of ``text`` each."""
-    for batch in batches:
+    for batch in tidily(batches):
         for run in text_runs(batch["text"], size):
             yield batch[run]
 
@@ -91,7 +111,7 @@ def packed_per_text(
 
     @F.arrow_udf("binary")
     def numbers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in tidily(batches):
             yield from (packed(*derive(texts[run])) for run in text_runs(texts, size))
 
     return numbers(text)

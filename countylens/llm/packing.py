@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countylens.llm.batches import offsets_of, owners_of, packed, ranges, text_runs, text_slices, unpacked
+from countylens.llm.batches import offsets_of, owners_of, packed, ranges, text_runs, text_slices, tidily, unpacked
 from countylens.llm.documents import doc_id, readable
 from countylens.llm.tokens import ENCODED_BYTES, ID_BYTES, Encoder, id_array, packed_ids
 
@@ -100,7 +100,7 @@ def pack_texts(docs: DataFrame, encoder: Encoder, limits: Limits = Limits(), poo
             _pieces(rows["doc_id"], *encode(rows["text"]), pa.nulls(len(rows), pa.list_(pa.bool_())), limits)
             for rows in text_slices(batches, ENCODED_BYTES)
         )
-        return _placed(cut, limits, pool)
+        return tidily(_placed(cut, limits, pool))
 
     rows = docs.select(doc_id(), readable())
     return rows.sortWithinPartitions("doc_id", F.xxhash64("text")).mapInArrow(pack, _PLACED)

@@ -26,7 +26,7 @@ from countylens.llm.documents import readable
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_BYTES = 4
 # Texts are encoded in slices of this size, which is large against the cache that each is matched with.
-ENCODED_BYTES = 4 << 20
+ENCODED_BYTES = 3 << 20
 _CACHED_WORDS = 400_000
 _LONGEST_CACHED = 32
 _BYTES_PER_CALL = 4096

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countylens.llm.batches import mixed, owners_of, packed_per_text, text_runs, unpacked
+from countylens.llm.batches import mixed, owners_of, packed_per_text, text_runs, tidily, unpacked
 from countylens.llm.documents import doc_id, readable
 from countylens.llm.words import ALPHANUMERIC, ODD_MULTIPLIER, distinct, word_hashes
 from countylens.workspace import checkpoint
@@ -64,7 +64,7 @@ class ToxicityModel:
         def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             weights = np.zeros(_INTERCEPT + 1, np.float32)
             weights.put(*shared.value)
-            for texts in batches:
+            for texts in tidily(batches):
                 margins = []
                 for run in text_runs(texts):
                     coordinates, offsets = hashed_features(texts[run])
@@ -123,7 +123,7 @@ def _learn(
         clean, toxic = counts.take(coordinates, axis=1) * (sizes.sum() / sizes) + training.smoothing
         return np.where(coordinates == _INTERCEPT, 1, np.abs(np.log(toxic / clean)))
 
-    for batch in (batch[run] for batch in batches for run in text_runs(batch["features"])):
+    for batch in (batch[run] for batch in tidily(batches) for run in text_runs(batch["features"])):
         features, offsets = unpacked(batch["features"], np.int32)
         examples = (np.split(part, offsets[1:-1]) for part in (features, feature_values(features, offsets)))
         for coordinates, values, label, epoch in zip(*examples, batch["toxic"].to_pylist(), batch["epoch"].to_pylist()):
