@@ -1,7 +1,7 @@
 """The two steps of line deduplication that touch every character: signatures and exact similarity.
 
 They come in Spark SQL, which needs no Python on the executors, and in NumPy over Arrow batches, which takes
-about a quarter of the processor time. Both use every shingle and the same banding.
+far less processor time. Both use every shingle and the same banding.
 """
 
 from __future__ import annotations

@@ -145,7 +145,7 @@ def stored_tokens(spark: SparkSession, source: str, output: str | None = None) -
 
 def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
     """Each document without the lines that repeat, or nearly repeat, an earlier one."""
-    return find_repeated_lines(table(spark, source, "documents")).report()
+    return find_repeated_lines(table(spark, source, "documents"), native=False).report()
 
 
 def contaminated_documents(spark: SparkSession, source: str) -> DataFrame:
