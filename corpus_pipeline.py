@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countylens.llm.batches import prefer_small_batches
 from countylens.llm.decontamination import find_contamination
 from countylens.llm.jaccard_join import jaccard_join
 from countylens.llm.line_dedup import find_repeated_lines
@@ -21,6 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     With too few labels to learn any weight, there is no ground for rejecting, and all documents stay.
     """
+    prefer_small_batches(spark)
     model = toxicity_model(spark, sf_dir)
     return model.accepted(docs, TOXIC_FROM) if len(model.weights) else docs
 
@@ -35,11 +37,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each class of similar ones. Repeated rows and blank texts are copies."""
+    prefer_small_batches(spark)
     return jaccard_join(docs).one_per_class()
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have a passage of the benchmark. Null and empty texts stay."""
+    prefer_small_batches(spark)
     return find_contamination(docs, table(spark, sf_dir, "benchmark")).clean_documents()
 
 

@@ -10,11 +10,21 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Texts are worked on in slices of this size, since the arrays derived from them are some forty times larger.
 SLICE_BYTES = 1 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python a few megabytes at a time, unless it has a limit of its own.
+
+    Spark's default batch of documents is ten times larger, and is buffered several times over outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def tidily(batches: Iterable) -> Iterator:

@@ -20,13 +20,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from countylens.llm.batches import byte_view, packed, packed_per_text, text_runs, unpacked
+from countylens.llm.batches import byte_view, packed, packed_per_text, prefer_small_batches, text_runs, unpacked
 from countylens.llm.documents import readable
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_BYTES = 4
 # Texts are encoded in slices of this size, which is large against the cache that each is matched with.
-ENCODED_BYTES = 3 << 20
+ENCODED_BYTES = 4 << 20
 _CACHED_WORDS = 400_000
 _LONGEST_CACHED = 32
 _BYTES_PER_CALL = 4096
@@ -56,6 +56,7 @@ class Encoder:
 
     def shared(self, spark: SparkSession) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         """``encode`` for use in tasks. Executors need no vocabulary file, and keep their caches between tasks."""
+        prefer_small_batches(spark)
         state = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(self)})
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
