@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from countylens.llm.batches import code_points, mixed, offsets_of, owners_of, runs_within, text_runs
 from countylens.llm.words import ODD_MULTIPLIER, distinct
 
-_HASHES = (1 << 31) - 1
+# A hash of 31 bits times a multiplier of 32 cannot overflow a BIGINT.
+_HASHES, _RANKS = (1 << 31) - 1, (1 << 32) - 1
 # Each aggregated row carries several shingles, which spreads the cost of finding the line's buffer.
 _SHINGLES_PER_ROW = 16
 # The hashes of this many characters fit in a processor's cache.
@@ -46,14 +47,13 @@ class Banding:
         return 1 - (1 - self.threshold**self.rows) ** self.bands
 
     @property
-    def masks(self) -> list[int]:
-        """A shingle is hashed once, and XOR with each mask gives one order of the signature.
+    def multipliers(self) -> list[int]:
+        """A shingle is hashed once, and multiplying by each of these, modulo 2 ** 32, gives one order of the signature.
 
-        The masks lie far apart, so different orders pick different shingles.
+        They are odd, so each permutes the hashes, and random, so the orders are unrelated even on a few shingles.
         """
-        orders = self.bands * self.rows
-        draw, spacing = random.Random(self.seed), _HASHES // orders
-        return [order * spacing + draw.randrange(spacing) for order in range(orders)]
+        draw = random.Random(self.seed)
+        return [draw.getrandbits(32) | 1 for _ in range(self.bands * self.rows)]
 
     def shingles(self, line: str) -> Column:
         """The shingles of a line as strings, with repeats."""
@@ -78,7 +78,8 @@ class SqlKernels:
         width, count = 4 * self.banding.shingle, self.banding.bands
         shingle = f"xxhash64(substring(chars, least(place + {{}}, final), {width})) & {_HASHES}".format
         hashes = {f"hash_{step}": F.expr(shingle(4 * step)) for step in range(_SHINGLES_PER_ROW)}
-        signature = [f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))" for mask in self.banding.masks]
+        ranks = [[f"({name} * {factor}L) & {_RANKS}" for name in hashes] for factor in self.banding.multipliers]
+        signature = [f"min(least({', '.join(order)}))" for order in ranks]
         bands = [f"xxhash64({band}, {', '.join(signature[band::count])})" for band in range(count)]
         return (
             lines.select("node", "copies", F.coalesce(F.encode(_folded("line"), "UTF-32"), F.lit(b"")).alias("chars"))
@@ -104,17 +105,17 @@ class ArrowKernels:
 
     def band_keys(self, lines: DataFrame) -> DataFrame:
         """See ``SqlKernels.band_keys``."""
-        masks, bands = np.array(self.banding.masks, np.uint32), self.banding.bands
+        multipliers, bands = np.array(self.banding.multipliers, np.uint32), self.banding.bands
 
         @F.arrow_udf("array<bigint>")
         def buckets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                signatures = np.empty((len(masks), len(texts)), np.uint64)
+                signatures = np.empty((len(multipliers), len(texts)), np.uint64)
                 for run in text_runs(texts, _CACHED_CHARS):
                     hashes, offsets = self._hashes(texts[run])
                     hashes = (hashes >> 33).astype(np.uint32)
-                    for signature, mask in zip(signatures, masks):
-                        signature[run] = np.minimum.reduceat(hashes ^ mask, offsets[:-1])
+                    for signature, factor in zip(signatures, multipliers):
+                        signature[run] = np.minimum.reduceat(hashes * factor, offsets[:-1])
                 keys = np.arange(bands, dtype=np.uint64)[:, None]
                 for row in signatures.reshape(-1, bands, len(texts)):
                     keys = mixed(keys * ODD_MULTIPLIER + row)
