@@ -15,14 +15,16 @@ from countylens.llm.batches import byte_view, offsets_of, owners_of, ranges, run
 _IS_WORD = np.array([chr(code).isalnum() for code in range(0x10000)] + [True])
 _FILTER_BITS = 22
 _HITS_AT_ONCE = 200_000
+_WINDOWS_AT_ONCE = 4_000
 
 
 @dataclass(frozen=True)
 class Tolerance:
     """What counts as a passage: ``window`` characters of an item, found with at most ``edits`` edits.
 
-    Windows start every ``stride`` characters, and the last ends with the item. A shorter item is one window with
-    a smaller budget in proportion. Items below ``min_chars`` would match by chance and are not searched for.
+    A window starts at every character. A shorter item is one window with a smaller budget in proportion. Items
+    below ``min_chars`` would match by chance and are not searched for. Q-grams are counted for groups of ``stride``
+    consecutive windows, which saves work and loses no window.
     """
 
     window: int = 80
@@ -74,7 +76,7 @@ class Folded:
 
 
 class QGramIndex:
-    """The windows and the q-grams of a block of benchmark items."""
+    """The groups of windows and the q-grams of a block of benchmark items."""
 
     def __init__(self, items: pa.Array, tolerance: Tolerance):
         self.tolerance, self.items = tolerance, Folded(items)
@@ -83,10 +85,11 @@ class QGramIndex:
         self.step = tolerance.edits + 1
 
         lengths = np.diff(self.items.offsets) - 1
-        slack = np.maximum(lengths - window, 0)
-        counts = np.where(lengths >= tolerance.min_chars, -(-slack // tolerance.stride) + 1, 0)
+        windows = np.where(lengths >= tolerance.min_chars, np.maximum(lengths - window, 0) + 1, 0)
+        counts = -(-windows // tolerance.stride)
         self.item = owners_of(offsets_of(counts))
-        shifts = np.minimum(ranges(np.zeros_like(counts), counts) * tolerance.stride, slack[self.item])
+        shifts = ranges(np.zeros_like(counts), counts) * tolerance.stride
+        self.windows = np.minimum(windows[self.item] - shifts, tolerance.stride)
         self.start, self.length = self.items.offsets[self.item] + shifts, np.minimum(lengths, window)[self.item]
         self.budget = np.minimum(self.length * tolerance.edits // window, self.length // q - 1)
         self.needed = self.length + 1 - q * (self.budget + 1)
@@ -111,46 +114,62 @@ class QGramIndex:
             # Runs overlap by one window, so that every match lies wholly in one of them.
             run = slice(run.start, np.searchsorted(places, places[run.stop - 1] + span))
             in_text, in_items = np.repeat(places[run], counts[run]), self.positions[ranges(first[run], counts[run])]
-            text, window, band = self._full_bands(folded, in_text, in_items)
-            edits, end = self._align(folded, text, window, band)
-            good = edits <= self.budget[window]
-            text, window, end = text[good], window[good], end[good]
-            start = folded.origin(text, end - self.length[window])
-            yield Matches(text, self.item[window], start, folded.origin(text, end - 1) + 1, edits[good])
+            text, group, band = self._full_bands(folded, in_text, in_items)
+            for some in runs_within(self.windows[group], _WINDOWS_AT_ONCE):
+                yield self._matches(folded, text[some], group[some], band[some])
 
     def _full_bands(self, folded: Folded, in_text: np.ndarray, in_items: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The texts, windows and bands in which these shared q-grams reach the bound of the q-gram lemma."""
-        first = np.searchsorted(self.start + self.length, in_items + self.tolerance.q)
+        """The texts, groups and bands in which these shared q-grams reach the bound of the q-gram lemma.
+
+        A group has the q-grams of all its windows, so it reaches the bound whenever one of them does.
+        """
+        first = np.searchsorted(self.start + self.windows - 1 + self.length, in_items + self.tolerance.q)
         counts = np.maximum(np.searchsorted(self.start, in_items, "right") - first, 0)
-        window = ranges(first, counts)
+        group = ranges(first, counts)
         text = np.repeat(np.searchsorted(folded.offsets, in_text, "right") - 1, counts)
-        # The diagonal is where the window would start in the text, moved so that no band is negative.
-        diagonal = np.repeat(in_text - in_items, counts) + self.start[window] + self._lead
+        # The diagonal is where the group would start in the text, moved so that no band is negative.
+        diagonal = np.repeat(in_text - in_items, counts) + self.start[group] + self._lead
         shape = (len(folded.offsets), len(self.start), (len(folded.codes) + self._lead) // self.step + 1)
-        own = np.ravel_multi_index((text, window, diagonal // self.step), shape)
+        own = np.ravel_multi_index((text, group, diagonal // self.step), shape)
         earlier = own[diagonal % self.step < self.tolerance.edits] - 1
         bands, shared = np.unique(np.concatenate([own, earlier]), return_counts=True)
-        text, window, band = np.unravel_index(bands, shape)
-        full = shared >= self.needed[window]
-        return text[full], window[full], band[full]
+        text, group, band = np.unravel_index(bands, shape)
+        full = shared >= self.needed[group]
+        return text[full], group[full], band[full]
 
     @property
     def _lead(self) -> int:
-        return self.tolerance.window + self.step
-
-    def _align(self, folded: Folded, text: np.ndarray, window: np.ndarray, band: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The fewest edits of each window within its band, and where that alignment ends. All advance together."""
+        return self.tolerance.window + self.tolerance.stride + self.step
+
+    def _matches(self, folded: Folded, text: np.ndarray, group: np.ndarray, band: np.ndarray) -> Matches:
+        """Align every window of these groups in its group's band, and keep those within their budget."""
+        counts = self.windows[group]
+        shift = ranges(np.zeros_like(counts), counts)
+        text, group, band = (np.repeat(values, counts) for values in (text, group, band))
+        origin, length = band * self.step - self._lead + shift, self.length[group]
+        edits, end = self._align(folded, text, origin, self.start[group] + shift, length)
+        good = edits <= self.budget[group]
+        text, end = text[good], end[good]
+        start = folded.origin(text, end - length[good])
+        return Matches(text, self.item[group[good]], start, folded.origin(text, end - 1) + 1, edits[good])
+
+    def _align(
+        self, folded: Folded, text: np.ndarray, origin: np.ndarray, start: np.ndarray, length: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The fewest edits of each window within its band, and where that alignment ends. All advance together.
+
+        A window lies at ``start`` in the items, and the first diagonal of its band at ``origin`` in the texts.
+        """
         width = self.step + self.tolerance.edits
-        origin, length = band * self.step - self._lead, self.length[window]
         low, high = folded.offsets[text], folded.offsets[text + 1] - 1
-        stretch = np.zeros((self.tolerance.window + width, len(window)), np.uint32)
+        stretch = np.zeros((self.tolerance.window + width, len(start)), np.uint32)
         for step in range(len(stretch)):
             inside = (origin + step >= low) & (origin + step < high)
             stretch[step] = folded.codes.take(origin + step, mode="clip") * inside
 
-        cost = np.zeros((width, len(window)), np.int32)
+        cost = np.zeros((width, len(start)), np.int32)
         for row in range(length.max(initial=0)):
-            wanted = self.items.codes.take(self.start[window] + row, mode="clip")
+            wanted = self.items.codes.take(start + row, mode="clip")
             reached = cost + (stretch[row : row + width] != wanted)
             np.minimum(reached[:-1], cost[1:] + 1, out=reached[:-1])
             for diagonal in range(1, width):

@@ -37,7 +37,7 @@ def full_alignment(texts, items, tolerance):
     for number, item in enumerate(items):
         width = min(len(item), tolerance.window)
         budget = min(width * tolerance.edits // tolerance.window, width // tolerance.q - 1)
-        starts = {*range(0, len(item) - width, tolerance.stride), len(item) - width}
+        starts = range(len(item) - width + 1)
         for at, text in enumerate(texts):
             edits = min(fewest_edits(item[start : start + width], text) for start in starts)
             if edits <= budget and len(item) >= tolerance.min_chars:
@@ -64,6 +64,21 @@ def test_the_filter_loses_no_match(monkeypatch, tolerance, hits_at_once):
     assert 30 < len(found) < 135
 
 
+@pytest.mark.parametrize("edits", [3, 6, 7])
+def test_a_passage_may_start_anywhere_in_its_item(edits):
+    item, texts = "".join(random.Random(0).choices("abcdefgh", k=123)), []
+    for start in range(len(item) - 79):
+        passage = list(item[start : start + 80])
+        passage[10 : 10 * edits + 1 : 10] = "y" * edits
+        texts.append("".join(passage))
+
+    found = {}
+    for matches in QGramIndex(pa.array([item]), Tolerance()).search(pa.array(texts)):
+        for text, count in zip(matches.text, matches.edits):
+            found[text] = min(count, found.get(text, count))
+    assert found == (dict.fromkeys(range(len(texts)), edits) if edits <= Tolerance().edits else {})
+
+
 @pytest.mark.parametrize("block_chars", [1 << 20, 300])
 def test_report_and_clean_documents(spark, block_chars):
     first, second, before = prose(40, 1), prose(50, 2), prose(30_000, 3) + " …  "
