@@ -104,10 +104,11 @@ def _similar_lines(lines: DataFrame, banded: DataFrame, kernels: SqlKernels | Ar
     pivot = F.expr("max_by(node, shiftleft(bigint(log2(copies)), 56) + shiftrightunsigned(node, 8)) AS pivot")
     shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
     sharing = checkpoint(join_lookup(banded, shared, ["bucket"], "left_semi").distinct())
-    members = join_lookup(sharing, sharing.groupBy("bucket").agg(pivot, F.count("*").alias("size")), ["bucket"])
+    pivots = sharing.groupBy("bucket").agg(pivot, F.count("*").alias("size"))
+    members = checkpoint(join_lookup(sharing, pivots, ["bucket"]).where("node != pivot"))
     texts = Lookup.of(_among(lines, sharing).select("node", "line").distinct())
 
-    to_pivots = members.where("node != pivot").selectExpr("pivot AS a", "node AS b")
+    to_pivots = members.selectExpr("pivot AS a", "node AS b")
     settled = Lookup.of(connected_components(_verified(to_pivots, texts, kernels)))
     unsettled = _unsettled(members, settled)
     texts = Lookup.of(_among(texts.rows, unsettled))
@@ -121,7 +122,7 @@ def _among(lines: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _unsettled(members: DataFrame, settled: Lookup) -> DataFrame:
     """The lines besides the pivot of each bucket that has ``strays``: their ``component``, and which are ``stray``."""
-    lines = members.where("node != pivot AND size > 2").selectExpr("bucket", "size", "node AS line", "pivot AS node")
+    lines = members.where("size > 2").selectExpr("bucket", "size", "node AS line", "pivot AS node")
     lines = join_lookup(lines, settled, ["node"], "left")
     lines = lines.selectExpr("bucket", "size", "coalesce(component, node) AS home", "line AS node")
     lines = join_lookup(lines, settled, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
@@ -165,6 +166,9 @@ def _verified(pairs: DataFrame, texts: Lookup, kernels: SqlKernels | ArrowKernel
     # Pairs take few bytes but much time, so Spark must not merge their partitions by size.
     pairs = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b").distinct()
     for side in ("a", "b"):
+        if not texts.is_small:
+            # A shuffle join samples its rows for hot keys first, which would repeat all the work that led to them.
+            pairs = checkpoint(pairs)
         pairs = join_lookup(pairs.withColumn("node", F.col(side)), texts, ["node"]).drop("node")
         pairs = pairs.withColumnRenamed("line", f"line_{side}")
     # As a filter, this would be moved into the join and cut the shingles anew for each of their uses.
