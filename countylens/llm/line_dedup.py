@@ -7,8 +7,10 @@ each connected component only the first line stays. Most lines share no band, an
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countylens.llm.documents import KEY, key_columns, whole_row
@@ -18,7 +20,8 @@ from countylens.operators.joins import Lookup, join_lookup
 from countylens.workspace import checkpoint
 
 _PLACE = [*KEY, "number"]
-_PARITY_WORDS = 32
+_BLANKS = " \t\r\f\v"
+_PARITY_WORDS, _COARSE_WORDS = 32, 4
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,7 @@ def find_repeated_lines(docs: DataFrame, banding: Banding = Banding(), native: b
     lines = (
         docs.select(*key_columns(), "text")
         .select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .withColumn("line", F.btrim("line", F.lit(" \t\r\f\v")))
+        .withColumn("line", _trimmed(F.col("line")))
         .where("line != ''")
         .withColumn("node", F.xxhash64("line"))
     )
@@ -82,6 +85,12 @@ def find_repeated_lines(docs: DataFrame, banding: Banding = Banding(), native: b
     return RepeatedLines(docs, Lookup.of(dropped))
 
 
+def _trimmed(line: Column) -> Column:
+    """The line without surrounding blanks. ``btrim`` walks every character, so it gets only lines that may have any."""
+    padded = reduce(or_, map(line.endswith, _BLANKS), F.ascii(line) <= ord(max(_BLANKS)))
+    return F.when(padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
+
+
 def _with_first(lines: DataFrame, places: DataFrame, how: str) -> DataFrame:
     """To the lines whose ``node`` has several ``places``, add their number of ``copies`` and which ``is_first``."""
     firsts = (
@@ -135,28 +144,32 @@ def _stray_pairs(unsettled: DataFrame, texts: Lookup, banding: Banding) -> DataF
     """Pairs of a stray and a line of another component in its bucket, less those that provably are not alike.
 
     The proof is the bitmap filter of Sandes, Teodoro and Melo (2020). Each distinct shingle flips one bit of its
-    line's bitmap, so two lines differ in at least as many shingles as their bitmaps do in bits.
+    line's bitmap, so two lines differ in at least as many shingles as their bitmaps do in bits. The same holds
+    for a bitmap folded into a few words, which is tried first.
     """
-    flipped = "IF(pmod(shiftright(code, 6), {}) = {}, shiftleft(1L, code & 63), 0L)".format
-    parity = [f"coalesce(bit_xor({flipped(_PARITY_WORDS, word)}), 0) AS bits_{word}" for word in range(_PARITY_WORDS)]
+    words = [f"bits_{word}" for word in range(_PARITY_WORDS)]
+    parity = [f"coalesce(bit_xor(IF(word = {word}, bit, 0L)), 0) AS {name}" for word, name in enumerate(words)]
+    coarse = {f"coarse_{word}": F.expr(" ^ ".join(words[word::_COARSE_WORDS])) for word in range(_COARSE_WORDS)}
     bitmaps = (
         texts.rows.select("node", F.explode(F.array_distinct(banding.shingles("line"))).alias("shingle"))
         .select("node", F.hash("shingle").alias("code"))
+        .selectExpr("node", f"pmod(shiftright(code, 6), {_PARITY_WORDS}) AS word", "shiftleft(1L, code & 63) AS bit")
         .groupBy("node")
         .agg(F.count("*").alias("shingles"), *map(F.expr, parity))
     )
-    lines = join_lookup(unsettled, bitmaps, ["node"])
+    lines = join_lookup(unsettled, bitmaps, ["node"]).withColumns(coarse)
 
     one_of = f"pmod(node, ceil({{}} / {banding.tile}))".format
     each_of = f"explode(sequence(0, ceil({{}} / {banding.tile}) - 1))".format
     strays = lines.where("stray").selectExpr("*", f"{one_of('strays')} AS across", f"{each_of('size')} AS down")
     others = lines.selectExpr("*", f"{each_of('strays')} AS across", f"{one_of('size')} AS down")
-    differing = " + ".join(f"bit_count(x.bits_{word} ^ y.bits_{word})" for word in range(_PARITY_WORDS))
+    differing = [" + ".join(f"bit_count(x.{name} ^ y.{name})" for name in names) for names in (coarse, words)]
     allowed = f"ceil({(1 - banding.threshold) / (1 + banding.threshold)}D * (x.shingles + y.shingles))"
+    near = " AND ".join(f"{bits} <= {allowed}" for bits in differing)
     return (
         strays.alias("x")
         .join(others.alias("y").hint("merge"), ["bucket", "across", "down"])
-        .where(f"x.component != y.component AND (x.node < y.node OR NOT y.stray) AND {differing} <= {allowed}")
+        .where(f"x.component != y.component AND (x.node < y.node OR NOT y.stray) AND {near}")
         .selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b")
     )
 
