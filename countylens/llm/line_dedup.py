@@ -22,6 +22,9 @@ from countylens.workspace import checkpoint
 _PLACE = [*KEY, "number"]
 _BLANKS = " \t\r\f\v"
 _PARITY_WORDS, _COARSE_WORDS = 32, 4
+_BITS = [f"bits_{word}" for word in range(_PARITY_WORDS)]
+# Each aggregated row flips several bits, which spreads the cost of updating all words of the bitmap.
+_FLIPS_PER_ROW = 8
 
 
 @dataclass(frozen=True)
@@ -75,12 +78,16 @@ def find_repeated_lines(docs: DataFrame, banding: Banding = Banding(), native: b
         .withColumn("node", F.xxhash64("line"))
     )
     places = checkpoint(lines.select("node", *_PLACE))
-    originals = _with_first(lines, places, "left").where("copies IS NULL OR is_first")
+    copied = _firsts(places)
+    originals = _with_first(lines, copied, "left").where("copies IS NULL OR is_first")
     signed = checkpoint(kernels.band_keys(originals.selectExpr("node", "line", "coalesce(copies, 1) AS copies")))
     components = _similar_lines(lines, signed.selectExpr("node", "copies", "explode(buckets) AS bucket"), kernels)
 
-    places = join_lookup(places, components, ["node"], "left").selectExpr("coalesce(component, node) AS node", *_PLACE)
-    later = _with_first(places, places, "inner").where("NOT is_first")
+    repeated = components.unionByName(copied.rows.select("node"), allowMissingColumns=True)
+    repeated = repeated.groupBy("node").agg(F.max("component").alias("component"))
+    places = join_lookup(places, repeated, ["node"]).selectExpr("coalesce(component, node) AS node", *_PLACE)
+    places = checkpoint(places)
+    later = _with_first(places, _firsts(places), "inner").where("NOT is_first")
     dropped = later.groupBy(KEY).agg(F.sort_array(F.collect_set("number")).alias("dropped"))
     return RepeatedLines(docs, Lookup.of(dropped))
 
@@ -91,14 +98,18 @@ def _trimmed(line: Column) -> Column:
     return F.when(padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
 
 
-def _with_first(lines: DataFrame, places: DataFrame, how: str) -> DataFrame:
-    """To the lines whose ``node`` has several ``places``, add their number of ``copies`` and which ``is_first``."""
-    firsts = (
+def _firsts(places: DataFrame) -> Lookup:
+    """For each ``node`` that has several ``places``, its number of ``copies`` and the first of them."""
+    return Lookup.of(
         places.groupBy("node")
         .agg(F.min(F.struct(_PLACE)).alias("head"), F.count("*").alias("copies"))
         .where("copies > 1")
         .selectExpr("node", "copies", *(f"head.{name} AS first_{name}" for name in _PLACE))
     )
+
+
+def _with_first(lines: DataFrame, firsts: Lookup, how: str) -> DataFrame:
+    """To the lines whose ``node`` is among ``firsts``, add their number of ``copies`` and which ``is_first``."""
     is_first = " AND ".join(f"{name} = first_{name}" for name in _PLACE)
     return join_lookup(lines, firsts, ["node"], how).selectExpr("*", f"{is_first} AS is_first")
 
@@ -147,17 +158,11 @@ def _stray_pairs(unsettled: DataFrame, texts: Lookup, banding: Banding) -> DataF
     line's bitmap, so two lines differ in at least as many shingles as their bitmaps do in bits. The same holds
     for a bitmap folded into a few words, which is tried first.
     """
-    words = [f"bits_{word}" for word in range(_PARITY_WORDS)]
-    parity = [f"coalesce(bit_xor(IF(word = {word}, bit, 0L)), 0) AS {name}" for word, name in enumerate(words)]
-    coarse = {f"coarse_{word}": F.expr(" ^ ".join(words[word::_COARSE_WORDS])) for word in range(_COARSE_WORDS)}
-    bitmaps = (
-        texts.rows.select("node", F.explode(F.array_distinct(banding.shingles("line"))).alias("shingle"))
-        .select("node", F.hash("shingle").alias("code"))
-        .selectExpr("node", f"pmod(shiftright(code, 6), {_PARITY_WORDS}) AS word", "shiftleft(1L, code & 63) AS bit")
-        .groupBy("node")
-        .agg(F.count("*").alias("shingles"), *map(F.expr, parity))
-    )
-    lines = join_lookup(unsettled, bitmaps, ["node"]).withColumns(coarse)
+    words = [f"bitmap[{word}]" for word in range(_PARITY_WORDS)]
+    coarse = {f"coarse_{word}": F.expr(" ^ ".join(_BITS[word::_COARSE_WORDS])) for word in range(_COARSE_WORDS)}
+    lines = join_lookup(unsettled, _bitmaps(texts.rows, banding), ["node"]).withColumns(coarse)
+    # A join reads every column of its condition for every pair. In an array, the words are read only if needed.
+    lines = lines.withColumn("bitmap", F.array(_BITS)).drop(*_BITS)
 
     one_of = f"pmod(node, ceil({{}} / {banding.tile}))".format
     each_of = f"explode(sequence(0, ceil({{}} / {banding.tile}) - 1))".format
@@ -174,6 +179,22 @@ def _stray_pairs(unsettled: DataFrame, texts: Lookup, banding: Banding) -> DataF
     )
 
 
+def _bitmaps(texts: DataFrame, banding: Banding) -> DataFrame:
+    """For each ``node``, the number of distinct ``shingles`` of its ``line``, and the words of their parity bitmap."""
+    steps, code = range(_FLIPS_PER_ROW), "get(codes, place + {})".format
+    words = [f"pmod(shiftright({code(step)}, 6), {_PARITY_WORDS}) AS word_{step}" for step in steps]
+    bits = [f"shiftleft(1L, {code(step)} & 63) AS bit_{step}" for step in steps]
+    flips = " ^ ".join(f"IF(word_{step} = {{0}}, bit_{step}, 0L)" for step in steps).format
+    parity = [f"bit_xor({flips(word)}) AS {name}" for word, name in enumerate(_BITS)]
+    return (
+        texts.select("node", F.array_distinct(banding.shingles("line")).alias("codes"))
+        .selectExpr("*", f"explode(sequence(0, size(codes) - 1, {_FLIPS_PER_ROW})) AS place")
+        .selectExpr("node", "bigint(size(codes)) AS shingles", *words, *bits)
+        .groupBy("node")
+        .agg(F.max("shingles").alias("shingles"), *map(F.expr, parity))
+    )
+
+
 def _verified(pairs: DataFrame, texts: Lookup, kernels: SqlKernels | ArrowKernels) -> DataFrame:
     """The distinct pairs ``(a, b)`` whose exact Jaccard similarity reaches the threshold."""
     # Pairs take few bytes but much time, so Spark must not merge their partitions by size.
